@@ -1,0 +1,137 @@
+"""Check and read CSV files that are too large for one task, by the rules of ``csv_text``.
+
+Spark cuts such a file into splits at line ends. Usually every line is a record, and a summary of
+each split is enough to judge the file and to number its records. A file with line breaks inside
+quoted fields first has its lines joined into records, which takes shuffles but no single task.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallymill.functions.quoting import literal
+from tallymill.operators.joins import lookup_join
+from tallymill.operators.running import with_running
+from tallymill.sources.csv_text import (
+    FIELD,
+    QUOTED_TEXT,
+    RECORD,
+    CsvFiles,
+    header_names,
+    select_cells,
+    split_fields,
+    with_verdict,
+)
+from tallymill.workspace import materialize
+
+_BROKEN = f"""contains(record, '"') AND record NOT RLIKE {literal(f"^{RECORD}" + r"\z")}"""
+_ENDS_INSIDE_QUOTES = literal(rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z')
+_LINE_ORDER = ("split", "line", "piece")
+
+
+def read_large_files(
+    spark: SparkSession, path: str, headings: Mapping[str, str], above_bytes: int
+) -> CsvFiles:
+    """Check and read the files at ``path`` that are larger than ``above_bytes``."""
+    lines = spark.read.text(path).where(f"_metadata.file_size > {above_bytes} AND value != ''")
+    records = _numbered(lines)
+    splits = _summarize_splits(records)
+    tangled = [file for (file,) in splits.where("broken").select("file_id").distinct().collect()]
+    if tangled:
+        joined = materialize(_join_quoted_lines(spark, path, tangled), "records")
+        records = _numbered(lines.where(~F.col("_metadata.file_path").isin(tangled))).union(joined)
+        splits = splits.where(~F.col("file_id").isin(tangled)).union(_summarize_splits(joined))
+
+    files = (
+        splits.groupBy("file_id")
+        .agg(
+            F.min_by("first_record", "split").alias("header"),
+            F.bool_or("broken").alias("broken"),
+            F.max("most_fields").alias("most_fields"),
+            F.sum("records").alias("records"),
+        )
+        .withColumn("header", header_names("header"))
+        .withColumn("problem", F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)"))
+    )
+    files = with_verdict(files, headings)
+    so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("split"))
+    usable_splits = splits.select(
+        "file_id", "split", (so_far - F.col("records") - F.col("first_line")).alias("shift")
+    ).join(files.where("status = 'ok'").select("file_id", "places"), "file_id")
+    numbered = lookup_join(records, usable_splits, ["file_id", "split"]).withColumn(
+        "record_no", F.col("line") + F.col("shift")
+    )
+    record_count = "if(status = 'ok', records - 1, NULL) AS record_count"
+    return CsvFiles(
+        checks=files.selectExpr("file_id", "status", "missing_columns", record_count),
+        rows=select_cells(numbered.where("record_no > 0"), headings),
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """``line`` goes up by one within a split, from a start that is the same on every scan."""
+    return lines.selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value AS record",
+    )
+
+
+def _summarize_splits(records: DataFrame) -> DataFrame:
+    summaries = records.groupBy("file_id", "split").agg(
+        F.count("*").alias("records"),
+        F.min("line").alias("first_line"),
+        F.min_by("record", "line").alias("first_record"),
+        F.bool_or(F.expr(_BROKEN)).alias("broken"),
+        F.max(F.array_size(split_fields("record"))).alias("most_fields"),
+    )
+    return materialize(summaries, "splits")
+
+
+def _join_quoted_lines(spark: SparkSession, path: str, file_ids: Sequence[str]) -> DataFrame:
+    """The records of files in which a record may span lines, in the form of :func:`_numbered`.
+
+    A line either flips whether the text is inside quotes, leaves that as it was, or settles it
+    whatever it was. So the state before a line follows from the last line that settled it and the
+    number of flips since, both of which are running aggregates.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_path").isin(file_ids))
+    with_ends = F.regexp_extract_all(F.concat("record", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n|[\r\n])"), 0)
+    pieces = (
+        _numbered(lines)
+        .select("file_id", "split", "line", F.posexplode(with_ends).alias("piece", "text"))
+        .selectExpr(
+            "*",
+            f"text RLIKE {_ENDS_INSIDE_QUOTES} AS opens",
+            f"""concat('"', text) RLIKE {_ENDS_INSIDE_QUOTES} AS stays_open""",
+        )
+    )
+
+    def running(rows: DataFrame, **measures) -> DataFrame:
+        return with_running(materialize(rows, "lines"), ["file_id"], _LINE_ORDER, **measures)
+
+    flips = running(pieces, sums_before={"flips": F.expr("int(opens AND NOT stays_open)")})
+    settles = "if(opens = stays_open, struct(split, line, piece, int(opens) + flips AS parity), NULL)"
+    states = running(flips, maxima_before={"settled": F.expr(settles)}).selectExpr(
+        "file_id",
+        *_LINE_ORDER,
+        "text",
+        "(coalesce(settled.parity, 0) + flips) % 2 = 1 AS inside",
+        "if(inside, stays_open, opens) AS ends_inside",
+    )
+    starts = {"starts": F.expr("int(NOT inside)")}
+    numbered = running(states.where(r"inside OR text RLIKE '[^\r\n]'"), sums_before=starts)
+    numbered = materialize(numbered.withColumn("number", F.expr("starts - int(inside)")), "lines")
+
+    # A quote that is never closed would gather the rest of its file; its first line says enough.
+    unclosed = numbered.groupBy("file_id", "number").agg(F.every("ends_inside").alias("unclosed"))
+    parts = lookup_join(numbered, unclosed.where("unclosed"), ["file_id", "number"], "left")
+    text = "array_join(sort_array(collect_list(struct(split, line, piece, text))).text, '')"
+    return (
+        parts.where("unclosed IS NULL OR NOT inside")
+        .groupBy("file_id", "number")
+        .agg(F.min("split").alias("split"), F.expr(rf"trim(TRAILING '\r\n' FROM {text}) AS record"))
+        .selectExpr("file_id", "split", "number AS line", "record")
+    )
