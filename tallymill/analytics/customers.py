@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import money_sum_or_zero, unrounded_pct
 from tallymill.functions.periods import months_from, reporting_month
 from tallymill.functions.text import WHITE_SPACE, stripped
-from tallymill.operators.rows import computed_once
 from tallymill.operators.running import exact_quantiles, with_running
 from tallymill.schemas import MONEY_SUM
 from tallymill.workspace import materialize
@@ -28,7 +27,7 @@ _SCORES = 5
 def named_orders(transactions: DataFrame) -> DataFrame:
     """The transactions that have a customer, with that ``customer_name`` added."""
     named = transactions.withColumn("customer_name", stripped("customer_full_name", WHITE_SPACE))
-    return computed_once(named, ["customer_name"]).where("customer_name != ''")
+    return named.where("customer_name != ''")
 
 
 def customer_totals(transactions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymill.functions.quoting import literal
 from tallymill.functions.text import tidy
 from tallymill.operators.dates import parse_date_dayfirst
 from tallymill.operators.defects import damage_transactions
-from tallymill.operators.rows import tidy_cells
+from tallymill.operators.rows import computed_once, tidy_cells
 from tallymill.operators.sampling import DEFAULT_SEED
 from tallymill.operators.transaction_cleaning import clean_transactions, recover_revenue
 from tallymill.schemas import MONEY_SUM
@@ -37,7 +37,8 @@ def transaction_defect_report(raw: DataFrame) -> DataFrame:
     cells = tidy_cells(timed, texts).withColumns({**values, "country": tidy("customer_country")})
     flags = [F.expr(f"({test}) IS TRUE AS {name}") for name, test in _DEFECTS.items()]
     return (
-        cells.select("row_id", reporting_month("moment"), *flags)
+        computed_once(cells, ["moment"])
+        .select("row_id", reporting_month("moment"), *flags)
         .distinct()
         .groupBy("reporting_month")
         .agg(

@@ -21,7 +21,7 @@ def to_money(column: str, digits: int = 14) -> Column:
     cents = f"rint({identifier(column)} * 100)"
     return F.expr(
         f"""if(abs({cents}) < 1e{digits},
-               cast(cast({cents} AS bigint) * 0.01 AS decimal({digits},2)),
+               cast(cast(bigint({cents}) AS decimal({digits},0)) * 0.01 AS decimal({digits},2)),
                NULL)"""
     )
 

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import tidy, without_null_tokens
+from tallymill.functions.quoting import identifier, literal
+from tallymill.functions.text import PADDING, is_null_token_sql
 
-# A number anywhere in a text, and a text that is nothing but a number.
+# A number as it is picked out of other text, and one that is a cell's whole content.
 EMBEDDED_NUMBER = r"-?\d+(?:\.\d+)?"
-WHOLE_CELL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+STRICT_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Marks that may stand inside a number without ending it.
 THOUSANDS_MARK = ","
@@ -21,38 +22,53 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 def parse_price(column: str, currency_signs: Sequence[str] = CURRENCY_SIGNS) -> Column:
     """The first number in the cell as a double: ``'₦1,200.50 each'`` gives 1200.5."""
-    return finite(_first_number(column, (THOUSANDS_MARK, *currency_signs)))
+    return _finite(_first_number(column, (THOUSANDS_MARK, *currency_signs)))
 
 
 def parse_quantity(column: str) -> Column:
     """The first number in the cell, rounded half to even; null unless it is above zero."""
-    zero = F.lit(0.0)
-    positive = F.nullif(F.greatest(_first_number(column, (THOUSANDS_MARK,)), zero), zero)
-    return F.rint(positive).try_cast("int")
+    cell = identifier(column)
+    one_digit = f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'"
+    number = f"if({one_digit}, int({cell}), {_first_number(column, (THOUSANDS_MARK,))})"
+    return F.expr(f"if({number} > 0, try_cast(rint({number}) AS int), NULL)")
 
 
 def strict_number(column: str) -> Column:
     """The cell as a double if all of it is one number, so ``'1,200'`` and ``'1d'`` are null."""
-    return finite(F.regexp_substr(tidy(column), F.lit(WHOLE_CELL_NUMBER)).cast("double"))
+    cell = identifier(column)
+    number = literal(rf"^{STRICT_NUMBER}\z")
+    unpadded = f"btrim({cell}, {literal(PADDING)})"
+    return _finite(
+        f"""double(CASE WHEN {cell} RLIKE {number} THEN {cell}
+                        WHEN {unpadded} RLIKE {number} THEN {unpadded} END)"""
+    )
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it overflowed a double."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+def finite(column: str) -> Column:
+    """A numeric column as a double; null if it is infinite or not a number."""
+    return _finite(f"double({identifier(column)})")
 
 
-def truncated_int(number: Column) -> Column:
-    """The number cut toward zero, or null if that does not fit 32 bits."""
-    return F.when((number > INT_MIN - 1) & (number < INT_MAX + 1), number.cast("int"))
+def truncated_int(column: str) -> Column:
+    """A double cut toward zero, or null if that does not fit 32 bits."""
+    number = identifier(column)
+    return F.expr(f"if({number} > {INT_MIN - 1} AND {number} < {INT_MAX + 1}, int({number}), NULL)")
 
 
-def exact_int(number: Column) -> Column:
-    """The number as an integer if it is whole and fits 32 bits, and otherwise null."""
-    return F.when(F.rint(number) == number, truncated_int(number))
+def exact_int(column: str) -> Column:
+    """A double as an integer if it is whole and fits 32 bits, and otherwise null."""
+    number = identifier(column)
+    return F.when(F.expr(f"rint({number}) = {number}"), truncated_int(column))
 
 
-def _first_number(column: str, ignored: Sequence[str]) -> Column:
-    text = without_null_tokens(column)
+def _finite(number: str) -> Column:
+    return F.expr(f"if(abs({number}) <= {sys.float_info.max}, {number}, NULL)")
+
+
+def _first_number(column: str, ignored: Sequence[str]) -> str:
+    """A text without a number matches the NaN put after it, as a failing cast would be slow."""
+    text = f"if({is_null_token_sql(column)}, NULL, {identifier(column)})"
     for mark in ignored:
-        text = F.replace(text, F.lit(mark))
-    return F.regexp_substr(text, F.lit(EMBEDDED_NUMBER)).cast("double")
+        text = f"replace({text}, {literal(mark)})"
+    pattern = literal(rf"{EMBEDDED_NUMBER}|NaN\z")
+    return f"nanvl(double(regexp_extract(concat({text}, 'NaN'), {pattern}, 0)), NULL)"

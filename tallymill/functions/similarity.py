@@ -8,6 +8,7 @@ that still fits between those already taken. So it can be a fold, and cleaning n
 For hundreds of names, or long ones, use :mod:`tallymill.operators.vocabulary`.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,8 @@ from tallymill.functions.quoting import identifier, literal
 # The lowest ratio that still counts as a match.
 SIMILARITY_CUTOFF = 0.75
 
+_PIECES_TYPE = "array<struct<letters: string, start: int, size: int>>"
+
 
 def closest_name(column: str, names: Sequence[str], cutoff: float = SIMILARITY_CUTOFF) -> Column:
     """The best match for a lower-case text as ``struct(similarity, letters, name)``, or null.
@@ -25,37 +28,37 @@ def closest_name(column: str, names: Sequence[str], cutoff: float = SIMILARITY_C
     Names are compared in lower case (``letters``). A tie goes to the alphabetically last.
     """
     text = identifier(column)
-    candidates = ", ".join(
-        f"named_struct('name', {literal(name)}, 'letters', {literal(name.lower())},"
-        f" 'pieces', {_pieces(name.lower())})"
-        for name in names
-    )
-
-    def ratio(matched: str) -> str:
-        return f"2D * {matched} / (length(known.letters) + length({text}))"
-
-    letters_present = f"size(filter(known.pieces, p -> p.size = 1 AND contains({text}, p.letters)))"
-    upper_bound = ratio(f"least({letters_present}, length({text}))")
+    candidates = ", ".join(_candidate(text, name, cutoff) for name in names)
+    matched = _matched_characters(text, "known.pieces")
     return F.expr(
         f"""array_max(filter(
                 transform(
-                    filter(array({candidates}), known -> {upper_bound} >= {cutoff}D),
+                    array_compact(array({candidates})),
                     known -> named_struct(
-                        'similarity', {ratio(_matched_characters(text, "known.pieces"))},
+                        'similarity', 2D * {matched} / (length(known.letters) + length({text})),
                         'letters', known.letters,
                         'name', known.name)),
                 scored -> scored.similarity >= {cutoff}D))"""
     )
 
 
+def _candidate(text: str, name: str, cutoff: float) -> str:
+    """The name with its pieces, or null if too few of its letters occur in the text at all."""
+    letters = name.lower()
+    present = " + ".join(f"int(contains({text}, {literal(letter)}))" for letter in letters)
+    return f"""if(2D * ({present}) / ({len(letters)} + length({text})) >= {cutoff}D,
+        ({literal(name)} AS name, {literal(letters)} AS letters, {_pieces(letters)} AS pieces),
+        NULL)"""
+
+
 def _pieces(name: str) -> str:
     """Every substring of ``name`` with its place, longest first and then from left to right."""
-    pieces = ", ".join(
-        f"({literal(name[start : start + size])}, {start}, {size})"
+    pieces = [
+        {"letters": name[start : start + size], "start": start, "size": size}
         for size in range(len(name), 0, -1)
         for start in range(len(name) - size + 1)
-    )
-    return f"cast(array({pieces}) AS array<struct<letters: string, start: int, size: int>>)"
+    ]
+    return f"from_json({literal(json.dumps(pieces))}, '{_PIECES_TYPE}')"
 
 
 def _matched_characters(text: str, pieces: str) -> str:

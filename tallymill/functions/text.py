@@ -39,14 +39,12 @@ PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 def stripped(column: str, characters: str = PADDING) -> Column:
     """The text without white space at either end; null stays null."""
-    cell = identifier(column)
-    return F.expr(f"if({_unpadded(cell)}, {cell}, btrim({cell}, {literal(characters)}))")
+    return F.expr(stripped_sql(column, characters))
 
 
 def without_null_tokens(column: str) -> Column:
     """Null if the cell is exactly a missing-value token, and otherwise the cell as it is."""
-    cell = identifier(column)
-    return F.expr(f"if({cell} IN ({literal_list(NULL_TOKENS)}), NULL, {cell})")
+    return F.expr(f"if({is_null_token_sql(column)}, NULL, {identifier(column)})")
 
 
 def tidy(column: str) -> Column:
@@ -56,12 +54,23 @@ def tidy(column: str) -> Column:
     """
     cell = identifier(column)
     return F.expr(
-        f"""CASE WHEN {cell} IN ({literal_list(NULL_TOKENS)}) THEN NULL
+        f"""CASE WHEN {is_null_token_sql(column)} THEN NULL
                  WHEN {_unpadded(cell)} THEN {cell}
                  ELSE nullif(btrim({cell}, {literal(PADDING)}), '') END"""
     )
 
 
+def is_null_token_sql(column: str) -> str:
+    """SQL for whether the cell is exactly a missing-value token."""
+    return f"{identifier(column)} IN ({literal_list(NULL_TOKENS)})"
+
+
+def stripped_sql(column: str, characters: str = PADDING) -> str:
+    """SQL for :func:`stripped`."""
+    cell = identifier(column)
+    return f"if({_unpadded(cell)}, {cell}, btrim({cell}, {literal(characters)}))"
+
+
 def _unpadded(cell: str) -> str:
     """Both end bytes are visible ASCII. Most cells pass, at a quarter of the cost of btrim."""
     last_byte = f"substring(cast({cell} AS binary), -1)"

@@ -30,7 +30,7 @@ def rate_load_rows(cells: DataFrame) -> DataFrame:
 
 def rate_cleaned_rows(cleaned: DataFrame) -> DataFrame:
     """Rate cleaned sales as if they had been written to a load file and read back."""
-    values = {name: finite(F.col(name).cast("double")) for name in ("quantity", "price", "total")}
+    values = {name: finite(name) for name in ("quantity", "price", "total")}
     return _rate(cleaned.withColumns(values))
 
 
@@ -85,18 +85,17 @@ def _rate(values: DataFrame) -> DataFrame:
     unreadable = " OR ".join(f"{name} IS NULL" for name in SALES_COLUMNS)
     long_text = " OR ".join(f"length({name}) > {most}" for name, most in SALES_TEXT_LIMITS.items())
     typed = {
-        "quantity": truncated_int(F.col("quantity")),
+        "quantity": truncated_int("quantity"),
         "price": to_money("price", digits=12),
         "total": to_money("total", digits=14),
         "_invalid": F.expr(unreadable),
         "long_text": F.expr(long_text),
     }
     status = "CASE WHEN _invalid THEN 'invalid' WHEN long_text OR overflow THEN 'unfit' ELSE 'ok' END"
-    rated = (
-        tidy_cells(values, list(SALES_TEXT_LIMITS))
+    return (
+        computed_once(tidy_cells(values, list(SALES_TEXT_LIMITS)), SALES_COLUMNS)
         .withColumns(typed)
         .withColumn("overflow", F.expr("quantity IS NULL OR price IS NULL OR total IS NULL"))
         .withColumn("status", F.expr(status))
         .drop("_invalid")
     )
-    return computed_once(rated, [*SALES_COLUMNS, *_RATING_COLUMNS])

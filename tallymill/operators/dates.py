@@ -9,11 +9,13 @@ each with hyphens, slashes or dots; ``yyyyMMdd``; and ``Mon d yyyy``, ``Mon d, y
 ``H:m:s``, and ISO dates also in a ``T`` time or fractional seconds.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.quoting import literal, literal_map
-from tallymill.functions.text import tidy
+from tallymill.functions.quoting import identifier, literal
+from tallymill.functions.text import stripped_sql
 
 MONTH_NAMES = (
     "january",
@@ -29,7 +31,7 @@ MONTH_NAMES = (
     "november",
     "december",
 )
-MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(MONTH_NAMES, start=1)}
+MONTH_ABBREVIATIONS = tuple(name[:3] for name in MONTH_NAMES)
 
 # The years in which till exports are expected to lie, and the years that are accepted at all.
 EXPECTED_YEARS = (2025, 2026)
@@ -38,35 +40,34 @@ ACCEPTED_YEARS = (1678, 2261)
 # Two-digit years from this one on belong to the 1900s.
 CENTURY_PIVOT = 69
 
-_MONTH = "(?i:" + "|".join((*MONTH_NAMES, *MONTH_NUMBERS)) + ")"
+_MONTH = "(?i:" + "|".join((*MONTH_NAMES, *MONTH_ABBREVIATIONS)) + ")"
 _HOUR_MINUTE = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
 
-# Each layout captures three fields a, b and c. Where the order is certain, a is the year.
+# Each layout captures the numbers a, b and c, or a month's name m in place of b. Where the order
+# is certain, a is the year and c the day. A clock time is captured as t.
 _LAYOUTS = (
     r"(?<a0>\d\d?)(?<s0>[-/.])(?<b0>\d\d?)\k<s0>(?<c0>\d{4}|\d\d)",
     r"(?<a1>\d{4})(?<s1>[-/.])(?<b1>\d\d?)\k<s1>(?<c1>\d\d?)",
     r"(?<a2>\d{4})(?<b2>\d\d)(?<c2>\d\d)",
-    rf"(?<c3>\d\d?)(?<s3>[- ])(?<b3>{_MONTH})\k<s3>(?<a3>\d{{4}})",
-    rf"(?<b4>{_MONTH}) (?<c4>\d\d?),? (?<a4>\d{{4}})",
-)
-_CLOCK = rf" (?<clock>{_HOUR_MINUTE}(?::[0-5]?\d)?)"
-_ISO_CLOCK = rf"(?<=^\d{{4}}-\d\d-\d\d)[ T](?<iso>{_HOUR_MINUTE}(?::[0-5]?\d(?:\.\d{{1,6}})?)?)"
-_ANY_TEXT = rf"(?s)^(?:(?:{'|'.join(_LAYOUTS)})(?:{_CLOCK}|{_ISO_CLOCK})?\z|.*)"
-_FIELDS = (
-    ";".join("".join(f"${{{field}{n}}}" for n in range(len(_LAYOUTS))) for field in "abc")
-    + ";${clock}${iso}"
+    rf"(?<c3>\d\d?)(?<s3>[- ])(?<m3>{_MONTH})\k<s3>(?<a3>\d{{4}})",
+    rf"(?<m4>{_MONTH}) (?<c4>\d\d?),? (?<a4>\d{{4}})",
 )
+_CLOCK = rf" (?<t0>{_HOUR_MINUTE}(?::[0-5]?\d)?)"
+_ISO_CLOCK = rf"(?<=^\d{{4}}-\d\d-\d\d)[ T](?<t1>{_HOUR_MINUTE}(?::[0-5]?\d(?:\.\d{{1,6}})?)?)"
+_ANY_TEXT = rf"(?s)^(?:(?:{'|'.join(_LAYOUTS)})(?:|{_CLOCK}|{_ISO_CLOCK})\z|.*)"
+
+# The fields into which a text is rewritten. A number gets a leading 0, so it is never empty.
+_FIELDS = {"m": "", "a": "0", "b": "0", "c": "0", "t": ""}
 
 # ISO texts that are certain to be real dates, which a plain cast reads several times faster.
 _PLAIN_ISO = (
-    r"^20\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+    r"^20\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]|(?<!02-)(?:29|30))"
+    r"(?:| (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
 )
 
 # Three pairs of digits, which tills also write with the year first.
 _THREE_PAIRS = r"^\d\d(?:-\d\d-\d\d(?: \d+:\d+)?|/\d\d/\d\d|\.\d\d\.\d\d)\z"
 
-_WORK_COLUMNS = ("_text", "_fields", "_a", "_b", "_c", "_pairs", "_month", "_ymd", "_year_last")
-
 
 def parse_date_dayfirst(rows: DataFrame, column: str, output: str | None = None) -> DataFrame:
     """Read ``column`` as a zone-less timestamp: day before month, unless that is no real date.
@@ -74,12 +75,16 @@ def parse_date_dayfirst(rows: DataFrame, column: str, output: str | None = None)
     A leading four-digit year always means year, month, day. Unreadable text gives null. The
     result replaces the column unless ``output`` names another.
     """
-    readings = _with_readings(_with_fields(rows, column), year_first="false", day_first="true")
-    moment = """
-        CASE WHEN _fields IS NULL THEN cast(_text AS timestamp_ntz)
-             WHEN _fields[3] = '' THEN cast(coalesce(_ymd, _year_last) AS timestamp_ntz)
-             ELSE cast(concat(coalesce(_ymd, _year_last), ' ', _fields[3]) AS timestamp_ntz) END"""
-    return readings.withColumn(output or column, F.expr(moment)).drop(*_WORK_COLUMNS)
+    month = _month_of_two(day_first="true")
+    parts = _with_numbers(rows, column).selectExpr(
+        "*",
+        f"if(_long_a, _a, {_year('c')}) AS _year",
+        f"if(_long_a, _b, {month}) AS _month",
+        f"if(_long_a, _c, _a + _b - {month}) AS _day",
+    )
+    written = f"concat({_real_date('_year', '_month', '_day')}, ' ', {_field('t')})"
+    moment = f"cast(if(_text IS NULL, {identifier(column)}, {written}) AS timestamp_ntz)"
+    return _with_result(parts, rows.columns, output or column, moment)
 
 
 def parse_date_windowed(
@@ -94,67 +99,90 @@ def parse_date_windowed(
     last the month comes before the day, except in ``NN.NN.NN``. If no reading lies in the expected
     years, the first real one is kept: the window is a preference and not a filter.
     """
-    fields = _with_fields(rows, column).withColumn(
-        "_pairs", F.expr(f"_a IS NOT NULL AND _a < 100 AND _text RLIKE {literal(_THREE_PAIRS)}")
-    )
-    readings = _with_readings(
-        fields, year_first="_pairs", day_first="_pairs AND contains(_text, '.')"
+    three_pairs = f"_c < 100 AND _text RLIKE {literal(_THREE_PAIRS)}"
+    dotted_pairs = "length(_text) = 8 AND substring(_text, 6, 1) = '.'"
+    readings = (
+        _with_numbers(rows, column)
+        .selectExpr(
+            "*",
+            f"if(_long_a OR {three_pairs}, {_year('a')}, NULL) AS _first_year",
+            f"if(_long_a, NULL, {_year('c')}) AS _last_year",
+            f"{_month_of_two(day_first=dotted_pairs)} AS _month",
+        )
+        .selectExpr(
+            "*",
+            f"{_real_date('_first_year', '_b', '_c')} AS _year_first",
+            f"{_real_date('_last_year', '_month', '_a + _b - _month')} AS _year_last",
+        )
     )
-    in_window = "BETWEEN DATE'{}-01-01' AND DATE'{}-12-31'".format(*expected_years)
-    day = f"""
-        CASE WHEN _fields IS NULL THEN cast(_text AS date)
-             WHEN _ymd {in_window} THEN _ymd
-             WHEN _year_last {in_window} THEN _year_last
-             ELSE coalesce(_ymd, _year_last) END"""
-    return readings.withColumn(output or column, F.expr(day)).drop(*_WORK_COLUMNS)
-
 
-def real_date_sql(year: str, month: str, day: str) -> str:
-    """SQL for the date with these integer parts, which is null if there is no such day."""
-    first, last = ACCEPTED_YEARS
-    return f"""
-        CASE WHEN {year} < {first} OR {year} > {last} OR {month} < 1 OR {month} > 12 THEN NULL
-             WHEN {day} >= 1 AND {day} <= day(last_day(make_date({year}, {month}, 1)))
-             THEN make_date({year}, {month}, {day}) END"""
+    def expected(reading: str) -> str:
+        first, last = expected_years
+        return f"{reading} >= DATE'{first}-01-01' AND {reading} <= DATE'{last}-12-31'"
 
+    day = f"""
+        CASE WHEN _text IS NULL THEN cast({identifier(column)} AS date)
+             WHEN {expected("_year_first")} THEN _year_first
+             WHEN {expected("_year_last")} THEN _year_last
+             ELSE coalesce(_year_first, _year_last) END"""
+    return _with_result(readings, rows.columns, output or column, day)
 
-def full_year_sql(digits: str) -> str:
-    """SQL for the year that a text of two or four digits stands for."""
-    year = f"cast(nullif({digits}, '') AS int)"
-    century = f"CASE WHEN length({digits}) > 2 THEN 0 WHEN {digits} >= '{CENTURY_PIVOT}' THEN 1900"
-    return f"{year} + {century} ELSE 2000 END"
 
+def _with_numbers(rows: DataFrame, column: str) -> DataFrame:
+    """Add the stripped ``_text``, its ``_fields`` and their numbers ``_a``, ``_b`` and ``_c``.
 
-def _with_fields(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``_fields`` (null for plain ISO text) and its three numbers ``_a``, ``_b``, ``_c``."""
-    named_month = f"{literal_map(MONTH_NUMBERS)}[lower(substring(_fields[1], 1, 3))]"
-    fields = F.split(F.regexp_replace("_text", _ANY_TEXT, _FIELDS), ";")
+    ``_long_a`` and ``_long_c`` tell whether those have four digits. All are null for plain ISO
+    text, and the numbers are 0 for text in no known layout.
+    """
+    groups = re.findall(r"\(\?<([a-z])\d>", _ANY_TEXT)
+    template = ";".join(
+        zero + "".join(f"${number}" for number, group in enumerate(groups, 1) if group == name)
+        for name, zero in _FIELDS.items()
+    )
+    text = f"if({identifier(column)} RLIKE {literal(_PLAIN_ISO)}, NULL, {stripped_sql(column)})"
+    months = literal(",".join(MONTH_ABBREVIATIONS))
+    named_month = f"find_in_set(lower(substring({_field('m')}, 1, 3)), {months})"
     return (
-        rows.withColumn("_text", tidy(column))
-        .withColumn("_fields", F.when(~F.rlike("_text", F.lit(_PLAIN_ISO)), fields))
+        rows.selectExpr("*", f"{text} AS _text")
+        .selectExpr("*", f"regexp_replace(_text, {literal(_ANY_TEXT)}, '{template}') AS _fields")
         .selectExpr(
             "*",
-            "cast(nullif(_fields[0], '') AS int) AS _a",
-            f"if(_fields[1] >= 'A', {named_month}, cast(nullif(_fields[1], '') AS int)) AS _b",
-            "cast(nullif(_fields[2], '') AS int) AS _c",
+            f"int({_field('a')}) AS _a",
+            f"if(startswith(_fields, ';'), int({_field('b')}), {named_month}) AS _b",
+            f"int({_field('c')}) AS _c",
+            f"octet_length({_field('a')}) > 4 AS _long_a",
+            f"octet_length({_field('c')}) > 4 AS _long_c",
         )
     )
 
 
-def _with_readings(fields: DataFrame, year_first: str, day_first: str) -> DataFrame:
-    """Add the readings ``_ymd`` and ``_year_last``, each null if it does not apply or exist.
+def _field(name: str) -> str:
+    place = list(_FIELDS).index(name) + 1
+    return f"substring_index(substring_index(_fields, ';', {place}), ';', -1)"
 
-    ``year_first`` is the condition under which two leading digits may be a year, and
-    ``day_first`` the one under which the day is tried before the month.
-    """
-    years = fields.selectExpr(
-        "*",
-        f"if(length(_fields[0]) = 4 OR {year_first}, {full_year_sql('_fields[0]')}, NULL) AS _lead",
-        f"if(length(_fields[0]) < 4, {full_year_sql('_fields[2]')}, NULL) AS _tail",
-        f"if(_a > 12 OR ({day_first} AND _b <= 12), _b, _a) AS _month",
-    )
-    return years.selectExpr(
-        "* EXCEPT (_lead, _tail)",
-        f"{real_date_sql('_lead', '_b', '_c')} AS _ymd",
-        f"{real_date_sql('_tail', '_month', 'if(_month = _a, _b, _a)')} AS _year_last",
-    )
+
+def _year(name: str) -> str:
+    """The year that the number a or c stands for."""
+    century = f"if(_{name} >= {CENTURY_PIVOT}, 1900, 2000)"
+    return f"if(_long_{name}, _{name}, _{name} + {century})"
+
+
+def _month_of_two(day_first: str) -> str:
+    """Which of a and b is the month. One above 12 can only be the day, and that settles it."""
+    return f"if(_a > 12 OR (_b <= 12 AND {day_first}), _b, _a)"
+
+
+def _real_date(year: str, month: str, day: str) -> str:
+    first, last = ACCEPTED_YEARS
+    return f"""
+        if({year} >= {first} AND {year} <= {last} AND {month} >= 1 AND {month} <= 12,
+           if({day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))),
+              make_date({year}, {month}, {day}),
+              NULL),
+           NULL)"""
+
+
+def _with_result(rows: DataFrame, columns: list[str], output: str, value: str) -> DataFrame:
+    """The original ``columns``, with ``output`` set to the SQL ``value``."""
+    kept = {name: identifier(name) for name in columns} | {output: f"{value} AS {identifier(output)}"}
+    return rows.selectExpr(*kept.values())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.quoting import literal, literal_map
 from tallymill.functions.text import tidy
 from tallymill.operators.dates import EXPECTED_YEARS, MONTH_NAMES, parse_date_windowed
+from tallymill.operators.rows import computed_once
 
 # Zone abbreviations that have one common meaning, in minutes east of UTC.
 ZONE_OFFSETS = {
@@ -86,8 +87,10 @@ def parse_date_freeform(
     """
     written_on = F.to_date(anchor) if anchor else F.lit(None).cast("date")
     texts = rows.withColumns({"_typed": F.lower(tidy(column)), "_anchor": written_on})
-    rewritten = _with_known_layout(_with_clock(texts))
-    days = _with_day(parse_date_windowed(rewritten, "_layout", "_read", expected_years))
+    timed = computed_once(_with_clock(texts), ["_typed"])
+    rewritten = _with_known_layout(timed)
+    read = parse_date_windowed(rewritten, "_layout", "_read", expected_years)
+    days = computed_once(_with_day(read), ["_day"])
     moment = "cast(_day AS timestamp_ntz) + if(_clock IS NULL, INTERVAL '0' SECOND, _time_of_day)"
     return days.withColumn("parsed_at", F.expr(moment)).select(
         *rows.columns,
@@ -140,10 +143,10 @@ def _with_known_layout(texts: DataFrame) -> DataFrame:
         for pattern, layout, exact in _REWRITES
     )
     year = "coalesce(cast(year(_anchor) AS string), '?')"
-    return (
-        texts.withColumn("_words", F.when(~F.rlike("_typed", F.lit(_NUMERIC_DATE)), words))
-        .withColumn("_rewrite", F.expr(f"CASE WHEN _words IS NULL THEN array(_typed, 'day') {branches} END"))
-        .selectExpr("*", f"replace(_rewrite[0], '?', {year}) AS _layout", "_rewrite[1] AS _precision")
+    rewrite = F.expr(f"CASE WHEN _words IS NULL THEN array(_typed, 'day') {branches} END")
+    worded = texts.withColumn("_words", F.when(~F.rlike("_typed", F.lit(_NUMERIC_DATE)), words))
+    return computed_once(worded.withColumn("_rewrite", rewrite), ["_rewrite"]).selectExpr(
+        "*", f"replace(_rewrite[0], '?', {year}) AS _layout", "_rewrite[1] AS _precision"
     )
 
 

@@ -42,21 +42,31 @@ def filter_positive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same rows, fenced so that later filters on ``columns`` do not compute them again.
+    """The same rows, with the parsing that produced ``columns`` fenced off from what follows.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
     for a parsed column means parsing twice or more. It never pushes one below the generator that
-    yields the column, and a generator of one row costs next to nothing.
+    yields the column, so the columns are passed through a generator of one row.
+
+    Spark also fuses a whole stage into one method, and the JVM does not compile a method of more
+    than 8000 bytes, which a few parsed columns reach. The lambda keeps the projection out of that
+    fusion, so that it is compiled as many small methods.
     """
     others = [identifier(name) for name in rows.columns if name not in columns]
-    fenced = F.inline(F.array(F.expr(f"struct({', '.join(map(identifier, columns))})")))
-    return rows.select(*others, fenced).selectExpr(*map(identifier, rows.columns))
+    fenced = f"inline(array_repeat(struct({', '.join(map(identifier, columns))}), _once))"
+    return (
+        rows.selectExpr("*", "aggregate(array(), 1, (once, nothing) -> once) AS _once")
+        .selectExpr(*others, fenced)
+        .selectExpr(*map(identifier, rows.columns))
+    )
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few splits to keep them busy.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that has too few splits to keep half of them busy.
 
-    Meant for a scan that feeds costly parsing. A large input is returned as it is.
+    Meant for a scan that feeds costly parsing; a large input is returned as it is. Rows are dealt
+    out by the columns ``keys``, which should identify them. That saves the sort that dealing them
+    in turn would need.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 3 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows

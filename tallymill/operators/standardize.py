@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.quoting import literal, literal_list, literal_map
+from tallymill.functions.quoting import identifier, literal, literal_list, literal_map
 from tallymill.functions.similarity import SIMILARITY_CUTOFF, closest_name
-from tallymill.functions.text import tidy, without_null_tokens
+from tallymill.functions.text import stripped_sql, without_null_tokens
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,10 @@ def standardize_region(
     rows: DataFrame, column: str = "region", regions: Sequence[str] = REGIONS
 ) -> DataFrame:
     """Replace ``column`` by the region it spells, whatever its case and padding, or by null."""
-    spellings = F.expr(literal_map({region.lower(): region for region in regions}))
-    return rows.withColumn(column, F.try_element_at(spellings, F.lower(tidy(column))))
+    cell = identifier(column)
+    spellings = literal_map({region.lower(): region for region in regions})
+    looked_up = f"{spellings}[lower({stripped_sql(column)})]"
+    return rows.withColumn(column, F.expr(f"if({cell} IN ({literal_list(regions)}), {cell}, {looked_up})"))
 
 
 def standardize_product(

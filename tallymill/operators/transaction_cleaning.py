@@ -35,9 +35,10 @@ def clean_transactions(
     ``columns`` asked for are parsed and shuffled.
     """
     cells = require_columns(raw, [*position, *TRANSACTION_COLUMNS])
-    rows = parse_date_dayfirst(tidy_cells(cells, TRANSACTION_TEXTS), "transaction_timestamp")
-    rows = drop_incomplete(computed_once(rows, _REQUIRED_VALUES), _REQUIRED_VALUES)
-    rows = recover_revenue(rows.withColumn("product_name", F.lower("product_name")))
+    rows = _with_numbers(parse_date_dayfirst(cells, "transaction_timestamp"))
+    rows = computed_once(tidy_cells(rows, TRANSACTION_TEXTS), _REQUIRED_VALUES)
+    rows = _with_revenue(drop_incomplete(rows, _REQUIRED_VALUES))
+    rows = rows.withColumn("product_name", F.lower("product_name"))
     needed = rows.select(*dict.fromkeys(["order_id", *position, *columns]))
     return keep_first(needed, ["order_id"], position).select(*columns)
 
@@ -47,19 +48,7 @@ def recover_revenue(raw: DataFrame) -> DataFrame:
 
     Adds ``revenue_source``, which is ``'stated'``, ``'rebuilt'`` or ``'lost'``. No row is dropped.
     """
-    numbers = {name: strict_number(name) for name in ("quantity", *TRANSACTION_AMOUNTS)}
-    typed = {name: to_money(name) for name in TRANSACTION_AMOUNTS}
-    typed["quantity"] = exact_int(F.col("quantity"))
-    source = """CASE WHEN revenue IS NOT NULL THEN 'stated'
-                     WHEN _rebuilt IS NOT NULL THEN 'rebuilt' ELSE 'lost' END"""
-    recovered = {"revenue": F.coalesce("revenue", "_rebuilt"), "revenue_source": F.expr(source)}
-    return (
-        raw.withColumns(numbers)
-        .withColumns(typed)
-        .withColumn("_rebuilt", revenue_from_parts().try_cast(TRANSACTION_TYPES["revenue"]))
-        .withColumns(recovered)
-        .drop("_rebuilt")
-    )
+    return _with_revenue(computed_once(_with_numbers(raw), ["revenue"]))
 
 
 def repair_unit_prices(raw: DataFrame) -> DataFrame:
@@ -83,3 +72,21 @@ def repair_unit_prices(raw: DataFrame) -> DataFrame:
         .where("unpriced")
         .selectExpr("order_id", "donor.unit_price", "donor.order_id AS donor_order_id")
     )
+
+
+def _with_numbers(raw: DataFrame) -> DataFrame:
+    return raw.withColumns({name: strict_number(name) for name in ("quantity", *TRANSACTION_AMOUNTS)})
+
+
+def _with_revenue(numbers: DataFrame) -> DataFrame:
+    typed = {name: to_money(name) for name in TRANSACTION_AMOUNTS}
+    typed["quantity"] = exact_int("quantity")
+    source = """CASE WHEN revenue IS NOT NULL THEN 'stated'
+                     WHEN _rebuilt IS NOT NULL THEN 'rebuilt' ELSE 'lost' END"""
+    recovered = {"revenue": F.coalesce("revenue", "_rebuilt"), "revenue_source": F.expr(source)}
+    return (
+        numbers.withColumns(typed)
+        .withColumn("_rebuilt", revenue_from_parts().try_cast(TRANSACTION_TYPES["revenue"]))
+        .withColumns(recovered)
+        .drop("_rebuilt")
+    )

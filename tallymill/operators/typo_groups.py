@@ -40,7 +40,7 @@ def _typo_links(numbered: DataFrame) -> DataFrame:
     stem = "concat(left(spelling, place - 1), substring(spelling, place + 1))"
     # 128 bits stand in for the stem, so a long text does not shuffle its length squared.
     stems = (
-        spread(numbered.select("node", "spelling"))
+        spread(numbered.select("node", "spelling"), "node")
         .selectExpr("*", "explode(sequence(0, length(spelling))) AS place")
         .selectExpr("*", f"{stem} AS stem")
         .selectExpr(

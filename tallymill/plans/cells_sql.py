@@ -129,7 +129,7 @@ def date_readings(table: str, column: str, name: str = "dates") -> str:
                    part[1]::INTEGER + CASE WHEN length(part[1]) = 4 THEN 0
                                            WHEN part[1] >= '69' THEN 1900 ELSE 2000 END AS y,
                    string_split(part[4], ':') AS clock,
-                   try(make_date(y, coalesce(n, try_cast(part[2] AS INTEGER)), part[3]::INTEGER))
+                   try_cast(concat_ws('-', y, coalesce(n::VARCHAR, part[2]), part[3]) AS DATE)
                      + to_microseconds(CAST(1000000 * (
                          coalesce(try_cast(clock[1] AS BIGINT) * 3600 + clock[2]::BIGINT * 60, 0)
                          + coalesce(clock[3]::DECIMAL(8,6), 0)) AS BIGINT)) AS moment

@@ -119,7 +119,7 @@ def format_clean_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rows.spread(require_columns(spark, data_dir))
+    return rows.spread(require_columns(spark, data_dir), "row_id")
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

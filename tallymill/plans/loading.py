@@ -9,6 +9,7 @@ from tallymill.jobs import load, load_series
 from tallymill.jobs.end_to_end import run_sales
 from tallymill.jobs.tables import sales_table
 from tallymill.operators import conform, dates, dedup
+from tallymill.operators.rows import computed_once
 from tallymill.schemas import SALES_COLUMNS
 from tallymill.sources.database import DatabaseTable, embedded_database
 from tallymill.sources.parquet import read_raw_table, read_table
@@ -25,7 +26,7 @@ def copy_of_sales(spark: SparkSession, data_dir: str) -> StoredTable:
 
 def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load row's date and time, read with the day before the month."""
-    staged = read_table(spark, data_dir, "staged_sales")
+    staged = read_raw_table(spark, data_dir, "staged_sales")
     return dates.parse_date_dayfirst(staged, "order_date", "parsed_at").select("row_id", "parsed_at")
 
 
@@ -33,28 +34,29 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load row's three numbers, read strictly, and its two amounts in exact cents."""
     numbers = [strict_number(name).alias(f"{name}_number") for name in ("quantity", "price", "total")]
     money = {f"{name}_money": to_money(f"{name}_number") for name in ("price", "total")}
-    return read_table(spark, data_dir, "staged_sales").select("row_id", *numbers).withColumns(money)
+    return read_raw_table(spark, data_dir, "staged_sales").select("row_id", *numbers).withColumns(money)
 
 
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load rows that have an amount in fractions of a cent, before and after rounding."""
     rounded = "price_number != double(price_money) OR total_number != double(total_money)"
-    return coerce_numeric(spark, data_dir).drop("quantity_number").where(rounded)
+    amounts = coerce_numeric(spark, data_dir).drop("quantity_number")
+    return computed_once(amounts, amounts.columns).where(rounded)
 
 
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load row's status, and its typed values if the table can take it."""
-    return conform.conform_to_table(read_table(spark, data_dir, "staged_sales"))
+    return conform.conform_to_table(read_raw_table(spark, data_dir, "staged_sales"))
 
 
 def filter_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed load rows that the table can take."""
-    return conform.ok_rows(conform.rate_load_rows(read_table(spark, data_dir, "staged_sales")))
+    return conform.ok_rows(conform.rate_load_rows(read_raw_table(spark, data_dir, "staged_sales")))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each correction file could be loaded, with the counts that decide it."""
-    rated = conform.rate_load_rows(read_table(spark, data_dir, "sales_corrections"))
+    rated = conform.rate_load_rows(read_raw_table(spark, data_dir, "sales_corrections"))
     return conform.check_constraints(rated, ["batch_id"])
 
 
@@ -99,7 +101,7 @@ def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_correction_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after all acceptable correction files, with the last one for each order."""
     table = copy_of_sales(spark, data_dir)
-    load_series.replay_corrections(read_table(spark, data_dir, "sales_corrections"), table)
+    load_series.replay_corrections(read_raw_table(spark, data_dir, "sales_corrections"), table)
     return table.read().select(*SALES_COLUMNS, "last_batch_id")
 
 
@@ -112,19 +114,19 @@ def backfill_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each corrected order, and the correction files between which it held."""
-    corrections = conform.accepted_corrections(read_table(spark, data_dir, "sales_corrections"))
+    corrections = conform.accepted_corrections(read_raw_table(spark, data_dir, "sales_corrections"))
     return table_audits.order_version_history(corrections, read_table(spark, data_dir, "sales_data"))
 
 
 def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each correction file restates each month's orders and revenue."""
     return load_series.restate_monthly_totals(
-        read_table(spark, data_dir, "sales_corrections"),
+        read_raw_table(spark, data_dir, "sales_corrections"),
         read_table(spark, data_dir, "sales_data"),
         str(scratch_folder(spark, "monthly-totals")),
     )
 
 
 def _loaded(spark: SparkSession, data_dir: str, target: load.SalesTarget, replace: bool) -> DataFrame:
-    load.load_sales(spark, read_table(spark, data_dir, "staged_sales"), target, replace)
+    load.load_sales(spark, read_raw_table(spark, data_dir, "staged_sales"), target, replace)
     return target.read().select(*SALES_COLUMNS)

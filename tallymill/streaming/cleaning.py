@@ -47,7 +47,7 @@ def start_cleaning(
     """
 
     def add(delivery: DataFrame) -> None:
-        table.upsert(clean_sales(spread(delivery), rules))
+        table.upsert(clean_sales(spread(delivery, "row_id"), rules))
 
     return on_each_delivery(raw, add, checkpoint, every)
 
