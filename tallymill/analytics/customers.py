@@ -77,19 +77,18 @@ def customer_rfm_scores(transactions: DataFrame) -> DataFrame:
     """
     customers = materialize(customer_activity(transactions), "customers")
     merits = {"r_score": "-recency_days", "f_score": "order_count", "m_score": "spend"}
-    stacked = ", ".join(f"'{score}', cast({merit} AS {MONEY_SUM})" for score, merit in merits.items())
-    quintiles = {f"quintile_{n}": Fraction(n, _SCORES) for n in range(1, _SCORES)}
+    stacked = ", ".join(f"'{name}', cast({merit} AS {MONEY_SUM})" for name, merit in merits.items())
     values = customers.selectExpr(f"stack({len(merits)}, {stacked}) AS (score, merit)")
-    borders = {
-        score: cuts for score, *cuts in exact_quantiles(values, ["score"], "merit", quintiles).collect()
-    }
-    return customers.selectExpr(
-        "*",
-        *(
-            f"1 {''.join(f' + int({merit} > {cut:f})' for cut in borders.get(score, ()))} AS {score}"
-            for score, merit in merits.items()
-        ),
-    )
+    histogram = materialize(values.groupBy("score", "merit").count(), "merits")
+    quintiles = {f"quintile_{n}": Fraction(n, _SCORES) for n in range(1, _SCORES)}
+    found = exact_quantiles(histogram, ["score"], ["merit"], quintiles).collect()
+    borders = {name: values for name, *values in found}
+
+    def score(name: str) -> str:
+        points = [f"int({merits[name]} > {border:f})" for border in borders.get(name, ())]
+        return f"{' + '.join(['1', *points])} AS {name}"
+
+    return customers.selectExpr("*", *map(score, merits))
 
 
 def customer_concentration(transactions: DataFrame) -> DataFrame:

@@ -25,11 +25,14 @@ def price_outliers(sales: DataFrame, deviations: int = 5) -> DataFrame:
     group = ["product", "reporting_month"]
     orders = sales.select("order_id", "product", reporting_month("order_date"), "price")
     prices = materialize(orders.groupBy(*group, "price").count(), "prices")
-    medians = exact_quantiles(prices, group, "price", {"median_price": _MEDIAN}, weight="count")
-    distance = F.abs(F.col("price") - F.col("median_price")).cast("decimal(14,2)")
+    medians = exact_quantiles(prices, group, ["price"], {"median_price": _MEDIAN})
+    distance = F.expr("cast(abs(price - median_price) AS decimal(14,2))")
     distances = lookup_join(prices, medians, group).withColumn("distance", distance)
     usual = exact_quantiles(
-        distances, [*group, "median_price"], "distance", {"median_deviation": _MEDIAN}, weight="count"
+        materialize(distances, "distances"),
+        [*group, "median_price"],
+        ["distance", "price"],
+        {"median_deviation": _MEDIAN},
     )
     return (
         lookup_join(orders, usual, group)

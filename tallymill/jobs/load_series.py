@@ -8,10 +8,11 @@ lacks, and one that arrives out of turn never overwrites a later one.
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.analytics.table_audits import monthly_restatements
 from tallymill.functions.quoting import literal_list
@@ -130,25 +131,34 @@ class _Series:
         return dict(loads.orderBy("load_id").take(most))
 
     def _commit(self, table: StoredTable, pending: Mapping[int, int]) -> None:
-        load_id = self.origin[0]
         cells = self.cells.where(f"{self.number} IN ({literal_list(pending)})")
         with materialized(self.rate(cells), "loads") as rated:
-            outcomes = dict.fromkeys(pending, LoadOutcome(0, 0, NO_VALID_ROW))
-            verdicts = check_constraints(rated, [load_id]).collect()
-            outcomes |= {verdict[load_id]: LoadOutcome.of(verdict) for verdict in verdicts}
+            outcomes = self._judge(rated, pending)
             refused = [number for number, outcome in outcomes.items() if outcome.refusal]
-            accepted = rated.where(f"{load_id} NOT IN ({literal_list(refused)})" if refused else "true")
-            winners = keep_last(ok_rows(accepted), ["order_id"], self.origin)
-
-            lines = [
-                {"load_id": number, "rows_read": pending[number], **asdict(outcome)}
-                for number, outcome in outcomes.items()
-            ]
-            new_log = table.spark.createDataFrame(pa.Table.from_pylist(lines, _LOG_SCHEMA))
-            if (logged := table.side_table(self.log_name)) is not None:
-                new_log = logged.union(new_log)
+            accepted = ok_rows(rated).where(~F.col(self.origin[0]).isin(refused))
+            winners = keep_last(accepted, ["order_id"], self.origin)
             table.upsert(
                 newer_than_stored(winners, table, self.origin, oldest=min(pending)),
-                **{self.log_name: new_log.hint("rebalance")},
+                **{self.log_name: self._extended_log(table, pending, outcomes)},
             )
         log.info("committed %d loads, of which %d were refused", len(pending), len(refused))
+
+    def _judge(self, rated: DataFrame, pending: Mapping[int, int]) -> dict[int, LoadOutcome]:
+        """Each load's outcome. Rows that did not even reach the rating count as dropped."""
+        outcomes = {number: LoadOutcome(size, 0, NO_VALID_ROW) for number, size in pending.items()}
+        for verdict in check_constraints(rated, self.origin[:1]).collect():
+            number, outcome = verdict[self.origin[0]], LoadOutcome.of(verdict)
+            unrated = pending[number] - verdict.rows_read
+            outcomes[number] = replace(outcome, dropped_rows=outcome.dropped_rows + unrated)
+        return outcomes
+
+    def _extended_log(
+        self, table: StoredTable, pending: Mapping[int, int], outcomes: Mapping[int, LoadOutcome]
+    ) -> DataFrame:
+        lines = [
+            {"load_id": number, "rows_read": pending[number], **asdict(outcome)}
+            for number, outcome in outcomes.items()
+        ]
+        added = table.spark.createDataFrame(pa.Table.from_pylist(lines, _LOG_SCHEMA))
+        logged = table.side_table(self.log_name)
+        return (added if logged is None else logged.union(added)).hint("rebalance")

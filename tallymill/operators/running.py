@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallymill.functions.quoting import identifier
 from tallymill.operators.joins import shuffle_partitions
-from tallymill.workspace import materialize
 
 _SLICES_PER_TASK = 8
-_MOST_CUTS = 100_000
+_MOST_CUTS = 20_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -29,7 +29,7 @@ class _Measure(NamedTuple):
 
     name: str
     value: Column
-    fold: Callable[[Column], Column]
+    fold: Callable[[Column | str], Column]
     frame: tuple[int, int]
     merge: Callable[[str, str], Column]
 
@@ -37,10 +37,18 @@ class _Measure(NamedTuple):
     def carried(self) -> str:
         return f"_carried_{self.name}"
 
-    def over(self, window: WindowSpec, value: Column) -> Column:
+    def over(self, window: WindowSpec, value: Column | str) -> Column:
         return self.fold(value).over(window.rowsBetween(*self.frame))
 
 
+class _Cuts(NamedTuple):
+    """A sorted constant array of sampled places, and the test for the groups that they lie in."""
+
+    places: Column
+    count: int
+    in_cut_group: Column
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,82 +68,82 @@ def with_running(
     scan.
     """
     measures = [
-        *(_Measure(*item, F.sum, _EARLIER_ROWS, _add) for item in (sums_before or {}).items()),
-        *(_Measure(*item, F.max, _EARLIER_ROWS, F.greatest) for item in (maxima_before or {}).items()),
-        *(_Measure(*item, F.sum, _ALL_ROWS, F.coalesce) for item in (totals or {}).items()),
+        _Measure(name, value, *method)
+        for values, *method in (
+            (sums_before, F.sum, _EARLIER_ROWS, _add),
+            (maxima_before, F.max, _EARLIER_ROWS, F.greatest),
+            (totals, F.sum, _ALL_ROWS, F.coalesce),
+        )
+        for name, value in (values or {}).items()
     ]
     group = (F.struct(*keys) if keys else F.lit(0)).alias("_group")
-    place = F.struct(group, *order)
-    cuts, cut_count = _sample_cuts(rows.select(place.alias("place")))
-    sliced = rows.withColumn("_slice", _cuts_up_to(place, cuts, cut_count))
+    place = F.struct(*keys, *order)
+    cuts = _sample_cuts(rows, group, place)
 
-    groups_at_ends = [F.get(cuts, F.col("_slice") + side)["_group"] for side in (-1, 0)]
     across_slices = Window.partitionBy("_group").orderBy("_slice")
     carried = (
-        sliced.select("*", group)
-        .where(F.col("_group").isin(groups_at_ends))
-        .groupBy("_group", "_slice")
+        _with_slice(rows.where(cuts.in_cut_group), place, cuts)
+        .groupBy(group, "_slice")
         .agg(*(m.fold(m.value).alias(m.carried) for m in measures))
-        .withColumns({m.carried: m.over(across_slices, F.col(m.carried)) for m in measures})
+        .withColumns({m.carried: m.over(across_slices, m.carried) for m in measures})
     )
-
     within_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     return (
-        sliced.withColumns({m.name: m.over(within_slice, m.value) for m in measures})
-        .select("*", group)
+        _with_slice(rows, place, cuts)
+        .select("*", group, *(m.over(within_slice, m.value).alias(m.name) for m in measures))
         .join(F.broadcast(carried), ["_slice", "_group"], "left")
         .select(*rows.columns, *(m.merge(m.carried, m.name).alias(m.name) for m in measures))
     )
 
 
 def exact_quantiles(
-    rows: DataFrame,
+    histogram: DataFrame,
     keys: Sequence[str],
-    value: str,
+    order: Sequence[str],
     quantiles: Mapping[str, Fraction],
-    weight: str | None = None,
 ) -> DataFrame:
-    """One row per group, with a column for each named quantile of the non-null column ``value``.
+    """One row per group, with a column for each named quantile of the value ``order[0]``.
 
-    Quantile q of n values is the ceil(q * n)-th smallest, so the median of an even number of
-    values is the lower middle one. A row stands for ``weight`` values if that column is given.
+    A row of ``histogram`` stands for ``count`` equal values, and is subject to the conditions of
+    :func:`with_running`. Quantile q of n values is the ceil(q * n)-th smallest, so the median of
+    an even number of values is the lower middle one.
     """
-    occurrences = F.sum(weight) if weight else F.count("*")
-    histogram = materialize(rows.groupBy(*keys, value).agg(occurrences.alias("_n")), "histogram")
-    count = F.col("_n")
+    count = F.col("count")
     ranked = with_running(
-        histogram, keys, [value], sums_before={"_below": count}, totals={"_all": count}
+        histogram, keys, order, sums_before={"_below": count}, totals={"_all": count}
     )
 
-    def reached(quantile: Fraction) -> Column:
-        return F.expr(f"(_below + _n) * {quantile.denominator} >= _all * {quantile.numerator}")
+    def first_to_reach(quantile: Fraction) -> str:
+        reached = f"(_below + count) * {quantile.denominator} >= _all * {quantile.numerator}"
+        return f"min(if({reached}, {identifier(order[0])}, NULL))"
 
     return ranked.groupBy(*keys).agg(
-        *(F.min(F.when(reached(q), F.col(value))).alias(name) for name, q in quantiles.items())
+        *(F.expr(first_to_reach(quantile)).alias(name) for name, quantile in quantiles.items())
     )
 
 
 def _add(carried: str, local: str) -> Column:
-    return F.coalesce(F.col(local) + F.col(carried), local, carried, F.lit(0))
-
-
-def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
-    """A sorted constant array of sampled places, and its length. Any cuts give the same result."""
-    wanted = min(_SLICES_PER_TASK * shuffle_partitions(places.sparkSession), _MOST_CUTS // 2)
-    fraction = min(1.0, wanted / max(places.count(), 1))
-    sampled = places.sample(fraction, seed=0).select(F.to_json("place", _EXACT_JSON).alias("json"))
-    cuts = sampled.limit(_MOST_CUTS).agg(F.collect_list("json")).first()[0]
-    array_type = ArrayType(places.schema["place"].dataType)
-    parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_JSON)
-    return F.sort_array(parsed), len(cuts)
-
-
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts are at or before ``place``, by binary search."""
-    steps = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        reach = passed + step
-        return F.when(F.try_element_at(cuts, reach) <= place, reach).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return F.expr(f"coalesce({identifier(carried)}, 0) + coalesce({identifier(local)}, 0)")
+
+
+def _sample_cuts(rows: DataFrame, group: Column, place: Column) -> _Cuts:
+    """Their number follows the cluster's size, not the table's. Any cuts give the same result."""
+    wanted = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_CUTS // 2)
+    places = rows.select(place.alias("place"), F.xxhash64(group).alias("group_hash"))
+    sample = places.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(_MOST_CUTS)
+    as_json, group_hashes, count = sample.agg(
+        F.to_json(F.collect_list("place"), _EXACT_JSON), F.collect_set("group_hash"), F.count("*")
+    ).first()
+    parsed = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType), _EXACT_JSON)
+    return _Cuts(F.sort_array(parsed), count, F.xxhash64(group).isin(group_hashes))
+
+
+def _with_slice(rows: DataFrame, place: Column, cuts: _Cuts) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to the row, by binary search; 0 in an uncut group."""
+    passed = F.col("_slice")
+    searched = rows.withColumns({"_slice": F.when(cuts.in_cut_group, 0), "_place": place})
+    for power in reversed(range(cuts.count.bit_length())):
+        reach = F.expr(f"_slice + {2**power}")
+        beyond = F.try_element_at(cuts.places, reach) <= F.col("_place")
+        searched = searched.withColumn("_slice", F.when(beyond, reach).otherwise(passed))
+    return searched.select(*rows.columns, F.expr("coalesce(_slice, 0) AS _slice"))

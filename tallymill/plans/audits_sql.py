@@ -100,7 +100,7 @@ AMBIGUOUS_DATE_AUDIT = f"""
     SELECT date_text, windowed AS cleaner_date, dayfirst::DATE AS loader_date,
            count(*) AS row_count,
            coalesce({month("windowed")} <> {month("dayfirst")}, false) AS moves_month
-    FROM raw_sales JOIN dates ON {tidy("order_date")} = date_text
+    FROM raw_sales JOIN dates ON order_date = date_cell
     WHERE windowed IS DISTINCT FROM dayfirst::DATE GROUP BY date_text, windowed, dayfirst"""
 
 _SALES_CELLS = f"""

@@ -103,7 +103,7 @@ def month(moment: str) -> str:
 
 
 def date_readings(table: str, column: str, name: str = "dates") -> str:
-    """A named query with each readable ``date_text``, read as ``dayfirst`` and as ``windowed``."""
+    """A named query with each ``date_cell`` in a known layout, read as ``dayfirst`` and as ``windowed``."""
     matches = " UNION ALL ".join(
         f"""SELECT date_text, '{kind}' AS kind,
                    string_split(regexp_replace(date_text, '^{regex}$', '{order}'), '|') AS part
@@ -118,7 +118,8 @@ def date_readings(table: str, column: str, name: str = "dates") -> str:
         return f"coalesce({', '.join(map(reading, kinds))})"
 
     return f"""{name} AS (
-        WITH date_texts AS (SELECT DISTINCT {tidy(column)} AS date_text FROM {table}),
+        WITH date_texts AS (
+            SELECT {column} AS date_cell, {tidy(column)} AS date_text FROM {table} GROUP BY 1),
         month_names AS (
             SELECT n, lower(unnest([strftime(make_date(2000, n, 1), '%b'),
                                     strftime(make_date(2000, n, 1), '%B')])) AS month_name
@@ -140,10 +141,10 @@ def date_readings(table: str, column: str, name: str = "dates") -> str:
                                 {first("year", "month", "day", "text")}, dayfirst],
                                lambda m: m IS NOT NULL) AS readings
             FROM moments WHERE y BETWEEN 1678 AND 2261 GROUP BY date_text)
-        SELECT date_text, dayfirst,
+        SELECT date_cell, date_text, dayfirst,
                coalesce(list_filter(readings, lambda m: year(m) IN (2025, 2026))[1],
                         readings[1])::DATE AS windowed
-        FROM candidates)"""
+        FROM candidates JOIN date_texts USING (date_text))"""
 
 
 def closest_names(texts: str, names: str) -> str:

@@ -27,7 +27,7 @@ def cleaning_steps(table: str = "raw_sales", order: str = "order_id", position:
                    {price("price")} AS price),
                given
         FROM {table} AS given
-        LEFT JOIN dates ON {tidy("order_date")} = date_text
+        LEFT JOIN dates ON order_date = date_cell
         LEFT JOIN products ON product = cell),
     valid AS (
         SELECT * REPLACE ({cents("price")} AS price, {cents("quantity * price")} AS total)
@@ -91,7 +91,7 @@ PARSE_QUANTITY = f"SELECT row_id, {quantity('quantity')} AS quantity FROM raw_sa
 PARSE_DATE_WINDOWED = f"""
     WITH {date_readings("raw_sales", "order_date")}
     SELECT row_id, windowed AS order_date
-    FROM raw_sales LEFT JOIN dates ON {tidy("order_date")} = date_text"""
+    FROM raw_sales LEFT JOIN dates ON order_date = date_cell"""
 
 DROP_INCOMPLETE = f"""
     WITH {cleaning_steps()}

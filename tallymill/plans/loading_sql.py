@@ -15,7 +15,7 @@ def loading_steps(table: str, batch: str = "0") -> str:
                dayfirst::DATE AS order_date, {tidy("product")} AS product,
                {tidy("region")} AS region, {strict_number("quantity")} AS quantity,
                {strict_number("price")} AS price, {strict_number("total")} AS total
-        FROM {table} LEFT JOIN load_dates ON {tidy("order_date")} = date_text),
+        FROM {table} LEFT JOIN load_dates ON order_date = date_cell),
     typed AS (
         SELECT * REPLACE (try_cast(trunc(quantity) AS INTEGER) AS quantity,
                           {money("price", 12)} AS price, {money("total")} AS total),
@@ -55,7 +55,7 @@ _LATEST = "QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DE
 PARSE_DATE_DAYFIRST = f"""
     WITH {date_readings("staged_sales", "order_date")}
     SELECT row_id, dayfirst AS parsed_at
-    FROM staged_sales LEFT JOIN dates ON {tidy("order_date")} = date_text"""
+    FROM staged_sales LEFT JOIN dates ON order_date = date_cell"""
 
 COERCE_NUMERIC = f"""
     SELECT *, {money("price_number")} AS price_money, {money("total_number")} AS total_money

@@ -32,7 +32,7 @@ CLEAN_TRANSACTIONS = f"""
                [try_cast(n AS INTEGER) FOR n IN [{strict_number("quantity")}] IF n = trunc(n)][1]
                  AS quantity,
                {_amounts("discount_amount", "tax_amount", "shipping_amount", "revenue")}
-        FROM raw_transactions JOIN dates ON {tidy("transaction_timestamp")} = date_text),
+        FROM raw_transactions JOIN dates ON transaction_timestamp = date_cell),
     firsts AS (
         SELECT *, try_cast({_FROM_PARTS} AS DECIMAL(14,2)) AS rebuilt
         FROM typed WHERE order_id IS NOT NULL AND transaction_timestamp IS NOT NULL
@@ -74,7 +74,7 @@ TRANSACTION_DEFECT_REPORT = f"""
            {", ".join(f"count(*) FILTER ({test}) AS {name}" for name, test in _DEFECTS.items())},
            count(*) FILTER ({" OR ".join(_DEFECTS.values())}) AS defective_rows
     FROM (SELECT DISTINCT * FROM raw_transactions)
-    LEFT JOIN dates ON {tidy("transaction_timestamp")} = date_text
+    LEFT JOIN dates ON transaction_timestamp = date_cell
     GROUP BY reporting_month"""
 
 REVENUE_RECOVERY = f"""

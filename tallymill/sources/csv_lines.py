@@ -35,13 +35,15 @@ def read_large_files(
 ) -> CsvFiles:
     """Check and read the files at ``path`` that are larger than ``above_bytes``."""
     lines = spark.read.text(path).where(f"_metadata.file_size > {above_bytes} AND value != ''")
-    records = _numbered(lines)
+    # Where the splits fall depends on the size of the cluster, so the lines are numbered only once.
+    records = materialize(_numbered(lines), "lines")
     splits = _summarize_splits(records)
-    tangled = [file for (file,) in splits.where("broken").select("file_id").distinct().collect()]
+    tangled = splits.where("broken").agg(F.collect_set("file_id")).first()[0]
     if tangled:
+        plain = ~F.col("file_id").isin(tangled)
         joined = materialize(_join_quoted_lines(spark, path, tangled), "records")
-        records = _numbered(lines.where(~F.col("_metadata.file_path").isin(tangled))).union(joined)
-        splits = splits.where(~F.col("file_id").isin(tangled)).union(_summarize_splits(joined))
+        records = records.where(plain).union(joined)
+        splits = splits.where(plain).union(_summarize_splits(joined))
 
     files = (
         splits.groupBy("file_id")
@@ -70,7 +72,7 @@ def read_large_files(
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """``line`` goes up by one within a split, from a start that is the same on every scan."""
+    """``line`` goes up by one within a split, from an arbitrary start."""
     return lines.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split",
