@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.periods import each_period, reporting_month
-from tallymill.functions.quoting import literal_list
+from tallymill.functions.quoting import is_among, literal_list
 from tallymill.functions.text import tidy
 from tallymill.operators.dates import parse_date_dayfirst
 from tallymill.operators.rows import computed_once
@@ -62,7 +62,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     buckets = cells.groupBy(F.expr(bucket).alias("bucket")).count().where(frequent)
     full = buckets.agg(F.collect_list("bucket")).first()[0]
     return (
-        cells.where(f"{bucket} IN ({literal_list([-1, *full])})")
+        cells.where(is_among(bucket, full))
         .groupBy("place", "cell_value")
         .count()
         .where(frequent)

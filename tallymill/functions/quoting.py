@@ -1,6 +1,6 @@
 """Safe spellings of names and values inside Spark SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 
 def identifier(name: str) -> str:
@@ -20,6 +20,11 @@ def literal_list(values: Iterable[str | int]) -> str:
     return ", ".join(map(literal, values))
 
 
+def is_among(expression: str, values: Collection[str | int]) -> str:
+    """Whether the expression is one of the constants; far quicker to build than ``isin``."""
+    return f"({expression} IN ({literal_list(values)}))" if values else "false"
+
+
 def literal_map(entries: Mapping[str, str | int]) -> str:
     """A constant map."""
     return f"map({literal_list(part for entry in entries.items() for part in entry)})"

@@ -30,16 +30,13 @@ def closest_name(column: str, names: Sequence[str], cutoff: float = SIMILARITY_C
     text = identifier(column)
     candidates = ", ".join(_candidate(text, name, cutoff) for name in names)
     matched = _matched_characters(text, "known.pieces")
-    return F.expr(
-        f"""array_max(filter(
-                transform(
-                    array_compact(array({candidates})),
-                    known -> named_struct(
-                        'similarity', 2D * {matched} / (length(known.letters) + length({text})),
-                        'letters', known.letters,
-                        'name', known.name)),
-                scored -> scored.similarity >= {cutoff}D))"""
-    )
+    scored = f"""transform(array_compact(array({candidates})), known -> named_struct(
+        'similarity', 2D * {matched} / (length(known.letters) + length({text})),
+        'letters', known.letters,
+        'name', known.name))"""
+    best = f"array_max(filter({scored}, scored -> scored.similarity >= {cutoff}D))"
+    longest = max(len(name.lower()) for name in names)
+    return F.expr(f"if(2D * {longest} / ({longest} + length({text})) >= {cutoff}D, {best}, NULL)")
 
 
 def _candidate(text: str, name: str, cutoff: float) -> str:

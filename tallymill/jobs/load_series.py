@@ -12,10 +12,9 @@ from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.analytics.table_audits import monthly_restatements
-from tallymill.functions.quoting import literal_list
+from tallymill.functions.quoting import is_among
 from tallymill.jobs.load import NO_VALID_ROW, LoadOutcome
 from tallymill.jobs.tables import CORRECTION_ORIGIN, EXPORT_ORIGIN, newer_than_stored
 from tallymill.operators.conform import (
@@ -131,11 +130,11 @@ class _Series:
         return dict(loads.orderBy("load_id").take(most))
 
     def _commit(self, table: StoredTable, pending: Mapping[int, int]) -> None:
-        cells = self.cells.where(f"{self.number} IN ({literal_list(pending)})")
+        cells = self.cells.where(is_among(self.number, pending))
         with materialized(self.rate(cells), "loads") as rated:
             outcomes = self._judge(rated, pending)
             refused = [number for number, outcome in outcomes.items() if outcome.refusal]
-            accepted = ok_rows(rated).where(~F.col(self.origin[0]).isin(refused))
+            accepted = ok_rows(rated).where(f"NOT {is_among(self.origin[0], refused)}")
             winners = keep_last(accepted, ["order_id"], self.origin)
             table.upsert(
                 newer_than_stored(winners, table, self.origin, oldest=min(pending)),

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analytics.customers import customer_activity
-from tallymill.operators.joins import shuffle_partitions
 from tallymill.operators.sampling import DEFAULT_SEED
 from tallymill.workspace import materialize
 
 _MEASURES = ("order_count", "spend", "recency_days")
+_POINTS_PER_TASK = 500_000
+_FEWEST_TASKS = 4
 
 
 def cluster_customers(
@@ -54,10 +55,11 @@ def _standardized(customers: DataFrame) -> Column:
 
 def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     # The seeding of k-means depends on how the points are laid out, so their layout is fixed.
+    tasks = max(_FEWEST_TASKS, points.count() // _POINTS_PER_TASK)
     weighted = (
         points.groupBy("point")
         .count()
-        .repartition(shuffle_partitions(points.sparkSession), "point")
+        .repartition(tasks, "point")
         .sortWithinPartitions("point")
     )
     if len(few := weighted.take(clusters + 1)) <= clusters:

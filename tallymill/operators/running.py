@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallymill.functions.quoting import identifier
+from tallymill.functions.quoting import identifier, is_among
 from tallymill.operators.joins import shuffle_partitions
 
+# A histogram of at most this many rows is too small to be worth cutting.
+SMALL_HISTOGRAM_ROWS = 100_000
+
 _SLICES_PER_TASK = 8
 _MOST_CUTS = 20_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -42,10 +45,11 @@ class _Measure(NamedTuple):
 
 
 class _Cuts(NamedTuple):
-    """A sorted constant array of sampled places, and the test for the groups that they lie in."""
+    """A row's ``place`` in the order, and a constant array of the ``size`` places to cut at."""
 
-    places: Column
-    count: int
+    place: Column
+    sorted_places: Column
+    size: int
     in_cut_group: Column
 
 
@@ -57,6 +61,7 @@ def with_running(
     sums_before: Mapping[str, Column] | None = None,
     maxima_before: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    uncut_rows: int = 0,
 ) -> DataFrame:
     """Add aggregates over each row's group, sorted by the columns ``order`` in ascending order.
 
@@ -65,7 +70,7 @@ def with_running(
     and ``totals`` all of them. Without ``keys`` the whole table is one group.
 
     ``order`` must leave no ties within a group. ``rows`` is read several times, so it should be a
-    scan.
+    scan. With no more than ``uncut_rows`` rows it is not worth cutting, and gets a plain window.
     """
     measures = [
         _Measure(name, value, *method)
@@ -76,21 +81,27 @@ def with_running(
         )
         for name, value in (values or {}).items()
     ]
-    group = (F.struct(*keys) if keys else F.lit(0)).alias("_group")
-    place = F.struct(*keys, *order)
-    cuts = _sample_cuts(rows, group, place)
+
+    def over(window: WindowSpec) -> list[Column]:
+        return [m.over(window.orderBy(*order), m.value).alias(m.name) for m in measures]
+
+    row_count = rows.count()
+    if row_count <= uncut_rows:
+        return rows.select("*", *over(Window.partitionBy(*keys))).fillna(0, list(sums_before or ()))
+
+    group = F.struct(*keys) if keys else F.lit(0)
+    cuts = _sample_cuts(rows, row_count, keys, order)
 
     across_slices = Window.partitionBy("_group").orderBy("_slice")
     carried = (
-        _with_slice(rows.where(cuts.in_cut_group), place, cuts)
-        .groupBy(group, "_slice")
+        _with_slice(rows.where(cuts.in_cut_group), cuts)
+        .groupBy(group.alias("_group"), "_slice")
         .agg(*(m.fold(m.value).alias(m.carried) for m in measures))
         .withColumns({m.carried: m.over(across_slices, m.carried) for m in measures})
     )
-    within_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     return (
-        _with_slice(rows, place, cuts)
-        .select("*", group, *(m.over(within_slice, m.value).alias(m.name) for m in measures))
+        _with_slice(rows, cuts)
+        .select("*", group.alias("_group"), *over(Window.partitionBy("_slice", *keys)))
         .join(F.broadcast(carried), ["_slice", "_group"], "left")
         .select(*rows.columns, *(m.merge(m.carried, m.name).alias(m.name) for m in measures))
     )
@@ -110,7 +121,12 @@ def exact_quantiles(
     """
     count = F.col("count")
     ranked = with_running(
-        histogram, keys, order, sums_before={"_below": count}, totals={"_all": count}
+        histogram,
+        keys,
+        order,
+        sums_before={"_below": count},
+        totals={"_all": count},
+        uncut_rows=SMALL_HISTOGRAM_ROWS,
     )
 
     def first_to_reach(quantile: Fraction) -> str:
@@ -126,24 +142,28 @@ def _add(carried: str, local: str) -> Column:
     return F.expr(f"coalesce({identifier(carried)}, 0) + coalesce({identifier(local)}, 0)")
 
 
-def _sample_cuts(rows: DataFrame, group: Column, place: Column) -> _Cuts:
+def _sample_cuts(
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
+) -> _Cuts:
     """Their number follows the cluster's size, not the table's. Any cuts give the same result."""
     wanted = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_CUTS // 2)
-    places = rows.select(place.alias("place"), F.xxhash64(group).alias("group_hash"))
-    sample = places.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(_MOST_CUTS)
-    as_json, group_hashes, count = sample.agg(
+    place = F.struct(*keys, *order)
+    group_hash = f"xxhash64({', '.join(['0', *map(identifier, keys)])})"
+    places = rows.select(place.alias("place"), F.expr(group_hash).alias("group_hash"))
+    sample = places.sample(min(1.0, wanted / row_count), seed=0).limit(_MOST_CUTS)
+    as_json, group_hashes, size = sample.agg(
         F.to_json(F.collect_list("place"), _EXACT_JSON), F.collect_set("group_hash"), F.count("*")
     ).first()
     parsed = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType), _EXACT_JSON)
-    return _Cuts(F.sort_array(parsed), count, F.xxhash64(group).isin(group_hashes))
+    return _Cuts(place, F.sort_array(parsed), size, F.expr(is_among(group_hash, group_hashes)))
 
 
-def _with_slice(rows: DataFrame, place: Column, cuts: _Cuts) -> DataFrame:
+def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     """Add ``_slice``, the number of cuts up to the row, by binary search; 0 in an uncut group."""
     passed = F.col("_slice")
-    searched = rows.withColumns({"_slice": F.when(cuts.in_cut_group, 0), "_place": place})
-    for power in reversed(range(cuts.count.bit_length())):
+    searched = rows.withColumns({"_slice": F.when(cuts.in_cut_group, 0), "_place": cuts.place})
+    for power in reversed(range(cuts.size.bit_length())):
         reach = F.expr(f"_slice + {2**power}")
-        beyond = F.try_element_at(cuts.places, reach) <= F.col("_place")
+        beyond = F.try_element_at(cuts.sorted_places, reach) <= F.col("_place")
         searched = searched.withColumn("_slice", F.when(beyond, reach).otherwise(passed))
     return searched.select(*rows.columns, F.expr("coalesce(_slice, 0) AS _slice"))

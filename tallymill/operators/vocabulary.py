@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.similarity import SIMILARITY_CUTOFF
 from tallymill.functions.text import tidy
-from tallymill.operators.joins import lookup_join, memory_bytes, shuffle_partitions
-from tallymill.operators.rows import computed_once
+from tallymill.operators.joins import memory_bytes, sized_join
+from tallymill.operators.rows import computed_once, spread
 from tallymill.workspace import materialize
 
 # The largest vocabulary that is sent to every task, some ten thousand names.
@@ -68,8 +68,8 @@ def _letter_counts(text: str) -> np.ndarray:
 
 def _match_by_letter_counts(unknown: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
     """Letters in common bound the ratio, so score names by falling bound until none can win."""
-    spark = unknown.sparkSession
-    shared_names = spark.sparkContext.broadcast([name for (name,) in names.collect()])
+    context = unknown.sparkSession.sparkContext
+    shared_names = context.broadcast([name for (name,) in names.collect()])
 
     def add_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared_names.value
@@ -92,14 +92,15 @@ def _match_by_letter_counts(unknown: DataFrame, names: DataFrame, cutoff: float)
             yield batch.append_column("similarity", pa.array([m[0] for m in matches], "double"))
 
     schema = f"{unknown.schema.toDDL()}, matched_name string, similarity double"
-    return unknown.repartition(shuffle_partitions(spark), "spelling").mapInArrow(add_matches, schema)
+    return spread(unknown, "spelling").mapInArrow(add_matches, schema)
 
 
 def _match_by_rare_bigrams(unknown: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
     """Score the pairs of like length that share one of their rarer bigrams."""
     spelling_bigrams = _bigrams(unknown, "spelling")
     name_bigrams = _bigrams(names, "matched_name")
-    frequencies = spelling_bigrams.union(name_bigrams).groupBy("bigram").count()
+    counts = materialize(spelling_bigrams.union(name_bigrams).groupBy("bigram").count(), "bigrams")
+    counts_bytes = memory_bytes(counts)
 
     def rarer(bigrams: DataFrame, text: str) -> DataFrame:
         # Every unmatched character breaks at most one shared bigram. So texts of lengths a and b
@@ -107,9 +108,8 @@ def _match_by_rare_bigrams(unknown: DataFrame, names: DataFrame, cutoff: float)
         # share one after each has left out that many of its commonest.
         spare = F.floor(F.length(text) * (3 * cutoff - 2) / (2 - cutoff))
         commonest_first = Window.partitionBy(text).orderBy(F.desc("count"), "bigram")
-        ranked = lookup_join(bigrams, frequencies, ["bigram"]).withColumn(
-            "rank", F.row_number().over(commonest_first)
-        )
+        counted = sized_join(bigrams, counts, ["bigram"], "inner", counts_bytes)
+        ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
         return ranked.where(F.col("rank") > spare).select(text, "bigram").distinct()
 
     lengths = F.length("spelling"), F.length("matched_name")

@@ -43,7 +43,7 @@ def tidy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_blank_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that have an order id, with that id tidied."""
-    return rows.filter_blank_key(require_columns(spark, data_dir), "order_id")
+    return rows.filter_blank_key(_cells(spark, data_dir), "order_id")
 
 
 def standardize_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.analytics.monthly import newest_first
 from tallymill.plans.loading import copy_of_sales
 from tallymill.schemas import SALES_COLUMNS
-from tallymill.sources.parquet import read_table
+from tallymill.sources.parquet import table_path
 from tallymill.streaming import cleaning, corrections, growth
 from tallymill.streaming.deliveries import replay
 from tallymill.workspace import scratch_folder
@@ -15,7 +15,7 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table once all raw sales have been delivered."""
     folder = scratch_folder(spark, "stream")
     table = cleaning.cleaned_table(spark, f"{folder}/cleaned")
-    stream = _replayed(spark, data_dir, "raw_sales", "row_id", *SALES_COLUMNS)
+    stream = replay(spark, table_path(data_dir, "raw_sales"), "row_id")
     cleaning.start_cleaning(stream, table, f"{folder}/checkpoint").awaitTermination()
     return table.read().select(*SALES_COLUMNS)
 
@@ -24,7 +24,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid rows by cause over a sliding week of arrivals, once all have been delivered."""
     folder = scratch_folder(spark, "stream")
     table = cleaning.reject_table(spark, f"{folder}/windows")
-    stream = _replayed(spark, data_dir, "raw_sales", "row_id", "received_at", *SALES_COLUMNS)
+    stream = replay(spark, table_path(data_dir, "raw_sales"), "row_id")
     cleaning.start_reject_monitor(stream, table, f"{folder}/checkpoint").awaitTermination()
     return table.read()
 
@@ -33,7 +33,7 @@ def stream_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and growth once all booked transactions have been delivered."""
     folder = scratch_folder(spark, "stream")
     table = growth.growth_table(spark, f"{folder}/report")
-    stream = _replayed(spark, data_dir, "revenue_data", "order_id", "transaction_timestamp", "revenue")
+    stream = replay(spark, table_path(data_dir, "revenue_data"), "order_id")
     growth.start_growth_report(stream, table, f"{folder}/checkpoint").awaitTermination()
     return newest_first(table.read())
 
@@ -43,7 +43,7 @@ def stream_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     table = copy_of_sales(spark, data_dir)
     set_aside = corrections.set_aside_table(spark, f"{folder}/set_aside")
-    stream = _replayed(spark, data_dir, "sales_corrections", "row_id", "batch_id", *SALES_COLUMNS)
+    stream = replay(spark, table_path(data_dir, "sales_corrections"), "row_id")
     corrections.start_upserts(stream, table, set_aside, f"{folder}/checkpoint").awaitTermination()
     return table.read().select(*SALES_COLUMNS, "last_batch_id")
 
@@ -52,10 +52,6 @@ def stream_restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue report once all correction rows have been delivered."""
     folder = scratch_folder(spark, "stream")
     table = copy_of_sales(spark, data_dir)
-    stream = _replayed(spark, data_dir, "sales_corrections", "row_id", "batch_id", *SALES_COLUMNS)
+    stream = replay(spark, table_path(data_dir, "sales_corrections"), "row_id")
     corrections.start_restated_report(stream, table, f"{folder}/checkpoint").awaitTermination()
     return corrections.restated_report(table)
-
-
-def _replayed(spark: SparkSession, data_dir: str, name: str, key: str, *columns: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name).select(key, *columns), key)

@@ -20,7 +20,7 @@ from tallymill.sources.csv_text import (
     CsvFiles,
     header_names,
     select_cells,
-    split_fields,
+    split_fields_sql,
     with_verdict,
 )
 from tallymill.workspace import materialize
@@ -87,7 +87,7 @@ def _summarize_splits(records: DataFrame) -> DataFrame:
         F.min("line").alias("first_line"),
         F.min_by("record", "line").alias("first_record"),
         F.bool_or(F.expr(_BROKEN)).alias("broken"),
-        F.max(F.array_size(split_fields("record"))).alias("most_fields"),
+        F.max(F.array_size(F.expr(split_fields_sql("record")))).alias("most_fields"),
     )
     return materialize(summaries, "splits")
 

@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.rows import spread
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan the table ``name``, which may be a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Scan the table ``name``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

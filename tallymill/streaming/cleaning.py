@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.money import unrounded_pct
-from tallymill.operators.rows import spread
+from tallymill.operators.dedup import keep_first
+from tallymill.operators.rows import require_columns
 from tallymill.operators.sales_cleaning import (
     CLEANED_TYPES,
     DEFAULT_RULES,
     INVALID_REASONS,
     CleaningRules,
-    clean_sales,
     invalid_reason,
     parse_sales,
+    valid_sales,
 )
 from tallymill.sources.stored_table import StoredTable
-from tallymill.streaming.deliveries import on_each_delivery
+from tallymill.streaming.deliveries import on_each_delivery, on_each_total
 
 _COUNTS = ("rows_read", *INVALID_REASONS)
 
@@ -47,9 +48,10 @@ def start_cleaning(
     """
 
     def add(delivery: DataFrame) -> None:
-        table.upsert(clean_sales(spread(delivery, "row_id"), rules))
+        table.upsert(keep_first(delivery, ["order_id"], ["row_id"]))
 
-    return on_each_delivery(raw, add, checkpoint, every)
+    valid = valid_sales(require_columns(raw, list(table.types)), rules)
+    return on_each_delivery(valid, add, checkpoint, every)
 
 
 def start_reject_monitor(
@@ -85,4 +87,4 @@ def start_reject_monitor(
             .withColumn("invalid_pct", unrounded_pct(invalid, F.col("rows_read")))
         )
 
-    return on_each_delivery(days, store, checkpoint, every, output_mode="complete")
+    return on_each_total(days, store, checkpoint, every)

@@ -13,12 +13,13 @@ from tallymill.analytics.table_audits import monthly_changes
 from tallymill.jobs.tables import CORRECTION_ORIGIN, newer_than_stored
 from tallymill.operators.conform import ok_rows, rate_load_rows
 from tallymill.operators.dedup import keep_last
-from tallymill.operators.rows import spread
 from tallymill.schemas import SALES_COLUMNS
 from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming.deliveries import on_each_delivery
 from tallymill.workspace import materialized
 
+_INPUTS = ("row_id", "batch_id", *SALES_COLUMNS)
+
 
 def set_aside_table(spark: SparkSession, path: str) -> StoredTable:
     """The rows that :func:`start_upserts` could not load, with their cells as they were given."""
@@ -37,13 +38,14 @@ def start_upserts(
     """Upsert each delivery into the sales table at once, and keep its bad rows in ``set_aside``."""
 
     def apply(delivery: DataFrame) -> None:
-        cells = spread(delivery, "row_id").withColumn("given", F.struct(*SALES_COLUMNS))
-        with materialized(rate_load_rows(cells), "delivery") as rated:
+        with materialized(delivery, "delivery") as rated:
             bad_rows = rated.where("status != 'ok'")
             set_aside.upsert(bad_rows.select("row_id", "batch_id", "status", "given.*"))
-            table.upsert(_effective(delivery, rated, table))
+            table.upsert(_effective(rated, table))
 
-    return on_each_delivery(corrections, apply, checkpoint, every)
+    cells = corrections.select(*_INPUTS, F.struct(*SALES_COLUMNS).alias("given"))
+    stream = rate_load_rows(cells).withColumn("given", F.expr("if(status = 'ok', NULL, given)"))
+    return on_each_delivery(stream, apply, checkpoint, every)
 
 
 def start_restated_report(
@@ -56,12 +58,14 @@ def start_restated_report(
     """
 
     def apply(delivery: DataFrame) -> None:
-        rated = rate_load_rows(spread(delivery, "row_id"))
-        with materialized(_effective(delivery, rated, table), "delivery") as changes:
+        with (
+            materialized(delivery, "delivery") as rated,
+            materialized(_effective(rated, table), "changes") as changes,
+        ):
             table.upsert(changes, monthly_report=_restated(table, changes))
 
     table.set_side_tables(monthly_report=monthly_revenue_report(table.read()))
-    return on_each_delivery(corrections, apply, checkpoint, every)
+    return on_each_delivery(rate_load_rows(corrections.select(*_INPUTS)), apply, checkpoint, every)
 
 
 def restated_report(table: StoredTable) -> DataFrame:
@@ -69,9 +73,9 @@ def restated_report(table: StoredTable) -> DataFrame:
     return newest_first(table.side_table("monthly_report"))
 
 
-def _effective(delivery: DataFrame, rated: DataFrame, table: StoredTable) -> DataFrame:
+def _effective(rated: DataFrame, table: StoredTable) -> DataFrame:
     """Each order's newest ok row in the delivery, unless the table has one that is as new."""
-    oldest = delivery.agg(F.min("batch_id")).first()[0]
+    oldest = rated.agg(F.min("batch_id")).first()[0]
     ok = ok_rows(rated).select("batch_id", "row_id", *SALES_COLUMNS)
     newest = keep_last(ok.toDF(*CORRECTION_ORIGIN, *SALES_COLUMNS), ["order_id"], CORRECTION_ORIGIN)
     return newer_than_stored(newest, table, CORRECTION_ORIGIN, oldest)

@@ -4,34 +4,37 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymill.workspace import scratch_folder
 
+# Spark's state holds a row per day or month here, and each partition of it costs a file a delivery.
+STATE_PARTITIONS = 4
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive at or below ``path``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(path)
+    """A stream of the Parquet files that arrive in the folder, or the glob pattern, ``path``."""
+    limit = {"maxFilesPerTrigger": files_per_delivery} if files_per_delivery else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def replay(table: DataFrame, key: str, deliveries: int = 3) -> DataFrame:
-    """All rows of ``table`` as a stream of about so many deliveries, to run a job over history.
+def replay(spark: SparkSession, path: str, key: str, deliveries: int = 3) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of so many deliveries, to run a job over history.
 
-    Rows are dealt out by a hash of ``key``, so they arrive in no useful order.
+    A table of many files is streamed where it lies. One of too few is first dealt out into more,
+    by a hash of the column ``key``, so its rows arrive in no useful order.
     """
-    spark = table.sparkSession
-    inbox = f"{scratch_folder(spark, 'replay')}/inbox"
-    delivery = F.width_bucket(F.hash(key), F.lit(-(2**31)), F.lit(2**31), deliveries)
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
-    file_count = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return watch_folder(spark, inbox, table.schema, math.ceil(file_count / deliveries))
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < deliveries:
+        path = f"{scratch_folder(spark, 'replay')}/inbox"
+        table.repartition(deliveries * spark.sparkContext.defaultParallelism, key).write.parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    return watch_folder(spark, path, table.schema, math.ceil(len(table.inputFiles()) / deliveries))
 
 
 def on_each_delivery(
@@ -39,18 +42,38 @@ def on_each_delivery(
     handle: Callable[[DataFrame], None],
     checkpoint: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle`` with each delivery, going on from where ``checkpoint`` left off.
 
     With an interval ``every``, such as ``'1 minute'``, the query runs until it is stopped. Without
     one it ends when it has handled what is there.
     """
+    return _writer(stream, handle, checkpoint, every).start()
+
+
+def on_each_total(
+    totals: DataFrame,
+    handle: Callable[[DataFrame], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`on_each_delivery` for a small streaming aggregate, which is handed over whole."""
+    settings = totals.sparkSession.conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    # A query takes a copy of the settings as it starts, and has no option of its own for this one.
+    settings.set(_PARTITIONS_SETTING, STATE_PARTITIONS)
+    try:
+        return _writer(totals, handle, checkpoint, every).outputMode("complete").start()
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)
+
+
+def _writer(
+    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
+) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda delivery, _: handle(delivery))
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )

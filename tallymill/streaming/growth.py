@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.analytics.monthly import transaction_months, with_growth
 from tallymill.schemas import MONEY_SUM
 from tallymill.sources.stored_table import StoredTable
-from tallymill.streaming.deliveries import on_each_delivery
+from tallymill.streaming.deliveries import on_each_total
 
 
 def growth_table(spark: SparkSession, path: str) -> StoredTable:
@@ -28,4 +28,4 @@ def start_growth_report(
         table.replace(with_growth(months))
 
     months = transaction_months(transactions)
-    return on_each_delivery(months, store, checkpoint, every, output_mode="complete")
+    return on_each_total(months, store, checkpoint, every)

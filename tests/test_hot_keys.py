@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymill.operators import joins
+from tallymill.operators import joins, running
 from tallymill.operators.dedup import keep_first, keep_last
 from tallymill.operators.running import exact_quantiles, with_running
 from tests.support.frames import frame, tuples
@@ -63,7 +63,9 @@ def test_running_aggregates_equal_a_window(skewed, visible_partitions, keys):
     assert largest_share(found) < 0.3
 
 
-def test_quantiles_are_the_lower_of_two_middle_values(spark):
+@pytest.mark.parametrize("small_rows", [100, 0], ids=["uncut", "cut"])
+def test_quantiles_are_the_lower_of_two_middle_values(spark, monkeypatch, small_rows):
+    monkeypatch.setattr(running, "SMALL_HISTOGRAM_ROWS", small_rows)
     counts = [("even", 1, 2), ("even", 9, 2), ("odd", 1, 2), ("odd", 9, 3), ("one", 5, 1)]
     histogram = frame(spark, "key string, value int, count bigint", counts)
     quantiles = {"median": Fraction(1, 2), "top": Fraction(1)}

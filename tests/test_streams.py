@@ -34,10 +34,10 @@ def deliver(spark, tmp_path, monkeypatch):
 
             return stopping
 
-        first.coalesce(1).write.parquet(f"{inbox}/first")
+        first.coalesce(1).write.parquet(inbox)
         catch_up()
         assert not table.read().isEmpty()
-        second.coalesce(1).write.parquet(f"{inbox}/second")
+        second.coalesce(1).write.parquet(inbox, mode="append")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(table, "upsert", then_stop(table.upsert))
             patch.setattr(table, "replace", then_stop(table.replace))
@@ -60,10 +60,13 @@ def correction_deliveries(spark):
     return first, second
 
 
-def test_a_replay_delivers_every_row_once_in_several_parts(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_parts(spark, tmp_path, files):
     parts = []
-    stream = replay(spark.range(0, 300, 1, 2), "id")
-    on_each_delivery(stream, lambda part: parts.append(tuples(part)), str(tmp_path)).awaitTermination()
+    spark.range(0, 300, 1, files).write.parquet(f"{tmp_path}/table")
+    stream = replay(spark, f"{tmp_path}/table", "id")
+    query = on_each_delivery(stream, lambda part: parts.append(tuples(part)), f"{tmp_path}/done")
+    query.awaitTermination()
     assert len(parts) == 3
     assert sorted(sum(parts, [])) == [(number,) for number in range(300)]
 
