@@ -31,7 +31,9 @@ def dashboard_summary(sales: DataFrame) -> DataFrame:
     The cube is taken over the finest sums, so the orders themselves are not copied eight times.
     """
     cells = sales.groupBy(reporting_month("order_date"), "region", "product").agg(
-        F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum("total").alias("total")
+        F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum("total").alias(
+            "total"
+        )
     )
     return (
         cells.cube("reporting_month", "region", "product")

@@ -146,8 +146,8 @@ def reconcile_export_with_table(
     raw: DataFrame, sales: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """By month, the orders that only the export or only the table has, and those that both have."""
-    as_cleaned = F.struct(*(F.col(name).cast(CLEANED_TYPES[name]).alias(name) for name in SALES_VALUES))
-    stored = sales.select("order_id", as_cleaned.alias("stored"), F.col("total").alias("exact_total"))
+    as_cleaned = ", ".join(f"{CLEANED_TYPES[name]}({name}) AS {name}" for name in SALES_VALUES)
+    stored = sales.selectExpr("order_id", f"struct({as_cleaned}) AS stored", "total AS exact_total")
     exported = clean_sales(raw, rules).select("order_id", F.struct(*SALES_VALUES).alias("exported"))
     status = """CASE WHEN stored IS NULL THEN 'export_only'
                      WHEN exported IS NULL THEN 'table_only'

@@ -113,7 +113,7 @@ def customer_concentration(transactions: DataFrame) -> DataFrame:
 
 
 def customer_running_spend(transactions: DataFrame) -> DataFrame:
-    """Each order's place in its customer's history, the days since the last, and the spend so far."""
+    """Each order's number among its customer's, the days since the last, and the spend so far."""
     orders = named_orders(transactions).selectExpr(
         "order_id", "customer_name", "transaction_timestamp", "coalesce(revenue, 0) AS amount"
     )
@@ -146,7 +146,8 @@ def customer_cohort_retention(transactions: DataFrame) -> DataFrame:
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         active_months.withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", months_from("cohort_month", "reporting_month").alias("months_since"))
+        .withColumn("months_since", months_from("cohort_month", "reporting_month"))
+        .groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_customers"), money_sum_or_zero("revenue").alias("revenue"))
         .withColumn("cohort_size", cohort_size)
         .select("cohort_month", "months_since", "cohort_size", "active_customers", "revenue")

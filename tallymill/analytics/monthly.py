@@ -10,7 +10,9 @@ from tallymill.functions.money import growth_pct, money_sum
 from tallymill.functions.periods import reporting_month
 
 
-def monthly_revenue(orders: DataFrame, when: str = "order_date", amount: str = "total") -> DataFrame:
+def monthly_revenue(
+    orders: DataFrame, when: str = "order_date", amount: str = "total"
+) -> DataFrame:
     """Orders and exact revenue for each month that has a row, from a table with one row per order.
 
     Since the key is unique, counting rows counts orders, and no order id is read or shuffled.
@@ -22,7 +24,9 @@ def monthly_revenue(orders: DataFrame, when: str = "order_date", amount: str = "
 
 def monthly_distinct_orders(rows: DataFrame, when: str = "order_date") -> DataFrame:
     """The exact number of orders in each month, from a table in which an order may repeat."""
-    return rows.groupBy(reporting_month(when)).agg(F.count_distinct("order_id").alias("total_orders"))
+    return rows.groupBy(reporting_month(when)).agg(
+        F.count_distinct("order_id").alias("total_orders")
+    )
 
 
 def with_previous_month(months: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def distinct_by_period(raw: DataFrame) -> DataFrame:
     timed = computed_once(parse_date_dayfirst(raw, "transaction_timestamp", "moment"), ["moment"])
     sketches = (
         timed.dropna(subset=["moment"])
-        .select(reporting_month("moment"), *(tidy(cell).alias(name) for name, cell in counted.items()))
+        .select(
+            reporting_month("moment"), *(tidy(cell).alias(name) for name, cell in counted.items())
+        )
         .groupBy("reporting_month")
         .agg(*(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted))
     )

@@ -81,13 +81,15 @@ def order_version_history(corrections: DataFrame, sales: DataFrame) -> DataFrame
 
 
 def monthly_restatements(corrections: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each month's orders and revenue at the start (null batch) and after each batch that alters them.
+    """Each month's figures at the start (null batch) and after each batch that alters them.
 
     Only the corrected orders are followed; the rest of the table is summed once.
     """
     states = _states(corrections, sales, ["order_date", "total"]).where("batch_id IS NOT NULL")
     opening = monthly_revenue(sales).selectExpr(
-        "reporting_month", "total_orders AS orders_change", "current_month_revenue AS revenue_change"
+        "reporting_month",
+        "total_orders AS orders_change",
+        "current_month_revenue AS revenue_change",
     )
     so_far = Window.partitionBy("reporting_month").orderBy("batch_id")
     return (

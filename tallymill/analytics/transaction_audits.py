@@ -84,7 +84,9 @@ def damage_recovery_drill(transactions: DataFrame, seed: int = DEFAULT_SEED) ->
     The true revenue rides along in a column that neither the damage nor the recovery reads, which
     saves joining the result back to the table.
     """
-    damaged = damage_transactions(transactions.withColumn("true_revenue", F.col("revenue")), seed=seed)
+    damaged = damage_transactions(
+        transactions.withColumn("true_revenue", F.col("revenue")), seed=seed
+    )
     return recover_revenue(damaged).selectExpr(
         "order_id",
         "true_revenue",

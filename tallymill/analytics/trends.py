@@ -12,7 +12,9 @@ from tallymill.schemas import MONEY_SUM
 
 def revenue_trend(sales: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
     """Orders and revenue for each period of each grain that has an order."""
-    days = sales.groupBy("order_date").agg(F.count("*").alias("orders"), F.sum("total").alias("total"))
+    days = sales.groupBy("order_date").agg(
+        F.count("*").alias("orders"), F.sum("total").alias("total")
+    )
     return (
         days.select(each_period("order_date", grains), "orders", "total")
         .groupBy("grain", "period_start")
@@ -21,7 +23,7 @@ def revenue_trend(sales: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFra
 
 
 def quarterly_seasonality(sales: DataFrame) -> DataFrame:
-    """Each quarter's revenue, its growth on the last quarter with orders, and its share of the year."""
+    """Each quarter's revenue, its growth on the last one with orders, and its share of the year."""
     quarters = sales.groupBy(
         F.year("order_date").alias("sales_year"), F.quarter("order_date").alias("sales_quarter")
     ).agg(money_sum("total").alias("revenue"))
@@ -52,7 +54,9 @@ def calendar_series(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``month_no`` counts the months from 0, and ``month_count`` is their number.
     """
-    span = sales.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    span = sales.agg(
+        F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    )
     months = sales.groupBy(*keys, reporting_month("order_date")).agg(F.sum("total").alias("total"))
     by_month = F.map_from_entries(F.collect_list(F.struct("reporting_month", "total")))
     return (

@@ -31,7 +31,7 @@ log = logging.getLogger("tallymill")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The result is the exit code, which is 1 after a failure or a refused load."""
+    """Run one command. Returns the exit code, which is 1 after a failure or a refused load."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

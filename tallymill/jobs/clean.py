@@ -75,7 +75,9 @@ def clean_sales_files(
     else:
         files = read_csv_folder(spark, str(source), SALES_HEADINGS)
     cleaned = clean_sales(files.rows, rules, within=["file_id"], position=["record_no"])
-    written = _write_cleaned_csv(cleaned.select(*FILE_POSITION, *SALES_COLUMNS), f"{output}/cleaned")
+    written = _write_cleaned_csv(
+        cleaned.select(*FILE_POSITION, *SALES_COLUMNS), f"{output}/cleaned"
+    )
     write_csv(files.refused, f"{output}/refused")
     refused = read_written_csv(spark, f"{output}/refused", files.refused.schema)
     return CleanedFiles(written.rows, written.row_count, refused)
@@ -92,8 +94,9 @@ def clean_transaction_feed(spark: SparkSession, source: Source, output: str) ->
     """Clean the transaction feed into a typed table at ``output``, in place of an earlier one."""
     cells, position = text_rows(spark, source, TRANSACTION_HEADINGS)
     counter = Observation()
-    cleaned = clean_transactions(cells, position=position).observe(counter, F.count("*").alias("rows"))
-    written = Cleaned(publish(cleaned, output).read(), counter.get["rows"])
+    cleaned = clean_transactions(cells, position=position)
+    table = publish(cleaned.observe(counter, F.count("*").alias("rows")), output)
+    written = Cleaned(table.read(), counter.get["rows"])
     log.info("cleaned %d transactions into %s", written.row_count, output)
     return written
 
@@ -108,9 +111,10 @@ def _write_cleaned_csv(cleaned: DataFrame, output: str) -> Cleaned:
 
 def _first_rows(written: DataFrame) -> list[Row]:
     """The start of a sorted output, for which only its first part files are opened."""
+    parts = {int(re.findall(r"/part-(\d+)", uri)[-1]): unquote(uri) for uri in written.inputFiles()}
     rows = []
-    for part in sorted(written.inputFiles(), key=lambda uri: int(re.findall(r"/part-(\d+)", uri)[-1])):
-        rows += read_written_csv(written.sparkSession, unquote(part), written.schema).take(PREVIEW_ROWS)
+    for _, part in sorted(parts.items()):
+        rows += read_written_csv(written.sparkSession, part, written.schema).take(PREVIEW_ROWS)
         if len(rows) >= PREVIEW_ROWS:
             break
     return rows[:PREVIEW_ROWS]

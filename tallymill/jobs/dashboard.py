@@ -7,5 +7,5 @@ from tallymill.sources.stored_table import publish
 
 
 def refresh_dashboard(sales: DataFrame, output: str) -> DataFrame:
-    """Replace the summary at ``output`` whole, and return it. A failed refresh keeps the old one."""
+    """Replace the summary at ``output`` whole, and return it. A failure keeps the old one."""
     return publish(dashboard_summary(sales), output).read()

@@ -53,7 +53,7 @@ log = logging.getLogger(__name__)
 def replay_corrections(
     corrections: DataFrame, table: StoredTable, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> int:
-    """Apply each ``batch_id`` that the table has not seen, in order; returns how many there were."""
+    """Apply each ``batch_id`` that the table has not seen, in order; returns their number."""
 
     def rate(cells: DataFrame) -> DataFrame:
         batch = cells.select("batch_id", "row_id", *SALES_COLUMNS)
@@ -91,7 +91,9 @@ def restate_monthly_totals(corrections: DataFrame, sales: DataFrame, output: str
         totals = (
             keep_last(steps, ["reporting_month"], ["batch_id", "reporting_month"])
             .where("orders_after > 0")
-            .selectExpr("reporting_month", "orders_after AS total_orders", "revenue_after AS revenue")
+            .selectExpr(
+                "reporting_month", "orders_after AS total_orders", "revenue_after AS revenue"
+            )
         )
         table = StoredTable(sales.sparkSession, output, dict(totals.dtypes))
         table.replace(totals, restatements=steps.where("batch_id IS NOT NULL"))

@@ -38,5 +38,6 @@ def newer_than_stored(
         .where(F.col(origin[0]) >= oldest)
         .select(F.col("order_id").alias("rival_id"), F.struct(*origin).alias("rival_origin"))
     )
-    outdated = (F.col("order_id") == F.col("rival_id")) & (F.struct(*origin) <= F.col("rival_origin"))
-    return orders.join(rivals, outdated, "left_anti")
+    same_order = F.col("order_id") == F.col("rival_id")
+    outdated = F.struct(*origin) <= F.col("rival_origin")
+    return orders.join(rivals, same_order & outdated, "left_anti")

@@ -88,6 +88,8 @@ def _fit(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def _with_features(spellings: DataFrame) -> DataFrame:
     """Hash the n-grams of the whole spelling, with a space to mark each end."""
     padded = F.concat(F.lit(" "), "spelling", F.lit(" "))
-    grams = (F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in _GRAM_SIZES)
+    grams = (
+        F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in _GRAM_SIZES
+    )
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True)
     return hashing.transform(spellings.withColumn("grams", F.concat(*grams)))

@@ -33,7 +33,10 @@ def seasonal_trend_fit(sales: DataFrame) -> DataFrame:
     return fits.selectExpr(
         "product",
         "month_count",
-        *(f"if(month_count >= {_YEAR}, {fit}, NULL) AS {name}" for name, fit in coefficients.items()),
+        *(
+            f"if(month_count >= {_YEAR}, {fit}, NULL) AS {name}"
+            for name, fit in coefficients.items()
+        ),
     )
 
 
@@ -81,7 +84,7 @@ def _fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
     def pooled(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*keys).orderBy("season").rowsBetween(-_YEAR, _YEAR))
+        return F.sum(name).over(Window.partitionBy(*keys))
 
     slope = F.coalesce(F.try_divide(pooled("covariation"), pooled("variation")), F.lit(0.0))
     return (

@@ -28,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         size = link_count * _BYTES_PER_NAME
         names = materialize(_contracted_names(links, len(passes), size), "names")
         passes.append((names, size))
-        links = _stored_both_ways(_rename(_rename(links, "node", names, size), "other", names, size))
+        for end in ("node", "other"):
+            links = _rename(links, end, names, size)
+        links = _stored_both_ways(links)
     if not passes:
         return links.toDF("node", "component")
 

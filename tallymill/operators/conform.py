@@ -74,7 +74,7 @@ def check_constraints(rated: DataFrame, load_keys: Sequence[str] = ()) -> DataFr
 
 
 def accepted_corrections(corrections: DataFrame) -> DataFrame:
-    """The typed ok rows, with their ``batch_id``, of the correction batches that could be loaded."""
+    """The typed ok rows, with their ``batch_id``, of the batches that could be loaded."""
     rated = materialize(rate_load_rows(corrections.select("batch_id", *SALES_COLUMNS)), "rated")
     accepted = check_constraints(rated, ["batch_id"]).where("accepted").select("batch_id")
     return lookup_join(ok_rows(rated), accepted, ["batch_id"])
@@ -91,7 +91,8 @@ def _rate(values: DataFrame) -> DataFrame:
         "_invalid": F.expr(unreadable),
         "long_text": F.expr(long_text),
     }
-    status = "CASE WHEN _invalid THEN 'invalid' WHEN long_text OR overflow THEN 'unfit' ELSE 'ok' END"
+    status = """CASE WHEN _invalid THEN 'invalid'
+                     WHEN long_text OR overflow THEN 'unfit' ELSE 'ok' END"""
     return (
         computed_once(tidy_cells(values, list(SALES_TEXT_LIMITS)), SALES_COLUMNS)
         .withColumns(typed)

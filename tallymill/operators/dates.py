@@ -12,7 +12,6 @@ each with hyphens, slashes or dots; ``yyyyMMdd``; and ``Mon d yyyy``, ``Mon d, y
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.functions.quoting import identifier, literal
 from tallymill.functions.text import stripped_sql
@@ -184,5 +183,6 @@ def _real_date(year: str, month: str, day: str) -> str:
 
 def _with_result(rows: DataFrame, columns: list[str], output: str, value: str) -> DataFrame:
     """The original ``columns``, with ``output`` set to the SQL ``value``."""
-    kept = {name: identifier(name) for name in columns} | {output: f"{value} AS {identifier(output)}"}
+    kept = {name: identifier(name) for name in columns}
+    kept[output] = f"{value} AS {identifier(output)}"
     return rows.selectExpr(*kept.values())

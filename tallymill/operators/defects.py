@@ -13,7 +13,7 @@ from tallymill.schemas import TRANSACTION_COLUMNS
 
 @dataclass(frozen=True)
 class Overwrite:
-    """Put ``token`` into ``column`` in an exact ``share`` of the rows, and mark them in ``flag``."""
+    """Put ``token`` into ``column`` in an exact ``share`` of the rows, marked in ``flag``."""
 
     flag: str
     column: str
@@ -94,14 +94,16 @@ def inject_date_formats(
     year = F.substring_index(iso, "-", 1)
     month = F.lpad(F.month(column), 2, "0")
     day = F.lpad(F.day(column), 2, "0")
-    text = (
-        F.when(F.isnull(column), None)
-        .when(draw < day_first_rate, F.concat_ws("/", day, month, year))
-        .when(draw < day_first_rate + month_name_rate, F.concat_ws(" ", F.monthname(column), day, year))
-        .when(draw < day_first_rate + month_name_rate + missing_rate, "N/A")
-        .otherwise(iso)
+    odd_layouts = (
+        (day_first_rate, F.concat_ws("/", day, month, year)),
+        (month_name_rate, F.concat_ws(" ", F.monthname(column), day, year)),
+        (missing_rate, F.lit("N/A")),
     )
-    return rows.withColumn(column, text)
+    text, odds = F.when(F.isnull(column), None), 0.0
+    for rate, layout in odd_layouts:
+        odds += rate
+        text = text.when(draw < odds, layout)
+    return rows.withColumn(column, text.otherwise(iso))
 
 
 def inject_case_noise(

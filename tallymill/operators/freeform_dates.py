@@ -103,7 +103,9 @@ def parse_date_freeform(
 def _with_clock(texts: DataFrame) -> DataFrame:
     """Cut the time out of ``_typed`` and add ``_clock``, ``_time_of_day`` and ``_offset``."""
     spoken = F.expr("replace(replace(_typed, 'noon', '12:00'), 'midnight', '0:00')")
-    found = F.when(F.rlike("_typed", F.lit(r":|[ap]\.?m")), F.regexp_substr("_typed", F.lit(_CLOCK)))
+    found = F.when(
+        F.rlike("_typed", F.lit(r":|[ap]\.?m")), F.regexp_substr("_typed", F.lit(_CLOCK))
+    )
     groups = ";".join(f"${number}" for number in range(1, len(_CLOCK_PARTS) + 1))
     part = {name: f"nullif(_clock[{index}], '')" for index, name in enumerate(_CLOCK_PARTS)}
 
@@ -127,21 +129,19 @@ def _with_clock(texts: DataFrame) -> DataFrame:
             {
                 "_typed": F.expr("nvl2(_found, trim(replace(_typed, _found, ' ')), _typed)"),
                 "_time_of_day": F.expr(time_of_day),
-                "_offset": F.expr(f"coalesce({shift}, {literal_map(ZONE_OFFSETS)}[{part['zone']}])"),
+                "_offset": F.expr(
+                    f"coalesce({shift}, {literal_map(ZONE_OFFSETS)}[{part['zone']}])"
+                ),
             }
         )
     )
 
 
 def _with_known_layout(texts: DataFrame) -> DataFrame:
-    """Add the bare ``_words`` of a date that is not just digits, its ``_layout`` and ``_precision``."""
+    """Add ``_layout`` and ``_precision``, and the bare ``_words`` of all but numeric dates."""
     words = F.regexp_replace(F.regexp_replace("_typed", _NOISE, " "), _WORD_BREAK, " ")
     words = F.trim(F.regexp_replace(F.regexp_replace(words, _LONG_MONTH, "$1"), " +", " "))
-    branches = " ".join(
-        f"""WHEN _words RLIKE {literal(f"^(?:{pattern})$")}
-            THEN array(regexp_replace(_words, {literal(f"^(?:{pattern})$")}, '{layout}'), '{exact}')"""
-        for pattern, layout, exact in _REWRITES
-    )
+    branches = " ".join(_rewrite_branch(*rewrite) for rewrite in _REWRITES)
     year = "coalesce(cast(year(_anchor) AS string), '?')"
     rewrite = F.expr(f"CASE WHEN _words IS NULL THEN array(_typed, 'day') {branches} END")
     worded = texts.withColumn("_words", F.when(~F.rlike("_typed", F.lit(_NUMERIC_DATE)), words))
@@ -150,16 +150,23 @@ def _with_known_layout(texts: DataFrame) -> DataFrame:
     )
 
 
+def _rewrite_branch(pattern: str, layout: str, precision: str) -> str:
+    all_words = literal(f"^(?:{pattern})$")
+    rewritten = f"regexp_replace(_words, {all_words}, '{layout}')"
+    return f"WHEN _words RLIKE {all_words} THEN array({rewritten}, '{precision}')"
+
+
 def _with_day(read: DataFrame) -> DataFrame:
     """Add ``_day``: the day that was read, or one that is counted from another day."""
 
     def number(pattern: str) -> Column:
         return F.regexp_substr("_words", F.lit(pattern)).cast("int")
 
+    quarter_start = F.add_months("_read", 3 * (number(r"(?<=q )\d") - 1))
     week_start = F.date_add(F.trunc("_read", "week"), 7 * (number(r"(?<=[wk] )\d+") - 1))
     in_its_year = F.year(F.date_add(week_start, 3)) == F.year("_read")
     written = (
-        F.when(F.col("_precision") == "quarter", F.add_months("_read", 3 * (number(r"(?<=q )\d") - 1)))
+        F.when(F.col("_precision") == "quarter", quarter_start)
         .when(F.col("_precision") == "week", F.when(in_its_year, week_start))
         .otherwise(F.col("_read"))
     )
@@ -175,7 +182,9 @@ def _with_day(read: DataFrame) -> DataFrame:
                         trunc(_anchor, _period))"""
     return read.withColumn("_period", period).withColumns(
         {
-            "_day": F.coalesce(written, serial, F.date_sub("_anchor", days_back), F.expr(near_period)),
+            "_day": F.coalesce(
+                written, serial, F.date_sub("_anchor", days_back), F.expr(near_period)
+            ),
             "_precision": F.coalesce("_precision", "_period", F.lit("day")),
         }
     )

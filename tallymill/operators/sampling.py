@@ -83,7 +83,9 @@ def _highest_picked_tickets(
     A pass brings back 512 counts per pick and narrows the search to one of them: one pass serves
     a million rows, and four a trillion. A pick of no rows is left out.
     """
-    entries = (F.struct(F.lit(name).alias("pick"), t.alias("ticket")) for name, t in tickets.items())
+    entries = (
+        F.struct(F.lit(name).alias("pick"), t.alias("ticket")) for name, t in tickets.items()
+    )
     candidates = rows.select(F.inline(F.array(*entries))).select("pick", "ticket.*")
     ranks = None
     for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
@@ -113,7 +115,9 @@ def _histograms(candidates: DataFrame, *bucket: Column) -> dict[str, dict[tuple,
 
 
 def _pick_sizes(
-    histograms: Mapping[str, Mapping[tuple, int]], shares: Mapping[str, Fraction], out_of: int | None
+    histograms: Mapping[str, Mapping[tuple, int]],
+    shares: Mapping[str, Fraction],
+    out_of: int | None,
 ) -> dict[str, int]:
     sizes = {}
     for name, histogram in histograms.items():

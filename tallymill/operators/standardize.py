@@ -45,7 +45,9 @@ def standardize_region(
     cell = identifier(column)
     spellings = literal_map({region.lower(): region for region in regions})
     looked_up = f"{spellings}[lower({stripped_sql(column)})]"
-    return rows.withColumn(column, F.expr(f"if({cell} IN ({literal_list(regions)}), {cell}, {looked_up})"))
+    return rows.withColumn(
+        column, F.expr(f"if({cell} IN ({literal_list(regions)}), {cell}, {looked_up})")
+    )
 
 
 def standardize_product(

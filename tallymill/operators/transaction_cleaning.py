@@ -75,7 +75,9 @@ def repair_unit_prices(raw: DataFrame) -> DataFrame:
 
 
 def _with_numbers(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({name: strict_number(name) for name in ("quantity", *TRANSACTION_AMOUNTS)})
+    return raw.withColumns(
+        {name: strict_number(name) for name in ("quantity", *TRANSACTION_AMOUNTS)}
+    )
 
 
 def _with_revenue(numbers: DataFrame) -> DataFrame:

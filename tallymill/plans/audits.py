@@ -22,7 +22,7 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which repeated orders are mere copies, which disagree, and what keeping the first discards."""
+    """Which repeated orders are mere copies, which disagree, and what cleaning discards."""
     return cleaning_audits.duplicate_order_conflicts(read_raw_table(spark, data_dir, "raw_sales"))
 
 
@@ -60,7 +60,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         table = read_raw_table(spark, data_dir, name)
         return profiles.column_profile(table, columns).select(F.lit(name).alias("table_name"), "*")
 
-    return profile("raw_sales", SALES_COLUMNS).union(profile("raw_transactions", TRANSACTION_COLUMNS))
+    sales = profile("raw_sales", SALES_COLUMNS)
+    return sales.union(profile("raw_transactions", TRANSACTION_COLUMNS))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def cents(number: str) -> str:
 
 def money(number: str, digits: int = 14) -> str:
     """A double as an exact amount, or null if it does not fit."""
-    return f"try_cast(try_cast(round_even({number} * 100, 0) AS BIGINT) * 0.01 AS DECIMAL({digits},2))"
+    hundredths = f"try_cast(round_even({number} * 100, 0) AS BIGINT)"
+    return f"try_cast({hundredths} * 0.01 AS DECIMAL({digits},2))"
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -103,7 +104,7 @@ def month(moment: str) -> str:
 
 
 def date_readings(table: str, column: str, name: str = "dates") -> str:
-    """A named query with each ``date_cell`` in a known layout, read as ``dayfirst`` and as ``windowed``."""
+    """A named query with the ``dayfirst`` and the ``windowed`` reading of each ``date_cell``."""
     matches = " UNION ALL ".join(
         f"""SELECT date_text, '{kind}' AS kind,
                    string_split(regexp_replace(date_text, '^{regex}$', '{order}'), '|') AS part
@@ -156,8 +157,10 @@ def closest_names(texts: str, names: str) -> str:
               ON 8 * least(length(text), length(name)) >= 3 * (length(text) + length(name))
             UNION ALL
             SELECT text, name,
-                   unnest([left(a, instr(a, piece) - 1), substr(a, instr(a, piece) + length(piece))]),
-                   unnest([left(b, instr(b, piece) - 1), substr(b, instr(b, piece) + length(piece))]),
+                   unnest([left(a, instr(a, piece) - 1),
+                           substr(a, instr(a, piece) + length(piece))]),
+                   unnest([left(b, instr(b, piece) - 1),
+                           substr(b, instr(b, piece) + length(piece))]),
                    unnest([length(piece), 0])
             FROM (SELECT *, flatten([[substr(a, i, k) FOR i IN range(1, length(a) - k + 2)
                                       IF contains(b, substr(a, i, k))]

@@ -27,7 +27,8 @@ def preview_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the columns that cleaning needs; fails naming any that the table lacks."""
-    return rows.require_columns(read_table(spark, data_dir, "raw_sales"), ["row_id", *SALES_COLUMNS])
+    raw = read_table(spark, data_dir, "raw_sales")
+    return rows.require_columns(raw, ["row_id", *SALES_COLUMNS])
 
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def standardize_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_match_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product spellings that no rule covers, with the closest product if one is close enough."""
+    """The product spellings that no rule covers, each with its closest product, if any."""
     return standardize.unruled_spellings(read_table(spark, data_dir, "raw_sales"))
 
 

@@ -17,7 +17,9 @@ _REGION = f"""CASE lower({tidy("region")}) WHEN 'north' THEN 'North' WHEN 'south
     WHEN 'east' THEN 'East' WHEN 'west' THEN 'West' END"""
 
 
-def cleaning_steps(table: str = "raw_sales", order: str = "order_id", position: str = "row_id") -> str:
+def cleaning_steps(
+    table: str = "raw_sales", order: str = "order_id", position: str = "row_id"
+) -> str:
     """Named queries ``parsed``, ``valid`` and ``cleaned``; ``given`` is the raw row in each."""
     return f"""{date_readings(table, "order_date")}, {product_readings(table)},
     parsed AS (
@@ -95,7 +97,8 @@ PARSE_DATE_WINDOWED = f"""
 
 DROP_INCOMPLETE = f"""
     WITH {cleaning_steps()}
-    SELECT * FROM (SELECT row_id, order_id, order_date, product, region, quantity, price FROM parsed)
+    SELECT *
+    FROM (SELECT row_id, order_id, order_date, product, region, quantity, price FROM parsed)
     WHERE COLUMNS(*) IS NOT NULL"""
 
 FILTER_POSITIVE = f"SELECT * FROM ({DROP_INCOMPLETE}) WHERE quantity > 0 AND price > 0"

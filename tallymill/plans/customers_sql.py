@@ -20,7 +20,8 @@ CUSTOMER_SEGMENTS = f"""
 
 
 def _score(worst_first: str) -> str:
-    return f"CAST(1 + 5 * (rank() OVER (ORDER BY {worst_first}) - 1) // count(*) OVER () AS INTEGER)"
+    worse = f"rank() OVER (ORDER BY {worst_first}) - 1"
+    return f"CAST(1 + 5 * ({worse}) // count(*) OVER () AS INTEGER)"
 
 
 CUSTOMER_RFM_SCORES = f"""

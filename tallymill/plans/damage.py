@@ -47,7 +47,9 @@ def inject_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_format_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions, some with a day-first date, a wrongly cased product or a padded country."""
-    rows = _transactions(spark, data_dir, "transaction_timestamp", "product_name", "customer_country")
+    rows = _transactions(
+        spark, data_dir, "transaction_timestamp", "product_name", "customer_country"
+    )
     return defects.inject_format_noise(rows)
 
 

@@ -41,7 +41,8 @@ _PICKED_CELLS = ", ".join(
 SCAN_CSV_RAW = f"""
     WITH {_CHECKED_FILES}
     SELECT file_id, record_no::INTEGER AS record_no, {_PICKED_CELLS}
-    FROM (SELECT file_id, header, unnest(records) AS fields, unnest(range(len(records))) AS record_no
+    FROM (SELECT file_id, header, unnest(records) AS fields,
+                 unnest(range(len(records))) AS record_no
           FROM checked WHERE status = 'ok')
     WHERE record_no > 0"""
 

@@ -1,4 +1,4 @@
-"""Loading ``staged_sales``, ``sales_corrections`` and ``raw_sales`` into a copy of ``sales_data``."""
+"""Loading the load file, the corrections and the exports into a copy of ``sales_data``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,14 +27,18 @@ def copy_of_sales(spark: SparkSession, data_dir: str) -> StoredTable:
 def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load row's date and time, read with the day before the month."""
     staged = read_raw_table(spark, data_dir, "staged_sales")
-    return dates.parse_date_dayfirst(staged, "order_date", "parsed_at").select("row_id", "parsed_at")
+    parsed = dates.parse_date_dayfirst(staged, "order_date", "parsed_at")
+    return parsed.select("row_id", "parsed_at")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load row's three numbers, read strictly, and its two amounts in exact cents."""
-    numbers = [strict_number(name).alias(f"{name}_number") for name in ("quantity", "price", "total")]
+    numbers = [
+        strict_number(name).alias(f"{name}_number") for name in ("quantity", "price", "total")
+    ]
     money = {f"{name}_money": to_money(f"{name}_number") for name in ("price", "total")}
-    return read_raw_table(spark, data_dir, "staged_sales").select("row_id", *numbers).withColumns(money)
+    staged = read_raw_table(spark, data_dir, "staged_sales")
+    return staged.select("row_id", *numbers).withColumns(money)
 
 
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def replay_correction_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sales table built from nothing, as if each export had been cleaned and loaded on its day."""
+    """A new sales table, as if each export had been cleaned and loaded on its day."""
     table = sales_table(spark, str(scratch_folder(spark, "sales")))
     load_series.backfill_exports(read_raw_table(spark, data_dir, "raw_sales"), table)
     return table.read().select(*SALES_COLUMNS, "export_id")
@@ -115,7 +119,9 @@ def backfill_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each corrected order, and the correction files between which it held."""
     corrections = conform.accepted_corrections(read_raw_table(spark, data_dir, "sales_corrections"))
-    return table_audits.order_version_history(corrections, read_table(spark, data_dir, "sales_data"))
+    return table_audits.order_version_history(
+        corrections, read_table(spark, data_dir, "sales_data")
+    )
 
 
 def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +133,8 @@ def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _loaded(spark: SparkSession, data_dir: str, target: load.SalesTarget, replace: bool) -> DataFrame:
+def _loaded(
+    spark: SparkSession, data_dir: str, target: load.SalesTarget, replace: bool
+) -> DataFrame:
     load.load_sales(spark, read_raw_table(spark, data_dir, "staged_sales"), target, replace)
     return target.read().select(*SALES_COLUMNS)

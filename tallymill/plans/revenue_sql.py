@@ -135,7 +135,8 @@ DASHBOARD_REFRESH = f"""
 PRICE_OUTLIERS = f"""
     WITH centred AS (
         SELECT *, {month("order_date")} AS reporting_month,
-               quantile_disc(price, 0.5) OVER (PARTITION BY product, reporting_month) AS median_price
+               quantile_disc(price, 0.5)
+                 OVER (PARTITION BY product, reporting_month) AS median_price
         FROM sales_data)
     SELECT order_id, product, price, median_price,
            quantile_disc(abs(price - median_price), 0.5)

@@ -33,6 +33,8 @@ def learn_product_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "product_labels"), read_table(spark, data_dir, "raw_sales")
     )
     log.info(
-        "held-out accuracy: model %s, rules %s", predictions.model_accuracy, predictions.rule_accuracy
+        "held-out accuracy: model %s, rules %s",
+        predictions.model_accuracy,
+        predictions.rule_accuracy,
     )
     return predictions.rows

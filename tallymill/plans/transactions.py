@@ -57,7 +57,9 @@ def repair_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the revenue of each order that does not state it."""
-    estimates = lost_revenue.impute_lost_revenue(read_raw_table(spark, data_dir, "raw_transactions"))
+    estimates = lost_revenue.impute_lost_revenue(
+        read_raw_table(spark, data_dir, "raw_transactions")
+    )
     log.info("mean absolute error on rebuilt orders: %s", estimates.mean_absolute_error)
     return estimates.rows
 

@@ -3,7 +3,9 @@
 from tallymill.plans.cells_sql import date_readings, money, month, ratio, strict_number, tidy
 from tallymill.plans.revenue_sql import monthly_report
 
-_FROM_PARTS = "unit_price::DECIMAL(24,2) * quantity - discount_amount + tax_amount + shipping_amount"
+_FROM_PARTS = (
+    "unit_price::DECIMAL(24,2) * quantity - discount_amount + tax_amount + shipping_amount"
+)
 
 _DATES = date_readings("raw_transactions", "transaction_timestamp")
 
@@ -94,8 +96,9 @@ REPAIR_UNIT_PRICES = f"""
      AND donor.transaction_timestamp <= needy.transaction_timestamp
      AND donor.unit_price IS NOT NULL
     WHERE needy.unit_price IS NULL
-    QUALIFY row_number() OVER (PARTITION BY needy.order_id
-                               ORDER BY donor.transaction_timestamp DESC, donor.order_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY needy.order_id
+        ORDER BY donor.transaction_timestamp DESC, donor.order_id DESC) = 1"""
 
 REVENUE_IDENTITY_CHECK = f"""
     SELECT order_id,

@@ -54,7 +54,9 @@ def read_large_files(
             F.sum("records").alias("records"),
         )
         .withColumn("header", header_names("header"))
-        .withColumn("problem", F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)"))
+        .withColumn(
+            "problem", F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)")
+        )
     )
     files = with_verdict(files, headings)
     so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("split"))
@@ -100,7 +102,9 @@ def _join_quoted_lines(spark: SparkSession, path: str, file_ids: Sequence[str])
     number of flips since, both of which are running aggregates.
     """
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_path").isin(file_ids))
-    with_ends = F.regexp_extract_all(F.concat("record", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n|[\r\n])"), 0)
+    with_ends = F.regexp_extract_all(
+        F.concat("record", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n|[\r\n])"), 0
+    )
     pieces = (
         _numbered(lines)
         .select("file_id", "split", "line", F.posexplode(with_ends).alias("piece", "text"))
@@ -115,7 +119,7 @@ def _join_quoted_lines(spark: SparkSession, path: str, file_ids: Sequence[str])
         return with_running(materialize(rows, "lines"), ["file_id"], _LINE_ORDER, **measures)
 
     flips = running(pieces, sums_before={"flips": F.expr("int(opens AND NOT stays_open)")})
-    settles = "if(opens = stays_open, struct(split, line, piece, int(opens) + flips AS parity), NULL)"
+    settles = "if(opens = stays_open, (split, line, piece, int(opens) + flips AS parity), NULL)"
     states = running(flips, maxima_before={"settled": F.expr(settles)}).selectExpr(
         "file_id",
         *_LINE_ORDER,

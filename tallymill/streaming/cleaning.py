@@ -23,7 +23,7 @@ _COUNTS = ("rows_read", *INVALID_REASONS)
 
 
 def cleaned_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that :func:`start_cleaning` keeps: each order's valid row with the lowest row_id."""
+    """The table that :func:`start_cleaning` keeps: each order's first valid row."""
     types = CLEANED_TYPES | {"row_id": "bigint"}
     return StoredTable(spark, path, types, key=["order_id"], keep_lowest="row_id")
 

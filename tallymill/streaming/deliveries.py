@@ -32,7 +32,8 @@ def replay(spark: SparkSession, path: str, key: str, deliveries: int = 3) -> Dat
     table = spark.read.parquet(path)
     if len(table.inputFiles()) < deliveries:
         path = f"{scratch_folder(spark, 'replay')}/inbox"
-        table.repartition(deliveries * spark.sparkContext.defaultParallelism, key).write.parquet(path)
+        file_count = deliveries * spark.sparkContext.defaultParallelism
+        table.repartition(file_count, key).write.parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
     return watch_folder(spark, path, table.schema, math.ceil(len(table.inputFiles()) / deliveries))
 

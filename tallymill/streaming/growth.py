@@ -12,7 +12,9 @@ from tallymill.streaming.deliveries import on_each_total
 def growth_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that :func:`start_growth_report` keeps."""
     figures = ("current_month_revenue", "previous_month_revenue", "mom_growth_pct")
-    return StoredTable(spark, path, {"reporting_month": "date", **dict.fromkeys(figures, MONEY_SUM)})
+    return StoredTable(
+        spark, path, {"reporting_month": "date", **dict.fromkeys(figures, MONEY_SUM)}
+    )
 
 
 def start_growth_report(

@@ -1,7 +1,7 @@
 """Odd rows to add to the sample tables. All of this text is made up and corrupted for the tests."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -167,10 +167,17 @@ def _raw_transactions(chance: random.Random) -> list[dict]:
 
 
 def _typed_transactions(chance: random.Random) -> list[dict]:
-    names = ["Guest"] * 12 + [f" Guest{WIDE_SPACE}", "guest", GRAIN, "\N{FULLWIDTH TILDE}", " ", None]
+    names = ["Guest"] * 12 + [
+        f" Guest{WIDE_SPACE}",
+        "guest",
+        GRAIN,
+        "\N{FULLWIDTH TILDE}",
+        " ",
+        None,
+    ]
     rows = [
         {
-            "transaction_timestamp": datetime(2025, 3, 9, 2, 30, 0, 1) + timedelta(chance.randrange(2)),
+            "transaction_timestamp": datetime(2025, 3, 9 + chance.randrange(2), 2, 30, 0, 1),
             "customer_full_name": chance.choice(names),
             "customer_country": chance.choice(["Orrowey", None]),
             "product_name": chance.choice(["Desk Lamp", "Desk Lamps", None]),
@@ -179,7 +186,10 @@ def _typed_transactions(chance: random.Random) -> list[dict]:
         for _ in range(400)
     ]
     rows += [
-        {"transaction_timestamp": datetime(2022, 1, 31, 23, 59, 59), "customer_full_name": f"Tie {n}"}
+        {
+            "transaction_timestamp": datetime(2022, 1, 31, 23, 59, 59),
+            "customer_full_name": f"Tie {n}",
+        }
         for n in range(30)
     ]
     rows.append({"transaction_timestamp": datetime(2028, 1, 1), "revenue": Decimal("1.00")})

@@ -38,8 +38,8 @@ def workbook(rows: dict[int, dict], columns=TRANSACTION_COLUMNS, shared: str = "
         '<sheet name="Data" sheetId="2" r:id="rId1"/><sheet name="Notes" sheetId="1" r:id="rId0"/>'
         "</sheets></workbook>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": _sheet(""),
+        "xl/worksheets/sheet2.xml": _sheet(sheet),
     }
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as package:
@@ -48,6 +48,10 @@ def workbook(rows: dict[int, dict], columns=TRANSACTION_COLUMNS, shared: str = "
     return buffer.getvalue()
 
 
+def _sheet(rows: str) -> str:
+    return f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
+
+
 def _content(value) -> str:
     if isinstance(value, RawCell):
         return value

@@ -87,7 +87,8 @@ def test_integers(spark):
         -(2.0**31) - 1: (None, None),
     }
     rows = frame(spark, "n double", [(number,) for number in expected])
-    assert dict(rows.select("n", F.struct(truncated_int("n"), exact_int("n"))).collect()) == expected
+    read = F.struct(truncated_int("n"), exact_int("n"))
+    assert dict(rows.select("n", read).collect()) == expected
 
 
 def test_money_rounds_the_scaled_double_half_to_even(spark):
@@ -108,7 +109,10 @@ def test_ratios_are_rounded_once_and_exactly(spark):
     pairs = [(Decimal("49999999.99"), Decimal(10**10)), (Decimal(10**24), Decimal("0.03"))]
     pairs += [(Decimal(top), Decimal(bottom)) for top in (1, -1) for bottom in (200, -200)]
     pairs += [
-        (Decimal(chance.randrange(-(10**18), 10**18)) / 100, Decimal(chance.randrange(1, 10**n)) / 100)
+        (
+            Decimal(chance.randrange(-(10**18), 10**18)) / 100,
+            Decimal(chance.randrange(1, 10**n)) / 100,
+        )
         for n in range(1, 21)
     ]
     rows = frame(spark, "a decimal(38,2), b decimal(38,2)", pairs)

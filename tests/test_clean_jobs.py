@@ -71,14 +71,18 @@ def test_missing_columns_are_named(spark, tmp_path):
 def test_rules_of_another_business(spark):
     rules = CleaningRules(("NA", "EU"), (ProductRule("Desk"),), expected_years=(2013, 2013))
     raw = sales_cells(spark, {}, {"order_date": "25/11/13", "product": "dsk", "region": "NA"})
-    assert tuples(clean_sales(raw, rules)) == [(1, "A", date(2013, 11, 25), "Desk", "NA", 2, 10, 20)]
+    assert tuples(clean_sales(raw, rules)) == [
+        (1, "A", date(2013, 11, 25), "Desk", "NA", 2, 10, 20)
+    ]
 
 
 def test_each_file_of_a_folder_is_cleaned_on_its_own(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "a.csv").write_text(EXPORT)
-    (inbox / "b.csv").write_text("Total,Price,Quantity,Region,Product,Date,Order_ID\n,5,1,east,oil,20250101,A")
+    (inbox / "b.csv").write_text(
+        "Total,Price,Quantity,Region,Product,Date,Order_ID\n,5,1,east,oil,20250101,A"
+    )
     (inbox / "c.csv").write_text("Order_ID,Date,Product,Region,Quantity\n")
     cleaned = clean_sales_files(spark, str(inbox), f"{tmp_path}/out")
     assert cleaned.row_count == 5
@@ -100,7 +104,9 @@ def test_a_transaction_csv_is_cleaned_into_a_typed_table(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("\r\n".join(lines))
     cleaned = clean_transaction_feed(spark, f"{tmp_path}/feed.csv", f"{tmp_path}/typed")
     assert cleaned.row_count == 2
-    assert tuples(cleaned.rows, "order_id", "transaction_timestamp", "revenue", "revenue_source") == [
+    assert tuples(
+        cleaned.rows, "order_id", "transaction_timestamp", "revenue", "revenue_source"
+    ) == [
         ("A", datetime(2026, 12, 5), Decimal("30.75"), "rebuilt"),
         ("B", datetime(2026, 1, 1, 10), None, "lost"),
     ]

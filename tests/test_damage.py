@@ -79,7 +79,9 @@ def test_missing_values(spark, medium_dir, originals):
     for row in rows:
         original = originals[row.order_id]
         assert row.transaction_id == (None if row.id_nulled else original.transaction_id)
-        assert row.customer_full_name == ("   " if row.name_blanked else original.customer_full_name)
+        assert row.customer_full_name == (
+            "   " if row.name_blanked else original.customer_full_name
+        )
     for single in (damage.inject_nulls(spark, medium_dir), damage.inject_blanks(spark, medium_dir)):
         assert tuples(single) == tuples(found, *single.columns)
 
@@ -114,8 +116,15 @@ def test_format_noise(spark, medium_dir, originals):
 def test_every_date_layout_keeps_an_hour_that_the_session_zone_skips(spark):
     moments = [(number, datetime(2025, 3, 9, 2, 30, 0, 999_999)) for number in range(100)]
     rates = dict.fromkeys(("day_first_rate", "month_name_rate", "missing_rate"), 0.25)
-    rows = defects.inject_date_formats(frame(spark, "id int, at timestamp_ntz", moments), "at", ["id"], **rates)
-    assert {at for _, at in rows.collect()} == {"09/03/2025", "Mar 09 2025", "N/A", "2025-03-09 02:30:00"}
+    rows = defects.inject_date_formats(
+        frame(spark, "id int, at timestamp_ntz", moments), "at", ["id"], **rates
+    )
+    assert {at for _, at in rows.collect()} == {
+        "09/03/2025",
+        "Mar 09 2025",
+        "N/A",
+        "2025-03-09 02:30:00",
+    }
 
 
 def test_the_drill_rebuilds_revenue_from_the_parts(spark, medium_dir, originals):

@@ -34,7 +34,16 @@ DATES = {
     "9-Jun-2025": ("2025-06-09", "2025-06-09"),
     "2024-02-29": ("2024-02-29", "2024-02-29"),
 }
-UNREADABLE = ["31/02/2025", "2025-02-29", "2262-01-01", "2025-06-09T10:00Z", "soon", "N/A", "", None]
+UNREADABLE = [
+    "31/02/2025",
+    "2025-02-29",
+    "2262-01-01",
+    "2025-06-09T10:00Z",
+    "soon",
+    "N/A",
+    "",
+    None,
+]
 
 # A text as typed on Wednesday 11 June 2025, with its moment, its precision and its zone offset.
 FREEFORM = {
@@ -87,7 +96,22 @@ def test_other_expected_years(spark):
 
 
 def test_all_combinations_of_border_values_match_the_definition(spark, tmp_path):
-    numbers = ["0", "00", "2", "02", "12", "13", "25", "29", "30", "31", "69", "2024", "0025", "Feb"]
+    numbers = [
+        "0",
+        "00",
+        "2",
+        "02",
+        "12",
+        "13",
+        "25",
+        "29",
+        "30",
+        "31",
+        "69",
+        "2024",
+        "0025",
+        "Feb",
+    ]
     texts = [
         mark.join(fields) + clock
         for fields in itertools.product(numbers, repeat=3)
@@ -97,14 +121,18 @@ def test_all_combinations_of_border_values_match_the_definition(spark, tmp_path)
     table = pa.table({"row_id": range(len(texts)), "order_date": texts})
     for name in ("raw_sales", "staged_sales"):
         pq.write_table(table, tmp_path / f"{name}.parquet")
-    windowed = parse_date_windowed(spark.read.parquet(f"{tmp_path}/raw_sales.parquet"), "order_date")
+    windowed = parse_date_windowed(
+        spark.read.parquet(f"{tmp_path}/raw_sales.parquet"), "order_date"
+    )
     assert_matches_sql(windowed, cleaning_sql.PARSE_DATE_WINDOWED, tmp_path)
     dayfirst = loading.parse_date_dayfirst(spark, tmp_path)
     assert_matches_sql(dayfirst, loading_sql.PARSE_DATE_DAYFIRST, tmp_path)
 
 
 def test_freeform_examples(spark):
-    texts = cells(spark, [*FREEFORM, *UNREADABLE_FREEFORM]).withColumn("on", F.lit(date(2025, 6, 11)))
+    texts = cells(spark, [*FREEFORM, *UNREADABLE_FREEFORM]).withColumn(
+        "on", F.lit(date(2025, 6, 11))
+    )
     read = parse_date_freeform(texts, "cell", anchor="on").drop("on")
     assert {text: tuple(rest) for text, *rest in read.collect()} == {
         **dict.fromkeys(UNREADABLE_FREEFORM, (None, None, None)),

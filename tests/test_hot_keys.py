@@ -52,7 +52,8 @@ def test_running_aggregates_equal_a_window(skewed, visible_partitions, keys):
         maxima_before={"max": F.col("id")},
         totals={"total": amount},
     )
-    earlier = Window.partitionBy(*keys).orderBy("amount", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("amount", "id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
         "*",
         F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias("sum"),

@@ -73,8 +73,15 @@ def test_products(spark):
 
 def test_products_of_another_business(spark):
     rules = [ProductRule("Baker's Flour", words=("b/f",)), ProductRule("Laptop")]
-    found = standardize_product(cells(spark, ["B/F", "bakers flur", "lpatop", "Rice"]), "cell", rules)
-    assert [row.cell for row in found.collect()] == ["Baker's Flour", "Baker's Flour", "Laptop", None]
+    found = standardize_product(
+        cells(spark, ["B/F", "bakers flur", "lpatop", "Rice"]), "cell", rules
+    )
+    assert [row.cell for row in found.collect()] == [
+        "Baker's Flour",
+        "Baker's Flour",
+        "Laptop",
+        None,
+    ]
 
 
 @pytest.mark.parametrize("cutoff", [0.3, 0.75])

@@ -39,7 +39,9 @@ def test_a_known_trend_and_lift_are_found(spark):
 
 def test_the_forecast_continues_a_known_pattern_across_gaps(spark):
     totals = {t: seasonal(t) for t in range(40) if t != 7} | {13: 0}
-    forecasts = tuples(revenue_forecast(monthly_sales(spark, totals)), "reporting_month", "forecast_revenue")
+    forecasts = tuples(
+        revenue_forecast(monthly_sales(spark, totals)), "reporting_month", "forecast_revenue"
+    )
     assert [value for _, value in forecasts] == pytest.approx([seasonal(t) for t in range(28, 52)])
 
 
@@ -76,11 +78,14 @@ def test_clusters_are_tight_stable_and_repeatable(spark, medium_dir):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert ((points - means[labels]) ** 2).sum() <= 0.5 * (points**2).sum()
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert tuples(cluster_customers(read_table(spark, medium_dir, "revenue_data").repartition(3))) == rows
+    split_otherwise = read_table(spark, medium_dir, "revenue_data").repartition(3)
+    assert tuples(cluster_customers(split_otherwise)) == rows
 
 
 def test_there_are_no_more_clusters_than_distinct_customers(spark):
-    orders = [(name, datetime(2025, 1, 1), Decimal(spend)) for name, spend in zip("abc", (-5, 0, 9))]
+    orders = [
+        (name, datetime(2025, 1, 1), Decimal(spend)) for name, spend in zip("abc", (-5, 0, 9))
+    ]
     schema = "customer_full_name string, transaction_timestamp timestamp_ntz, revenue decimal(14,2)"
     clustered = cluster_customers(frame(spark, schema, orders))
     assert tuples(clustered, "customer_name", "cluster_id") == [("a", 0), ("b", 0), ("c", 1)]

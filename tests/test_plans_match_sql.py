@@ -16,7 +16,8 @@ def _runs_with_sql():
         definitions = importlib.import_module(module.name)
         runs = importlib.import_module(module.name.removesuffix("_sql"))
         for name, run in vars(runs).items():
-            if getattr(run, "__module__", None) == runs.__name__ and hasattr(definitions, name.upper()):
+            defined_here = getattr(run, "__module__", None) == runs.__name__
+            if defined_here and hasattr(definitions, name.upper()):
                 yield pytest.param(run, getattr(definitions, name.upper()), id=name)
 
 

@@ -51,12 +51,18 @@ def test_the_monthly_report_reads_two_columns_and_sums_before_its_window(plan_of
     ],
 )
 def test_generated_parsers_are_short_enough_to_be_compiled(plan_of, run):
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(run, "codegen"))]
+    sizes = [
+        int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(run, "codegen"))
+    ]
     assert 0 < min(sizes) <= max(sizes) < LONGEST_COMPILED_METHOD
 
 
 @pytest.mark.parametrize(
-    "run", [revenue.monthly_revenue_report, revenue.sort_months_desc, transactions.transaction_mom_report]
+    "run", [
+        revenue.monthly_revenue_report,
+        revenue.sort_months_desc,
+        transactions.transaction_mom_report,
+    ]
 )
 def test_reports_come_newest_first(spark, small_dir, run):
     months = [row.reporting_month for row in run(spark, small_dir).collect()]

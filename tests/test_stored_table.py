@@ -55,7 +55,9 @@ def test_a_failed_change_keeps_rows_and_side_tables(spark, table):
         with pytest.raises(Exception, match="stopped"):
             change(failing(spark))
         with pytest.raises(Exception, match="stopped"):
-            change(rows(spark, a=2), log=failing(spark).withColumn("value", F.col("value").cast("int")))
+            change(
+                rows(spark, a=2), log=failing(spark).withColumn("value", F.col("value").cast("int"))
+            )
     assert tuples(table.read()) == [("a", 1)]
     assert tuples(table.side_table("log")) == [("loads", 1)]
 

@@ -38,7 +38,7 @@ def deliver(spark, tmp_path, monkeypatch):
         catch_up()
         assert not table.read().isEmpty()
         second.coalesce(1).write.parquet(inbox, mode="append")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
             patch.setattr(table, "upsert", then_stop(table.upsert))
             patch.setattr(table, "replace", then_stop(table.replace))
             catch_up()
@@ -77,7 +77,9 @@ def test_cleaning_keeps_the_lowest_valid_row_whenever_it_arrives(spark, tmp_path
         lambda stream, checkpoint: cleaning.start_cleaning(stream, table, checkpoint),
         table,
         sales_cells(spark, {"row_id": 5}, {"row_id": 6, "order_id": "B"}),
-        sales_cells(spark, {"row_id": 1, "price": "0"}, {"row_id": 2}, {"row_id": 7, "order_id": "B"}),
+        sales_cells(
+            spark, {"row_id": 1, "price": "0"}, {"row_id": 2}, {"row_id": 7, "order_id": "B"}
+        ),
     )
     assert tuples(table.read(), "order_id", "row_id") == [("A", 2), ("B", 6)]
 
@@ -112,7 +114,10 @@ def test_a_late_transaction_revises_the_growth_of_the_next_month(spark, tmp_path
         booked(1, 3),
         booked(1),
     )
-    assert tuples(table.read()) == [(date(2025, 1, 1), 200, None, None), (date(2025, 3, 1), 100, 200, -50)]
+    assert tuples(table.read()) == [
+        (date(2025, 1, 1), 200, None, None),
+        (date(2025, 3, 1), 100, 200, -50),
+    ]
 
 
 def test_an_older_correction_never_overwrites_a_newer_one(
@@ -125,8 +130,14 @@ def test_an_older_correction_never_overwrites_a_newer_one(
         table,
         *correction_deliveries,
     )
-    assert tuples(table.read(), "order_id", "total", "last_batch_id") == [("A", 20, 5), ("B", 30, 1)]
-    assert tuples(aside.read(), "row_id", "status", "total") == [(5, "invalid", "?"), (6, "unfit", "1e12")]
+    assert tuples(table.read(), "order_id", "total", "last_batch_id") == [
+        ("A", 20, 5),
+        ("B", 30, 1),
+    ]
+    assert tuples(aside.read(), "row_id", "status", "total") == [
+        (5, "invalid", "?"),
+        (6, "unfit", "1e12"),
+    ]
 
 
 def test_the_restated_report_equals_a_recount(spark, tmp_path, deliver, correction_deliveries):

@@ -90,7 +90,8 @@ def test_the_first_row_of_the_last_workbook_is_loaded_however_often(spark, tmp_p
 
 def test_report_over_the_sample_workbooks(spark, awkward_dir, tmp_path):
     files.scan_excel(spark, awkward_dir).write.parquet(f"{tmp_path}/scanned.parquet")
-    orders = """(SELECT * FROM scanned WHERE order_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+    orders = """(SELECT * FROM scanned
+        WHERE order_id IS NOT NULL AND transaction_timestamp IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY workbook_id DESC, row_no) = 1)"""
     report = monthly_report(orders, "transaction_timestamp", "revenue")
     found = files.workbooks_end_to_end(spark, awkward_dir)
