@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallymill.analytics.monthly import monthly_revenue
 from tallymill.functions.money import money_sum
 from tallymill.functions.periods import reporting_month
-from tallymill.operators.joins import lookup_join
+from tallymill.functions.text import tidy
+from tallymill.operators.conform import ok_rows, rate_load_rows
+from tallymill.operators.joins import lookup_join, salted_join
 from tallymill.operators.running import exact_quantiles
 from tallymill.schemas import SALES_COLUMNS, SALES_VALUES
 from tallymill.workspace import materialize
@@ -41,12 +43,14 @@ def price_outliers(sales: DataFrame, deviations: int = 5) -> DataFrame:
     )
 
 
-def upsert_change_set(load: DataFrame, sales: DataFrame) -> DataFrame:
-    """What each typed row of ``load`` would insert or change in ``sales``, judged on its own."""
+def upsert_change_set(cells: DataFrame, sales: DataFrame) -> DataFrame:
+    """What each ok row of a load file would insert or change in ``sales``, judged on its own."""
+    load = ok_rows(rate_load_rows(cells))
+    load_ids = cells.select(tidy("order_id").alias("order_id"))
     stored = sales.select("order_id", F.struct(*SALES_VALUES).alias("stored"))
     differing = ", ".join(f"if({name} != stored.{name}, '{name}', NULL)" for name in SALES_VALUES)
     return (
-        load.join(stored, "order_id", "left")
+        salted_join(load, stored, ["order_id"], "left", row_keys=load_ids)
         .withColumn("changed_columns", F.expr(f"nullif(concat_ws(',', {differing}), '')"))
         .selectExpr(
             "row_id",

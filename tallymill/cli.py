@@ -75,8 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a sales export into sorted CSV."""
-    for row in clean.clean_sales_export(spark, options.input, options.output).preview:
-        print(*row, sep="\t")
+    clean.clean_sales_export(spark, options.input, options.output)
 
 
 def _clean_files(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -25,6 +25,6 @@ def is_among(expression: str, values: Collection[str | int]) -> str:
     return f"({expression} IN ({literal_list(values)}))" if values else "false"
 
 
-def literal_map(entries: Mapping[str, str | int]) -> str:
+def literal_map(entries: Mapping[str | int, str | int]) -> str:
     """A constant map."""
     return f"map({literal_list(part for entry in entries.items() for part in entry)})"

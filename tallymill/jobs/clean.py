@@ -58,7 +58,7 @@ def clean_sales_export(
     cleaned = clean_sales(cells, rules, position=position).select(*SALES_COLUMNS)
     written = _write_cleaned_csv(sort_cleaned_sales(cleaned), output)
     preview = _first_rows(written.rows)
-    log.info("first cleaned rows: %s", preview)
+    log.info("first rows:%s", "".join(f"\n  {', '.join(map(str, row))}" for row in preview))
     return CleanedExport(written.rows, written.row_count, preview)
 
 

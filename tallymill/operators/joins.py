@@ -1,31 +1,36 @@
-"""Attach a value per key to rows among which a single key may be very common."""
+"""Attach a value per key to rows among which a single key may be very common.
 
-import math
+In all of these, ``lookup`` has one row per key, and ``how`` is ``inner``, ``left``, ``left_semi``
+or ``left_anti``.
+"""
+
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.quoting import literal_map
 from tallymill.workspace import materialize
 
-# The largest lookup table that is sent to every executor, as measured by memory_bytes.
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
+# Spark's threshold is meant for compressed files; a hash table is about this many times as large.
+_UNPACKED_FACTOR = 4
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 _BYTES_PER_JSON_BYTE = 4
 _KEY_BUCKETS = 2**16
+_PIECES_PER_TASK = 8
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per key, without a task for the hottest key.
+    """Compute ``lookup`` once and measure it; broadcast it if it is small, and salt if not.
 
-    ``lookup`` is computed once and measured. If it is small it is broadcast; otherwise the common
-    keys of ``rows`` are salted, for which ``rows`` should be cheap to scan twice. Adaptive
-    execution alone does not do this, as it cannot split a join whose other side is an aggregate.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Adaptive execution alone would not do, as it cannot split a join with an aggregate as one side.
     """
     stored = materialize(lookup, "lookup")
     return sized_join(rows, stored, keys, how, memory_bytes(stored))
@@ -34,10 +39,41 @@ def lookup_join(
 def sized_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_bytes: int
 ) -> DataFrame:
-    """:func:`lookup_join` for a stored lookup table that takes at most ``lookup_bytes``."""
-    if lookup_bytes <= BROADCAST_BYTES:
+    """:func:`lookup_join` for a lookup table that is known to take at most ``lookup_bytes``."""
+    if lookup_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    row_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join with each overfull hash bucket of keys dealt to as many tasks as its rows call for.
+
+    Buckets are counted in place of keys, so the counts stay small however many keys there are,
+    and only the lookup rows in overfull buckets are copied. Counting reads ``rows`` once more,
+    unless ``row_keys`` gives about the same keys more cheaply.
+    """
+    bucket = F.hash(*keys).bitwiseAND(_KEY_BUCKETS - 1)
+    sizes = (rows if row_keys is None else row_keys).groupBy(bucket.alias("bucket")).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    pieces = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _KEY_BUCKETS // 2)
+    splits = sizes.select("bucket", F.ceil(share * pieces).alias("ways"))
+    # Each of these holds more than one piece's share of the rows, so they are fewer than pieces.
+    overfull = dict(splits.where("ways > 1").collect())
+    if not overfull:
+        return rows.join(lookup, list(keys), how)
+
+    ways = F.coalesce(F.try_element_at(F.expr(literal_map(overfull)), bucket), F.lit(1))
+    # The salt follows from the row's content, so a task that is run again deals its rows alike.
+    plain_columns = [name for name, kind in rows.dtypes if "<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*plain_columns), ways))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def memory_bytes(rows: DataFrame) -> int:
@@ -51,27 +87,12 @@ def memory_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(width)).first()[0] or 0
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most :func:`memory_bytes` to broadcast: 40 MB by default, negative if that is off."""
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get(BROADCAST_SETTING).lower()).groups()
+    return _UNPACKED_FACTOR * int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is divided among."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Deal each overfull hash bucket of keys to as many tasks as its share of rows calls for.
-
-    Buckets are counted in place of keys, so the counts stay small however many keys there are,
-    and only the lookup rows in overfull buckets are copied.
-    """
-    bucket = F.hash(*keys).bitwiseAND(_KEY_BUCKETS - 1)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    half_a_task = sum(sizes.values()) / (2 * shuffle_partitions(rows.sparkSession))
-    splits = {key: math.ceil(size / half_a_task) for key, size in sizes.items()}
-    entries = ", ".join(f"{key}, {ways}" for key, ways in splits.items() if ways > 1)
-    if not entries:
-        return rows.join(lookup, list(keys), how)
-
-    ways = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
-    # The salt follows from the row's content, so a task that is run again deals its rows alike.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -66,8 +66,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load row would insert or change, without loading it."""
-    sales = read_table(spark, data_dir, "sales_data")
-    return table_audits.upsert_change_set(filter_valid_rows(spark, data_dir), sales)
+    staged = read_raw_table(spark, data_dir, "staged_sales")
+    return table_audits.upsert_change_set(staged, read_table(spark, data_dir, "sales_data"))
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def load_sales_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`load_sales`, in a database inside this process, so only on a local session."""
     table = DatabaseTable(spark, embedded_database(spark))
     table.create()
-    table.replace(read_table(spark, data_dir, "sales_data"))
+    table.append(read_table(spark, data_dir, "sales_data"))
     return _loaded(spark, data_dir, table, replace=False)
 
 

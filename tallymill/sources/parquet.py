@@ -16,9 +16,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table that is about to be parsed, on all cores even if it is a single small file.
-
-    Its first column identifies a row.
-    """
-    table = read_table(spark, data_dir, name)
-    return spread(table, table.columns[0])
+    """Scan a table that is about to be parsed, on all cores even if it is a single small file."""
+    return spread(read_table(spark, data_dir, name), "_metadata.row_index")

@@ -22,7 +22,8 @@ from tallymill.operators.dedup import keep_first, keep_last, upsert_by_key
 from tallymill.schemas import ddl
 from tallymill.sources.filesystem import Location
 
-# Beyond this many layers the upper ones are merged, and into the base if they near its size.
+# Beyond this many layers the upper ones are merged. A layer is rewritten only once those above it
+# reach this share of its size, so each row is rewritten a few times, however many upserts follow.
 MOST_LAYERS = 12
 REWRITE_SHARE = 0.25
 
@@ -88,8 +89,8 @@ class StoredTable:
         version, commit = self._current()
         layers = [*commit["layers"], self._write_layer(rows)]
         if len(layers) > MOST_LAYERS:
-            base, *upper = (Location(self.spark, f"{self.path}/{layer}").size() for layer in layers)
-            kept = 1 if sum(upper) < REWRITE_SHARE * base else 0
+            sizes = [Location(self.spark, f"{self.path}/{layer}").size() for layer in layers]
+            kept = _layers_to_keep(sizes)
             layers = [*layers[:kept], self._write_layer(self._resolve(layers[kept:]))]
         self._commit(version, commit | {"layers": layers}, side_tables)
 
@@ -164,6 +165,14 @@ def publish(rows: DataFrame, path: str) -> StoredTable:
     return table
 
 
+def _layers_to_keep(sizes: Sequence[int]) -> int:
+    """How many layers, from the lowest up, stay out of a merge; at least the top two are in it."""
+    kept = 0
+    while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < REWRITE_SHARE * sizes[kept]:
+        kept += 1
+    return kept
+
+
 def _conformed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     values = {name: identifier(name) if name in rows.columns else "NULL" for name in types}
     return rows.selectExpr(

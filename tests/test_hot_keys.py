@@ -75,14 +75,19 @@ def test_quantiles_are_the_lower_of_two_middle_values(spark, monkeypatch, small_
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_join(skewed, visible_partitions, monkeypatch, how):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+def test_salted_lookup_equals_a_join(skewed, visible_partitions, how):
     lookup = skewed.where("key != '5'").groupBy("key").agg(F.min("id").alias("first"))
     found = joins.lookup_join(skewed, lookup, ["key"], how)
     assert tuples(found) == tuples(skewed.join(lookup, "key", how))
     assert how == "left_anti" or largest_share(found) < 0.35
 
 
+def test_the_broadcast_limit_follows_the_session(spark):
+    assert joins.broadcast_limit(spark) == 40 * 2**20
+    with session_settings(spark, {joins.BROADCAST_SETTING: "1MB"}):
+        assert joins.broadcast_limit(spark) == 4 * 2**20
+
+
 def test_lookup_size_counts_long_text_in_full(spark):
     repetitive = spark.range(100).selectExpr("id", "repeat('x', 10000) AS text")
     assert joins.memory_bytes(repetitive) > 100 * 10_000

@@ -14,6 +14,7 @@ from tallymill.operators.typo_groups import group_spellings
 from tallymill.plans import spellings
 from tests.support.awkward_rows import GRAIN
 from tests.support.frames import cells, frame, tuples
+from tests.support.settings import session_settings
 
 
 def best_match(text, names, cutoff=0.75):
@@ -130,10 +131,10 @@ def test_customer_spellings_count_each_delivered_row_once(spark, awkward_dir):
     assert found == typo_groups(counts)
 
 
-def test_long_chains_and_large_stars_are_closed_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+def test_long_chains_and_large_stars_are_closed_without_broadcasts(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 500)] + [(999, 999)]
-    found = connected_components(frame(spark, "node bigint, other bigint", links))
+    with session_settings(spark, {joins.BROADCAST_SETTING: "5000"}):
+        found = connected_components(frame(spark, "node bigint, other bigint", links))
     members = {}
     for node, component in tuples(found):
         members.setdefault(component, []).append(node)

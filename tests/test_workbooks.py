@@ -1,5 +1,6 @@
 """Reading Excel workbooks. The damaged ones are made up for the tests."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -67,6 +68,16 @@ def test_unusable_workbooks_give_a_reason_and_no_rows(spark):
     assert tuples(parsed.rows, "workbook_id", "order_id") == [(6, "A")]
 
 
+def test_no_damage_to_a_workbook_stops_the_others(spark):
+    chance = random.Random(2)
+    intact = workbook({2: {"order_id": "A"}})
+    places = [chance.randrange(len(intact)) for _ in range(3_000)]
+    damaged = [intact[:at] + chance.randbytes(2) + intact[at + 2 :] for at in places]
+    outcomes = parse(spark, *damaged).unpacked.groupBy("reason", "order_id").count()
+    assert [row[:2] for row in tuples(outcomes)] == [(None, "A"), ("unreadable", None)]
+    assert sum(row[2] for row in tuples(outcomes)) == len(damaged)
+
+
 def test_a_missing_folder_fails(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_workbook_folder(spark, f"{tmp_path}/absent")
