@@ -19,7 +19,7 @@ from tallymill.operators.sales_cleaning import (
 )
 from tallymill.operators.transaction_cleaning import clean_transactions
 from tallymill.schemas import SALES_COLUMNS, SALES_HEADINGS, TRANSACTION_HEADINGS
-from tallymill.sources.csv_files import FILE_POSITION, read_csv_folder, read_written_csv, write_csv
+from tallymill.sources.csv_files import read_csv_folder, read_written_csv, write_csv
 from tallymill.sources.csv_text import parse_csv_texts
 from tallymill.sources.stored_table import publish
 
@@ -75,9 +75,8 @@ def clean_sales_files(
     else:
         files = read_csv_folder(spark, str(source), SALES_HEADINGS)
     cleaned = clean_sales(files.rows, rules, within=["file_id"], position=["record_no"])
-    written = _write_cleaned_csv(
-        cleaned.select(*FILE_POSITION, *SALES_COLUMNS), f"{output}/cleaned"
-    )
+    with_source = cleaned.select("file_id", "record_no", *SALES_COLUMNS)
+    written = _write_cleaned_csv(with_source, f"{output}/cleaned")
     write_csv(files.refused, f"{output}/refused")
     refused = read_written_csv(spark, f"{output}/refused", files.refused.schema)
     return CleanedFiles(written.rows, written.row_count, refused)

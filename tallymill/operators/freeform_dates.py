@@ -103,9 +103,8 @@ def parse_date_freeform(
 def _with_clock(texts: DataFrame) -> DataFrame:
     """Cut the time out of ``_typed`` and add ``_clock``, ``_time_of_day`` and ``_offset``."""
     spoken = F.expr("replace(replace(_typed, 'noon', '12:00'), 'midnight', '0:00')")
-    found = F.when(
-        F.rlike("_typed", F.lit(r":|[ap]\.?m")), F.regexp_substr("_typed", F.lit(_CLOCK))
-    )
+    may_have_clock = F.rlike("_typed", F.lit(r":|[ap]\.?m"))
+    found = F.when(may_have_clock, F.regexp_substr("_typed", F.lit(_CLOCK)))
     groups = ";".join(f"${number}" for number in range(1, len(_CLOCK_PARTS) + 1))
     part = {name: f"nullif(_clock[{index}], '')" for index, name in enumerate(_CLOCK_PARTS)}
 
@@ -121,6 +120,7 @@ def _with_clock(texts: DataFrame) -> DataFrame:
            NULL)"""
     shift = f"""CASE {part["sign"]} WHEN '+' THEN 1 WHEN '-' THEN -1 END
                 * ({number("zone_hours")} * 60 + {number("zone_minutes")})"""
+    named_zone = f"{literal_map(ZONE_OFFSETS)}[{part['zone']}]"
     return (
         texts.withColumn("_typed", spoken)
         .withColumn("_found", found)
@@ -129,9 +129,7 @@ def _with_clock(texts: DataFrame) -> DataFrame:
             {
                 "_typed": F.expr("nvl2(_found, trim(replace(_typed, _found, ' ')), _typed)"),
                 "_time_of_day": F.expr(time_of_day),
-                "_offset": F.expr(
-                    f"coalesce({shift}, {literal_map(ZONE_OFFSETS)}[{part['zone']}])"
-                ),
+                "_offset": F.expr(f"coalesce({shift}, {named_zone})"),
             }
         )
     )
@@ -180,11 +178,6 @@ def _with_day(read: DataFrame) -> DataFrame:
     near_period = """if(startswith(_words, 'last'),
                         trunc(trunc(_anchor, _period) - 1, _period),
                         trunc(_anchor, _period))"""
-    return read.withColumn("_period", period).withColumns(
-        {
-            "_day": F.coalesce(
-                written, serial, F.date_sub("_anchor", days_back), F.expr(near_period)
-            ),
-            "_precision": F.coalesce("_precision", "_period", F.lit("day")),
-        }
-    )
+    day = F.coalesce(written, serial, F.date_sub("_anchor", days_back), F.expr(near_period))
+    precision = F.coalesce("_precision", "_period", F.lit("day"))
+    return read.withColumn("_period", period).withColumns({"_day": day, "_precision": precision})

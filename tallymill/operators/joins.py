@@ -21,8 +21,10 @@ _UNPACKED_FACTOR = 4
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 _BYTES_PER_JSON_BYTE = 4
-_KEY_BUCKETS = 2**16
+
+# A salted join aims at this many pieces for each task, and counts keys in this many more buckets.
 _PIECES_PER_TASK = 8
+_BUCKETS_PER_PIECE = 8
 
 
 def lookup_join(
@@ -58,10 +60,10 @@ def salted_join(
     and only the lookup rows in overfull buckets are copied. Counting reads ``rows`` once more,
     unless ``row_keys`` gives about the same keys more cheaply.
     """
-    bucket = F.hash(*keys).bitwiseAND(_KEY_BUCKETS - 1)
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS_PER_PIECE * pieces))
     sizes = (rows if row_keys is None else row_keys).groupBy(bucket.alias("bucket")).count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    pieces = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _KEY_BUCKETS // 2)
     splits = sizes.select("bucket", F.ceil(share * pieces).alias("ways"))
     # Each of these holds more than one piece's share of the rows, so they are fewer than pieces.
     overfull = dict(splits.where("ways > 1").collect())

@@ -17,7 +17,7 @@ from tallymill.functions.quoting import identifier, is_among
 from tallymill.operators.joins import shuffle_partitions
 
 # A histogram of at most this many rows is too small to be worth cutting.
-SMALL_HISTOGRAM_ROWS = 100_000
+SMALL_HISTOGRAM_ROWS = 50_000
 
 _SLICES_PER_TASK = 8
 _MOST_CUTS = 20_000

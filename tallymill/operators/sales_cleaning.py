@@ -76,9 +76,12 @@ def clean_sales(
 
 
 def first_per_order(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``order_id`` and ``columns`` of the valid rows that cleaning keeps; no more is shuffled."""
-    narrow = valid.select("order_id", "row_id", *columns)
-    return keep_first(narrow, ["order_id"], ["row_id"]).drop("row_id")
+    """``order_id`` and ``columns`` of the valid rows that cleaning keeps.
+
+    For a few numbers and dates this is quicker than keeping whole rows, as it needs no sort.
+    """
+    firsts = (F.min_by(name, "row_id").alias(name) for name in columns)
+    return valid.groupBy("order_id").agg(*firsts)
 
 
 def valid_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -25,18 +25,33 @@ from tallymill.sources.csv_text import (
 )
 from tallymill.workspace import materialize
 
-_BROKEN = f"""contains(record, '"') AND record NOT RLIKE {literal(f"^{RECORD}" + r"\z")}"""
+_WHOLE_RECORD = literal(rf"^{RECORD}\z")
 _ENDS_INSIDE_QUOTES = literal(rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z')
+_LINE_WITH_END = literal(r"[^\r\n]*+(?:\r\n|[\r\n])")
 _LINE_ORDER = ("split", "line", "piece")
 
 
-def read_large_files(
-    spark: SparkSession, path: str, headings: Mapping[str, str], above_bytes: int
+def read_line_by_line(
+    spark: SparkSession, path: str, chosen: str, headings: Mapping[str, str], counted: bool
 ) -> CsvFiles:
-    """Check and read the files at ``path`` that are larger than ``above_bytes``."""
-    lines = spark.read.text(path).where(f"_metadata.file_size > {above_bytes} AND value != ''")
-    # Where the splits fall depends on the size of the cluster, so the lines are numbered only once.
-    records = materialize(_numbered(lines), "lines")
+    """Check and read the files at ``path`` whose ``_metadata`` meets the condition ``chosen``.
+
+    Counting records takes a stored copy of the lines, since where the splits fall can change
+    between two scans. Unless ``counted`` is set, files that all have one header and one record per
+    line are read straight from where they lie. Their rows are then in the order of ``split`` and
+    ``record_no``, which has gaps, and every line that equals the header is left out.
+    """
+    lines = _numbered(spark.read.text(path).where(chosen).where("value != ''"))
+    if not counted:
+        files = _judge_files(_summarize_splits(lines), headings)
+        kinds = files.select("broken", "header_line", "places").distinct().take(2)
+        if len(kinds) == 1 and not kinds[0].broken:
+            records = lines.where(F.col("record") != kinds[0].header_line).withColumns(
+                {"record_no": F.col("line"), "places": F.lit(kinds[0].places)}
+            )
+            return CsvFiles(_checks(files), select_cells(records, headings, also=["split"]))
+
+    records = materialize(lines, "lines")
     splits = _summarize_splits(records)
     tangled = splits.where("broken").agg(F.collect_set("file_id")).first()[0]
     if tangled:
@@ -44,32 +59,37 @@ def read_large_files(
         joined = materialize(_join_quoted_lines(spark, path, tangled), "records")
         records = records.where(plain).union(joined)
         splits = splits.where(plain).union(_summarize_splits(joined))
+    files = _judge_files(splits, headings)
+    return CsvFiles(_checks(files), select_cells(_counted(records, splits, files), headings))
 
-    files = (
-        splits.groupBy("file_id")
-        .agg(
-            F.min_by("first_record", "split").alias("header"),
-            F.bool_or("broken").alias("broken"),
-            F.max("most_fields").alias("most_fields"),
-            F.sum("records").alias("records"),
-        )
-        .withColumn("header", header_names("header"))
-        .withColumn(
-            "problem", F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)")
-        )
-    )
-    files = with_verdict(files, headings)
-    so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("split"))
-    usable_splits = splits.select(
-        "file_id", "split", (so_far - F.col("records") - F.col("first_line")).alias("shift")
-    ).join(files.where("status = 'ok'").select("file_id", "places"), "file_id")
-    numbered = lookup_join(records, usable_splits, ["file_id", "split"]).withColumn(
-        "record_no", F.col("line") + F.col("shift")
+
+def _judge_files(splits: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    files = splits.groupBy("file_id").agg(
+        F.min_by("first_record", "split").alias("header_line"),
+        F.bool_or("broken").alias("broken"),
+        F.max("most_fields").alias("most_fields"),
+        F.sum("records").alias("records"),
     )
+    problem = F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)")
+    inspected = files.withColumn("header", header_names("header_line"))
+    return with_verdict(inspected.withColumn("problem", problem), headings)
+
+
+def _checks(files: DataFrame) -> DataFrame:
     record_count = "if(status = 'ok', records - 1, NULL) AS record_count"
-    return CsvFiles(
-        checks=files.selectExpr("file_id", "status", "missing_columns", record_count),
-        rows=select_cells(numbered.where("record_no > 0"), headings),
+    return files.selectExpr("file_id", "status", "missing_columns", record_count)
+
+
+def _counted(records: DataFrame, splits: DataFrame, files: DataFrame) -> DataFrame:
+    """The records after the header of each usable file, with ``record_no`` and ``places``."""
+    so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("split"))
+    shift = (so_far - F.col("records") - F.col("first_line")).alias("shift")
+    usable = files.where("status = 'ok'").select("file_id", "places")
+    usable_splits = splits.select("file_id", "split", shift).join(usable, "file_id")
+    return (
+        lookup_join(records, usable_splits, ["file_id", "split"])
+        .withColumn("record_no", F.col("line") + F.col("shift"))
+        .where("record_no > 0")
     )
 
 
@@ -84,11 +104,12 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _summarize_splits(records: DataFrame) -> DataFrame:
+    broken = f"""contains(record, '"') AND record NOT RLIKE {_WHOLE_RECORD}"""
     summaries = records.groupBy("file_id", "split").agg(
         F.count("*").alias("records"),
         F.min("line").alias("first_line"),
         F.min_by("record", "line").alias("first_record"),
-        F.bool_or(F.expr(_BROKEN)).alias("broken"),
+        F.bool_or(F.expr(broken)).alias("broken"),
         F.max(F.array_size(F.expr(split_fields_sql("record")))).alias("most_fields"),
     )
     return materialize(summaries, "splits")
@@ -102,9 +123,7 @@ def _join_quoted_lines(spark: SparkSession, path: str, file_ids: Sequence[str])
     number of flips since, both of which are running aggregates.
     """
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_path").isin(file_ids))
-    with_ends = F.regexp_extract_all(
-        F.concat("record", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n|[\r\n])"), 0
-    )
+    with_ends = F.expr(rf"regexp_extract_all(concat(record, '\n'), {_LINE_WITH_END}, 0)")
     pieces = (
         _numbered(lines)
         .select("file_id", "split", "line", F.posexplode(with_ends).alias("piece", "text"))
