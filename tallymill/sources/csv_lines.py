@@ -1,21 +1,19 @@
 """Check and read CSV files that are too large for one task, by the rules of ``csv_text``.
 
 Spark cuts such a file into splits at line ends. Usually every line is a record, and a summary of
-each split is enough to judge the file and to number its records. A file with line breaks inside
-quoted fields first has its lines joined into records, which takes shuffles but no single task.
+each split is enough to judge the file. A file in which some line is not a record first has its
+lines joined by ``csv_spans``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.quoting import literal
+from tallymill.functions.quoting import is_among, literal
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.running import with_running
+from tallymill.sources.csv_spans import join_quoted_lines
 from tallymill.sources.csv_text import (
-    FIELD,
-    QUOTED_TEXT,
     RECORD,
     CsvFiles,
     header_names,
@@ -26,9 +24,6 @@ from tallymill.sources.csv_text import (
 from tallymill.workspace import materialize
 
 _WHOLE_RECORD = literal(rf"^{RECORD}\z")
-_ENDS_INSIDE_QUOTES = literal(rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z')
-_LINE_WITH_END = literal(r"[^\r\n]*+(?:\r\n|[\r\n])")
-_LINE_ORDER = ("split", "line", "piece")
 
 
 def read_line_by_line(
@@ -36,65 +31,37 @@ def read_line_by_line(
 ) -> CsvFiles:
     """Check and read the files at ``path`` whose ``_metadata`` meets the condition ``chosen``.
 
-    Counting records takes a stored copy of the lines, since where the splits fall can change
-    between two scans. Unless ``counted`` is set, files that all have one header and one record per
-    line are read straight from where they lie. Their rows are then in the order of ``split`` and
-    ``record_no``, which has gaps, and every line that equals the header is left out.
+    Counting records takes a stored copy of them. So unless ``counted`` is set, files that all have
+    one header are not counted: their rows are in the order of ``split`` and ``record_no``, which
+    has gaps, and every line that equals the header is left out.
     """
-    lines = _numbered(spark.read.text(path).where(chosen).where("value != ''"))
-    if not counted:
-        files = _judge_files(_summarize_splits(lines), headings)
-        kinds = files.select("broken", "header_line", "places").distinct().take(2)
-        if len(kinds) == 1 and not kinds[0].broken:
-            records = lines.where(F.col("record") != kinds[0].header_line).withColumns(
-                {"record_no": F.col("line"), "places": F.lit(kinds[0].places)}
-            )
-            return CsvFiles(_checks(files), select_cells(records, headings, also=["split"]))
-
-    records = materialize(lines, "lines")
-    splits = _summarize_splits(records)
-    tangled = splits.where("broken").agg(F.collect_set("file_id")).first()[0]
-    if tangled:
-        plain = ~F.col("file_id").isin(tangled)
-        joined = materialize(_join_quoted_lines(spark, path, tangled), "records")
-        records = records.where(plain).union(joined)
-        splits = splits.where(plain).union(_summarize_splits(joined))
-    files = _judge_files(splits, headings)
-    return CsvFiles(_checks(files), select_cells(_counted(records, splits, files), headings))
-
 
-def _judge_files(splits: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    files = splits.groupBy("file_id").agg(
-        F.min_by("first_record", "split").alias("header_line"),
-        F.bool_or("broken").alias("broken"),
-        F.max("most_fields").alias("most_fields"),
-        F.sum("records").alias("records"),
-    )
-    problem = F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)")
-    inspected = files.withColumn("header", header_names("header_line"))
-    return with_verdict(inspected.withColumn("problem", problem), headings)
+    def lines(condition: str, **options: str) -> DataFrame:
+        return _numbered(spark.read.text(path, **options).where(chosen).where(condition))
 
+    records = lines("value != ''")
+    splits = _summarize_splits(records)
+    if tangled := splits.where("broken").agg(F.collect_set("file_id")).first()[0]:
+        is_tangled = is_among("_metadata.file_path", tangled)
+        joined = join_quoted_lines(lines(is_tangled, lineSep="\n"))
+        records = lines(f"value != '' AND NOT {is_tangled}").union(joined)
+        splits = splits.where(f"NOT {is_among('file_id', tangled)}")
+        splits = splits.union(_summarize_splits(joined))
 
-def _checks(files: DataFrame) -> DataFrame:
+    files = _judge_files(splits, headings)
     record_count = "if(status = 'ok', records - 1, NULL) AS record_count"
-    return files.selectExpr("file_id", "status", "missing_columns", record_count)
-
-
-def _counted(records: DataFrame, splits: DataFrame, files: DataFrame) -> DataFrame:
-    """The records after the header of each usable file, with ``record_no`` and ``places``."""
-    so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("split"))
-    shift = (so_far - F.col("records") - F.col("first_line")).alias("shift")
-    usable = files.where("status = 'ok'").select("file_id", "places")
-    usable_splits = splits.select("file_id", "split", shift).join(usable, "file_id")
-    return (
-        lookup_join(records, usable_splits, ["file_id", "split"])
-        .withColumn("record_no", F.col("line") + F.col("shift"))
-        .where("record_no > 0")
-    )
+    checks = files.selectExpr("file_id", "status", "missing_columns", record_count)
+    layouts = [] if counted else files.select("status", "header_line", "places").distinct().take(2)
+    if [layout.status for layout in layouts] == ["ok"]:
+        _, header_line, places = layouts[0]
+        records = records.where(F.col("record") != header_line).withColumn("places", F.lit(places))
+        records = records.withColumnRenamed("line", "record_no")
+        return CsvFiles(checks, select_cells(records, headings, also=["split"]))
+    return CsvFiles(checks, select_cells(_counted(records, files), headings))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """``line`` goes up by one within a split, from an arbitrary start."""
+    """``split`` and ``line`` rise through a file, though not alike on every scan."""
     return lines.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split",
@@ -107,7 +74,6 @@ def _summarize_splits(records: DataFrame) -> DataFrame:
     broken = f"""contains(record, '"') AND record NOT RLIKE {_WHOLE_RECORD}"""
     summaries = records.groupBy("file_id", "split").agg(
         F.count("*").alias("records"),
-        F.min("line").alias("first_line"),
         F.min_by("record", "line").alias("first_record"),
         F.bool_or(F.expr(broken)).alias("broken"),
         F.max(F.array_size(F.expr(split_fields_sql("record")))).alias("most_fields"),
@@ -115,48 +81,31 @@ def _summarize_splits(records: DataFrame) -> DataFrame:
     return materialize(summaries, "splits")
 
 
-def _join_quoted_lines(spark: SparkSession, path: str, file_ids: Sequence[str]) -> DataFrame:
-    """The records of files in which a record may span lines, in the form of :func:`_numbered`.
-
-    A line either flips whether the text is inside quotes, leaves that as it was, or settles it
-    whatever it was. So the state before a line follows from the last line that settled it and the
-    number of flips since, both of which are running aggregates.
-    """
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_path").isin(file_ids))
-    with_ends = F.expr(rf"regexp_extract_all(concat(record, '\n'), {_LINE_WITH_END}, 0)")
-    pieces = (
-        _numbered(lines)
-        .select("file_id", "split", "line", F.posexplode(with_ends).alias("piece", "text"))
-        .selectExpr(
-            "*",
-            f"text RLIKE {_ENDS_INSIDE_QUOTES} AS opens",
-            f"""concat('"', text) RLIKE {_ENDS_INSIDE_QUOTES} AS stays_open""",
-        )
+def _judge_files(splits: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    files = splits.groupBy("file_id").agg(
+        F.min_by("first_record", "split").alias("header_line"),
+        F.bool_or("broken").alias("broken"),
+        F.max("most_fields").alias("most_fields"),
+        F.sum("records").alias("records"),
     )
+    problem = F.expr("if(broken OR most_fields > size(header), 'malformed', NULL)")
+    inspected = files.withColumn("header", header_names("header_line"))
+    return with_verdict(inspected.withColumn("problem", problem), headings)
+
 
-    def running(rows: DataFrame, **measures) -> DataFrame:
-        return with_running(materialize(rows, "lines"), ["file_id"], _LINE_ORDER, **measures)
-
-    flips = running(pieces, sums_before={"flips": F.expr("int(opens AND NOT stays_open)")})
-    settles = "if(opens = stays_open, (split, line, piece, int(opens) + flips AS parity), NULL)"
-    states = running(flips, maxima_before={"settled": F.expr(settles)}).selectExpr(
-        "file_id",
-        *_LINE_ORDER,
-        "text",
-        "(coalesce(settled.parity, 0) + flips) % 2 = 1 AS inside",
-        "if(inside, stays_open, opens) AS ends_inside",
+def _counted(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records after the header of each usable file, with ``record_no`` and ``places``."""
+    in_split = Window.partitionBy("file_id", "split").orderBy("line")
+    stored = materialize(records.withColumn("line", F.row_number().over(in_split)), "records")
+    so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("split"))
+    splits = (
+        stored.groupBy("file_id", "split")
+        .count()
+        .withColumn("earlier_records", so_far - F.col("count"))
+        .join(files.where("status = 'ok'").select("file_id", "places"), "file_id")
     )
-    starts = {"starts": F.expr("int(NOT inside)")}
-    numbered = running(states.where(r"inside OR text RLIKE '[^\r\n]'"), sums_before=starts)
-    numbered = materialize(numbered.withColumn("number", F.expr("starts - int(inside)")), "lines")
-
-    # A quote that is never closed would gather the rest of its file; its first line says enough.
-    unclosed = numbered.groupBy("file_id", "number").agg(F.every("ends_inside").alias("unclosed"))
-    parts = lookup_join(numbered, unclosed.where("unclosed"), ["file_id", "number"], "left")
-    text = "array_join(sort_array(collect_list(struct(split, line, piece, text))).text, '')"
     return (
-        parts.where("unclosed IS NULL OR NOT inside")
-        .groupBy("file_id", "number")
-        .agg(F.min("split").alias("split"), F.expr(rf"trim(TRAILING '\r\n' FROM {text}) AS record"))
-        .selectExpr("file_id", "split", "number AS line", "record")
+        lookup_join(stored, splits, ["file_id", "split"])
+        .withColumn("record_no", F.expr("earlier_records + line - 1"))
+        .where("record_no > 0")
     )

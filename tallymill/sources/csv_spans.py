@@ -1,0 +1,103 @@
+"""Join the lines of CSV records that have line breaks inside quotes, without reading in sequence.
+
+Whether a line starts inside quotes depends on all lines before it. But a line can do only three
+things to that state: leave it, flip it, or settle it whatever it was. The same then holds for a
+run of lines. So each split works out its effect on its own, and the few splits of a file are
+chained afterwards.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallymill.functions.quoting import literal
+from tallymill.operators.joins import lookup_join
+from tallymill.operators.running import with_running
+from tallymill.sources.csv_text import FIELD, QUOTED_TEXT
+from tallymill.workspace import materialize
+
+_ENDS_INSIDE_QUOTES = literal(rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z')
+_LINE_WITH_END = literal(r"[^\r\n]*+(?:\r\n|[\r\n])")
+_SPLIT = ["file_id", "split"]
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty records in ``lines``, each at the place of its first line.
+
+    Both have ``file_id``, the places ``split`` and ``line``, and the text ``record``. The lines
+    must have been cut at LF only, so that a CR inside quotes is still there.
+    """
+    states = _with_quote_state(lines)
+    single = states.where(r"NOT inside AND NOT ends_inside AND text NOT IN ('\n', '\r', '\r\n')")
+    records = single.select(*_SPLIT, "line", "text").union(_spans(states))
+    return records.selectExpr(*_SPLIT, "line", r"trim(TRAILING '\r\n' FROM text) AS record")
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Each line's ``text`` with its line end, and whether it starts and ends ``inside`` quotes."""
+    with_end = r"concat(record, '\n')"
+    texts = rf"""if(contains(record, '\r'),
+        regexp_extract_all({with_end}, {_LINE_WITH_END}, 0), array({with_end}))"""
+    quoted = """contains(text, '"')"""
+    effects = lines.selectExpr(*_SPLIT, "line", f"posexplode({texts}) AS (piece, text)").selectExpr(
+        "*",
+        f"{quoted} AND text RLIKE {_ENDS_INSIDE_QUOTES} AS from_outside",
+        f"""NOT {quoted} OR concat('"', text) RLIKE {_ENDS_INSIDE_QUOTES} AS from_inside""",
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line", "piece")
+    chained = _chain(effects, in_split).withColumn("line", F.row_number().over(in_split))
+    chained = materialize(chained, "lines")
+
+    split_effects = chained.groupBy(*_SPLIT).agg(
+        F.max_by(F.expr(_after(_before("false"))), "line").alias("from_outside"),
+        F.max_by(F.expr(_after(_before("true"))), "line").alias("from_inside"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    entries = _chain(split_effects, in_file).selectExpr(*_SPLIT, f"{_before('false')} AS entry")
+    return lookup_join(chained, entries, _SPLIT).selectExpr(
+        *_SPLIT,
+        "line",
+        "text",
+        f"{_before('entry')} AS inside",
+        f"{_after(_before('entry'))} AS ends_inside",
+    )
+
+
+def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Sum up the steps before each: the ``flips``, and the last ``settled`` state less those.
+
+    A step leaves the text inside quotes if ``from_outside`` or ``from_inside`` says so.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier)
+    settles = F.expr("if(from_outside = from_inside, int(from_outside) - flips, NULL)")
+    settled = F.last(settles, ignorenulls=True).over(earlier)
+    return steps.withColumn("flips", flips).withColumn("settled", settled)
+
+
+def _before(at_start: str) -> str:
+    """The state before a chained step, given the one at the start of its chain."""
+    return f"((coalesce(settled, int({at_start})) + flips) & 1 = 1)"
+
+
+def _after(before: str) -> str:
+    return f"if({before}, from_inside, from_outside)"
+
+
+def _spans(states: DataFrame) -> DataFrame:
+    """The records of more than one line."""
+    parts = materialize(states.where("inside OR ends_inside"), "parts")
+    start = F.expr("if(inside, NULL, struct(split, line))")
+    parts = with_running(parts, ["file_id"], ["split", "line"], maxima_before={"start": start})
+    parts = materialize(parts.withColumn("start", F.coalesce(start, "start")), "parts")
+
+    # A quote that is never closed would gather the rest of its file; its first line says enough.
+    span = ["file_id", "start"]
+    unclosed = parts.groupBy(*span).agg(F.every("ends_inside").alias("unclosed")).where("unclosed")
+    text = "array_join(sort_array(collect_list(struct(split, line, text))).text, '')"
+    spans = (
+        lookup_join(parts, unclosed, span, "left")
+        .where("unclosed IS NULL OR NOT inside")
+        .groupBy(*span)
+        .agg(F.expr(text).alias("text"))
+    )
+    return materialize(spans.select("file_id", "start.*", "text"), "spans")
