@@ -19,6 +19,10 @@ from tallymill.operators.joins import shuffle_partitions
 # A histogram of at most this many rows is too small to be worth cutting.
 SMALL_HISTOGRAM_ROWS = 50_000
 
+# Slices are not made much smaller than this, unless there would be too few to share out.
+ROWS_PER_SLICE = 100_000
+
+_FEWEST_SLICES = 48
 _SLICES_PER_TASK = 8
 _MOST_CUTS = 20_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -145,8 +149,12 @@ def _add(carried: str, local: str) -> Column:
 def _sample_cuts(
     rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
 ) -> _Cuts:
-    """Their number follows the cluster's size, not the table's. Any cuts give the same result."""
-    wanted = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_CUTS // 2)
+    """The cluster's size limits their number. Any cuts give the same result."""
+    wanted = min(
+        _FEWEST_SLICES + row_count // ROWS_PER_SLICE,
+        _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession),
+        _MOST_CUTS // 2,
+    )
     place = F.struct(*keys, *order)
     group_hash = f"xxhash64({', '.join(['0', *map(identifier, keys)])})"
     places = rows.select(place.alias("place"), F.expr(group_hash).alias("group_hash"))
@@ -165,5 +173,7 @@ def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     for power in reversed(range(cuts.size.bit_length())):
         reach = F.expr(f"_slice + {2**power}")
         beyond = F.try_element_at(cuts.sorted_places, reach) <= F.col("_place")
-        searched = searched.withColumn("_slice", F.when(beyond, reach).otherwise(passed))
+        # The generator keeps Spark from folding the steps into one expression of exponential size.
+        step = F.explode(F.array(F.when(beyond, reach).otherwise(passed)))
+        searched = searched.withColumn("_slice", step)
     return searched.select(*rows.columns, F.expr("coalesce(_slice, 0) AS _slice"))

@@ -64,6 +64,13 @@ def test_running_aggregates_equal_a_window(skewed, visible_partitions, keys):
     assert largest_share(found) < 0.3
 
 
+def test_running_sums_with_the_many_cuts_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        rows = with_running(spark.range(50_000), [], ["id"], sums_before={"rank": F.lit(1)})
+        assert rows.selectExpr("count_if(rank = id)").first()[0] == 50_000
+
+
 @pytest.mark.parametrize("small_rows", [100, 0], ids=["uncut", "cut"])
 def test_quantiles_are_the_lower_of_two_middle_values(spark, monkeypatch, small_rows):
     monkeypatch.setattr(running, "SMALL_HISTOGRAM_ROWS", small_rows)
