@@ -49,12 +49,18 @@ class _Measure(NamedTuple):
 
 
 class _Cuts(NamedTuple):
-    """A row's ``place`` in the order, and a constant array of the ``size`` places to cut at."""
+    """A row's ``place`` in the order, whether its group is cut, and the search among the cuts."""
 
     place: Column
-    sorted_places: Column
-    size: int
     in_cut_group: Column
+    search_steps: list[Column]
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts up to the row; it is 0 in a group without a cut."""
+        searched = rows.withColumns({"_slice": F.when(self.in_cut_group, 0), "_place": self.place})
+        for step in self.search_steps:
+            searched = searched.withColumn("_slice", step)
+        return searched.drop("_place").fillna({"_slice": 0})
 
 
 def with_running(
@@ -98,13 +104,13 @@ def with_running(
 
     across_slices = Window.partitionBy("_group").orderBy("_slice")
     carried = (
-        _with_slice(rows.where(cuts.in_cut_group), cuts)
+        cuts.with_slice(rows.where(cuts.in_cut_group))
         .groupBy(group.alias("_group"), "_slice")
         .agg(*(m.fold(m.value).alias(m.carried) for m in measures))
         .withColumns({m.carried: m.over(across_slices, m.carried) for m in measures})
     )
     return (
-        _with_slice(rows, cuts)
+        cuts.with_slice(rows)
         .select("*", group.alias("_group"), *over(Window.partitionBy("_slice", *keys)))
         .join(F.broadcast(carried), ["_slice", "_group"], "left")
         .select(*rows.columns, *(m.merge(m.carried, m.name).alias(m.name) for m in measures))
@@ -157,23 +163,25 @@ def _sample_cuts(
     )
     place = F.struct(*keys, *order)
     group_hash = f"xxhash64({', '.join(['0', *map(identifier, keys)])})"
-    places = rows.select(place.alias("place"), F.expr(group_hash).alias("group_hash"))
-    sample = places.sample(min(1.0, wanted / row_count), seed=0).limit(_MOST_CUTS)
+    sample = (
+        rows.sample(min(1.0, wanted / row_count), seed=0)
+        .select(place.alias("place"), F.expr(group_hash).alias("group_hash"))
+        .limit(_MOST_CUTS)
+    )
     as_json, group_hashes, size = sample.agg(
         F.to_json(F.collect_list("place"), _EXACT_JSON), F.collect_set("group_hash"), F.count("*")
     ).first()
-    parsed = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType), _EXACT_JSON)
-    return _Cuts(place, F.sort_array(parsed), size, F.expr(is_among(group_hash, group_hashes)))
-
-
-def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to the row, by binary search; 0 in an uncut group."""
-    passed = F.col("_slice")
-    searched = rows.withColumns({"_slice": F.when(cuts.in_cut_group, 0), "_place": cuts.place})
-    for power in reversed(range(cuts.size.bit_length())):
-        reach = F.expr(f"_slice + {2**power}")
-        beyond = F.try_element_at(cuts.sorted_places, reach) <= F.col("_place")
-        # The generator keeps Spark from folding the steps into one expression of exponential size.
-        step = F.explode(F.array(F.when(beyond, reach).otherwise(passed)))
-        searched = searched.withColumn("_slice", step)
-    return searched.select(*rows.columns, F.expr("coalesce(_slice, 0) AS _slice"))
+    places = F.from_json(F.lit(as_json), ArrayType(sample.schema["place"].dataType), _EXACT_JSON)
+    strides = (2**power for power in reversed(range(size.bit_length())))
+    steps = [_search_step(F.sort_array(places), stride) for stride in strides]
+    return _Cuts(place, F.expr(is_among(group_hash, group_hashes)), steps)
+
+
+def _search_step(sorted_places: Column, stride: int) -> Column:
+    """One step of a binary search: pass ``stride`` more cuts if they all lie at or before the row.
+
+    The generator keeps Spark from folding the steps into one expression of exponential size.
+    """
+    reach = F.expr(f"_slice + {stride}")
+    passed = F.try_element_at(sorted_places, reach) <= F.col("_place")
+    return F.explode(F.array(F.when(passed, reach).otherwise(F.col("_slice"))))

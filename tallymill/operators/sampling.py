@@ -18,6 +18,7 @@ DEFAULT_SAMPLE_SIZE = 200
 # Samples up to this size are drawn in one pass, as the lowest tickets of each task merged.
 TOP_K_ROWS = 1_000
 
+_MOST_MERGED_ROWS = 2_000_000
 _BITS_PER_PASS = 9
 _FINALISTS = 2_000
 
@@ -33,7 +34,8 @@ def sample_exact_n(
     """Exactly ``size`` rows without replacement, or all if there are fewer. ``keys`` is unique."""
     if size <= TOP_K_ROWS:
         ticket = _ticket(keys, "_sampled", seed)
-        return rows.orderBy(ticket["high"], ticket["low"]).limit(size)
+        few_enough_tasks = rows.coalesce(_MOST_MERGED_ROWS // max(size, 1))
+        return few_enough_tasks.orderBy(ticket["high"], ticket["low"]).limit(size)
     picked = with_picks(rows, keys, {"_sampled": Fraction(1)}, seed, out_of=size)
     return picked.where("_sampled").drop("_sampled")
 
