@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.analytics.table_audits import monthly_restatements
 from tallymill.functions.quoting import is_among
@@ -86,14 +87,15 @@ def restate_monthly_totals(corrections: DataFrame, sales: DataFrame, output: str
 
     The totals are the table at ``output``, and the changes its side table ``restatements``.
     """
-    steps = monthly_restatements(accepted_corrections(corrections), sales)
-    with materialized(steps, "restatements") as steps:
+    restatements = monthly_restatements(accepted_corrections(corrections), sales)
+    with materialized(restatements, "restatements") as steps:
         totals = (
-            keep_last(steps, ["reporting_month"], ["batch_id", "reporting_month"])
-            .where("orders_after > 0")
-            .selectExpr(
-                "reporting_month", "orders_after AS total_orders", "revenue_after AS revenue"
+            steps.groupBy("reporting_month")
+            .agg(
+                F.sum("orders_change").alias("total_orders"),
+                F.sum("revenue_change").alias("revenue"),
             )
+            .where("total_orders > 0")
         )
         table = StoredTable(sales.sparkSession, output, dict(totals.dtypes))
         table.replace(totals, restatements=steps.where("batch_id IS NOT NULL"))

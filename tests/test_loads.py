@@ -103,6 +103,13 @@ def test_database_addresses(monkeypatch):
     assert "ON CONFLICT (order_id) DO UPDATE" in upsert_statement(address.url, "sales", "staged")
 
 
+def test_a_database_error_does_not_show_the_address(spark):
+    # The password is made up for the test.
+    with pytest.raises(DatabaseError) as error:
+        DatabaseTable(spark, "jdbc:unknown://db.invalid/shop?password=made-up").create()
+    assert "made-up" not in str(error.value)
+
+
 def test_a_stopped_replay_goes_on_where_it_was(spark, table, monkeypatch):
     corrections = sales_cells(
         spark,
