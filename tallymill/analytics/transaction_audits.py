@@ -10,7 +10,7 @@ from tallymill.functions.quoting import literal
 from tallymill.functions.text import tidy
 from tallymill.operators.dates import parse_date_dayfirst
 from tallymill.operators.defects import damage_transactions
-from tallymill.operators.rows import computed_once, tidy_cells
+from tallymill.operators.rows import computed_once, spread, tidy_cells
 from tallymill.operators.sampling import DEFAULT_SEED
 from tallymill.operators.transaction_cleaning import clean_transactions, recover_revenue
 from tallymill.schemas import MONEY_SUM
@@ -87,7 +87,7 @@ def damage_recovery_drill(transactions: DataFrame, seed: int = DEFAULT_SEED) ->
     damaged = damage_transactions(
         transactions.withColumn("true_revenue", F.col("revenue")), seed=seed
     )
-    return recover_revenue(damaged).selectExpr(
+    return recover_revenue(spread(damaged, "order_id")).selectExpr(
         "order_id",
         "true_revenue",
         "revenue_errored OR revenue_free AS revenue_damaged",

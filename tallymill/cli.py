@@ -2,7 +2,9 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,23 +12,15 @@ from tallymill.analytics.monthly import monthly_revenue_report
 from tallymill.errors import TallymillError
 from tallymill.jobs import clean, dashboard, end_to_end, load, load_series, messy_sample
 from tallymill.jobs.tables import sales_table, transaction_table
+from tallymill.operators.sales_cleaning import DEFAULT_RULES, CleaningRules
 from tallymill.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED
 from tallymill.session import build_session
 from tallymill.sources.binary_files import require_path
 from tallymill.sources.database import ADDRESS_VARIABLE, DatabaseTable
-from tallymill.sources.stored_table import StoredTable
+from tallymill.sources.stored_table import StoredTable, publish
 
 _SHOWN_ROWS = 1_000
 
-_OPTIONS = {
-    "input": {"required": True, "help": "the file or folder to read"},
-    "output": {"required": True, "help": "the folder to write"},
-    "table": {"required": True, "help": "the folder of the stored table"},
-    "replace": {"action": "store_true", "help": "replace all rows instead of upserting"},
-    "size": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "how many rows to draw"},
-    "seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed gives the same output"},
-}
-
 log = logging.getLogger("tallymill")
 
 
@@ -46,41 +40,67 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    known = {
+        "input": {"required": True, "help": "the file or folder to read"},
+        "output": {"required": True, "help": "the folder to write"},
+        "table": {"required": True, "help": "the folder of the stored table"},
+        "replace": {"action": "store_true", "help": "replace all rows instead of upserting"},
+        "rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "cleaning rules as JSON"},
+        "size": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "how many rows to draw"},
+        "seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed draws the same rows"},
+        "name": {"type": _plan_named, "required": True, "help": "such as revenue.revenue_trend"},
+    }
 
     def add(name: str, run: Callable, *options: str, with_target: bool = False) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            command.add_argument(f"--{option}", **known[option])
         if with_target:
             target = command.add_mutually_exclusive_group()
-            target.add_argument("--table", help=_OPTIONS["table"]["help"])
+            target.add_argument("--table", help=known["table"]["help"])
             target.add_argument("--db-url", help=f"a database instead; default ${ADDRESS_VARIABLE}")
 
-    add("clean", _clean, "input", "output")
-    add("clean-files", _clean_files, "input", "output")
+    add("clean", _clean, "input", "output", "rules")
+    add("clean-files", _clean_files, "input", "output", "rules")
     add("clean-transactions", _clean_transactions, "input", "output")
     add("load", _load, "input", "replace", with_target=True)
     add("report", _report, with_target=True)
-    add("run", _run, "input", "output", with_target=True)
+    add("run", _run, "input", "output", "rules", with_target=True)
     add("run-transactions", _run_transactions, "input", "table")
     add("run-workbooks", _run_workbooks, "input", "table")
     add("replay", _replay, "input", "table")
-    add("backfill", _backfill, "input", "table")
+    add("backfill", _backfill, "input", "table", "rules")
     add("dashboard", _dashboard, "output", with_target=True)
     add("compact", _compact, "table")
     add("make-messy", _make_messy, "input", "output", "size", "seed")
+    add("plan", _plan, "name", "input", "output")
+    add("show", _show_table, "table")
     return parser
 
 
+def _rules_file(path: str) -> CleaningRules:
+    try:
+        return CleaningRules.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _plan_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name("tallymill.plans." + name.replace(".", ":"))
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"tallymill.plans has no {name}") from error
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a sales export into sorted CSV."""
-    clean.clean_sales_export(spark, options.input, options.output)
+    clean.clean_sales_export(spark, options.input, options.output, options.rules)
 
 
 def _clean_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean each CSV file of a folder on its own, and list the unusable ones."""
-    _show(clean.clean_sales_files(spark, options.input, options.output).refused)
+    _show(clean.clean_sales_files(spark, options.input, options.output, options.rules).refused)
 
 
 def _clean_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,7 +120,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> str | None:
     """Clean a sales export, load it and show the report."""
-    run = end_to_end.run_sales(spark, options.input, options.output, _target(spark, options))
+    target = _target(spark, options)
+    run = end_to_end.run_sales(spark, options.input, options.output, target, options.rules)
     _show(run.report)
     return run.load.refusal
 
@@ -125,7 +146,8 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and load the daily exports of a Parquet table that are not yet done."""
-    load_series.backfill_exports(_parquet(spark, options), sales_table(spark, options.table))
+    table = sales_table(spark, options.table)
+    load_series.backfill_exports(_parquet(spark, options), table, options.rules)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -145,6 +167,16 @@ def _make_messy(spark: SparkSession, options: argparse.Namespace) -> None:
     messy_sample.make_messy_sample(spark, options.input, options.output, options.size, options.seed)
 
 
+def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run any report of tallymill.plans over a folder of input tables, and store its result."""
+    publish(options.name(spark, options.input), options.output)
+
+
+def _show_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the first rows of a stored table."""
+    _show(StoredTable.open(spark, options.table).read())
+
+
 def _target(spark: SparkSession, options: argparse.Namespace) -> load.SalesTarget:
     if options.table:
         return sales_table(spark, options.table)

@@ -1,5 +1,6 @@
 """From the seven raw cells of a till export to one valid, typed row per order."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,11 +50,19 @@ INVALID_REASONS = {
 class CleaningRules:
     """What differs from one business to the next."""
 
-    regions: tuple[str, ...] = REGIONS
-    products: tuple[ProductRule, ...] = PRODUCT_RULES
+    regions: Sequence[str] = REGIONS
+    products: Sequence[ProductRule] = PRODUCT_RULES
     similarity_cutoff: float = SIMILARITY_CUTOFF
     expected_years: tuple[int, int] = EXPECTED_YEARS
-    currency_signs: tuple[str, ...] = CURRENCY_SIGNS
+    currency_signs: Sequence[str] = CURRENCY_SIGNS
+
+    @classmethod
+    def from_json(cls, text: str) -> "CleaningRules":
+        """Rules from a JSON object with any of these fields; a product is an object too."""
+        given = json.loads(text)
+        if "products" in given:
+            given["products"] = [ProductRule(**rule) for rule in given["products"]]
+        return cls(**given)
 
 
 DEFAULT_RULES = CleaningRules()

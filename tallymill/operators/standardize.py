@@ -20,9 +20,9 @@ class ProductRule:
     """
 
     product: str
-    words: tuple[str, ...] = ()
-    fragments: tuple[str, ...] = ()
-    typos: tuple[str, ...] = ()
+    words: Sequence[str] = ()
+    fragments: Sequence[str] = ()
+    typos: Sequence[str] = ()
 
 
 # The sales regions.
