@@ -1,6 +1,5 @@
 """Numbers in text cells: lenient readers for till exports, a strict one for load files."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,7 +21,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 def parse_price(column: str, currency_signs: Sequence[str] = CURRENCY_SIGNS) -> Column:
     """The first number in the cell as a double: ``'₦1,200.50 each'`` gives 1200.5."""
-    return _finite(_first_number(column, (THOUSANDS_MARK, *currency_signs)))
+    return F.expr(_finite(_first_number(column, (THOUSANDS_MARK, *currency_signs))))
 
 
 def parse_quantity(column: str) -> Column:
@@ -36,17 +35,19 @@ def parse_quantity(column: str) -> Column:
 def strict_number(column: str) -> Column:
     """The cell as a double if all of it is one number, so ``'1,200'`` and ``'1d'`` are null."""
     cell = identifier(column)
-    number = literal(rf"^{STRICT_NUMBER}\z")
+    plain = literal(r"^\d{1,18}+\.?+\d{0,18}+\z")
+    any_number = literal(rf"^{STRICT_NUMBER}\z")
     unpadded = f"btrim({cell}, {literal(PADDING)})"
-    return _finite(
-        f"""double(CASE WHEN {cell} RLIKE {number} THEN {cell}
-                        WHEN {unpadded} RLIKE {number} THEN {unpadded} END)"""
+    return F.expr(
+        f"""CASE WHEN {cell} RLIKE {plain} THEN double({cell})
+                 WHEN {unpadded} RLIKE {any_number} THEN {_finite(f"double({unpadded})")} END"""
     )
 
 
 def finite(column: str) -> Column:
     """A numeric column as a double; null if it is infinite or not a number."""
-    return _finite(f"double({identifier(column)})")
+    number = f"double({identifier(column)})"
+    return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
 
 
 def truncated_int(column: str) -> Column:
@@ -61,8 +62,9 @@ def exact_int(column: str) -> Column:
     return F.when(F.expr(f"rint({number}) = {number}"), truncated_int(column))
 
 
-def _finite(number: str) -> Column:
-    return F.expr(f"if(abs({number}) <= {sys.float_info.max}, {number}, NULL)")
+def _finite(number: str) -> str:
+    """A remainder by infinity is the number itself, or NaN; a test would parse the cell twice."""
+    return f"nanvl({number} % double('Infinity'), NULL)"
 
 
 def _first_number(column: str, ignored: Sequence[str]) -> str:

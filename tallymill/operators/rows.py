@@ -60,12 +60,13 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that has too few splits to keep half of them busy.
+def spread(rows: DataFrame, *keys: str, splits_per_core: float = 0.5) -> DataFrame:
+    """Give every core a share of an input that has fewer than ``splits_per_core`` splits for each.
 
     Meant for a scan that feeds costly parsing; a large input is returned as it is. Rows are dealt
     out by the columns ``keys``, which should identify them. That saves the sort that dealing them
     in turn would need.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    too_few = rows.rdd.getNumPartitions() < splits_per_core * cores
+    return rows.repartition(cores, *keys) if too_few else rows

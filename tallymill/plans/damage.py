@@ -6,13 +6,13 @@ from tallymill.analytics import transaction_audits
 from tallymill.jobs.messy_sample import make_messy_sample
 from tallymill.operators import defects, sampling
 from tallymill.schemas import TRANSACTION_COLUMNS
-from tallymill.sources.parquet import read_raw_table, read_table
+from tallymill.sources.parquet import read_file_table, read_table
 from tallymill.workspace import scratch_folder
 
 
 def make_messy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """200 rows drawn from the workbooks and damaged, as they are written to a messy CSV."""
-    workbooks = read_raw_table(spark, data_dir, "revenue_workbooks")
+    workbooks = read_file_table(spark, data_dir, "revenue_workbooks")
     return make_messy_sample(spark, workbooks, f"{scratch_folder(spark, 'messy')}/sample").rows
 
 

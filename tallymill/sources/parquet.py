@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.rows import spread
 
+# Below this many splits per core, Spark has cut the files finer than usual to fill the cores. A
+# table of whole files has so few row groups that most of those splits are then empty.
+FULL_SPLITS_PER_CORE = 2
+
+_ROW_IN_FILE = "_metadata.row_index"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies, as a file or as a folder of files."""
@@ -17,4 +23,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table that is about to be parsed, on all cores even if it is a single small file."""
-    return spread(read_table(spark, data_dir, name), "_metadata.row_index")
+    return spread(read_table(spark, data_dir, name), _ROW_IN_FILE)
+
+
+def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_raw_table` for a table that has a whole file in each row."""
+    table = read_table(spark, data_dir, name)
+    return spread(table, _ROW_IN_FILE, splits_per_core=FULL_SPLITS_PER_CORE)
