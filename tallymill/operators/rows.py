@@ -8,6 +8,13 @@ from tallymill.errors import MissingColumnsError
 from tallymill.functions.quoting import identifier
 from tallymill.functions.text import tidy
 
+# With fewer splits per core than this, parsing gains more from a shuffle than the shuffle costs.
+SPLITS_PER_CORE = 0.5
+
+# The same for a table with a whole file in each row. It has so few row groups that most splits are
+# empty as long as Spark cuts it finer than usual to fill the cores.
+FILE_TABLE_SPLITS_PER_CORE = 2
+
 
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep exactly ``columns``, in that order, or fail naming all that are absent.
@@ -60,13 +67,20 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, *keys: str, splits_per_core: float = 0.5) -> DataFrame:
-    """Give every core a share of an input that has fewer than ``splits_per_core`` splits for each.
+def spread(rows: DataFrame, *keys: str, splits_per_core: float = SPLITS_PER_CORE) -> DataFrame:
+    """Deal out a small scan that feeds costly parsing; a large one is returned as it is."""
+    return deal_out(rows, *keys) if has_few_splits(rows, splits_per_core) else rows
+
+
+def has_few_splits(scan: DataFrame, splits_per_core: float) -> bool:
+    """Whether a scan has fewer than so many splits for each core."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() < splits_per_core * cores
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of the rows.
 
-    Meant for a scan that feeds costly parsing; a large input is returned as it is. Rows are dealt
-    out by the columns ``keys``, which should identify them. That saves the sort that dealing them
-    in turn would need.
+    ``keys`` should identify a row. Hashing them saves the sort that dealing in turn would need.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few = rows.rdd.getNumPartitions() < splits_per_core * cores
-    return rows.repartition(cores, *keys) if too_few else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -8,7 +8,7 @@ from tallymill.jobs.tables import transaction_table
 from tallymill.schemas import SALES_COLUMNS, SALES_HEADINGS
 from tallymill.sources.csv_files import read_written_csv, write_csv
 from tallymill.sources.csv_text import CsvFiles, infer_column_types, parse_csv_texts
-from tallymill.sources.parquet import read_file_table, read_raw_table
+from tallymill.sources.parquet import read_file_table, read_raw_table, read_table
 from tallymill.sources.workbooks import parse_workbooks
 from tallymill.workspace import scratch_folder
 
@@ -30,7 +30,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned orders of each usable file, as read back from the CSV that is written."""
-    files = read_file_table(spark, data_dir, "sales_files")
+    files = read_table(spark, data_dir, "sales_files")
     return clean.clean_sales_files(spark, files, str(scratch_folder(spark, "branches"))).rows
 
 
@@ -54,4 +54,4 @@ def workbooks_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return parse_csv_texts(read_file_table(spark, data_dir, "sales_files"), SALES_HEADINGS)
+    return parse_csv_texts(read_table(spark, data_dir, "sales_files"), SALES_HEADINGS)

@@ -2,11 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.rows import spread
-
-# Below this many splits per core, Spark has cut the files finer than usual to fill the cores. A
-# table of whole files has so few row groups that most of those splits are then empty.
-FULL_SPLITS_PER_CORE = 2
+from tallymill.operators.rows import FILE_TABLE_SPLITS_PER_CORE, spread
 
 _ROW_IN_FILE = "_metadata.row_index"
 
@@ -29,4 +25,4 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_raw_table` for a table that has a whole file in each row."""
     table = read_table(spark, data_dir, name)
-    return spread(table, _ROW_IN_FILE, splits_per_core=FULL_SPLITS_PER_CORE)
+    return spread(table, _ROW_IN_FILE, splits_per_core=FILE_TABLE_SPLITS_PER_CORE)
