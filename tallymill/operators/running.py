@@ -22,7 +22,8 @@ SMALL_HISTOGRAM_ROWS = 50_000
 # Slices are not made much smaller than this, unless there would be too few to share out.
 ROWS_PER_SLICE = 100_000
 
-_FEWEST_SLICES = 48
+_FEWEST_SLICES = 56
+_SAMPLES_PER_CUT = 8
 _SLICES_PER_TASK = 8
 _MOST_CUTS = 20_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -164,17 +165,23 @@ def _sample_cuts(
     place = F.struct(*keys, *order)
     group_hash = f"xxhash64({', '.join(['0', *map(identifier, keys)])})"
     sample = (
-        rows.sample(min(1.0, wanted / row_count), seed=0)
+        rows.sample(fraction=min(1.0, wanted * _SAMPLES_PER_CUT / row_count), seed=1)
         .select(place.alias("place"), F.expr(group_hash).alias("group_hash"))
-        .limit(_MOST_CUTS)
+        .limit(_MOST_CUTS * _SAMPLES_PER_CUT)
+    )
+    evenly_spaced = F.filter(
+        F.sort_array(F.collect_list(F.struct("place", "group_hash"))),
+        lambda _, rank: rank % _SAMPLES_PER_CUT == 0,
+    )
+    as_json, group_hashes = (
+        sample.agg(evenly_spaced.alias("cuts"))
+        .select(F.to_json("cuts.place", _EXACT_JSON), "cuts.group_hash")
+        .first()
     )
-    as_json, group_hashes, size = sample.agg(
-        F.to_json(F.collect_list("place"), _EXACT_JSON), F.collect_set("group_hash"), F.count("*")
-    ).first()
     places = F.from_json(F.lit(as_json), ArrayType(sample.schema["place"].dataType), _EXACT_JSON)
-    strides = (2**power for power in reversed(range(size.bit_length())))
+    strides = (2**power for power in reversed(range(len(group_hashes).bit_length())))
     steps = [_search_step(F.sort_array(places), stride) for stride in strides]
-    return _Cuts(place, F.expr(is_among(group_hash, group_hashes)), steps)
+    return _Cuts(place, F.expr(is_among(group_hash, set(group_hashes))), steps)
 
 
 def _search_step(sorted_places: Column, stride: int) -> Column:
