@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import sized_join
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, release, temporary_tables
 
 _BYTES_PER_NAME = 64
 
@@ -19,32 +19,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """One ``(node, component)`` row per node that has a link to another node.
 
     ``links`` has two bigint columns, ``node`` and ``other``; their direction does not matter. A
-    component is named after one of its nodes.
+    component is named after one of its nodes. The result is stored, and no other table remains.
     """
-    passes = []
-    links = _stored_both_ways(links)
-    while link_count := links.count():
-        # There are no more nodes than links, which bounds the size of each table of names.
-        size = link_count * _BYTES_PER_NAME
-        names = materialize(_contracted_names(links, len(passes), size), "names")
-        passes.append((names, size))
-        for end in ("node", "other"):
-            links = _rename(links, end, names, size)
-        links = _stored_both_ways(links)
-    if not passes:
-        return links.toDF("node", "component")
-
-    components, size = passes.pop()
-    for names, earlier_size in reversed(passes):
-        components, size = _rename(names, "name", components, size), earlier_size
-    return components.selectExpr("node", "name AS component")
-
-
-def _stored_both_ways(links: DataFrame) -> DataFrame:
-    both_ways = links.where("node != other").selectExpr(
-        "stack(2, node, other, other, node) AS (node, other)"
-    )
-    return materialize(both_ways.distinct(), "links")
+    with temporary_tables() as keep:
+        passes = []
+        links = materialize(_both_ways(links), "links")
+        while link_count := links.count():
+            # There are no more nodes than links, which bounds the size of each table of names.
+            size = link_count * _BYTES_PER_NAME
+            names = materialize(_contracted_names(links, len(passes), size), "names")
+            passes.append((names, size))
+            renamed = _rename(_rename(links, "node", names, size), "other", names, size)
+            finished, links = links, materialize(_both_ways(renamed), "links")
+            release(finished)
+
+        components, size = passes.pop() if passes else (links.toDF("node", "name"), 0)
+        for names, earlier_size in reversed(passes):
+            components, size = _rename(names, "name", components, size), earlier_size
+        return keep(components.selectExpr("node", "name AS component"), "components")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    both_ways = "stack(2, node, other, other, node) AS (node, other)"
+    return links.where("node != other").selectExpr(both_ways).distinct()
 
 
 def _contracted_names(links: DataFrame, seed: int, size: int) -> DataFrame:

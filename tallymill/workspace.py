@@ -1,9 +1,12 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,9 @@ from tallymill.sources.filesystem import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_block_tables: ContextVar[list[DataFrame] | None] = ContextVar("block_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -32,22 +38,53 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
-    This cuts the lineage, and each later reader pays only for the columns that it uses.
+    This cuts the lineage, and each later reader pays only for the columns that it uses. The table
+    lasts until it is released, or the :func:`temporary_tables` block or the application ends.
     """
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
+    return _store(_block_tables.get(), rows, label)
+
+
+def release(table: DataFrame) -> None:
+    """Give back the space of a table that :func:`materialize` made; any other is left alone."""
+    if folder := _folders.pop(table, None):
+        folder.discard()
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but gives the space back when the block ends."""
-    folder = scratch_folder(rows.sparkSession, label)
+    table = _store(None, rows, label)
     try:
-        yield _write_and_scan(rows, folder)
+        yield table
     finally:
-        folder.discard()
+        release(table)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Release every table that is materialized within the block, at any depth of calls.
+
+    The block is given a ``materialize`` of its own for the results that must outlive it.
+    """
+    enclosing, own = _block_tables.get(), []
+    token = _block_tables.set(own)
+    try:
+        yield partial(_store, enclosing)
+    finally:
+        _block_tables.reset(token)
+        for table in own:
+            release(table)
 
 
-def _write_and_scan(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _store(owner: list[DataFrame] | None, rows: DataFrame, label: str) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    except BaseException:
+        folder.discard()
+        raise
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    if owner is not None:
+        owner.append(table)
+    return table
