@@ -26,7 +26,7 @@ def test_collapse_equals_comparing_all_beginnings(spark):
 
 def test_odd_turns_and_the_spans_to_train_on(spark):
     long = "é" * 500_000
-    rows = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 0, "user", "Hi"), (None, 0, "user", "?")]
+    rows = [(1, 0, "user", "Hi"), (None, 0, "user", "?")] + [(2, 0, "user", "Hi")] * 2
     rows += [(2, 1, "assistant", "😀<|im_end|>"), (2, None, "assistant", None), (2, 7, None, long)]
     rendered = render_maximal_conversations(with_clashing_columns(frame(spark, SCHEMA, rows)))
     ((*counts, text, spans),) = tuples(rendered)

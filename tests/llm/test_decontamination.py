@@ -58,7 +58,8 @@ def test_dense_overlaps_in_several_blocks(spark):
 def test_odd_texts_and_items(spark):
     item = prose(0, 30).split()
     items = [(10, " ".join(item)), (9, " ".join(item[5:])), (9, " ".join(item[5:])), (3, "Élan")]
-    items += [(4, None), (5, ""), (6, "?!"), (None, "no id here"), (7, "la " * 12), (8, "two words")]
+    items += [(4, None), (5, ""), (6, "?!"), (None, "no id here"), (7, "la " * 12)]
+    items += [(8, "two words")]
     texts = [None, "", "...", " ".join(item[:9]), "-\n".join(item[:10]).upper(), " ".join(item * 2)]
     texts += ["élan", "ÉLAN vital", "no_id_here", "la " * 9, "la " * 25, "words two", "two words"]
     texts += [f"{prose(1, 100_000)} {' '.join(item[-10:])}", "two\xa0words 😀"]

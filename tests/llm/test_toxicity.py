@@ -27,7 +27,7 @@ def scores(spark, model, texts):
 @pytest.fixture(scope="module")
 def model(spark):
     """Words that begin with "grob" are the insults of a language made up for the test."""
-    texts = [prose(n, 20 + n % 50) + (f" grob{n} grobs{n}" if n % 5 == 0 else "") for n in range(300)]
+    texts = [prose(n, 20 + n % 50) + f" grob{n} grobs{n}" * (n % 5 == 0) for n in range(300)]
     rows = [*enumerate(texts), (1, texts[1]), (None, "grob"), (300, None), (301, "")]
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
     labels += [(0, 0), (2, None), (None, 1), (300, 0), (301, 0), (999, 1)]
