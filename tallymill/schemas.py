@@ -15,6 +15,11 @@ SALES_HEADINGS = {
 SALES_COLUMNS = tuple(SALES_HEADINGS)
 SALES_VALUES = SALES_COLUMNS[1:]
 
+# When an order was handed in, which gives a meaning to dates such as "yesterday". An input may lack
+# this column, and its cells are then null.
+RECEIVED_AT = "received_at"
+OPTIONAL_HEADINGS = {RECEIVED_AT: RECEIVED_AT}
+
 # The typed sales table, keyed by order_id.
 SALES_TYPES = {
     "order_id": "string",

@@ -1,4 +1,4 @@
-"""Scan files whole, one row each."""
+"""The files behind a scan, and scanning files whole, one row each."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,29 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"no such file or folder: {path}")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file that Spark has listed for a scan, empty ones included.
+
+    It is spelled like ``_metadata.file_path``. The listing stays in the JVM, where it already is.
+    """
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.Encoders.STRING()).toDF()
+    return DataFrame(listing, spark).selectExpr("regexp_replace(value, ':///', ':/') AS file_id")
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of :func:`listed_files`."""
+    return len(scan._jdf.inputFiles())
+
+
 def read_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """``file_id`` (the path), ``length`` and ``content`` of each file at ``path``.
+    """``file_id`` (the path) and ``content`` of each file at ``path``.
 
-    A filter on ``length`` is applied before any content is read. Spark leaves files of no bytes
-    out of a scan; they are put back here, so that they can be reported.
+    Spark leaves files of no bytes out of a scan; they are put back here, to be reported.
     """
     require_path(spark, path)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", name_pattern).load(path)
-    files = scan.selectExpr("_metadata.file_path AS file_id", "length", "content")
-    listed = [(uri.replace(":///", ":/", 1),) for uri in scan.inputFiles()]
-    if len(listed) == files.count():
-        return files
-    left_out = spark.createDataFrame(listed, "file_id string").join(files, "file_id", "left_anti")
-    return files.union(left_out.select("file_id", F.lit(0), F.lit(b"")))
+    files = scan.selectExpr("_metadata.file_path AS file_id", "content")
+    left_out = listed_files(scan).join(files, "file_id", "left_anti")
+    return files.union(left_out.select("file_id", F.lit(b"")))

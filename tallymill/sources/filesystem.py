@@ -16,6 +16,10 @@ class Location:
     def __str__(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The path with its odd characters escaped, as scans spell it."""
+        return self._files.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+
     def exists(self) -> bool:
         """Whether the path, which may be a glob pattern, names anything."""
         return self._files.exists(self._path) or bool(self._files.globStatus(self._path))
@@ -30,6 +34,15 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def count(self, pattern: str | None = None) -> int:
+        """The number of a folder's entries, or of those whose names match a glob ``pattern``."""
+        if not self._files.exists(self._path):
+            return 0
+        if pattern is None:
+            return len(self._files.listStatus(self._path))
+        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._files.listStatus(self._path, matches))
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
