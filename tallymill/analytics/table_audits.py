@@ -6,14 +6,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.analytics.monthly import monthly_revenue
 from tallymill.functions.money import money_sum
 from tallymill.functions.periods import reporting_month
 from tallymill.functions.text import tidy
 from tallymill.operators.conform import ok_rows, rate_load_rows
 from tallymill.operators.joins import lookup_join, salted_join
 from tallymill.operators.running import exact_quantiles
-from tallymill.schemas import SALES_COLUMNS, SALES_VALUES
+from tallymill.schemas import SALES_VALUES
 from tallymill.workspace import materialize
 
 _MEDIAN = Fraction(1, 2)
@@ -84,13 +83,13 @@ def order_version_history(corrections: DataFrame, sales: DataFrame) -> DataFrame
     )
 
 
-def monthly_restatements(corrections: DataFrame, sales: DataFrame) -> DataFrame:
+def monthly_restatements(corrections: DataFrame, sales: DataFrame, totals: DataFrame) -> DataFrame:
     """Each month's figures at the start (null batch) and after each batch that alters them.
 
-    Only the corrected orders are followed; the rest of the table is summed once.
+    ``totals`` is the ``monthly_revenue`` at the start. Of ``sales``, only corrected orders matter.
     """
     states = _states(corrections, sales, ["order_date", "total"]).where("batch_id IS NOT NULL")
-    opening = monthly_revenue(sales).selectExpr(
+    opening = totals.selectExpr(
         "reporting_month",
         "total_orders AS orders_change",
         "current_month_revenue AS revenue_change",
@@ -136,7 +135,7 @@ def _order_history() -> WindowSpec:
 
 def _states(corrections: DataFrame, sales: DataFrame, values: Sequence[str]) -> DataFrame:
     """The successive states ``after`` of each corrected order, each with the one ``before`` it."""
-    corrected = sales.select(*SALES_COLUMNS).join(corrections, "order_id", "left_semi")
+    corrected = sales.select("order_id", *values).join(corrections, "order_id", "left_semi")
     return (
         corrections.unionByName(corrected, allowMissingColumns=True)
         .select("order_id", "batch_id", F.struct(*values).alias("after"))

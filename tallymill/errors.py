@@ -31,6 +31,14 @@ class MissingColumnsError(TallymillError):
         self.columns = list(columns)
 
 
+class RepeatedKeyError(TallymillError):
+    """A key occurs more than once among rows that are to be upserted."""
+
+
+class StatementError(TallymillError):
+    """A statement of an SQL file failed."""
+
+
 class TableError(TallymillError):
     """A stored table is absent, has another definition or was changed by another writer."""
 

@@ -12,14 +12,11 @@ from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallymill.analytics.table_audits import monthly_restatements
 from tallymill.functions.quoting import is_among
 from tallymill.jobs.load import NO_VALID_ROW, LoadOutcome
 from tallymill.jobs.tables import CORRECTION_ORIGIN, EXPORT_ORIGIN, newer_than_stored
 from tallymill.operators.conform import (
-    accepted_corrections,
     check_constraints,
     ok_rows,
     rate_cleaned_rows,
@@ -29,7 +26,7 @@ from tallymill.operators.dedup import keep_last
 from tallymill.operators.sales_cleaning import DEFAULT_RULES, CleaningRules, clean_sales
 from tallymill.schemas import SALES_COLUMNS
 from tallymill.sources.stored_table import StoredTable
-from tallymill.workspace import materialized
+from tallymill.workspace import materialize, temporary_tables
 
 # The side tables that hold the outcome of each load.
 CORRECTION_LOG = "correction_log"
@@ -82,26 +79,6 @@ def backfill_exports(
     return series.apply_to(table, loads_per_commit)
 
 
-def restate_monthly_totals(corrections: DataFrame, sales: DataFrame, output: str) -> DataFrame:
-    """Store the monthly totals of ``sales`` as corrected, and return how each batch changed them.
-
-    The totals are the table at ``output``, and the changes its side table ``restatements``.
-    """
-    restatements = monthly_restatements(accepted_corrections(corrections), sales)
-    with materialized(restatements, "restatements") as steps:
-        totals = (
-            steps.groupBy("reporting_month")
-            .agg(
-                F.sum("orders_change").alias("total_orders"),
-                F.sum("revenue_change").alias("revenue"),
-            )
-            .where("total_orders > 0")
-        )
-        table = StoredTable(sales.sparkSession, output, dict(totals.dtypes))
-        table.replace(totals, restatements=steps.where("batch_id IS NOT NULL"))
-    return table.side_table("restatements")
-
-
 @dataclass(frozen=True)
 class _Series:
     """Loads that ``number`` tells apart in ``cells``.
@@ -135,13 +112,15 @@ class _Series:
 
     def _commit(self, table: StoredTable, pending: Mapping[int, int]) -> None:
         cells = self.cells.where(is_among(self.number, pending))
-        with materialized(self.rate(cells), "loads") as rated:
+        with temporary_tables():
+            rated = materialize(self.rate(cells), "loads")
             outcomes = self._judge(rated, pending)
             refused = [number for number, outcome in outcomes.items() if outcome.refusal]
             accepted = ok_rows(rated).where(f"NOT {is_among(self.origin[0], refused)}")
             winners = keep_last(accepted, ["order_id"], self.origin)
+            newer = newer_than_stored(winners, table, self.origin, oldest=min(pending))
             table.upsert(
-                newer_than_stored(winners, table, self.origin, oldest=min(pending)),
+                materialize(newer, "orders"),
                 **{self.log_name: self._extended_log(table, pending, outcomes)},
             )
         log.info("committed %d loads, of which %d were refused", len(pending), len(refused))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.schemas import SALES_TYPES, TRANSACTION_TYPES
-from tallymill.sources.stored_table import StoredTable
+from tallymill.sources.stored_table import StoredTable, by_month
 
 # Where a row of the sales table came from: a correction, a daily export, or neither.
 CORRECTION_ORIGIN = ("last_batch_id", "last_row_id")
@@ -16,12 +16,13 @@ EXPORT_ORIGIN = ("export_id",)
 def sales_table(spark: SparkSession, path: str) -> StoredTable:
     """The typed sales table: one row per order, with the origin of its values."""
     origins = dict.fromkeys(CORRECTION_ORIGIN + EXPORT_ORIGIN, "bigint")
-    return StoredTable(spark, path, SALES_TYPES | origins, key=["order_id"])
+    return StoredTable(spark, path, SALES_TYPES | origins, "order_id", by_month("order_date"))
 
 
 def transaction_table(spark: SparkSession, path: str) -> StoredTable:
     """The typed transactions: one row per order."""
-    return StoredTable(spark, path, TRANSACTION_TYPES, key=["order_id"])
+    month = by_month("transaction_timestamp")
+    return StoredTable(spark, path, TRANSACTION_TYPES, "order_id", month)
 
 
 def newer_than_stored(
@@ -34,7 +35,7 @@ def newer_than_stored(
     in order, next to nothing of the table is read.
     """
     rivals = (
-        table.read_all_layers()
+        table.read()
         .where(F.col(origin[0]) >= oldest)
         .select(F.col("order_id").alias("rival_id"), F.struct(*origin).alias("rival_origin"))
     )

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.errors import RepeatedKeyError
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes first by the columns ``order``."""
@@ -35,6 +37,13 @@ def dedup_exact_rows(rows: DataFrame, position: str = "row_id") -> DataFrame:
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`overlay`, but fails if a key repeats in ``batch``, even in equal rows."""
+    if repeated := batch.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").count():
+        raise RepeatedKeyError(f"{repeated} keys occur more than once in the batch")
+    return overlay(target, batch, keys)
+
+
+def overlay(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``batch``, and the rows of ``target`` whose key is not among them."""
     return target.join(batch, list(keys), "left_anti").select(*target.columns).unionByName(batch)
 

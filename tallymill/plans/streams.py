@@ -7,7 +7,7 @@ from tallymill.plans.loading import copy_of_sales
 from tallymill.schemas import SALES_COLUMNS
 from tallymill.sources.parquet import table_path
 from tallymill.streaming import cleaning, corrections, growth
-from tallymill.streaming.deliveries import replay
+from tallymill.streaming.deliveries import replay, session_for_totals
 from tallymill.workspace import scratch_folder
 
 
@@ -24,7 +24,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid rows by cause over a sliding week of arrivals, once all have been delivered."""
     folder = scratch_folder(spark, "stream")
     table = cleaning.reject_table(spark, f"{folder}/windows")
-    stream = replay(spark, table_path(data_dir, "raw_sales"), "row_id")
+    stream = replay(session_for_totals(spark), table_path(data_dir, "raw_sales"), "row_id")
     cleaning.start_reject_monitor(stream, table, f"{folder}/checkpoint").awaitTermination()
     return table.read()
 
@@ -33,7 +33,7 @@ def stream_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and growth once all booked transactions have been delivered."""
     folder = scratch_folder(spark, "stream")
     table = growth.growth_table(spark, f"{folder}/report")
-    stream = replay(spark, table_path(data_dir, "revenue_data"), "order_id")
+    stream = replay(session_for_totals(spark), table_path(data_dir, "revenue_data"), "order_id")
     growth.start_growth_report(stream, table, f"{folder}/checkpoint").awaitTermination()
     return newest_first(table.read())
 

@@ -1,38 +1,35 @@
-"""A Parquet table that changes all at once or not at all.
+"""A partitioned Parquet table that changes all at once or not at all.
 
-Plain Parquet has neither upserts nor transactions. So Spark writes each change to a new folder,
-and a small numbered commit file then names the folders that make up the table. A run that stops
-before its commit changes nothing, and a reader keeps the folders that it started with.
-
-An upsert writes only its own rows, as a layer that hides older rows with the same key, so its cost
-follows the size of the load and not that of the table. Nothing here ever deletes a folder.
+Plain Parquet has neither upserts nor transactions. So Spark writes the partitions that a change
+touches to a new folder, and a small numbered commit file then names the folder of every partition.
+A run that stops before its commit changes nothing, a reader keeps the folders that it started with,
+and every read is a plain scan. Nothing here ever deletes a folder.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import TableError
-from tallymill.functions.quoting import identifier
-from tallymill.operators.dedup import keep_first, keep_last, upsert_by_key
+from tallymill.functions.quoting import identifier, is_among
 from tallymill.schemas import ddl
 from tallymill.sources.filesystem import Location
 
-# Beyond this many layers the upper ones are merged. A layer is rewritten only once those above it
-# reach this share of its size, so each row is rewritten a few times, however many upserts follow.
-MOST_LAYERS = 12
-REWRITE_SHARE = 0.25
+# Up to this many keys go into the scan as a filter, with which Parquet skips what cannot hold them.
+PUSHED_KEYS = 1_000
+
+# The session setting that says which table each name stands for in SQL.
+_VIEWS_SETTING = "tallymill.views"
 
 
 class StoredTable:
     """The table at ``path`` with the given column ``types``, for one writer at a time.
 
-    Among rows with the same ``key`` the one upserted last counts, or, if ``keep_lowest`` names a
-    column, the one with its lowest value.
+    ``key`` names the column that identifies a row. ``partition`` is an SQL expression for a whole
+    number that a row never lacks, such as its month; each partition is sorted by the key.
 
     A change may bring side tables along, such as a log of loads. They are replaced whole and in
     the same commit, so they always agree with the rows.
@@ -43,14 +40,14 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         types: Mapping[str, str],
-        key: Sequence[str] = (),
-        keep_lowest: str | None = None,
+        key: str | None = None,
+        partition: str | None = None,
     ):
         self.spark = spark
         self.path = str(path)
         self.types = dict(types)
-        self.key = list(key)
-        self.keep_lowest = keep_lowest
+        self.key = key
+        self.partition = partition
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -68,55 +65,78 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has not been created."""
-        return self._resolve(self._current()[1]["layers"])
+        return self._scan(*self._current()[1]["partitions"].values())
 
-    def read_all_layers(self) -> DataFrame:
-        """A plain scan of the current rows and of those that they hide, open to any pushdown."""
-        return self._scan(*self._current()[1]["layers"])
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key is in ``rows``.
+
+        ``rows`` should be a scan. Spark then knows its size, and broadcasts it if it is small, so
+        that the table is not shuffled.
+        """
+        return self._with_keys_of(rows, self.read())
 
     def side_table(self, name: str) -> DataFrame | None:
         """The side table of this name, if a change has brought one."""
         side = self._current()[1]["side_tables"].get(name)
         return side and self._scan(side["folder"], types=side["types"])
 
+    def expose(self, name: str, columns: Sequence[str] = ()) -> None:
+        """Let this session's SQL know the table, or ``columns`` of it, as ``name``.
+
+        The name follows every change that the session makes to the table.
+        """
+        views = self._views() | {name: {"path": self._location(), "columns": list(columns)}}
+        self.spark.conf.set(_VIEWS_SETTING, json.dumps(views))
+        self._refresh_views()
+
     def replace(self, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Make ``rows`` the whole content. A column that they lack is null."""
         version, commit = self._current()
-        self._commit(version, commit | {"layers": [self._write_layer(rows)]}, side_tables)
+        partitions = self._write_partitions(_conformed(rows, self.types))
+        self._commit(version, commit | {"partitions": partitions}, side_tables)
 
     def upsert(self, rows: DataFrame, **side_tables: DataFrame) -> None:
-        """Insert the rows with new keys and overwrite those with known ones. No key may repeat."""
+        """Insert the rows with new keys and overwrite those with known ones.
+
+        Only the partitions that hold an old or a new version of these rows are written again. No
+        key may repeat, and ``rows`` should be a scan, as it is read several times.
+        """
         version, commit = self._current()
-        layers = [*commit["layers"], self._write_layer(rows)]
-        if len(layers) > MOST_LAYERS:
-            sizes = [Location(self.spark, f"{self.path}/{layer}").size() for layer in layers]
-            kept = _layers_to_keep(sizes)
-            layers = [*layers[:kept], self._write_layer(self._resolve(layers[kept:]))]
-        self._commit(version, commit | {"layers": layers}, side_tables)
+        rows, folders = _conformed(rows, self.types), commit["partitions"]
+        touched = set()
+        if folders:
+            versions = self._with_keys_of(rows, self._scan(*folders.values())).union(rows)
+            touched = {label for (label,) in versions.select(self._label()).distinct().collect()}
+        affected = self._scan(*(folders[label] for label in folders.keys() & touched))
+        others = affected.join(rows.select(self.key), self.key, "left_anti")
+        written = self._write_partitions(rows.unionByName(others))
+
+        untouched = {label: folder for label, folder in folders.items() if label not in touched}
+        if not untouched.keys().isdisjoint(written):
+            raise TableError(f"the rows for {self.path} changed while they were being upserted")
+        self._commit(version, commit | {"partitions": untouched | written}, side_tables)
 
     def set_side_tables(self, **side_tables: DataFrame) -> None:
         """Replace side tables and leave the rows as they are."""
         self._commit(*self._current(), side_tables)
 
-    def compact(self) -> None:
-        """Rewrite the table as one layer, so that reading it is a plain scan."""
-        version, commit = self._current()
-        if len(commit["layers"]) > 1:
-            merged = self._write_layer(self._resolve(commit["layers"]))
-            self._commit(version, commit | {"layers": [merged]}, {})
-
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer names, for removal once no job reads or writes them."""
         commit = self._current()[1]
-        used = {*commit["layers"], *(side["folder"] for side in commit["side_tables"].values())}
-        folders = (f"data/{name}" for name in Location(self.spark, f"{self.path}/data").names())
-        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in used)
+        sides = (side["folder"] for side in commit["side_tables"].values())
+        used = {*commit["partitions"].values(), *sides}
+        unused = []
+        for name in Location(self.spark, f"{self.path}/data").names():
+            parts = set(self._partitions_in(f"data/{name}").values())
+            if f"data/{name}" not in used:
+                unused += parts - used if parts & used else [f"data/{name}"]
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _current(self) -> tuple[int, dict]:
-        definition = {"types": self.types, "key": self.key, "keep_lowest": self.keep_lowest}
+        definition = {"types": self.types, "key": self.key, "partition": self.partition}
         version, commit = _latest_commit(self.spark, self.path)
         if not version:
-            return 0, {"definition": definition, "layers": [], "side_tables": {}}
+            return 0, {"definition": definition, "partitions": {}, "side_tables": {}}
         if commit["definition"] != definition:
             raise TableError(f"the table at {self.path} is defined as {commit['definition']}")
         return version, commit
@@ -129,15 +149,35 @@ class StoredTable:
         text = json.dumps(commit | {"side_tables": commit["side_tables"] | written}, indent=2)
         if not _commit_file(self.spark, self.path, version + 1).publish_text(text):
             raise TableError(f"another writer changed the table at {self.path}; run the job again")
-
-    def _write_layer(self, rows: DataFrame) -> str:
-        return self._write(_conformed(rows, self.types))
-
-    def _write(self, rows: DataFrame) -> str:
+        self._refresh_views()
+
+    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        keys = rows.select(self.key)
+        if len(few := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+            return stored.where(is_among(identifier(self.key), [key for (key,) in few]))
+        return stored.join(keys, self.key, "left_semi").select(*stored.columns)
+
+    def _label(self) -> Column:
+        return F.expr(self.partition or "0").cast("string")
+
+    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
+        if not self.partition:
+            return {"0": self._write(rows)}
+        # Rebalancing splits a large partition among tasks, and merges small ones.
+        labelled = rows.withColumn("part", self._label()).hint("rebalance", "part")
+        ordered = labelled.sortWithinPartitions("part", self.key)
+        return self._partitions_in(self._write(ordered, "part"))
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
         return folder
 
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        parts = (name for name in names if name.startswith("part="))
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
+
     def _scan(self, *folders: str, types: Mapping[str, str] | None = None) -> DataFrame:
         types = types or self.types
         if not folders:
@@ -145,17 +185,16 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(types)).parquet(*paths)
 
-    def _resolve(self, layers: Sequence[str]) -> DataFrame:
-        if len(layers) <= 1:
-            return self._scan(*layers)
-        if self.keep_lowest:
-            return keep_first(self._scan(*layers), self.key, [self.keep_lowest])
-        base, *upper = map(self._scan, layers)
-        if len(upper) == 1:
-            return upsert_by_key(base, upper[0], self.key)
-        stacked = (rows.withColumn("_layer", F.lit(height)) for height, rows in enumerate(upper))
-        newest = keep_last(reduce(DataFrame.union, stacked), self.key, ["_layer"]).drop("_layer")
-        return upsert_by_key(base, newest, self.key)
+    def _location(self) -> str:
+        return str(Location(self.spark, self.path))
+
+    def _views(self) -> dict[str, dict]:
+        return json.loads(self.spark.conf.get(_VIEWS_SETTING, "{}"))
+
+    def _refresh_views(self) -> None:
+        for name, view in self._views().items():
+            if view["path"] == self._location():
+                self.read().select(*view["columns"] or "*").createOrReplaceTempView(name)
 
 
 def publish(rows: DataFrame, path: str) -> StoredTable:
@@ -165,12 +204,9 @@ def publish(rows: DataFrame, path: str) -> StoredTable:
     return table
 
 
-def _layers_to_keep(sizes: Sequence[int]) -> int:
-    """How many layers, from the lowest up, stay out of a merge; at least the top two are in it."""
-    kept = 0
-    while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < REWRITE_SHARE * sizes[kept]:
-        kept += 1
-    return kept
+def by_month(column: str) -> str:
+    """The partition expression that gives 202506 for a day or a time in June 2025."""
+    return f"coalesce(year({identifier(column)}) * 100 + month({identifier(column)}), 0)"
 
 
 def _conformed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -16,8 +16,9 @@ from tallymill.operators.sales_cleaning import (
     parse_sales,
     valid_sales,
 )
-from tallymill.sources.stored_table import StoredTable
+from tallymill.sources.stored_table import StoredTable, by_month
 from tallymill.streaming.deliveries import on_each_delivery, on_each_total
+from tallymill.workspace import materialize
 
 _COUNTS = ("rows_read", *INVALID_REASONS)
 
@@ -25,7 +26,7 @@ _COUNTS = ("rows_read", *INVALID_REASONS)
 def cleaned_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that :func:`start_cleaning` keeps: each order's first valid row."""
     types = CLEANED_TYPES | {"row_id": "bigint"}
-    return StoredTable(spark, path, types, key=["order_id"], keep_lowest="row_id")
+    return StoredTable(spark, path, types, "order_id", by_month("order_date"))
 
 
 def reject_table(spark: SparkSession, path: str) -> StoredTable:
@@ -43,12 +44,15 @@ def start_cleaning(
 ) -> StreamingQuery:
     """Add each delivery's cleaned orders to a :func:`cleaned_table`.
 
-    The table itself lets the lowest ``row_id`` win, so a delivery need not read it and the order
-    of arrival does not matter.
+    The lowest ``row_id`` of an order wins, so the order of arrival does not matter.
     """
 
     def add(delivery: DataFrame) -> None:
-        table.upsert(keep_first(delivery, ["order_id"], ["row_id"]))
+        firsts = materialize(keep_first(delivery, ["order_id"], ["row_id"]), "delivery")
+        stored = table.matching(firsts).selectExpr("order_id", "row_id AS stored_row_id")
+        beside = firsts.join(stored, "order_id", "left")
+        earlier = beside.where("stored_row_id IS NULL OR row_id < stored_row_id")
+        table.upsert(materialize(earlier, "changes"))
 
     valid = valid_sales(require_columns(raw, list(table.types)), rules)
     return on_each_delivery(valid, add, checkpoint, every)

@@ -10,22 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.analytics.monthly import monthly_revenue_report, newest_first, report_from_months
 from tallymill.analytics.table_audits import monthly_changes
-from tallymill.jobs.tables import CORRECTION_ORIGIN, newer_than_stored
+from tallymill.jobs.tables import CORRECTION_ORIGIN
 from tallymill.operators.conform import ok_rows, rate_load_rows
 from tallymill.operators.dedup import keep_last
 from tallymill.schemas import SALES_COLUMNS
 from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming.deliveries import on_each_delivery
-from tallymill.workspace import materialized
+from tallymill.workspace import materialize
 
 _INPUTS = ("row_id", "batch_id", *SALES_COLUMNS)
+_BATCHES_PER_PARTITION = 8
 
 
 def set_aside_table(spark: SparkSession, path: str) -> StoredTable:
     """The rows that :func:`start_upserts` could not load, with their cells as they were given."""
     types = {"row_id": "bigint", "batch_id": "bigint"}
     types |= dict.fromkeys(("status", *SALES_COLUMNS), "string")
-    return StoredTable(spark, path, types, key=["row_id"])
+    return StoredTable(spark, path, types, "row_id", f"batch_id DIV {_BATCHES_PER_PARTITION}")
 
 
 def start_upserts(
@@ -38,10 +39,10 @@ def start_upserts(
     """Upsert each delivery into the sales table at once, and keep its bad rows in ``set_aside``."""
 
     def apply(delivery: DataFrame) -> None:
-        with materialized(delivery, "delivery") as rated:
-            bad_rows = rated.where("status != 'ok'")
-            set_aside.upsert(bad_rows.select("row_id", "batch_id", "status", "given.*"))
-            table.upsert(_effective(rated, table))
+        rated = materialize(delivery, "delivery")
+        bad_rows = rated.where("status != 'ok'")
+        set_aside.upsert(bad_rows.select("row_id", "batch_id", "status", "given.*"))
+        table.upsert(_changes(rated, table))
 
     cells = corrections.select(*_INPUTS, F.struct(*SALES_COLUMNS).alias("given"))
     stream = rate_load_rows(cells).withColumn("given", F.expr("if(status = 'ok', NULL, given)"))
@@ -58,11 +59,8 @@ def start_restated_report(
     """
 
     def apply(delivery: DataFrame) -> None:
-        with (
-            materialized(delivery, "delivery") as rated,
-            materialized(_effective(rated, table), "changes") as changes,
-        ):
-            table.upsert(changes, monthly_report=_restated(table, changes))
+        changes = _changes(delivery, table)
+        table.upsert(changes, monthly_report=_restated(table, changes))
 
     table.set_side_tables(monthly_report=monthly_revenue_report(table.read()))
     return on_each_delivery(rate_load_rows(corrections.select(*_INPUTS)), apply, checkpoint, every)
@@ -73,20 +71,25 @@ def restated_report(table: StoredTable) -> DataFrame:
     return newest_first(table.side_table("monthly_report"))
 
 
-def _effective(rated: DataFrame, table: StoredTable) -> DataFrame:
-    """Each order's newest ok row in the delivery, unless the table has one that is as new."""
-    oldest = rated.agg(F.min("batch_id")).first()[0]
+def _changes(rated: DataFrame, table: StoredTable) -> DataFrame:
+    """Each order's newest ok row in the delivery, unless the table has one that is as new.
+
+    ``before`` is the booking that the row overwrites. Only the delivery's orders are looked up.
+    """
     ok = ok_rows(rated).select("batch_id", "row_id", *SALES_COLUMNS)
     newest = keep_last(ok.toDF(*CORRECTION_ORIGIN, *SALES_COLUMNS), ["order_id"], CORRECTION_ORIGIN)
-    return newer_than_stored(newest, table, CORRECTION_ORIGIN, oldest)
+    newest = materialize(newest, "newest")
+    origin = F.struct(*CORRECTION_ORIGIN)
+    stored = table.matching(newest).select(
+        "order_id", origin.alias("stored_origin"), F.struct("order_date", "total").alias("before")
+    )
+    # The nulls of a row that no correction has touched sort before every number.
+    is_newer = F.isnull("stored_origin") | (origin > F.col("stored_origin"))
+    return materialize(newest.join(stored, "order_id", "left").where(is_newer), "changes")
 
 
 def _restated(table: StoredTable, changes: DataFrame) -> DataFrame:
-    booking = F.struct("order_date", "total")
-    overwritten = table.read().join(changes, "order_id", "left_semi")
-    overwrites = changes.select("order_id", booking.alias("after")).join(
-        overwritten.select("order_id", booking.alias("before")), "order_id", "left"
-    )
+    overwrites = changes.select("before", F.struct("order_date", "total").alias("after"))
     figures = ["total_orders", "current_month_revenue"]
     months = (
         table.side_table("monthly_report")

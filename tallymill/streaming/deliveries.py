@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallymill.workspace import scratch_folder
+from tallymill.sources.binary_files import file_count
+from tallymill.workspace import scratch_folder, temporary_tables
 
 # Spark's state holds a row per day or month here, and each partition of it costs a file a delivery.
 STATE_PARTITIONS = 4
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A copy of the session on which to build a stream for :func:`on_each_total`.
+
+    It keeps the small state in few partitions, which must not apply to any other job.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return own
 
 
 def watch_folder(
@@ -30,12 +42,12 @@ def replay(spark: SparkSession, path: str, key: str, deliveries: int = 3) -> Dat
     by a hash of the column ``key``, so its rows arrive in no useful order.
     """
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) < deliveries:
+    if file_count(table) < deliveries:
         path = f"{scratch_folder(spark, 'replay')}/inbox"
-        file_count = deliveries * spark.sparkContext.defaultParallelism
-        table.repartition(file_count, key).write.parquet(path)
+        parts = deliveries * spark.sparkContext.defaultParallelism
+        table.repartition(parts, key).write.parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return watch_folder(spark, path, table.schema, math.ceil(len(table.inputFiles()) / deliveries))
+    return watch_folder(spark, path, table.schema, math.ceil(file_count(table) / deliveries))
 
 
 def on_each_delivery(
@@ -47,7 +59,7 @@ def on_each_delivery(
     """Start calling ``handle`` with each delivery, going on from where ``checkpoint`` left off.
 
     With an interval ``every``, such as ``'1 minute'``, the query runs until it is stopped. Without
-    one it ends when it has handled what is there.
+    one it ends when it has handled what is there. What ``handle`` materializes is freed after it.
     """
     return _writer(stream, handle, checkpoint, every).start()
 
@@ -59,22 +71,19 @@ def on_each_total(
     every: str | None = None,
 ) -> StreamingQuery:
     """Like :func:`on_each_delivery` for a small streaming aggregate, which is handed over whole."""
-    settings = totals.sparkSession.conf
-    usual = settings.get(_PARTITIONS_SETTING)
-    # A query takes a copy of the settings as it starts, and has no option of its own for this one.
-    settings.set(_PARTITIONS_SETTING, STATE_PARTITIONS)
-    try:
-        return _writer(totals, handle, checkpoint, every).outputMode("complete").start()
-    finally:
-        settings.set(_PARTITIONS_SETTING, usual)
+    return _writer(totals, handle, checkpoint, every).outputMode("complete").start()
 
 
 def _writer(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> DataStreamWriter:
+    def handle_delivery(delivery: DataFrame, number: int) -> None:
+        with temporary_tables():
+            handle(delivery)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda delivery, _: handle(delivery))
+        stream.writeStream.foreachBatch(handle_delivery)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )

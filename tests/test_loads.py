@@ -4,19 +4,21 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tallymill.analytics.monthly import monthly_revenue
-from tallymill.errors import ConfigurationError, DatabaseError
+from tallymill.analytics.monthly import monthly_distinct_orders, monthly_revenue
+from tallymill.errors import ConfigurationError, DatabaseError, RepeatedKeyError
 from tallymill.jobs.load import LoadOutcome, load_sales
 from tallymill.jobs.load_series import (
     CORRECTION_LOG,
     EXPORT_LOG,
     backfill_exports,
     replay_corrections,
-    restate_monthly_totals,
 )
+from tallymill.jobs.monthly_totals import monthly_totals, restate_monthly_totals
 from tallymill.jobs.tables import sales_table
-from tallymill.operators.conform import ok_rows, rate_load_rows
+from tallymill.operators.conform import filter_valid_rows, ok_rows, rate_load_rows
+from tallymill.operators.dedup import upsert_by_key
 from tallymill.sources.database import (
     ADDRESS_VARIABLE,
     DatabaseAddress,
@@ -24,7 +26,6 @@ from tallymill.sources.database import (
     embedded_database,
     upsert_statement,
 )
-from tallymill.sources.stored_table import StoredTable
 from tests.support.frames import sales_cells, tuples
 
 
@@ -169,5 +170,37 @@ def test_restated_totals_equal_a_recount(spark, table, tmp_path):
         (2, 1, Decimal(20)),
     ]
     replay_corrections(corrections, table)
-    totals = StoredTable.open(spark, f"{tmp_path}/totals").read()
+    totals = monthly_totals(spark, f"{tmp_path}/totals")
     assert tuples(totals) == tuples(monthly_revenue(table.read()))
+
+
+def test_a_later_run_rates_only_new_batches(spark, table, small_dir, tmp_path):
+    sales = spark.read.parquet(f"{small_dir}/sales_data.parquet")
+    corrections = spark.read.parquet(f"{small_dir}/sales_corrections.parquet")
+    is_early = F.col("batch_id") <= corrections.agg(F.median("batch_id")).first()[0]
+    at_once = tuples(restate_monthly_totals(corrections, sales, f"{tmp_path}/once"))
+
+    restate_monthly_totals(corrections.where(is_early), sales, f"{tmp_path}/twice")
+    tripwire = F.when(is_early, F.raise_error("rated again")).otherwise(F.col("total"))
+    for _ in range(2):
+        guarded = corrections.withColumn("total", tripwire)
+        assert tuples(restate_monthly_totals(guarded, sales, f"{tmp_path}/twice")) == at_once
+    table.replace(sales)
+    replay_corrections(corrections, table)
+    recount = tuples(monthly_revenue(table.read()))
+    assert tuples(monthly_totals(spark, f"{tmp_path}/twice")) == recount
+
+    restate_monthly_totals(corrections.where(~is_early), sales, f"{tmp_path}/late")
+    assert tuples(restate_monthly_totals(corrections, sales, f"{tmp_path}/late")) == at_once
+
+
+def test_the_load_gate_keeps_rows_that_the_table_could_not_hold(spark):
+    rows = sales_cells(spark, {"region": "eleven long"}, {"total": "1e12"}, {"price": "?"})
+    assert tuples(filter_valid_rows(rows), "row_id", "total") == [(0, 20), (1, 1e12)]
+
+
+def test_a_repeated_order_counts_once_and_cannot_be_upserted(spark):
+    twice = ok_rows(rate_load_rows(sales_cells(spark, {}, {}, {"order_id": "B"})))
+    assert tuples(monthly_distinct_orders(twice), "total_orders") == [(2,)]
+    with pytest.raises(RepeatedKeyError):
+        upsert_by_key(twice.limit(0), twice, ["order_id"])

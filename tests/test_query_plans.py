@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tallymill.analytics.monthly import monthly_revenue_report
 from tallymill.plans import audits, cleaning, files, loading, revenue, transactions
+from tallymill.sources import stored_table
+from tallymill.workspace import materialize
 from tests.support.settings import session_settings
 
 # The JVM does not compile longer methods.
@@ -36,6 +39,23 @@ def test_the_monthly_report_reads_two_columns_and_sums_before_its_window(plan_of
     assert plan.index("Exchange SinglePartition") < plan.index("HashAggregate")
 
 
+def test_the_report_after_an_upsert_is_one_scan_without_a_join(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(lambda *given: monthly_revenue_report(loading.load_sales(*given)))
+    assert "Join" not in plan and plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("pushed_keys", "step"), [(0, "BroadcastHashJoin"), (9, "[In(order_id")])
+def test_a_few_keys_are_looked_up_without_a_shuffle(plan_of, monkeypatch, pushed_keys, step):
+    def look_up(spark, data_dir):
+        table = loading.copy_of_sales(spark, data_dir)
+        return table.matching(materialize(table.read().limit(5), "delivery"))
+
+    monkeypatch.setattr(stored_table, "PUSHED_KEYS", pushed_keys)
+    plan = plan_of(look_up)
+    assert step in plan and "Exchange hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "run",
     [

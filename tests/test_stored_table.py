@@ -1,7 +1,5 @@
 """Stored tables change all at once or not at all."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ TYPES = {"key": "string", "value": "int"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/table", TYPES, key=["key"])
+    return StoredTable(spark, f"{tmp_path}/table", TYPES, "key", "value DIV 10")
 
 
 def rows(spark, **values):
@@ -35,18 +33,25 @@ def test_create_keeps_existing_rows(spark, table):
     assert tuples(StoredTable.open(spark, table.path).read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 100], ids=["into the base", "above the base"])
-def test_the_last_upsert_wins_across_merges_of_layers(spark, table, monkeypatch, rewrite_share):
-    monkeypatch.setattr(stored_table, "MOST_LAYERS", 3)
-    monkeypatch.setattr(stored_table, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("pushed_keys", [0, 100], ids=["joined", "pushed down"])
+def test_the_last_upsert_wins_across_partitions(spark, table, monkeypatch, pushed_keys):
+    monkeypatch.setattr(stored_table, "PUSHED_KEYS", pushed_keys)
     expected = {}
-    for value, keys in enumerate(["abc", "bd", "de", "be", "af"]):
+    for value, keys in zip([0, 1, 10, 20, 21, 0], ["abc", "bd", "de", "be", "adf", ""]):
         table.upsert(rows(spark, **dict.fromkeys(keys, value)))
         expected |= dict.fromkeys(keys, value)
-    assert dict(tuples(table.read())) == expected
-    table.compact()
-    assert tuples(table.read_all_layers()) == sorted(expected.items())
-    assert len(table.unused_folders()) == len(list(Path(table.path, "data").iterdir())) - 1
+        assert tuples(table.read()) == sorted(expected.items())
+
+
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table):
+    def files_by_key():
+        return dict(table.read().select("key", "_metadata.file_path").collect())
+
+    table.replace(rows(spark, a=1, b=2, c=11, d=21))
+    before = files_by_key()
+    table.upsert(rows(spark, a=22))
+    assert {key for key, file in files_by_key().items() if file == before[key]} == {"c"}
+    assert [folder[-6:] for folder in table.unused_folders()] == ["part=0", "part=2"]
 
 
 def test_a_failed_change_keeps_rows_and_side_tables(spark, table):
@@ -71,9 +76,9 @@ def test_a_reader_keeps_the_version_that_it_started_with(spark, tmp_path):
 def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
     write = table._write
 
-    def overtaken(layer):
-        StoredTable(spark, table.path, TYPES, key=["key"]).upsert(rows(spark, a=1))
-        return write(layer)
+    def overtaken(*given):
+        StoredTable(spark, table.path, TYPES, "key", "value DIV 10").upsert(rows(spark, a=1))
+        return write(*given)
 
     monkeypatch.setattr(table, "_write", overtaken)
     with pytest.raises(TableError, match="another writer"):

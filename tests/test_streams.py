@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tallymill.analytics.monthly import monthly_revenue_report
 from tallymill.jobs.tables import sales_table
 from tallymill.streaming import cleaning, corrections, growth
-from tallymill.streaming.deliveries import on_each_delivery, replay, watch_folder
+from tallymill.streaming.deliveries import (
+    on_each_delivery,
+    replay,
+    session_for_totals,
+    watch_folder,
+)
 from tests.support.frames import frame, sales_cells, tuples
 
 
@@ -71,6 +76,13 @@ def test_a_replay_delivers_every_row_once_in_several_parts(spark, tmp_path, file
     assert sorted(sum(parts, [])) == [(number,) for number in range(300)]
 
 
+def test_a_session_for_totals_leaves_the_shared_one_alone(spark):
+    own = session_for_totals(spark)
+    for name in ("spark.sql.session.timeZone", "spark.checkpoint.dir"):
+        assert own.conf.get(name) == spark.conf.get(name)
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (spark, own)] == ["8", "4"]
+
+
 def test_cleaning_keeps_the_lowest_valid_row_whenever_it_arrives(spark, tmp_path, deliver):
     table = cleaning.cleaned_table(spark, f"{tmp_path}/table")
     deliver(

@@ -7,7 +7,23 @@ from urllib.parse import urlsplit
 import pytest
 
 from tallymill.errors import ConfigurationError
-from tallymill.workspace import SHARED_FOLDER_SETTING, materialized, shared_folder
+from tallymill.operators.components import connected_components
+from tallymill.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialized,
+    release,
+    shared_folder,
+    temporary_tables,
+)
+
+
+@pytest.fixture
+def new_tables(spark):
+    """A function that gives the labels of the tables stored since the test began."""
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    earlier = set(shared.iterdir())
+    return lambda: sorted(path.name.split("-")[1] for path in set(shared.iterdir()) - earlier)
 
 
 def test_results_lie_in_the_shared_folder_until_the_block_ends(spark):
@@ -20,6 +36,24 @@ def test_results_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not part.exists()
 
 
+def test_a_block_frees_all_but_what_it_keeps(spark, new_tables):
+    with temporary_tables() as keep_for_good:
+        with temporary_tables() as keep:
+            inner = keep(materialize(spark.range(5), "step"), "inner")
+        assert new_tables() == ["inner"]
+        outer = keep_for_good(inner, "outer")
+    release(outer.select("id"))
+    assert new_tables() == ["outer"] and outer.count() == 5
+    release(outer)
+    assert new_tables() == []
+
+
+def test_finished_passes_leave_no_tables_behind(spark, new_tables):
+    chain = spark.range(30).selectExpr("id AS node", "id + 1 AS other")
+    assert connected_components(chain).select("component").distinct().count() == 1
+    assert new_tables() == ["components"]
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
