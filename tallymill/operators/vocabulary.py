@@ -11,19 +11,24 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.similarity import SIMILARITY_CUTOFF
 from tallymill.functions.text import tidy
-from tallymill.operators.joins import memory_bytes, sized_join
+from tallymill.operators.joins import memory_bytes, salted_join, sized_join
 from tallymill.operators.rows import computed_once, spread
-from tallymill.workspace import materialize
+from tallymill.schemas import ddl
+from tallymill.workspace import materialize, temporary_tables
 
 # The largest vocabulary that is sent to every task, some ten thousand names.
 BROADCAST_VOCABULARY_BYTES = 2**20
 
 _LETTER_CLASSES = 64
+_LETTER_MASKS = 6
+_BAND_RATIO = 1.5
+_BIGRAM = ["bigram", "occurrence"]
+_MATCH_TYPES = {"spelling": "string", "similarity": "double", "matched_name": "string"}
 
 # The scoring functions travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,14 +52,15 @@ def match_vocabulary(
     """
     if not 2 / 3 <= cutoff <= 1:
         raise ValueError(f"cutoff must lie between 2/3 and 1, not {cutoff}")
-    names = materialize(vocabulary.selectExpr("spelling AS matched_name"), "vocabulary")
-    looked_up = spellings.join(names, F.col("spelling") == F.col("matched_name"), "left")
-    looked_up = materialize(looked_up, "spellings")
-    known = looked_up.where("matched_name IS NOT NULL").withColumn("similarity", F.lit(1.0))
-    unknown = looked_up.where("matched_name IS NULL").drop("matched_name")
-    small = memory_bytes(names) <= BROADCAST_VOCABULARY_BYTES
-    match = _match_by_letter_counts if small else _match_by_rare_bigrams
-    return known.unionByName(match(unknown, names, cutoff))
+    with temporary_tables() as keep:
+        names = materialize(vocabulary.selectExpr("spelling AS matched_name"), "vocabulary")
+        looked_up = spellings.join(names, F.col("spelling") == F.col("matched_name"), "left")
+        looked_up = materialize(looked_up, "spellings")
+        known = looked_up.where("matched_name IS NOT NULL").withColumn("similarity", F.lit(1.0))
+        unknown = looked_up.where("matched_name IS NULL").drop("matched_name")
+        small = memory_bytes(names) <= BROADCAST_VOCABULARY_BYTES
+        match = _match_by_letter_counts if small else _match_by_rare_bigrams
+        return keep(known.unionByName(match(unknown, names, cutoff)), "matches")
 
 
 def _ratio(name: str, spelling: str) -> float:
@@ -96,42 +102,98 @@ def _match_by_letter_counts(unknown: DataFrame, names: DataFrame, cutoff: float)
 
 
 def _match_by_rare_bigrams(unknown: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
-    """Score the pairs of like length that share one of their rarer bigrams."""
-    spelling_bigrams = _bigrams(unknown, "spelling")
-    name_bigrams = _bigrams(names, "matched_name")
-    counts = materialize(spelling_bigrams.union(name_bigrams).groupBy("bigram").count(), "bigrams")
+    """Score the :func:`candidate_pairs`, each spelling's by falling bound until none can win."""
+
+    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best: dict[str, tuple[float, str]] = {}
+            for spelling, name, bound in zip(*batch.to_pydict().values()):
+                so_far = best.get(spelling, (cutoff, ""))
+                if (bound, name) > so_far and (found := (_ratio(name, spelling), name)) > so_far:
+                    best[spelling] = found
+            rows = [(spelling, *match) for spelling, match in best.items()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MATCH_TYPES)))
+
+    best = (
+        candidate_pairs(unknown, names, cutoff)
+        .sortWithinPartitions("spelling", F.desc("bound"))
+        .mapInArrow(best_matches, ddl(_MATCH_TYPES))
+        .groupBy("spelling")
+        .agg(F.max(F.struct("similarity", "matched_name")).alias("best"))
+        .select("spelling", "best.*")
+    )
+    return unknown.join(best, "spelling", "left")
+
+
+def candidate_pairs(spellings: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
+    """Each ``spelling`` and ``matched_name`` that may reach the cutoff, with a ``bound`` on them.
+
+    Such a pair lies in one band of lengths, shares one of its rarer bigrams, and has enough letters
+    in common. All three are settled in the JVM, and a common bigram is salted.
+    """
+    sides = {"spelling": spellings, "matched_name": names}
+    bigrams = {text: _bigrams(rows, text) for text, rows in sides.items()}
+    every = bigrams["spelling"].union(bigrams["matched_name"])
+    counts = materialize(every.groupBy(*_BIGRAM).count(), "bigrams")
     counts_bytes = memory_bytes(counts)
 
-    def rarer(bigrams: DataFrame, text: str) -> DataFrame:
+    def rarer(text: str) -> DataFrame:
         # Every unmatched character breaks at most one shared bigram. So texts of lengths a and b
         # that reach the cutoff share more than (1.5 * cutoff - 1) * (a + b) bigrams, and still
         # share one after each has left out that many of its commonest.
         spare = F.floor(F.length(text) * (3 * cutoff - 2) / (2 - cutoff))
-        commonest_first = Window.partitionBy(text).orderBy(F.desc("count"), "bigram")
-        counted = sized_join(bigrams, counts, ["bigram"], "inner", counts_bytes)
-        ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
-        return ranked.where(F.col("rank") > spare).select(text, "bigram").distinct()
-
-    lengths = F.length("spelling"), F.length("matched_name")
-    pairs = (
-        rarer(spelling_bigrams, "spelling")
-        .join(rarer(name_bigrams, "matched_name"), "bigram")
-        .where(2 * F.least(*lengths) / (lengths[0] + lengths[1]) >= cutoff)
-        .select("spelling", "matched_name")
+        commonest_first = Window.partitionBy(text).orderBy(F.desc("count"), *_BIGRAM)
+        counted = sized_join(bigrams[text], counts, _BIGRAM, "inner", counts_bytes)
+        return materialize(
+            counted.withColumn("rank", F.row_number().over(commonest_first))
+            .where(F.col("rank") > spare)
+            .groupBy(text)
+            .agg(F.collect_list(F.struct(*_BIGRAM)).alias("bigrams"))
+            .select("*", _letter_masks(text).alias(f"{text}_letters"))
+            .select(text, f"{text}_letters", F.inline("bigrams")),
+            "prefixes",
+        )
+
+    def band(length: Column) -> Column:
+        return F.floor(F.log(_BAND_RATIO, length))
+
+    lengths = [F.length(text) for text in sides]
+    stretch = (2 - cutoff) / cutoff * (1 + 1e-9)
+    bands = F.explode(F.sequence(band(lengths[0] / stretch), band(lengths[0] * stretch)))
+    return (
+        salted_join(
+            rarer("spelling").withColumn("band", bands),
+            rarer("matched_name").withColumn("band", band(lengths[1])),
+            [*_BIGRAM, "band"],
+            "inner",
+        )
+        .select(*sides, (2 * _most_in_common(*sides) / (lengths[0] + lengths[1])).alias("bound"))
+        .where(F.col("bound") >= cutoff)
         .distinct()
     )
-    ratio = F.udf(_ratio, "double", useArrow=True)("matched_name", "spelling")
-    best = (
-        pairs.withColumn("similarity", ratio)
-        .groupBy("spelling")
-        .agg(F.max(F.struct("similarity", "matched_name")).alias("best"))
-        .select("spelling", "best.*")
-        .where(F.col("similarity") >= cutoff)
-    )
-    return unknown.join(best, "spelling", "left")
 
 
 def _bigrams(texts: DataFrame, text: str) -> DataFrame:
-    """One row per pair of neighbouring characters, the text's two ends included."""
+    """Each pair of neighbouring characters, the two ends included, and which occurrence it is."""
     places = texts.selectExpr(text, f"explode(sequence(1, length({text}) + 1)) AS place")
-    return places.selectExpr(text, f"substring(concat('^', {text}, '$'), place, 2) AS bigram")
+    pairs = places.selectExpr("*", f"substring(concat('^', {text}, '$'), place, 2) AS bigram")
+    occurrence = F.row_number().over(Window.partitionBy(text, "bigram").orderBy("place"))
+    return pairs.select(text, "bigram", occurrence.alias("occurrence"))
+
+
+def _letter_masks(text: str) -> Column:
+    """Bit c of the n-th mask says that the text has more than n letters of the class c."""
+    bits = f"transform(split({text}, ''), c -> shiftleft(1L, ascii(c) % {_LETTER_CLASSES}))"
+    carry = "transform(masks, (mask, n) -> mask | (bit & coalesce(get(masks, n - 1), -1L)))"
+    return F.expr(f"aggregate({bits}, array_repeat(0L, {_LETTER_MASKS}), (masks, bit) -> {carry})")
+
+
+def _most_in_common(first: str, second: str) -> Column:
+    """The most letters that two texts can share: by their masks, and all that those leave out."""
+
+    def letters(masks: str) -> str:
+        return " + ".join(f"bit_count({masks.format(n=n)})" for n in range(_LETTER_MASKS))
+
+    masked = letters(f"{first}_letters[{{n}}] & {second}_letters[{{n}}]")
+    beyond = (f"length({text}) - ({letters(text + '_letters[{n}]')})" for text in (first, second))
+    return F.expr(f"{masked} + least({', '.join(beyond)})")

@@ -109,6 +109,16 @@ def test_vocabulary_matching_equals_brute_force(spark, monkeypatch, broadcast_by
     ]
 
 
+def test_few_pairs_of_the_sample_names_need_scoring(spark, medium_dir):
+    feed, booked = (
+        vocabulary.count_spellings(spark.read.parquet(f"{medium_dir}/{name}"), "product_name")
+        for name in ("raw_transactions.parquet", "revenue_data.parquet")
+    )
+    unknown = feed.join(booked, "spelling", "left_anti")
+    pairs = vocabulary.candidate_pairs(unknown, booked.selectExpr("spelling AS matched_name"), 0.75)
+    assert 0 < pairs.count() < 0.05 * unknown.count() * booked.count()
+
+
 def test_an_empty_vocabulary_matches_nothing(spark):
     texts = cells(spark, ["desk"]).toDF("spelling")
     assert tuples(vocabulary.match_vocabulary(texts, texts.limit(0))) == [("desk", None, None)]
