@@ -10,7 +10,7 @@ from tallymill.operators.defects import damage_transactions
 from tallymill.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, sample_exact_n
 from tallymill.schemas import TRANSACTION_COLUMNS
 from tallymill.sources.csv_files import write_csv
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialized
 
 _ROW_KEY = ("workbook_id", "row_no")
 
@@ -34,8 +34,8 @@ def make_messy_sample(
     seed: int = DEFAULT_SEED,
 ) -> MessySample:
     """Draw ``size`` rows from the workbooks, damage them, and write them as CSV to ``output``."""
-    drawn = sample_exact_n(workbooks(spark, source).rows, _ROW_KEY, size, seed)
-    sample = materialize(drawn, "sample")
+    with materialized(workbooks(spark, source).rows, "workbooks") as rows:
+        sample = materialize(sample_exact_n(rows, _ROW_KEY, size, seed), "sample")
     row_count = sample.count()
     if row_count < size:
         log.warning("asked for %d rows, but the workbooks have only %d", size, row_count)

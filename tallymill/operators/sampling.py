@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 DEFAULT_SAMPLE_SIZE = 200
 
-# Samples up to this size are drawn in one pass, as the lowest tickets of each task merged.
+# Samples up to this size are picked from about twice as many rows, those below a ticket threshold.
 TOP_K_ROWS = 1_000
 
-_MOST_MERGED_ROWS = 2_000_000
 _BITS_PER_PASS = 9
 _FINALISTS = 2_000
 
@@ -31,11 +30,16 @@ def uniform_draw(keys: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) ->
 def sample_exact_n(
     rows: DataFrame, keys: Sequence[str], size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all if there are fewer. ``keys`` is unique."""
+    """Exactly ``size`` rows without replacement, or all if there are fewer. ``keys`` is unique.
+
+    ``rows`` is read more than once, so it should be a scan.
+    """
     if size <= TOP_K_ROWS:
         ticket = _ticket(keys, "_sampled", seed)
-        few_enough_tasks = rows.coalesce(_MOST_MERGED_ROWS // max(size, 1))
-        return few_enough_tasks.orderBy(ticket["high"], ticket["low"]).limit(size)
+        # Fewer than size tickets lie below this share with a chance of less than 1e-40.
+        share = (2 * size + 200) / max(rows.count(), 1)
+        finalists = rows.where(ticket["high"] <= (share - 0.5) * 2.0**64)
+        return finalists.orderBy(ticket["high"], ticket["low"]).limit(size)
     picked = with_picks(rows, keys, {"_sampled": Fraction(1)}, seed, out_of=size)
     return picked.where("_sampled").drop("_sampled")
 

@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.analytics import transaction_audits
 from tallymill.jobs.messy_sample import make_messy_sample
 from tallymill.operators import defects, sampling
 from tallymill.plans import damage, files
@@ -167,3 +168,16 @@ def test_a_short_source_is_used_whole_with_a_warning(spark, tmp_path, caplog):
     header, *records = csv.reader(part.read_text().splitlines())
     assert tuple(header) == TRANSACTION_COLUMNS
     assert [record[-1] for record in records] == ["FREE"] * 3
+
+
+def test_the_drill_recovers_from_the_damaged_copy_alone(transactions, monkeypatch):
+    def recovered():
+        drill = transaction_audits.damage_recovery_drill(transactions)
+        return tuples(drill, "order_id", "cleaned_revenue")
+
+    def without_the_truth(damaged):
+        return recover(damaged.withColumn("true_revenue", F.raise_error("peeked").cast("double")))
+
+    expected, recover = recovered(), transaction_audits.recover_revenue
+    monkeypatch.setattr(transaction_audits, "recover_revenue", without_the_truth)
+    assert recovered() == expected
