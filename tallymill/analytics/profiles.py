@@ -13,6 +13,7 @@ from tallymill.operators.rows import computed_once
 
 # 2**14 registers give a standard error of 0.8% in about 8 KB per sketch.
 _SKETCH_BITS = 14
+_SKETCHED = {"approx_orders": "order_id", "approx_customers": "customer_full_name"}
 _VALUE_BUCKETS = 2**12
 
 
@@ -74,25 +75,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     )
 
 
-def distinct_by_period(raw: DataFrame) -> DataFrame:
-    """Estimated distinct orders and customers of the raw feed per month, quarter and year.
-
-    The feed is scanned once into a sketch per month, and longer periods merge those sketches.
-    """
-    counted = {"approx_orders": "order_id", "approx_customers": "customer_full_name"}
+def monthly_sketches(raw: DataFrame) -> DataFrame:
+    """For each month of the raw feed, a sketch of bounded size of its orders and its customers."""
     timed = computed_once(parse_date_dayfirst(raw, "transaction_timestamp", "moment"), ["moment"])
-    sketches = (
+    values = (tidy(cell).alias(name) for name, cell in _SKETCHED.items())
+    return (
         timed.dropna(subset=["moment"])
-        .select(
-            reporting_month("moment"), *(tidy(cell).alias(name) for name, cell in counted.items())
-        )
+        .select(reporting_month("moment"), *values)
         .groupBy("reporting_month")
-        .agg(*(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted))
+        .agg(*(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in _SKETCHED))
     )
+
+
+def distinct_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct orders and customers per month, quarter and year, by merging sketches."""
     return (
-        sketches.select(each_period("reporting_month", ("month", "quarter", "year")), *counted)
+        sketches.select(each_period("reporting_month", ("month", "quarter", "year")), *_SKETCHED)
         .groupBy("grain", "period_start")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED))
     )
 
 

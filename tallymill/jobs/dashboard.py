@@ -1,11 +1,20 @@
-"""Keep the summary that the dashboard reads."""
+"""Keep the summaries that dashboards read."""
 
 from pyspark.sql import DataFrame
 
 from tallymill.analytics.breakdowns import dashboard_summary
+from tallymill.analytics.profiles import monthly_sketches
 from tallymill.sources.stored_table import publish
 
 
 def refresh_dashboard(sales: DataFrame, output: str) -> DataFrame:
     """Replace the summary at ``output`` whole, and return it. A failure keeps the old one."""
     return publish(dashboard_summary(sales), output).read()
+
+
+def refresh_sketches(feed: DataFrame, output: str) -> DataFrame:
+    """Replace the monthly sketches of the raw transaction feed at ``output``, and return them.
+
+    ``distinct_by_period`` answers for months, quarters and years from that table alone.
+    """
+    return publish(monthly_sketches(feed), output).read()

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.analytics.profiles import distinct_by_period
+from tallymill.jobs.dashboard import refresh_sketches
 from tallymill.models.customer_clusters import cluster_customers
 from tallymill.models.lost_revenue import impute_lost_revenue
 from tallymill.models.product_spellings import learn_product_spellings
@@ -16,6 +18,7 @@ from tallymill.plans import audits, customers, revenue
 from tallymill.plans.cells_sql import date_readings, tidy
 from tallymill.plans.transactions_sql import CLEAN_TRANSACTIONS
 from tallymill.sources.parquet import read_table
+from tallymill.sources.stored_table import StoredTable
 from tests.support.frames import frame, tuples
 from tests.support.sql_check import run_sql
 
@@ -130,6 +133,19 @@ def test_revenue_estimates_beat_the_median_without_seeing_prices(spark, medium_d
     assert tuples(repriced, *columns) == tuples(estimates.rows, *columns)
 
 
+def test_quarters_and_years_are_answered_from_the_stored_sketches_alone(spark, tmp_path):
+    rows = [(f"2025-{month:02}-01", f"order {month}", "Ada") for month in (1, 2, 2, 7)]
+    schema = "transaction_timestamp string, order_id string, customer_full_name string"
+    refresh_sketches(frame(spark, schema, rows), str(tmp_path))
+    stored = StoredTable.open(spark.newSession(), str(tmp_path)).read()
+    assert stored.count() == 3
+    assert tuples(distinct_by_period(stored).where("grain != 'month'")) == [
+        ("quarter", date(2025, 1, 1), 2, 1),
+        ("quarter", date(2025, 7, 1), 1, 1),
+        ("year", date(2025, 1, 1), 3, 1),
+    ]
+
+
 def test_distinct_counts_are_within_five_percent(spark, medium_dir):
     exact = run_sql(
         f"""WITH {date_readings("raw_transactions", "transaction_timestamp")}
