@@ -9,6 +9,7 @@ from tallymill.schemas import SALES_COLUMNS, SALES_HEADINGS
 from tallymill.sources.csv_files import read_written_csv, write_csv
 from tallymill.sources.csv_text import CsvFiles, infer_column_types, parse_csv_texts
 from tallymill.sources.parquet import read_file_table, read_raw_table, read_table
+from tallymill.sources.sheets import parse_sheets
 from tallymill.sources.workbooks import parse_workbooks
 from tallymill.workspace import scratch_folder
 
@@ -47,6 +48,11 @@ def scan_excel(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_workbooks(read_file_table(spark, data_dir, "revenue_workbooks")).rows
 
 
+def import_any_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell with a value on the first sheet of each workbook, as text under its heading."""
+    return parse_sheets(read_file_table(spark, data_dir, "revenue_workbooks")).cells
+
+
 def workbooks_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks into a new transaction table, and report its revenue by month."""
     table = transaction_table(spark, str(scratch_folder(spark, "transactions")))

@@ -23,7 +23,9 @@ def sheet_row(number: int, values: dict, columns=TRANSACTION_COLUMNS) -> str:
     return f'<row r="{number}">{"".join(cells)}</row>'
 
 
-def workbook(rows: dict[int, dict], columns=TRANSACTION_COLUMNS, shared: str = "") -> bytes:
+def workbook(
+    rows: dict[int, dict], columns=TRANSACTION_COLUMNS, shared: str = "", styles: str = ""
+) -> bytes:
     """A workbook whose first sheet, stored as sheet2.xml, has a header and ``rows`` by number."""
     numbered = {1: dict(zip(columns, columns))} | rows
     sheet = "".join(sheet_row(number, values, columns) for number, values in numbered.items())
@@ -33,11 +35,13 @@ def workbook(rows: dict[int, dict], columns=TRANSACTION_COLUMNS, shared: str = "
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
+            ("styles", "styles.xml"),
         ),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINK}"><sheets>'
         '<sheet name="Data" sheetId="2" r:id="rId1"/><sheet name="Notes" sheetId="1" r:id="rId0"/>'
         "</sheets></workbook>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",
+        "xl/styles.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>",
         "xl/worksheets/sheet1.xml": _sheet(""),
         "xl/worksheets/sheet2.xml": _sheet(sheet),
     }

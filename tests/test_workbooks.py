@@ -8,11 +8,12 @@ import pytest
 
 from tallymill.errors import MissingInputError
 from tallymill.jobs.end_to_end import run_workbooks
+from tallymill.jobs.inputs import workbooks
 from tallymill.jobs.tables import transaction_table
 from tallymill.plans import files
 from tallymill.plans.revenue_sql import monthly_report
 from tallymill.schemas import TRANSACTION_COLUMNS
-from tallymill.sources.workbooks import parse_workbooks, read_workbook_folder
+from tallymill.sources.workbooks import parse_workbooks
 from tests.support.frames import frame, tuples
 from tests.support.sql_check import assert_matches_sql
 from tests.support.xlsx import RawCell, workbook
@@ -80,7 +81,7 @@ def test_no_damage_to_a_workbook_stops_the_others(spark):
 
 def test_a_missing_folder_fails(spark, tmp_path):
     with pytest.raises(MissingInputError):
-        read_workbook_folder(spark, f"{tmp_path}/absent")
+        workbooks(spark, f"{tmp_path}/absent")
 
 
 def test_the_first_row_of_the_last_workbook_is_loaded_however_often(spark, tmp_path):
