@@ -1,7 +1,6 @@
 """Clean raw sales and transactions, and write the result."""
 
 import logging
-import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.cleaning_audits import rejected_sales_rows
-from tallymill.jobs.inputs import Source, text_rows
+from tallymill.jobs.inputs import Source, sales_headings, sales_rows, text_rows
 from tallymill.operators.sales_cleaning import (
     DEFAULT_RULES,
     CleaningRules,
@@ -18,10 +17,13 @@ from tallymill.operators.sales_cleaning import (
     sort_cleaned_sales,
 )
 from tallymill.operators.transaction_cleaning import clean_transactions
-from tallymill.schemas import SALES_COLUMNS, SALES_HEADINGS, TRANSACTION_HEADINGS
-from tallymill.sources.csv_files import read_csv_folder, read_written_csv, write_csv
+from tallymill.schemas import SALES_COLUMNS, TRANSACTION_HEADINGS
+from tallymill.sources.binary_files import listed_files
+from tallymill.sources.csv_files import read_written_csv, write_csv
+from tallymill.sources.csv_folder import read_csv_folder
 from tallymill.sources.csv_text import parse_csv_texts
 from tallymill.sources.stored_table import publish
+from tallymill.workspace import temporary_tables
 
 PREVIEW_ROWS = 10
 
@@ -54,9 +56,10 @@ def clean_sales_export(
     spark: SparkSession, source: Source, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> CleanedExport:
     """Clean an export into CSV at ``output``, sorted by date and order id across the part files."""
-    cells, position = text_rows(spark, source, SALES_HEADINGS)
-    cleaned = clean_sales(cells, rules, position=position).select(*SALES_COLUMNS)
-    written = _write_cleaned_csv(sort_cleaned_sales(cleaned), output)
+    with temporary_tables():
+        cells, position = sales_rows(spark, source, rules.freeform_dates)
+        cleaned = clean_sales(cells, rules, position=position).select(*SALES_COLUMNS)
+        written = _write_cleaned_csv(sort_cleaned_sales(cleaned), output)
     preview = _first_rows(written.rows)
     log.info("first rows:%s", "".join(f"\n  {', '.join(map(str, row))}" for row in preview))
     return CleanedExport(written.rows, written.row_count, preview)
@@ -70,14 +73,15 @@ def clean_sales_files(
     ``source`` is a folder, or a table of ``file_id`` and ``content``. The cleaned rows, with their
     file and record number, go to ``output/cleaned``, and the refused files to ``output/refused``.
     """
-    if isinstance(source, DataFrame):
-        files = parse_csv_texts(source, SALES_HEADINGS)
-    else:
-        files = read_csv_folder(spark, str(source), SALES_HEADINGS)
-    cleaned = clean_sales(files.rows, rules, within=["file_id"], position=["record_no"])
-    with_source = cleaned.select("file_id", "record_no", *SALES_COLUMNS)
-    written = _write_cleaned_csv(with_source, f"{output}/cleaned")
-    write_csv(files.refused, f"{output}/refused")
+    with temporary_tables():
+        if isinstance(source, DataFrame):
+            files = parse_csv_texts(source, sales_headings(rules.freeform_dates))
+        else:
+            files = read_csv_folder(spark, str(source), sales_headings(rules.freeform_dates))
+        cleaned = clean_sales(files.rows, rules, within=["file_id"], position=["record_no"])
+        with_source = cleaned.select("file_id", "record_no", *SALES_COLUMNS)
+        written = _write_cleaned_csv(with_source, f"{output}/cleaned")
+        write_csv(files.refused, f"{output}/refused")
     refused = read_written_csv(spark, f"{output}/refused", files.refused.schema)
     return CleanedFiles(written.rows, written.row_count, refused)
 
@@ -86,15 +90,17 @@ def quarantine_rejected_rows(
     raw: DataFrame, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the rows that cleaning drops as a table at ``output``, and return them from there."""
-    return publish(rejected_sales_rows(raw, rules), output).read()
+    with temporary_tables():
+        return publish(rejected_sales_rows(raw, rules), output).read()
 
 
 def clean_transaction_feed(spark: SparkSession, source: Source, output: str) -> Cleaned:
     """Clean the transaction feed into a typed table at ``output``, in place of an earlier one."""
-    cells, position = text_rows(spark, source, TRANSACTION_HEADINGS)
     counter = Observation()
-    cleaned = clean_transactions(cells, position=position)
-    table = publish(cleaned.observe(counter, F.count("*").alias("rows")), output)
+    with temporary_tables():
+        cells, position = text_rows(spark, source, TRANSACTION_HEADINGS)
+        cleaned = clean_transactions(cells, position=position)
+        table = publish(cleaned.observe(counter, F.count("*").alias("rows")), output)
     written = Cleaned(table.read(), counter.get["rows"])
     log.info("cleaned %d transactions into %s", written.row_count, output)
     return written
@@ -110,10 +116,11 @@ def _write_cleaned_csv(cleaned: DataFrame, output: str) -> Cleaned:
 
 def _first_rows(written: DataFrame) -> list[Row]:
     """The start of a sorted output, for which only its first part files are opened."""
-    parts = {int(re.findall(r"/part-(\d+)", uri)[-1]): unquote(uri) for uri in written.inputFiles()}
-    rows = []
-    for _, part in sorted(parts.items()):
-        rows += read_written_csv(written.sparkSession, part, written.schema).take(PREVIEW_ROWS)
+    number = F.regexp_extract("file_id", r"/part-(\d+)[^/]*$", 1).cast("int")
+    spark, rows = written.sparkSession, []
+    # Only the very first part file can be empty.
+    for (part,) in listed_files(written).orderBy(number).take(PREVIEW_ROWS + 1):
+        rows += read_written_csv(spark, unquote(part), written.schema).take(PREVIEW_ROWS)
         if len(rows) >= PREVIEW_ROWS:
             break
     return rows[:PREVIEW_ROWS]

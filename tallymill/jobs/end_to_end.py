@@ -13,10 +13,11 @@ from tallymill.operators.dedup import keep_last
 from tallymill.operators.rows import drop_incomplete
 from tallymill.operators.sales_cleaning import DEFAULT_RULES, CleaningRules
 from tallymill.operators.transaction_cleaning import clean_transactions
-from tallymill.schemas import TRANSACTION_COLUMNS, TRANSACTION_HEADINGS
+from tallymill.schemas import SALES_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_HEADINGS, ddl
+from tallymill.sources.csv_files import read_written_csv
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workbooks import Workbooks
-from tallymill.workspace import materialized
+from tallymill.workspace import materialize, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,16 @@ def run_sales(
 ) -> SalesRun:
     """Clean an export to CSV, load that CSV, and report on the table, also after a refusal."""
     cleaned = clean_sales_export(spark, source, cleaned_output, rules)
-    outcome = load_sales(spark, cleaned_output, target)
+    written = read_written_csv(spark, cleaned_output, ddl(dict.fromkeys(SALES_COLUMNS, "string")))
+    outcome = load_sales(spark, written, target)
     return SalesRun(monthly_revenue_report(target.read()), cleaned.row_count, outcome)
 
 
 def run_transactions(spark: SparkSession, source: Source, table: StoredTable) -> DataFrame:
     """Clean the feed, upsert it into the transaction table, and report on that table."""
-    cells, position = text_rows(spark, source, TRANSACTION_HEADINGS)
-    table.upsert(clean_transactions(cells, TRANSACTION_COLUMNS, position))
+    with temporary_tables():
+        cells, position = text_rows(spark, source, TRANSACTION_HEADINGS)
+        table.upsert(materialize(clean_transactions(cells, TRANSACTION_COLUMNS, position), "feed"))
     return transaction_report(table.read())
 
 
@@ -62,10 +65,10 @@ def run_workbooks(spark: SparkSession, source: Source, table: StoredTable) -> Wo
     An order comes from the last workbook that has it, and there from its first row. Unusable
     workbooks do not stop the run; the table's side table ``refused_workbooks`` lists them.
     """
-    with materialized(workbooks(spark, source).unpacked, "workbooks") as unpacked:
-        read = Workbooks(unpacked)
+    with temporary_tables():
+        read = Workbooks(materialize(workbooks(spark, source).unpacked, "workbooks"))
         rows = drop_incomplete(read.rows, ["order_id", "transaction_timestamp"])
         ranked = rows.withColumn("nearness_to_top", -F.col("row_no"))
         orders = keep_last(ranked, ["order_id"], ["workbook_id", "nearness_to_top"])
-        table.upsert(orders, refused_workbooks=read.refused)
+        table.upsert(materialize(orders, "orders"), refused_workbooks=read.refused)
     return WorkbookRun(transaction_report(table.read()), table.side_table("refused_workbooks"))

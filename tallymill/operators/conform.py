@@ -8,24 +8,38 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import to_money
 from tallymill.functions.numbers import finite, strict_number, truncated_int
 from tallymill.operators.dates import parse_date_dayfirst
+from tallymill.operators.freeform_dates import with_freeform_day
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.rows import computed_once, tidy_cells
+from tallymill.operators.rows import computed_once, drop_incomplete, tidy_cells
 from tallymill.schemas import SALES_COLUMNS, SALES_TEXT_LIMITS
 from tallymill.workspace import materialize
 
 _RATING_COLUMNS = ("status", "long_text", "overflow")
 
 
-def rate_load_rows(cells: DataFrame) -> DataFrame:
+def parse_load_rows(cells: DataFrame, freeform_dates: bool = False) -> DataFrame:
+    """Read the date of each load row day-first, and its three numbers strictly, as doubles."""
+    if freeform_dates:
+        rows = with_freeform_day(cells, "order_date", day_first=True)
+    else:
+        rows = parse_date_dayfirst(cells, "order_date")
+    values = {name: strict_number(name) for name in ("quantity", "price", "total")}
+    return rows.withColumns({**values, "order_date": F.to_date("order_date")})
+
+
+def filter_valid_rows(cells: DataFrame) -> DataFrame:
+    """The load rows in which every cell can be read, whether or not the table could hold them."""
+    return drop_incomplete(_tidied(parse_load_rows(cells)), SALES_COLUMNS)
+
+
+def rate_load_rows(cells: DataFrame, freeform_dates: bool = False) -> DataFrame:
     """Type the seven text cells of a load file and add each row's ``status``.
 
     A row is ``'invalid'`` if a cell is missing or unreadable, ``'unfit'`` if the table could not
     hold it (``long_text`` and ``overflow`` say why), and otherwise ``'ok'``. Signs, vocabularies
     and whether the total follows from the price are not the table's concern.
     """
-    rows = parse_date_dayfirst(cells, "order_date")
-    values = {name: strict_number(name) for name in ("quantity", "price", "total")}
-    return _rate(rows.withColumns({**values, "order_date": F.to_date("order_date")}))
+    return _rate(parse_load_rows(cells, freeform_dates))
 
 
 def rate_cleaned_rows(cleaned: DataFrame) -> DataFrame:
@@ -80,6 +94,10 @@ def accepted_corrections(corrections: DataFrame) -> DataFrame:
     return lookup_join(ok_rows(rated), accepted, ["batch_id"])
 
 
+def _tidied(values: DataFrame) -> DataFrame:
+    return computed_once(tidy_cells(values, list(SALES_TEXT_LIMITS)), SALES_COLUMNS)
+
+
 def _rate(values: DataFrame) -> DataFrame:
     """Rate rows whose date is read and whose three numbers are doubles."""
     unreadable = " OR ".join(f"{name} IS NULL" for name in SALES_COLUMNS)
@@ -94,7 +112,7 @@ def _rate(values: DataFrame) -> DataFrame:
     status = """CASE WHEN _invalid THEN 'invalid'
                      WHEN long_text OR overflow THEN 'unfit' ELSE 'ok' END"""
     return (
-        computed_once(tidy_cells(values, list(SALES_TEXT_LIMITS)), SALES_COLUMNS)
+        _tidied(values)
         .withColumns(typed)
         .withColumn("overflow", F.expr("quantity IS NULL OR price IS NULL OR total IS NULL"))
         .withColumn("status", F.expr(status))

@@ -1,7 +1,8 @@
 """Read dates as people type them: ``Mon 9th June 2025, 3:30 pm WAT``, ``Q2 2025``, ``yesterday``.
 
 The clock time and its zone are cut out first. What remains is rewritten into one of the layouts of
-:mod:`tallymill.operators.dates`, so an ambiguous day and month are settled as in cleaning.
+:mod:`tallymill.operators.dates`, so an ambiguous day and month are settled as in cleaning, or
+with ``day_first`` as in loading. A text that already has such a layout keeps its day.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.quoting import literal, literal_map
 from tallymill.functions.text import tidy
-from tallymill.operators.dates import EXPECTED_YEARS, MONTH_NAMES, parse_date_windowed
+from tallymill.operators.dates import (
+    EXPECTED_YEARS,
+    MONTH_NAMES,
+    parse_date_dayfirst,
+    parse_date_windowed,
+)
 from tallymill.operators.rows import computed_once
+from tallymill.schemas import RECEIVED_AT
 
 # Zone abbreviations that have one common meaning, in minutes east of UTC.
 ZONE_OFFSETS = {
@@ -35,6 +42,9 @@ RELATIVE_DAYS = {"tomorrow": -1, "today": 0, "yesterday": 1}
 # Day zero of spreadsheet day numbers.
 SERIAL_EPOCH = "1899-12-30"
 
+# No zone is further from UTC than this many minutes.
+_LARGEST_OFFSET = 14 * 60
+
 _MON = "(" + "|".join(name[:3] for name in MONTH_NAMES) + ")"
 _LONG_MONTH = rf"\b(?=(?:sept|{'|'.join(MONTH_NAMES)})\b)([a-z]{{3}})[a-z]*"
 _WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
@@ -74,6 +84,7 @@ def parse_date_freeform(
     column: str,
     anchor: str | None = None,
     expected_years: tuple[int, int] = EXPECTED_YEARS,
+    day_first: bool = False,
 ) -> DataFrame:
     """Add ``parsed_at``, ``precision`` and ``utc_offset_minutes`` for the text in ``column``.
 
@@ -85,14 +96,22 @@ def parse_date_freeform(
     meaning to ``yesterday``, ``3 days ago`` and ``last week``, and its year to ``9 June``. All
     three results are null for text that cannot be read.
     """
+
+    def read_layout(texts: DataFrame, text: str, day: str) -> DataFrame:
+        if day_first:
+            return parse_date_dayfirst(texts, text, day).withColumn(day, F.to_date(day))
+        return parse_date_windowed(texts, text, day, expected_years)
+
     written_on = F.to_date(anchor) if anchor else F.lit(None).cast("date")
-    texts = rows.withColumns({"_typed": F.lower(tidy(column)), "_anchor": written_on})
+    texts = computed_once(read_layout(rows, column, "_as_given"), ["_as_given"])
+    typed = F.regexp_replace(F.lower(tidy(column)), r"[\h\v]+", " ")
+    texts = texts.withColumns({"_typed": typed, "_anchor": written_on})
     timed = computed_once(_with_clock(texts), ["_typed"])
-    rewritten = _with_known_layout(timed)
-    read = parse_date_windowed(rewritten, "_layout", "_read", expected_years)
+    read = read_layout(_with_known_layout(timed), "_layout", "_read")
     days = computed_once(_with_day(read), ["_day"])
     moment = "cast(_day AS timestamp_ntz) + if(_clock IS NULL, INTERVAL '0' SECOND, _time_of_day)"
-    return days.withColumn("parsed_at", F.expr(moment)).select(
+    possible = f"if(abs(_offset) > {_LARGEST_OFFSET}, NULL, {moment})"
+    return days.withColumn("parsed_at", F.expr(possible)).select(
         *rows.columns,
         "parsed_at",
         F.expr("if(parsed_at IS NULL, NULL, nvl2(_clock, 'time', _precision)) AS precision"),
@@ -100,6 +119,23 @@ def parse_date_freeform(
     )
 
 
+def with_freeform_day(
+    rows: DataFrame,
+    column: str,
+    expected_years: tuple[int, int] = EXPECTED_YEARS,
+    day_first: bool = False,
+) -> DataFrame:
+    """Replace ``column`` by the day that :func:`parse_date_freeform` reads in it.
+
+    Relative dates count from the column ``received_at``, and are unreadable without one.
+    """
+    given = F.col(RECEIVED_AT) if RECEIVED_AT in rows.columns else F.lit(None)
+    anchored = rows.withColumn("_written_on", given.try_cast("date"))
+    parsed = parse_date_freeform(anchored, column, "_written_on", expected_years, day_first)
+    days = parsed.withColumn(column, F.to_date("parsed_at")).select(*rows.columns)
+    return computed_once(days, [column])
+
+
 def _with_clock(texts: DataFrame) -> DataFrame:
     """Cut the time out of ``_typed`` and add ``_clock``, ``_time_of_day`` and ``_offset``."""
     spoken = F.expr("replace(replace(_typed, 'noon', '12:00'), 'midnight', '0:00')")
@@ -178,6 +214,7 @@ def _with_day(read: DataFrame) -> DataFrame:
     near_period = """if(startswith(_words, 'last'),
                         trunc(trunc(_anchor, _period) - 1, _period),
                         trunc(_anchor, _period))"""
-    day = F.coalesce(written, serial, F.date_sub("_anchor", days_back), F.expr(near_period))
+    relative = F.coalesce(F.date_sub("_anchor", days_back), F.expr(near_period))
+    day = F.coalesce("_as_given", written, serial, relative)
     precision = F.coalesce("_precision", "_period", F.lit("day"))
     return read.withColumn("_period", period).withColumns({"_day": day, "_precision": precision})

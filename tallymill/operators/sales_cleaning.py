@@ -13,6 +13,7 @@ from tallymill.functions.similarity import SIMILARITY_CUTOFF
 from tallymill.functions.text import tidy
 from tallymill.operators.dates import EXPECTED_YEARS, parse_date_windowed
 from tallymill.operators.dedup import keep_first
+from tallymill.operators.freeform_dates import with_freeform_day
 from tallymill.operators.rows import (
     computed_once,
     drop_incomplete,
@@ -26,7 +27,7 @@ from tallymill.operators.standardize import (
     standardize_product,
     standardize_region,
 )
-from tallymill.schemas import SALES_COLUMNS, SALES_HEADINGS, SALES_TYPES
+from tallymill.schemas import RECEIVED_AT, SALES_COLUMNS, SALES_HEADINGS, SALES_TYPES
 
 CLEANED_TYPES = SALES_TYPES | {"price": "double", "total": "double"}
 OUTPUT_ORDER = ("order_date", "order_id")
@@ -48,13 +49,17 @@ INVALID_REASONS = {
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What differs from one business to the next."""
+    """What differs from one business to the next.
+
+    With ``freeform_dates``, dates such as ``Monday 9th June 2025`` or ``yesterday`` are read too.
+    """
 
     regions: Sequence[str] = REGIONS
     products: Sequence[ProductRule] = PRODUCT_RULES
     similarity_cutoff: float = SIMILARITY_CUTOFF
     expected_years: tuple[int, int] = EXPECTED_YEARS
     currency_signs: Sequence[str] = CURRENCY_SIGNS
+    freeform_dates: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> "CleaningRules":
@@ -80,8 +85,10 @@ def clean_sales(
     The columns ``position`` say which row is first. With ``within``, each part of the input, such
     as a file, is cleaned on its own. Both sets of columns stay in the result.
     """
-    cells = require_columns(raw, [*within, *position, *SALES_COLUMNS])
-    return keep_first(valid_sales(cells, rules), [*within, "order_id"], position)
+    columns = [*within, *position, *SALES_COLUMNS]
+    anchor = [RECEIVED_AT] if RECEIVED_AT in set(raw.columns) - set(columns) else []
+    valid = valid_sales(require_columns(raw, columns + anchor), rules).select(*columns)
+    return keep_first(valid, [*within, "order_id"], position)
 
 
 def first_per_order(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,13 +102,19 @@ def first_per_order(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def valid_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every valid row, cleaned; repeated orders are still there."""
-    complete = drop_incomplete(parse_sales(raw, rules), REQUIRED_VALUES)
+    return keep_valid(parse_sales(raw, rules))
+
+
+def keep_valid(parsed: DataFrame) -> DataFrame:
+    """The complete rows of :func:`parse_sales` with positive numbers, their totals recomputed."""
+    complete = drop_incomplete(parsed, REQUIRED_VALUES)
     return recompute_total(filter_positive(complete, POSITIVE_VALUES))
 
 
 def parse_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Replace each cell but ``total`` by its value, or by null. Keeps all rows and columns."""
-    rows = parse_date_windowed(raw, "order_date", expected_years=rules.expected_years)
+    read_day = with_freeform_day if rules.freeform_dates else parse_date_windowed
+    rows = read_day(raw, "order_date", expected_years=rules.expected_years)
     rows = standardize_product(rows, "product", rules.products, rules.similarity_cutoff)
     rows = standardize_region(rows.drop("matched_by"), "region", rules.regions)
     values = {

@@ -7,11 +7,17 @@ import pytest
 
 from tallymill.errors import MissingColumnsError
 from tallymill.jobs.clean import clean_sales_export, clean_sales_files, clean_transaction_feed
+from tallymill.jobs.load import LoadOutcome, load_sales
+from tallymill.jobs.tables import sales_table
+from tallymill.operators.dates import parse_date_windowed
+from tallymill.operators.freeform_dates import with_freeform_day
 from tallymill.operators.sales_cleaning import CleaningRules, clean_sales
 from tallymill.operators.standardize import ProductRule
+from tallymill.plans import loading, loading_sql
 from tallymill.schemas import SALES_HEADINGS, TRANSACTION_COLUMNS
 from tests.support.frames import HEADER, sales_cells, tuples
 from tests.support.settings import session_settings
+from tests.support.sql_check import assert_matches_sql
 
 # A made-up export with deliberate faults.
 EXPORT = f"""Note,{HEADER}
@@ -110,3 +116,37 @@ def test_a_transaction_csv_is_cleaned_into_a_typed_table(spark, tmp_path):
         ("A", datetime(2026, 12, 5), Decimal("30.75"), "rebuilt"),
         ("B", datetime(2026, 1, 1, 10), None, "lost"),
     ]
+
+
+@pytest.mark.parametrize("anchored", [False, True])
+def test_freeform_dates_are_an_option_of_cleaning_and_loading(spark, tmp_path, anchored):
+    texts = ["2025-06-09", '"Monday, June 9th, 2025 11pm -0800"', "Fri 05/12/2025", "yesterday"]
+    lines = [f"{n},{text},Rice,North,1,2,2,2025-03-01 08:00:00" for n, text in enumerate(texts)]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([f"{HEADER},{'received_at' if anchored else 'note'}", *lines]))
+    relative = [date(2025, 2, 28)] * anchored
+
+    def days(rows):
+        return [day for _, day in tuples(rows, "order_id", "order_date")]
+
+    assert clean_sales_export(spark, str(path), f"{tmp_path}/out").row_count == 1
+    rules = CleaningRules(freeform_dates=True)
+    cleaned = clean_sales_export(spark, str(path), f"{tmp_path}/out", rules)
+    assert days(cleaned.rows) == [date(2025, 6, 9)] * 2 + [date(2025, 5, 12), *relative]
+    table = sales_table(spark, f"{tmp_path}/sales")
+    outcome = load_sales(spark, str(path), table, freeform_dates=True)
+    assert outcome == LoadOutcome(1 - anchored, 3 + anchored)
+    assert days(table.read()) == [date(2025, 6, 9)] * 2 + [date(2025, 12, 5), *relative]
+
+
+def test_freeform_sales_load_as_if_their_days_had_been_written_plainly(spark, small_dir, tmp_path):
+    noted = spark.read.parquet(f"{small_dir}/freeform_sales.parquet")
+    both = with_freeform_day(parse_date_windowed(noted, "order_date", "fixed"), "order_date")
+    assert both.where("fixed IS NOT NULL AND NOT fixed <=> order_date").isEmpty()
+    assert both.where("order_date IS NULL").count() < 0.1 * noted.count()
+
+    plain = both.withColumn("order_date", both["order_date"].cast("string"))
+    plain.write.parquet(f"{tmp_path}/raw_sales.parquet")
+    (tmp_path / "sales_data.parquet").symlink_to(f"{small_dir}/sales_data.parquet")
+    loaded = loading.freeform_sales_to_table(spark, small_dir)
+    assert_matches_sql(loaded, loading_sql.CLEANED_AND_LOADED, str(tmp_path))
