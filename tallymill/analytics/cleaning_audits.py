@@ -1,5 +1,7 @@
 """What cleaning does to the raw sales: what it drops, repairs and overrules."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,21 +30,38 @@ from tallymill.workspace import materialize
 _PLAIN_NUMBER = literal(r"^\d+(?:\.\d+)?\z")
 
 
+class PartedRows(NamedTuple):
+    """Raw rows with their ``row_id``, tidied ``order_id``, ``reason`` and cells as ``given``."""
+
+    valid: DataFrame
+    invalid: DataFrame
+
+    @property
+    def invalid_rows(self) -> DataFrame:
+        """The invalid rows in their raw form."""
+        return self.invalid.select("row_id", "given.*")
+
+
+def part_by_validity(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> PartedRows:
+    """Parse the rows once, and part those that cleaning could use from the others."""
+    parsed = parse_sales(_with_given_cells(raw), rules)
+    judged = parsed.select("row_id", "order_id", invalid_reason().alias("reason"), "given")
+    judged = materialize(judged, "judged")
+    return PartedRows(judged.where("reason IS NULL"), judged.where("reason IS NOT NULL"))
+
+
 def rejected_sales_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every row that cleaning drops, with its ``reason`` and its cells as they were given.
 
     A valid row of an order that has an earlier one is a ``duplicate`` of ``kept_row_id``.
     """
-    parsed = parse_sales(_with_given_cells(raw), rules)
-    judged = parsed.select("row_id", "order_id", invalid_reason().alias("reason"), "given")
-    judged = materialize(judged, "judged")
-    valid = judged.where("reason IS NULL")
+    valid, invalid = part_by_validity(raw, rules)
     duplicates = lookup_join(valid, _repeated_orders(valid), ["order_id"]).where(
         "row_id > kept_row_id"
     )
     return (
         duplicates.withColumn("reason", F.lit("duplicate"))
-        .unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(invalid, allowMissingColumns=True)
         .select("row_id", "reason", "kept_row_id", "given.*")
     )
 

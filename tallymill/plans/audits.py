@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics import cleaning_audits, profiles
 from tallymill.jobs.clean import quarantine_rejected_rows
+from tallymill.jobs.dashboard import refresh_sketches
+from tallymill.jobs.salvage import salvage_sales
 from tallymill.schemas import SALES_COLUMNS, TRANSACTION_COLUMNS
 from tallymill.sources.parquet import read_raw_table, read_table
 from tallymill.workspace import scratch_folder
@@ -16,6 +18,14 @@ def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejected_rows(raw, str(scratch_folder(spark, "quarantine")))
 
 
+def salvage_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that cleaning lost and that a repair wins back, as written for the loader."""
+    parted = cleaning_audits.part_by_validity(read_raw_table(spark, data_dir, "raw_sales"))
+    labels = read_table(spark, data_dir, "product_labels")
+    output = f"{scratch_folder(spark, 'salvaged')}/sales"
+    return salvage_sales(spark, parted.invalid_rows, parted.valid, labels, output).rows
+
+
 def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rows of each daily export go: dropped at which stage, or cleaned."""
     return cleaning_audits.row_audit(read_raw_table(spark, data_dir, "raw_sales"))
@@ -71,4 +81,6 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and customers in the raw feed per month, quarter and year."""
-    return profiles.distinct_by_period(read_table(spark, data_dir, "raw_transactions"))
+    feed = read_table(spark, data_dir, "raw_transactions")
+    stored = refresh_sketches(feed, str(scratch_folder(spark, "sketches")))
+    return profiles.distinct_by_period(stored)

@@ -19,6 +19,37 @@ REJECTED_SALES_ROWS = f"""
         FROM judged QUALIFY row_id IS DISTINCT FROM kept_row_id)
     SELECT dropped.*, {CELLS} FROM dropped JOIN raw_sales USING (row_id)"""
 
+SALVAGE_REJECTED_SALES = f"""
+    WITH {cleaning_steps()},
+    reviewed AS (
+        SELECT lower({tidy("product")}) AS spelling, any_value(true_product) AS agreed
+        FROM product_labels GROUP BY spelling
+        HAVING count(DISTINCT true_product) = 1
+           AND agreed IN ('Rice', 'Beans', 'Garri', 'Yam', 'Oil')),
+    lost AS (
+        SELECT *, {price("total")} AS stated,
+               CASE WHEN stated > 0 AND price > 0
+                     AND NOT regexp_matches(coalesce({tidy("given.quantity")}, ''), '[0-9]')
+                    THEN stated / price END AS implied
+        FROM parsed LEFT JOIN reviewed ON spelling = lower({tidy("given.product")})
+        WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM cleaned)),
+    mended AS (
+        SELECT order_id, row_id, order_date, coalesce(lost.product, agreed) AS product, region,
+               coalesce(lost.quantity, CASE WHEN abs(implied - round(implied)) <= 0.001
+                                            THEN try_cast(implied AS INTEGER) END) AS quantity,
+               coalesce(lost.price, CASE WHEN stated > 0 AND lost.quantity > 0
+                                         THEN stated / lost.quantity END) AS price,
+               concat_ws(',', if(lost.product IS NULL, 'product', NULL),
+                         if(lost.quantity IS NULL, 'quantity', NULL),
+                         if(lost.price IS NULL, 'price', NULL)) AS repaired
+        FROM lost)
+    SELECT order_id, row_id, order_date, product, region, quantity,
+           {cents("mended.price")} AS price, {cents("quantity * mended.price")} AS total, repaired
+    FROM mended
+    WHERE order_date IS NOT NULL AND product IS NOT NULL AND region IS NOT NULL
+      AND quantity > 0 AND mended.price > 0
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_id) = 1"""
+
 ROW_AUDIT = f"""
     WITH {cleaning_steps(order="export_id, order_id")},
     staged AS (
