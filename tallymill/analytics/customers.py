@@ -153,3 +153,52 @@ def customer_cohort_retention(transactions: DataFrame) -> DataFrame:
         .select("cohort_month", "months_since", "cohort_size", "active_customers", "revenue")
         .withColumn("retention_pct", unrounded_pct(F.col("active_customers"), F.col("cohort_size")))
     )
+
+
+def customer_revenue_movements(transactions: DataFrame) -> DataFrame:
+    """Split each month's change of revenue by what customers did, against the last month with rows.
+
+    They are new, have returned after a gap, have grown or shrunk, or have lapsed. Rows without a
+    name are not left out here: their change is ``unnamed_change``, so that the six add up.
+    """
+    name = F.nullif(stripped("customer_full_name", WHITE_SPACE), F.lit("")).alias("customer_name")
+    spends = materialize(
+        transactions.groupBy(name, reporting_month("transaction_timestamp")).agg(
+            money_sum_or_zero("revenue").alias("spend")
+        ),
+        "spends",
+    )
+    by_month = Window.orderBy("reporting_month")
+    months = spends.select("reporting_month").distinct()
+    months = months.withColumn("previous_month", F.lag("reporting_month").over(by_month))
+    # A customer has at most one row per month here, however many orders.
+    history = by_month.partitionBy("customer_name")
+    movement = """CASE WHEN customer_name IS NULL THEN 'unnamed'
+                       WHEN last_month IS NULL THEN 'new'
+                       WHEN last_month != previous_month THEN 'returned'
+                       WHEN spend > last_spend THEN 'growth' ELSE 'shrink' END"""
+
+    def total(amount: str, *movements: str) -> Column:
+        return money_sum_or_zero(F.when(F.col("movement").isin(*movements), F.expr(amount)))
+
+    def previous(amount: str) -> Column:
+        return F.lag(F.expr(amount), 1, 0).over(by_month)
+
+    return (
+        spends.withColumn("last_month", F.lag("reporting_month").over(history))
+        .withColumn("last_spend", F.lag("spend").over(history))
+        .join(F.broadcast(months), "reporting_month")
+        .withColumn("movement", F.expr(movement))
+        .groupBy("reporting_month")
+        .agg(
+            money_sum_or_zero("spend").alias("revenue"),
+            *(total("spend", each).alias(f"{each}_change") for each in ("new", "returned")),
+            *(total("spend - last_spend", m).alias(f"{m}_change") for m in ("growth", "shrink")),
+            total("last_spend", "growth", "shrink").alias("retained"),
+            total("spend", "unnamed").alias("unnamed"),
+        )
+        # What named customers spent the month before, and did not come back to, has lapsed.
+        .withColumn("lapsed_change", F.col("retained") - previous("revenue - unnamed"))
+        .withColumn("unnamed_change", F.col("unnamed") - previous("unnamed"))
+        .drop("retained", "unnamed")
+    )

@@ -32,6 +32,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohort_retention(read_table(spark, data_dir, "revenue_data"))
 
 
+def customer_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change of revenue by new, returning, growing, shrinking and lapsed customers."""
+    return customers.customer_revenue_movements(read_table(spark, data_dir, "revenue_data"))
+
+
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's place among four segments that are learned from the data."""
     return customer_clusters.cluster_customers(read_table(spark, data_dir, "revenue_data"))

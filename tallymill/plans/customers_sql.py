@@ -58,3 +58,24 @@ CUSTOMER_COHORT_RETENTION = f"""
            cohort_size, count(DISTINCT customer_name) AS active_customers, sum(amount) AS revenue,
            100 * active_customers / cohort_size AS retention_pct
     FROM orders JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3"""
+
+CUSTOMER_REVENUE_MOVEMENTS = f"""
+    WITH spends AS (
+        SELECT coalesce({strip("customer_full_name", also="")}, '') AS name,
+               {month("transaction_timestamp")} AS reporting_month,
+               dense_rank() OVER (ORDER BY reporting_month) AS n,
+               sum(coalesce(revenue, 0)) AS spend
+        FROM revenue_data GROUP BY 1, 2),
+    moves AS (
+        SELECT n, coalesce(spend, 0) AS amount, amount - coalesce(earlier, 0) AS change,
+               CASE WHEN name = '' THEN 'unnamed' WHEN spend IS NULL THEN 'lapsed'
+                    WHEN n = min(n) OVER (PARTITION BY name) THEN 'new'
+                    WHEN earlier IS NULL THEN 'returned'
+                    WHEN change > 0 THEN 'growth' ELSE 'shrink' END AS kind
+        FROM spends
+        FULL JOIN (SELECT name, n + 1 AS n, spend AS earlier FROM spends) USING (name, n))
+    SELECT reporting_month, sum(amount) AS revenue, {", ".join(
+        f"sum(if(kind = '{kind}', change, 0)) AS {kind}_change"
+        for kind in ("new", "returned", "growth", "shrink", "lapsed", "unnamed"))}
+    FROM moves JOIN (SELECT DISTINCT n, reporting_month FROM spends) USING (n)
+    GROUP BY reporting_month"""
