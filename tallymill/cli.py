@@ -4,23 +4,33 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics.monthly import monthly_revenue_report
+from tallymill.analytics.profiles import distinct_by_period
 from tallymill.errors import TallymillError
 from tallymill.jobs import clean, dashboard, end_to_end, load, load_series, messy_sample
+from tallymill.jobs.import_sheets import import_workbooks
+from tallymill.jobs.salvage import salvage_sales
+from tallymill.jobs.sql_files import TABLE_NAME, run_sql_file
 from tallymill.jobs.tables import sales_table, transaction_table
 from tallymill.operators.sales_cleaning import DEFAULT_RULES, CleaningRules
 from tallymill.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED
 from tallymill.session import build_session
 from tallymill.sources.binary_files import require_path
+from tallymill.sources.csv_files import write_csv
 from tallymill.sources.database import ADDRESS_VARIABLE, DatabaseTable
 from tallymill.sources.stored_table import StoredTable, publish
+from tallymill.workspace import temporary_tables
 
 _SHOWN_ROWS = 1_000
 
+# More than the months, quarters and years of all four-digit years.
+_REPORT_ROWS = 200_000
+
 log = logging.getLogger("tallymill")
 
 
@@ -30,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        refused = options.run(build_session(), options)
+        with temporary_tables():
+            refused = options.run(build_session(), options)
     except TallymillError as error:
         log.error("%s", error)
         return 1
@@ -49,6 +60,13 @@ def _parser() -> argparse.ArgumentParser:
         "size": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "how many rows to draw"},
         "seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed draws the same rows"},
         "name": {"type": _plan_named, "required": True, "help": "such as revenue.revenue_trend"},
+        "freeform-dates": {"action": "store_true", "help": "also read freely written dates"},
+        "report": {"help": "a folder to which the whole report is written as CSV"},
+        "file": {"required": True, "help": "the file of SQL statements"},
+        "view": {"default": TABLE_NAME, "help": "the name by which the statements know the table"},
+        "headings": {"nargs": "+", "default": (), "help": "the columns wanted; default all cells"},
+        "cleaned": {"required": True, "help": "the folder that the clean command wrote"},
+        "labels": {"required": True, "help": "the Parquet table of reviewed product spellings"},
     }
 
     def add(name: str, run: Callable, *options: str, with_target: bool = False) -> None:
@@ -61,18 +79,23 @@ def _parser() -> argparse.ArgumentParser:
             target.add_argument("--table", help=known["table"]["help"])
             target.add_argument("--db-url", help=f"a database instead; default ${ADDRESS_VARIABLE}")
 
-    add("clean", _clean, "input", "output", "rules")
-    add("clean-files", _clean_files, "input", "output", "rules")
+    add("clean", _clean, "input", "output", "rules", "freeform-dates")
+    add("clean-files", _clean_files, "input", "output", "rules", "freeform-dates")
     add("clean-transactions", _clean_transactions, "input", "output")
-    add("load", _load, "input", "replace", with_target=True)
-    add("report", _report, with_target=True)
-    add("run", _run, "input", "output", "rules", with_target=True)
-    add("run-transactions", _run_transactions, "input", "table")
-    add("run-workbooks", _run_workbooks, "input", "table")
+    add("import", _import, "input", "output", "headings")
+    add("quarantine", _quarantine, "input", "output", "rules")
+    add("salvage", _salvage, "input", "cleaned", "labels", "output", "rules")
+    add("load", _load, "input", "replace", "freeform-dates", with_target=True)
+    add("report", _report, "report", with_target=True)
+    add("sql", _sql, "table", "file", "output", "view")
+    add("run", _run, "input", "output", "rules", "freeform-dates", "report", with_target=True)
+    add("run-transactions", _run_transactions, "input", "table", "report")
+    add("run-workbooks", _run_workbooks, "input", "table", "report")
     add("replay", _replay, "input", "table")
     add("backfill", _backfill, "input", "table", "rules")
     add("dashboard", _dashboard, "output", with_target=True)
-    add("compact", _compact, "table")
+    add("sketch", _sketch, "input", "output", "report")
+    add("unused", _unused, "table")
     add("make-messy", _make_messy, "input", "output", "size", "seed")
     add("plan", _plan, "name", "input", "output")
     add("show", _show_table, "table")
@@ -94,13 +117,13 @@ def _plan_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Clean a sales export into sorted CSV."""
-    clean.clean_sales_export(spark, options.input, options.output, options.rules)
+    """Clean a sales export, in CSV or Excel, into sorted CSV."""
+    clean.clean_sales_export(spark, options.input, options.output, _rules(options))
 
 
 def _clean_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean each CSV file of a folder on its own, and list the unusable ones."""
-    _show(clean.clean_sales_files(spark, options.input, options.output, options.rules).refused)
+    _show(clean.clean_sales_files(spark, options.input, options.output, _rules(options)).refused)
 
 
 def _clean_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,46 +131,70 @@ def _clean_transactions(spark: SparkSession, options: argparse.Namespace) -> Non
     clean.clean_transaction_feed(spark, options.input, options.output)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write Excel workbooks with any columns as CSV, and list the unusable ones."""
+    _show(import_workbooks(spark, options.input, options.output, options.headings).refused)
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the rows of a Parquet table of raw sales that cleaning drops, with the reason."""
+    clean.quarantine_rejected_rows(_parquet(spark, options.input), options.output, options.rules)
+
+
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair quarantined rows of lost orders, and write them as a load file."""
+    labels = _parquet(spark, options.labels)
+    salvage_sales(spark, options.input, options.cleaned, labels, options.output, options.rules)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> str | None:
     """Load a sales CSV into the sales table, all or nothing."""
-    return load.load_sales(spark, options.input, _target(spark, options), options.replace).refusal
+    target = _target(spark, options)
+    outcome = load.load_sales(spark, options.input, target, options.replace, options.freeform_dates)
+    return outcome.refusal
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the monthly revenue report of the sales table."""
-    _show(monthly_revenue_report(_existing_sales(spark, options)))
+    _deliver(monthly_revenue_report(_existing_sales(spark, options)), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a file of SQL against a stored table, and write each query's result as CSV."""
+    run_sql_file(StoredTable.open(spark, options.table), options.file, options.output, options.view)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> str | None:
     """Clean a sales export, load it and show the report."""
     target = _target(spark, options)
-    run = end_to_end.run_sales(spark, options.input, options.output, target, options.rules)
-    _show(run.report)
+    run = end_to_end.run_sales(spark, options.input, options.output, target, _rules(options))
+    _deliver(run.report, options)
     return run.load.refusal
 
 
 def _run_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a transaction CSV, load it and show the report."""
     table = transaction_table(spark, options.table)
-    _show(end_to_end.run_transactions(spark, options.input, table))
+    _deliver(end_to_end.run_transactions(spark, options.input, table), options)
 
 
 def _run_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of workbooks, and show the unusable ones and the report."""
     run = end_to_end.run_workbooks(spark, options.input, transaction_table(spark, options.table))
     _show(run.refused)
-    _show(run.report)
+    _deliver(run.report, options)
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply the correction batches of a Parquet table that are not yet done."""
-    load_series.replay_corrections(_parquet(spark, options), sales_table(spark, options.table))
+    table = sales_table(spark, options.table)
+    load_series.replay_corrections(_parquet(spark, options.input), table)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and load the daily exports of a Parquet table that are not yet done."""
     table = sales_table(spark, options.table)
-    load_series.backfill_exports(_parquet(spark, options), table, options.rules)
+    load_series.backfill_exports(_parquet(spark, options.input), table, options.rules)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,11 +202,15 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     dashboard.refresh_dashboard(_existing_sales(spark, options), options.output)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a stored table as one layer, and list the folders that it no longer needs."""
-    table = StoredTable.open(spark, options.table)
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+def _sketch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store monthly sketches of a Parquet transaction feed, and show its distinct counts."""
+    stored = dashboard.refresh_sketches(_parquet(spark, options.input), options.output)
+    _deliver(distinct_by_period(stored).orderBy("grain", "period_start"), options)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer needs."""
+    print(*StoredTable.open(spark, options.table).unused_folders(), sep="\n")
 
 
 def _make_messy(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,9 +240,21 @@ def _existing_sales(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return DatabaseTable(spark, options.db_url).read()
 
 
-def _parquet(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    require_path(spark, options.input)
-    return spark.read.parquet(options.input)
+def _rules(options: argparse.Namespace) -> CleaningRules:
+    return replace(options.rules, freeform_dates=True) if options.freeform_dates else options.rules
+
+
+def _parquet(spark: SparkSession, path: str) -> DataFrame:
+    require_path(spark, path)
+    return spark.read.parquet(path)
+
+
+def _deliver(report: DataFrame, options: argparse.Namespace) -> None:
+    """Write or print a report whole. It has a row per period, so it is never long."""
+    if options.report:
+        write_csv(report, options.report)
+    else:
+        report.show(_REPORT_ROWS, truncate=False)
 
 
 def _show(rows: DataFrame) -> None:

@@ -1,20 +1,29 @@
 """Loading the load file, the corrections and the exports into a copy of ``sales_data``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.analytics import table_audits
+from tallymill.errors import RepeatedKeyError
 from tallymill.functions.money import to_money
 from tallymill.functions.numbers import strict_number
 from tallymill.jobs import load, load_series
 from tallymill.jobs.end_to_end import run_sales
+from tallymill.jobs.monthly_totals import restate_monthly_totals
+from tallymill.jobs.sql_files import MONTHLY_REPORT_FILE, run_sql_file
 from tallymill.jobs.tables import sales_table
 from tallymill.operators import conform, dates, dedup
 from tallymill.operators.rows import computed_once
+from tallymill.operators.sales_cleaning import CleaningRules
 from tallymill.schemas import SALES_COLUMNS
 from tallymill.sources.database import DatabaseTable, embedded_database
 from tallymill.sources.parquet import read_raw_table, read_table
 from tallymill.sources.stored_table import StoredTable
-from tallymill.workspace import scratch_folder
+from tallymill.workspace import materialize, scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def copy_of_sales(spark: SparkSession, data_dir: str) -> StoredTable:
@@ -54,8 +63,8 @@ def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed load rows that the table can take."""
-    return conform.ok_rows(conform.rate_load_rows(read_raw_table(spark, data_dir, "staged_sales")))
+    """The load rows in which every cell can be read, before they are fitted to the table."""
+    return conform.filter_valid_rows(read_raw_table(spark, data_dir, "staged_sales"))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +80,18 @@ def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table as it would be with each order's last good load row; nothing is stored."""
-    batch = dedup.keep_last(filter_valid_rows(spark, data_dir), ["order_id"], ["row_id"])
+    """The sales table as it would be with the good load rows; nothing is stored.
+
+    A repeated order id refuses the whole batch, and the table is returned as it is.
+    """
+    rated = conform.rate_load_rows(read_raw_table(spark, data_dir, "staged_sales"))
+    batch = materialize(conform.ok_rows(rated).select(*SALES_COLUMNS), "batch")
     sales = read_table(spark, data_dir, "sales_data")
-    return dedup.upsert_by_key(sales, batch.select(*SALES_COLUMNS), ["order_id"])
+    try:
+        return dedup.upsert_by_key(sales, batch, ["order_id"])
+    except RepeatedKeyError as refusal:
+        log.warning("refused: %s", refusal)
+        return sales
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +119,27 @@ def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sales(spark, raw, cleaned, copy_of_sales(spark, data_dir)).report
 
 
+def freeform_sales_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after cleaning and loading the orders whose dates are freely written."""
+    noted = read_raw_table(spark, data_dir, "freeform_sales")
+    table, cleaned = copy_of_sales(spark, data_dir), f"{scratch_folder(spark, 'cleaned')}/sales"
+    run_sales(spark, noted, cleaned, table, CleaningRules(freeform_dates=True))
+    return table.read().select(*SALES_COLUMNS)
+
+
+def sql_on_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report as an SQL file gives it, before and after the load file is upserted."""
+    table, results = copy_of_sales(spark, data_dir), scratch_folder(spark, "results")
+
+    def report(stage: str) -> DataFrame:
+        (result,) = run_sql_file(table, MONTHLY_REPORT_FILE, f"{results}/{stage}")
+        return result.select(F.lit(stage).alias("stage"), "*")
+
+    before = report("before")
+    load.load_sales(spark, read_raw_table(spark, data_dir, "staged_sales"), table)
+    return before.union(report("after"))
+
+
 def replay_correction_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after all acceptable correction files, with the last one for each order."""
     table = copy_of_sales(spark, data_dir)
@@ -126,7 +164,7 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each correction file restates each month's orders and revenue."""
-    return load_series.restate_monthly_totals(
+    return restate_monthly_totals(
         read_raw_table(spark, data_dir, "sales_corrections"),
         read_table(spark, data_dir, "sales_data"),
         str(scratch_folder(spark, "monthly-totals")),

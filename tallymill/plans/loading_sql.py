@@ -67,7 +67,11 @@ ROUND_MONEY = f"""
     SELECT * EXCLUDE (quantity_number) FROM ({COERCE_NUMERIC})
     WHERE price_number <> price_money::DOUBLE OR total_number <> total_money::DOUBLE"""
 
-FILTER_VALID_ROWS = f"WITH {_STAGED} SELECT row_id, {CELLS} FROM rated WHERE status = 'ok'"
+FILTER_VALID_ROWS = f"""
+    WITH {_STAGED} SELECT row_id, {CELLS} FROM numbers
+    WHERE {" AND ".join(f"{name} IS NOT NULL" for name in CELL_NAMES)}"""
+
+_OK_ROWS = f"WITH {_STAGED} SELECT row_id, {CELLS} FROM rated WHERE status = 'ok'"
 
 CONFORM_TO_TABLE = f"""
     WITH {_STAGED}
@@ -87,10 +91,12 @@ UPSERT_CHANGE_SET = f"""
                 WHEN concat({_DIFFERING}) = '' THEN 'unchanged' ELSE 'update' END AS change_type,
            nullif(concat_ws(',', {_DIFFERING}), '') AS changed_columns,
            (l.total - coalesce(t.total, 0))::DECIMAL(15,2) AS revenue_change
-    FROM ({FILTER_VALID_ROWS}) AS l LEFT JOIN sales_data AS t ON l.order_id = t.order_id"""
+    FROM ({_OK_ROWS}) AS l LEFT JOIN sales_data AS t ON l.order_id = t.order_id"""
 
 UPSERT_BY_KEY = f"""
-    SELECT {CELLS} FROM (({FILTER_VALID_ROWS}) UNION ALL BY NAME SELECT * FROM sales_data)
+    WITH ok AS ({_OK_ROWS}),
+    batch AS (SELECT * FROM ok WHERE (SELECT count(*) = count(DISTINCT order_id) FROM ok))
+    SELECT {CELLS} FROM (SELECT * FROM batch UNION ALL BY NAME SELECT * FROM sales_data)
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_id DESC NULLS LAST) = 1"""
 
 LOAD_SALES = f"WITH {_STAGED} SELECT {CELLS} FROM ({_STATES}) {_LATEST}"
@@ -103,10 +109,15 @@ LOAD_SALES_REPLACE = f"""
     UNION ALL
     SELECT {CELLS} FROM sales_data WHERE NOT EXISTS (SELECT 1 FROM accepted)"""
 
-SALES_END_TO_END = monthly_report(
-    f"""(WITH {cleaning_steps()}, {_CLEANED_AS_TEXT}, {loading_steps("written")}
-         SELECT * FROM ({_STATES}) {_LATEST})"""
-)
+CLEANED_AND_LOADED = f"""
+    WITH {cleaning_steps()}, {_CLEANED_AS_TEXT}, {loading_steps("written")}
+    SELECT {CELLS} FROM ({_STATES}) {_LATEST}"""
+
+SALES_END_TO_END = monthly_report(f"({CLEANED_AND_LOADED})")
+
+SQL_ON_LOADED_TABLE = f"""
+    SELECT 'before' AS stage, * FROM ({monthly_report("sales_data")})
+    UNION ALL SELECT 'after', * FROM ({monthly_report(f"({LOAD_SALES})")})"""
 
 REPLAY_CORRECTION_LOADS = f"""
     WITH {_CORRECTIONS} SELECT {CELLS}, batch_id AS last_batch_id FROM ({_STATES}) {_LATEST}"""
