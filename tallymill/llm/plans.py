@@ -133,12 +133,12 @@ def shard_documents(documents: DataFrame) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of near-equal bytes."""
+    """Each document's place in eight shards of near-equal bytes; a null text has no bytes."""
     documents = read_table(spark, data_dir, "documents").select(
         "doc_id",
         "text",
         sharding.record_bytes(F.col("text")).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.expr("crc32(binary(coalesce(text, ''))) AS text_crc32"),
     )
     return shard_documents(documents).selectExpr(
         "doc_id",

@@ -23,7 +23,8 @@ from tallymill.llm.boosting import BoostedTrees, Calibration, fit_calibration, f
 from tallymill.llm.frames import attach, column
 from tallymill.llm.shingles import shingle_sets
 from tallymill.llm.toxicity_features import FEATURES, Lexicon, features, terms_of, tokenize
-from tallymill.workspace import materialized
+from tallymill.operators.sampling import sample_exact_n
+from tallymill.workspace import materialize, materialized, temporary_tables
 
 # A term enters the lexicon if this many toxic texts have it and this share of its use is in them.
 _LEAST_TEXTS = 2
@@ -84,7 +85,8 @@ def fit_toxicity(
     """
     texts = documents.select(column(id_col).alias("id"), column(text_col).alias("text"))
     verdicts = labels.select(column(id_col).alias("id"), column(label_col).cast("boolean"))
-    with materialized(_sample(texts, verdicts.toDF("id", "toxic"), settings), "sample") as sample:
+    with temporary_tables():
+        sample = materialize(_sample(texts, verdicts.toDF("id", "toxic"), settings), "sample")
         *without_fold, lexicon = _lexicons(sample, settings)
         table = sample.mapInArrow(
             partial(_training_rows, without_fold),
@@ -121,14 +123,9 @@ def _sample(texts: DataFrame, verdicts: DataFrame, settings: ToxicitySettings) -
 
     Without that, every rare word of one much-copied toxic text would look like an insult.
     """
-    chosen = (
-        verdicts.dropna()
-        .groupBy("id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(texts.select("id").distinct(), "id")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(settings.max_training_rows)
-    )
+    labelled = verdicts.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+    labelled = materialize(labelled.join(texts.select("id").distinct(), "id"), "labelled")
+    chosen = sample_exact_n(labelled, ["id"], settings.max_training_rows)
     return (
         attach(texts, chosen, ["id"])
         .groupBy("id", "toxic")
