@@ -42,7 +42,6 @@ FEATURES = (
     "lexicon_density",
     "lexicon_hits",
     "weighted_density",
-    "distinct_hits",
     "strongest_term",
     "second_person_density",
     "second_person_proximity",
@@ -128,7 +127,6 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     hit_rows, hit_codes = rows[hits], codes[hits]
     strongest = np.zeros(len(texts))
     np.maximum.at(strongest, hit_rows, weights[hit_codes])
-    _, firsts = np.unique(hit_rows * len(vocabulary) + hit_codes, return_index=True)
     closeness = _closeness(hits, np.flatnonzero(addressing[codes]), rows)
     capitals, punctuation, exclamations = _byte_rates(
         texts, string.ascii_uppercase, string.punctuation, "!?"
@@ -141,7 +139,6 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         "lexicon_density": per_text(hit_rows) / word_counts,
         "lexicon_hits": per_text(hit_rows),
         "weighted_density": per_text(hit_rows, weights[hit_codes] ** 2) / word_counts,
-        "distinct_hits": per_text(hit_rows[firsts]),
         "strongest_term": strongest,
         "second_person_density": density(addressing),
         "second_person_proximity": per_text(hit_rows, closeness) / np.sqrt(word_counts),
