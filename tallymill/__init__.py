@@ -1,3 +1,3 @@
 """Turn messy sales records into reliable revenue figures with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
