@@ -5,6 +5,10 @@ their codes; the number of tables follows from the chance of a miss that the cal
 a cell, codes alone give an estimate and an upper confidence bound for each pair. Only the vectors
 of pairs whose bound reaches the threshold are fetched, and those pairs are recomputed in double
 precision. So no pair below the threshold is ever linked, and most vectors are never sent to a cell.
+
+A very large group of near copies is not compared pair by pair. Vectors within half the threshold's
+angle of one centre are all linked, by the triangle inequality, and are counted as a cluster. The
+centres come from a bounded sample; they decide how much work is saved, and no link depends on them.
 """
 
 import math
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import unpack
 from tallymill.llm.binary_codes import Codebook
-from tallymill.llm.frames import column
+from tallymill.llm.frames import attach, column
 from tallymill.llm.linking import (
     TILE,
     TILE_LINKS,
@@ -32,10 +36,15 @@ from tallymill.llm.linking import (
 )
 from tallymill.workspace import materialize, temporary_tables
 
-_CODED = "node bigint, code binary, factors binary, keys array<bigint>, length int"
-_WANTED = "cell bigint, low_block int, high_block int, block int, table int, node bigint"
+_CODED = "node bigint, code binary, factors binary, keys array<bigint>, length int, cluster int"
+_WANTED = [*TILE, "block", "table", "node", "cluster"]
 _EXACT_ROWS = 128
 
+# The size of the sample, the near copies that a centre needs in it, and the most centres.
+_SAMPLE_ROWS = 4096
+_LEAST_SAMPLED_COPIES = 4
+_MOST_CENTRES = 64
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -110,27 +119,41 @@ def _groups(usable: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     collapsed = collapse_copies(usable)
     nodes = collapsed.nodes.select("node", "copies", "value")
     count, dimensions = nodes.agg(F.count("*"), F.max(F.size("value"))).first()
-    search = _Search(settings, count, dimensions or 1)
+    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(max(count, 1))) < _SAMPLE_ROWS).toArrow()
+    search = _Search(settings, count, dimensions or 1, sample.sort_by("node")["value"])
 
     coded = materialize(nodes.mapInArrow(search.encode, _CODED), "codes")
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key")).select(
-        F.xxhash64("length", "table", "key").alias("cell"), "table", "node", "code", "factors"
+    entries = (
+        coded.select("*", F.posexplode("keys").alias("table", "key"))
+        .withColumn("cell", F.xxhash64("length", "table", "key"))
+        .drop("keys", "key", "length")
     )
+    tiled = tiles(entries, F.lit(0.5 / settings.cell_rows))
     links = (
-        tiles(entries, F.lit(0.5 / settings.cell_rows))
-        .groupBy(*TILE)
-        .applyInArrow(lambda tile: search.wanted_rows(tile), _WANTED)
+        tiled.groupBy(*TILE)
+        .applyInArrow(lambda tile: search.wanted_rows(tile), tiled.select(*_WANTED).schema)
         .join(nodes.hint("merge"), "node")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: search.exact_links(tile), TILE_LINKS)
     )
-    return member_groups(collapsed, links)
+    return member_groups(collapsed, links.union(_cluster_links(coded, nodes)))
+
+
+def _cluster_links(coded: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``TILE_LINKS`` of the clusters, in each of which every node links with every other."""
+    members = coded.select("node", "cluster").dropna().join(nodes.select("node", "copies"), "node")
+    clusters = members.groupBy("cluster").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("rows")
+    )
+    return attach(members, clusters, ["cluster"]).selectExpr("node", "other", "rows - copies")
 
 
 class _Search:
     """The rotations and tables of one run, and the steps that tasks take with them."""
 
-    def __init__(self, settings: EmbeddingSettings, count: int, dimensions: int):
+    def __init__(
+        self, settings: EmbeddingSettings, count: int, dimensions: int, sample: pa.ChunkedArray
+    ):
         bits = 8 * math.ceil(max(settings.code_bits, dimensions) / 8)
         key_bits = math.ceil(math.log2(max(1, count / settings.cell_rows)))
         # The tables and the confidence bound may each cause half of the misses.
@@ -140,11 +163,14 @@ class _Search:
         self._codebook = Codebook(dimensions, bits, settings.seed)
         random = np.random.default_rng([settings.seed, 1])
         self._key_places = random.integers(2 * bits, size=(tables, key_bits))
+        self._centres = self._find_centres(_unit(self._matrix(sample.combine_chunks())))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each node's codes, their correction factors and its key in every table."""
+        """Each node's codes, their correction factors, its key in every table and its cluster."""
         for batch in batches:
-            codes, factors = self._codebook.encode(_unit(self._matrix(batch["value"])))
+            units = _unit(self._matrix(batch["value"]))
+            lengths = pc.list_value_length(batch["value"]).to_numpy()
+            codes, factors = self._codebook.encode(units)
             keys = self._keys(codes)
             yield pa.record_batch(
                 {
@@ -152,7 +178,8 @@ class _Search:
                     "code": [row.tobytes() for row in np.packbits(codes, axis=1)],
                     "factors": [row.tobytes() for row in factors],
                     "keys": pa.array(list(keys), pa.list_(pa.int64())),
-                    "length": pc.list_value_length(batch["value"]),
+                    "length": lengths,
+                    "cluster": self._clusters(units, lengths),
                 }
             )
 
@@ -162,7 +189,7 @@ class _Search:
         factors = unpack(tile["factors"], np.float32).reshape(-1, 2)
         wanted = np.zeros(tile.num_rows, bool)
         wanted[np.concatenate(self._doubtful_pairs(tile, codes, factors))] = True
-        return tile.select([*TILE, "block", "table", "node"]).filter(wanted)
+        return tile.select(_WANTED).filter(wanted)
 
     def exact_links(self, tile: pa.Table) -> pa.Table:
         """Recompute the doubtful pairs among a tile's wanted rows, now that they have vectors."""
@@ -182,7 +209,7 @@ class _Search:
     def _doubtful_pairs(
         self, tile: pa.Table, codes: np.ndarray, factors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that meet in no earlier table and whose upper bound reaches the threshold."""
+        """The pairs of no one cluster or earlier cell whose upper bound reaches the threshold."""
         low, high, same_block = tile_sides(tile)
         book = self._codebook
         estimates = (
@@ -191,12 +218,10 @@ class _Search:
         widest = self._confidence * book.deviation(*factors.min(axis=0), self._threshold)
         across, down = np.divmod(np.flatnonzero(estimates >= self._threshold - widest), len(high))
         first, second = low[across], high[down]
-        if same_block:
-            # Which side a node is on must not depend on the order in which rows arrived.
-            nodes = tile["node"].to_numpy()
-            kept = np.flatnonzero(nodes[first] < nodes[second])
-        else:
-            kept = np.arange(len(first))
+        nodes, clusters = tile["node"].to_numpy(), tile["cluster"].fill_null(-1).to_numpy()
+        apart = (clusters[first] < 0) | (clusters[first] != clusters[second])
+        # Which side a node is on must not depend on the order in which rows arrived.
+        kept = np.flatnonzero(apart & (nodes[first] < nodes[second]) if same_block else apart)
         for keys in self._keys(codes).T[: tile["table"][0].as_py()]:
             kept = kept[keys[first[kept]] != keys[second[kept]]]
 
@@ -205,6 +230,25 @@ class _Search:
         doubtful = estimates + self._confidence * errors >= self._threshold
         return first[doubtful], second[doubtful]
 
+    def _find_centres(self, sample: np.ndarray) -> list[np.ndarray]:
+        """The mean directions of the sample's largest groups of near copies."""
+        rough = sample.astype(np.float32)
+        near, centres = rough @ rough.T >= self._threshold, []
+        counts = near.sum(axis=1)
+        while len(centres) < _MOST_CENTRES and counts.max(initial=0) >= _LEAST_SAMPLED_COPIES:
+            group = near[counts.argmax()]
+            centres.append(_unit(sample[group].sum(axis=0, keepdims=True))[0])
+            counts[group] = 0
+        return centres
+
+    def _clusters(self, units: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The first centre that each vector of full length is safely within half the angle of."""
+        least = math.cos(math.acos(self._threshold) / 2) + 1e-9
+        clusters = np.full(len(units), -1, np.int32)
+        for number, centre in enumerate(self._centres):
+            clusters[(clusters < 0) & (units @ centre >= least)] = number
+        return pa.array(clusters, mask=(clusters < 0) | (lengths < self._codebook.dimensions))
+
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         return codes[:, self._key_places] @ (1 << np.arange(self._key_places.shape[1]))
 

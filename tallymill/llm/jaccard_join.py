@@ -8,8 +8,9 @@
 3. In each tile of a cell, every set is a T-occurrence query against the inverted lists of the
    others (:mod:`divide_skip`). The count that it returns is the exact overlap.
 
-Counting every link takes time quadratic in the size of a group of *different* near copies. That
-work is spread over tiles of bounded size, and no row is made for a pair.
+Counting every link takes time quadratic in the size of a group of *different* near copies, spread
+over tiles of bounded size. The groups alone take less: a crowded cell is first searched against its
+most typical sets, and what that joins into one component is not compared any further.
 """
 
 import math
@@ -18,11 +19,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.batches import pack, packed_schema, routing_order, sliced_by_text, unpack
-from tallymill.llm.divide_skip import InvertedLists
+from tallymill.llm.divide_skip import PAGE, InvertedLists
 from tallymill.llm.frames import attach, column, filter_by_id, fingerprint
 from tallymill.llm.jaccard_screen import required_overlap, screen
 from tallymill.llm.linking import (
@@ -35,6 +37,7 @@ from tallymill.llm.linking import (
     tiles,
 )
 from tallymill.llm.shingles import scatter, shingle_sets
+from tallymill.operators.components import connected_components
 from tallymill.workspace import materialize, temporary_tables
 
 _PLACED = pa.schema(
@@ -42,11 +45,11 @@ _PLACED = pa.schema(
         "node": pa.int64(),
         "copies": pa.int64(),
         "n_shingles": pa.int64(),
+        "typicality": pa.float64(),
         "shared": pa.binary(),
         "cells": pa.list_(pa.int64()),
     }
 )
-_PLACED_DDL = "node bigint, copies bigint, n_shingles bigint, shared binary, cells array<bigint>"
 
 # What a row counts for beside its text when the work is dealt into parts.
 _BYTES_PER_ROW = 64
@@ -80,11 +83,14 @@ def jaccard_join(
     settings: JaccardSettings = JaccardSettings(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    *,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets are similar, and return one row per integer id.
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
     links), ``n_links`` (the other documents linked directly) and ``n_rows`` (rows with this id).
+    Without ``count_links`` there is no ``n_links``, and the other columns are the same.
 
     A null or wordless text has no shingles and no links. Texts of any length count whole. Rows
     without an id are left out. Rows with one id are one document; if their texts differ, that with
@@ -98,12 +104,12 @@ def jaccard_join(
 
     with temporary_tables() as keep:
         suspects = filter_by_id(texts, "id", screened.where("NOT isolated").select("id"), keep=True)
-        searched = keep(_search(suspects, settings), "searched")
+        searched = keep(_search(suspects, settings, count_links), "searched")
     return screened.join(searched, "id", "left").selectExpr(
         "id AS doc_id",
         "coalesce(size, n_shingles) AS n_shingles",
         "if(size > 0, component_id, id) AS component_id",
-        "if(size > 0, n_links, 0) AS n_links",
+        *(["if(size > 0, n_links, 0) AS n_links"] if count_links else []),
         "n_rows",
     )
 
@@ -118,7 +124,8 @@ def drop_near_duplicates(
 
     All columns stay as they are, and so do the rows without an id.
     """
-    found = materialize(jaccard_join(documents, settings, id_col, text_col), "groups")
+    found = jaccard_join(documents, settings, id_col, text_col, count_links=False)
+    found = materialize(found, "groups")
     surplus = found.where("component_id != doc_id OR n_rows > 1").select("doc_id")
     repeated = found.where("component_id = doc_id AND n_rows > 1").select("doc_id")
     one_of_each = (
@@ -132,12 +139,17 @@ def drop_near_duplicates(
     return filter_by_id(documents, id_col, surplus, keep=False).union(one_of_each)
 
 
-def _search(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _search(texts: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
     """The :func:`member_groups` of the texts, each with the ``size`` of its set."""
-    collapsed = collapse_copies(texts.toDF("id", "value"))
+    collapsed = collapse_copies(materialize(texts.toDF("id", "value"), "suspects"))
     nodes = collapsed.nodes.selectExpr("node", "copies", "value AS text")
     placed = materialize(_place_in_cells(nodes, settings), "sets")
-    groups = member_groups(collapsed, _search_cells(placed, settings))
+    load = f"greatest(1 / {settings.block_documents}, n_shingles / {settings.block_shingles})"
+    entries = placed.selectExpr(
+        "node", "explode(cells) AS cell", "bigint(NULL) AS cluster", f"{load} AS load", "typicality"
+    )
+    search = _search_cells if count_links else _connect_cells
+    groups = member_groups(collapsed, search(entries, placed, settings.ratio))
     return attach(groups, placed.selectExpr("node", "n_shingles AS size"), ["node"])
 
 
@@ -165,7 +177,8 @@ def _place_in_cells(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
         .applyInArrow(_answer, packed_schema("counts", "leaders") + ", answerer bigint")
     )
     return homes.cogroup(answers.groupBy("part")).applyInArrow(
-        lambda home, answered: _choose_cells(home, answered, settings, parts), _PLACED_DDL
+        lambda home, answered: _choose_cells(home, answered, settings, parts),
+        from_arrow_schema(_PLACED),
     )
 
 
@@ -220,30 +233,51 @@ def _choose_cells(
     counts, leaders = unpack(answers["counts"], np.float32), unpack(answers["leaders"], np.int64)
 
     sizes = [len(own) for own in sets]
-    shared, cells = [], []
+    typicality, shared, cells = [], [], []
     for own, entries in zip(sets, np.split(answer_of[places], np.cumsum(sizes))):
         # A set is in the order of its hashes, so a stable sort breaks ties alike everywhere.
         by_rarity = entries[np.argsort(counts[entries], kind="stable")]
         prefix = by_rarity[: len(own) - required_overlap(len(own), settings.ratio) + 1]
         cells.append(np.unique(leaders[prefix[counts[prefix] > 1]]))
         shared.append(own[counts[entries] > 1].tobytes() if len(cells[-1]) else b"")
-    return pa.table([home["node"], home["copies"], sizes, shared, cells], schema=_PLACED)
+        typicality.append(np.log(counts[entries]).sum().item() / max(len(own), 1))
+    columns = [home["node"], home["copies"], sizes, typicality, shared, cells]
+    return pa.table(columns, schema=_PLACED)
 
 
-def _search_cells(placed: DataFrame, settings: JaccardSettings) -> DataFrame:
-    entries = placed.select("node", "n_shingles", F.explode("cells").alias("cell"))
-    load = F.greatest(
-        F.lit(1 / settings.block_documents), F.col("n_shingles") / settings.block_shingles
-    )
+def _search_cells(entries: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links within each cell, except those inside its largest cluster."""
     return (
-        tiles(entries, load)
-        .drop("n_shingles")
+        tiles(entries, F.col("load"))
+        .select(*TILE, "block", "node")
         .join(placed.hint("merge"), "node")
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _search_tile(tile, settings.ratio), TILE_LINKS)
+        .applyInArrow(lambda tile: _search_tile(tile, threshold), TILE_LINKS)
     )
 
 
+def _connect_cells(entries: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough of the links to give the same components as all of them."""
+    crowded_cells = entries.groupBy("cell").agg(F.sum("load").alias("blocks")).where("blocks > 1")
+    entries = attach(entries, crowded_cells, ["cell"], "left")
+    crowded = entries.where("blocks > 1")
+    if crowded.isEmpty():
+        return _search_cells(entries, placed, threshold)
+
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("typicality"), "node"))
+    pivots = crowded.select("cell", "node", rank.alias("rank")).where(F.col("rank") <= PAGE)
+    entries = attach(entries, pivots, ["cell", "node"], "left")
+    waits = F.expr("blocks > 1 AND rank IS NULL")
+    first_links = _search_cells(entries.withColumn("cluster", F.when(waits, 0)), placed, threshold)
+    first_links = materialize(first_links, "first-links")
+
+    components = connected_components(first_links.select("node", "other"))
+    waiting = entries.where(waits).drop("cluster")
+    waiting = attach(waiting, components.toDF("node", "cluster"), ["node"], "left")
+    stars = components.select("node", "component", F.lit(0))
+    return _search_cells(waiting, placed, threshold).union(stars)
+
+
 def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     indexed, queries, same_block = tile_sides(tile)
     firsts, seconds = [indexed[:0]], [indexed[:0]]

@@ -3,6 +3,9 @@
 A *node* stands for all rows with one value and bears their smallest id. A join deals nodes into
 *cells* such that linked nodes meet in one. A large cell is cut into blocks, and each pair of blocks
 is a *tile* for one task. A tile reports a row per linked node, never a row per pair.
+
+Nodes that are already known to belong together form a *cluster*. The largest cluster of a cell gets
+blocks of its own that never face each other, so a huge group of near copies costs linear work.
 """
 
 from typing import NamedTuple
@@ -37,23 +40,35 @@ def collapse_copies(rows: DataFrame) -> Collapsed:
 
 
 def tiles(entries: DataFrame, load: Column) -> DataFrame:
-    """Repeat each ``(cell, node)`` entry for the tiles that need it, adding ``TILE`` and ``block``.
+    """Repeat each entry for the tiles that need it, adding ``TILE`` and ``block``.
 
-    ``load`` is the share of a block that an entry fills. A cell with one entry has no tile.
+    An entry has a ``cell``, a ``node`` and a ``cluster``, which may be null. ``load`` is the share
+    of a block that it fills. A cell with one entry, or with one cluster only, has no tile.
     """
+    largest = "max(struct(load, entries, cluster)) FILTER (WHERE cluster IS NOT NULL) AS top"
     cells = (
-        entries.groupBy("cell")
-        .agg(F.count("*").alias("entries"), F.ceil(F.sum(load)).alias("blocks"))
-        .where("entries > 1")
-        .selectExpr("cell", "int(least(blocks, entries)) AS blocks")
+        entries.groupBy("cell", "cluster")
+        .agg(F.count("*").alias("entries"), F.sum(F.least(load, F.lit(1))).alias("load"))
+        .groupBy("cell")
+        .agg(F.sum("entries").alias("entries"), F.sum("load").alias("load"), F.expr(largest))
+        .where("entries > coalesce(top.entries, 1)")
+        .withColumn("top", F.expr("if(load > 1, top, NULL)"))
+        .selectExpr(
+            "cell",
+            "top.cluster AS settled",
+            "int(ceil(load - coalesce(top.load, 0))) AS open_blocks",
+            "int(ceil(coalesce(top.load, 0))) AS settled_blocks",
+        )
     )
+    block = """if(cluster = settled, open_blocks + pmod(hash(node), settled_blocks),
+                  pmod(hash(node), open_blocks))"""
+    facing = "explode(sequence(0, open_blocks - 1 + if(cluster = settled, 0, settled_blocks)))"
     return (
         attach(entries, cells, ["cell"])
-        .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .selectExpr(*entries.columns, f"{block} AS block", f"{facing} AS facing")
         .withColumn("low_block", F.least("block", "facing"))
         .withColumn("high_block", F.greatest("block", "facing"))
-        .drop("blocks", "facing")
+        .drop("facing")
     )
 
 

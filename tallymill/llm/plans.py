@@ -35,8 +35,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and links, at a Jaccard similarity of 0.8 over five-word shingles."""
-    return jaccard_join(read_documents(spark, data_dir)).drop("n_rows")
+    """Each document's group at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_join(read_documents(spark, data_dir), count_links=False).drop("n_rows")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,7 @@ NEAR_DUPLICATE_GROUPS = f"""
         FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
         GROUP BY a.doc_id, b.doc_id, a.size, b.size
         HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))), {_GROUPS}
-    SELECT doc_id, len(shingles) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
-           coalesce(degree, 0) AS n_links
+    SELECT doc_id, len(shingles) AS n_shingles, coalesce(smallest, doc_id) AS component_id
     FROM sets LEFT JOIN linked ON id = doc_id"""
 
 ARCHIVED_PAGES = """

@@ -47,6 +47,7 @@ def test_all_pairs_are_found_once_and_none_below_the_threshold(spark):
     vectors = list(draw.standard_normal((400, 48)))
     vectors += [at_cosine(vectors[n], 0.9 + (-1) ** n * 1e-6, draw) for n in range(1, 150)]
     vectors += [3 * at_cosine(vectors[0], 0.95, draw) for _ in range(250)] + [vectors[7]] * 100
+    vectors += [at_cosine(vectors[200], draw.uniform(0.96, 1), draw) for _ in range(450)]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist()
     expected = degrees_and_components(range(len(vectors)), links)

@@ -82,6 +82,13 @@ def test_small_tiles_without_broadcasts_lose_and_double_no_link(spark):
     assert found == brute_force(texts)
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    texts = crowded_corpus()
+    settings = JaccardSettings(block_documents=20)
+    found = jaccard_join(documents(spark, texts), settings, count_links=False)
+    assert tuples(found) == [(n, size, group, 1) for n, size, _, group in brute_force(texts)]
+
+
 def test_other_shingles_and_thresholds(spark):
     texts = [prose(seed, 1 + seed % 25, vocabulary=4) for seed in range(150)]
     found = jaccard_join(documents(spark, texts), JaccardSettings(2, 0.55))
@@ -102,6 +109,7 @@ def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (-3, edited(text, 1, 1)), (7, "twice"), (7, "twice"), (8, None), (9, None)]
     rows += [(None, "no id"), (10, "one text"), (10, "another text"), (11, text), (11, text)]
+    rows += [(8, None), (9, None)]
     given = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes
