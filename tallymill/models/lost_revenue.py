@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.transaction_cleaning import clean_transactions
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, temporary_tables
 
 _INPUTS = (
     "order_id",
@@ -47,6 +47,13 @@ def impute_lost_revenue(raw: DataFrame) -> RevenueEstimates:
     misspelt product or a lost quantity, its tax is scaled up by the rate of its country, and the
     last resort is the mean revenue.
     """
+    with temporary_tables() as keep:
+        rows = keep(_estimates(raw), "estimates")
+    error = rows.selectExpr("avg(abs(estimated_revenue - rebuilt_revenue))").first()[0]
+    return RevenueEstimates(rows, error)
+
+
+def _estimates(raw: DataFrame) -> DataFrame:
     orders = clean_transactions(raw, _INPUTS).selectExpr(
         "* EXCEPT (transaction_timestamp, discount_amount)",
         "year(transaction_timestamp) AS year",
@@ -65,15 +72,12 @@ def impute_lost_revenue(raw: DataFrame) -> RevenueEstimates:
         F.expr("tax_multiple * nullif(tax_amount, 0) + shipping_amount"),
         mean_revenue,
     )
-    rows = unstated.select(
+    return unstated.select(
         "order_id",
         "revenue_source",
         F.col("revenue").alias("rebuilt_revenue"),
         estimate.alias("estimated_revenue"),
     )
-    rows = materialize(rows, "estimates")
-    error = rows.selectExpr("avg(abs(estimated_revenue - rebuilt_revenue))").first()[0]
-    return RevenueEstimates(rows, error)
 
 
 def _unit_worths(stated: DataFrame) -> DataFrame:

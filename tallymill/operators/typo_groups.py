@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.rows import spread
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, temporary_tables
 
 
 def group_spellings(spellings: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def group_spellings(spellings: DataFrame) -> DataFrame:
     neighbours, turns one into the other. A group is all that chains of links connect, and its
     canonical name is its commonest spelling, the first by code point among equals.
     """
-    # The numbers are arbitrary, but fixed once they are written.
-    numbered = materialize(spellings.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    members = numbered.join(connected_components(_typo_links(numbered)), "node", "left").select(
-        "spelling", "row_count", F.coalesce("component", "node").alias("component")
-    )
-    members = materialize(members, "members")
+    with temporary_tables() as keep:
+        # The numbers are arbitrary, but fixed once they are written.
+        nodes = materialize(spellings.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        members = nodes.join(connected_components(_typo_links(nodes)), "node", "left").select(
+            "spelling", "row_count", F.coalesce("component", "node").alias("component")
+        )
+        members = keep(members, "members")
     groups = members.groupBy("component").agg(
         F.expr("min(struct(-row_count, spelling)).spelling AS canonical_name"),
         F.count("*").alias("group_size"),

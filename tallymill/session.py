@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A job generates more classes than the default 100, and one made anew starts out slow.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A stored table has a folder per month, and listing so few takes less than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,6 +21,8 @@ from tallymill.sources.filesystem import Location
 # Up to this many keys go into the scan as a filter, with which Parquet skips what cannot hold them.
 PUSHED_KEYS = 1_000
 
+_LABEL = "stored_partition"
+
 # The session setting that says which table each name stands for in SQL.
 _VIEWS_SETTING = "tallymill.views"
 
@@ -73,7 +75,7 @@ class StoredTable:
         ``rows`` should be a scan. Spark then knows its size, and broadcasts it if it is small, so
         that the table is not shuffled.
         """
-        return self._with_keys_of(rows, self.read())
+        return self._narrow(self.read(), rows, self._key_filter(rows))
 
     def side_table(self, name: str) -> DataFrame | None:
         """The side table of this name, if a change has brought one."""
@@ -92,24 +94,30 @@ class StoredTable:
     def replace(self, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Make ``rows`` the whole content. A column that they lack is null."""
         version, commit = self._current()
-        partitions = self._write_partitions(_conformed(rows, self.types))
+        partitions = self._write_partitions(self._gathered(_conformed(rows, self.types)))
         self._commit(version, commit | {"partitions": partitions}, side_tables)
 
     def upsert(self, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Insert the rows with new keys and overwrite those with known ones.
 
-        Only the partitions that hold an old or a new version of these rows are written again. No
-        key may repeat, and ``rows`` should be a scan, as it is read several times.
+        Only the partitions that hold an old or a new version of these rows are written again, and
+        for a few rows without a shuffle. No key may repeat, and ``rows`` should be a scan, as it is
+        read several times.
         """
         version, commit = self._current()
         rows, folders = _conformed(rows, self.types), commit["partitions"]
-        touched = set()
-        if folders:
-            versions = self._with_keys_of(rows, self._scan(*folders.values())).union(rows)
-            touched = {label for (label,) in versions.select(self._label()).distinct().collect()}
+        few_keys = self._key_filter(rows)
+        versions = self._narrow(self._scan(*folders.values()), rows, few_keys).union(rows)
+        touched = {label for (label,) in versions.select(self._label()).distinct().collect()}
+
         affected = self._scan(*(folders[label] for label in folders.keys() & touched))
-        others = affected.join(rows.select(self.key), self.key, "left_anti")
-        written = self._write_partitions(rows.unionByName(others))
+        if few_keys:
+            others = affected.where(f"NOT {few_keys}").withColumn(_LABEL, self._label())
+            merged = self._gathered(rows).union(others)
+        else:
+            others = affected.join(rows.select(self.key), self.key, "left_anti")
+            merged = self._gathered(rows.unionByName(others))
+        written = self._write_partitions(merged)
 
         untouched = {label: folder for label, folder in folders.items() if label not in touched}
         if not untouched.keys().isdisjoint(written):
@@ -151,22 +159,29 @@ class StoredTable:
             raise TableError(f"another writer changed the table at {self.path}; run the job again")
         self._refresh_views()
 
-    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        keys = rows.select(self.key)
-        if len(few := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
-            return stored.where(is_among(identifier(self.key), [key for (key,) in few]))
-        return stored.join(keys, self.key, "left_semi").select(*stored.columns)
+    def _key_filter(self, rows: DataFrame) -> str | None:
+        """The condition for having a key of ``rows``, unless there are too many to list."""
+        keys = [key for (key,) in rows.select(self.key).take(PUSHED_KEYS + 1)]
+        return is_among(identifier(self.key), keys) if len(keys) <= PUSHED_KEYS else None
+
+    def _narrow(self, stored: DataFrame, rows: DataFrame, few_keys: str | None) -> DataFrame:
+        if few_keys:
+            return stored.where(few_keys)
+        return stored.join(rows.select(self.key), self.key, "left_semi").select(*stored.columns)
 
     def _label(self) -> Column:
         return F.expr(self.partition or "0").cast("string")
 
-    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Label the rows. A large partition is split among tasks, and small ones share a task."""
+        labelled = rows.withColumn(_LABEL, self._label())
+        return labelled.hint("rebalance", _LABEL) if self.partition else labelled
+
+    def _write_partitions(self, labelled: DataFrame) -> dict[str, str]:
         if not self.partition:
-            return {"0": self._write(rows)}
-        # Rebalancing splits a large partition among tasks, and merges small ones.
-        labelled = rows.withColumn("part", self._label()).hint("rebalance", "part")
-        ordered = labelled.sortWithinPartitions("part", self.key)
-        return self._partitions_in(self._write(ordered, "part"))
+            return {"0": self._write(labelled.drop(_LABEL))}
+        ordered = labelled.sortWithinPartitions(_LABEL, self.key)
+        return self._partitions_in(self._write(ordered, _LABEL))
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid4().hex}"
@@ -175,8 +190,8 @@ class StoredTable:
 
     def _partitions_in(self, folder: str) -> dict[str, str]:
         names = Location(self.spark, f"{self.path}/{folder}").names()
-        parts = (name for name in names if name.startswith("part="))
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
+        parts = (name for name in names if name.startswith(f"{_LABEL}="))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in parts}
 
     def _scan(self, *folders: str, types: Mapping[str, str] | None = None) -> DataFrame:
         types = types or self.types

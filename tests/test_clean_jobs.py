@@ -145,7 +145,7 @@ def test_freeform_sales_load_as_if_their_days_had_been_written_plainly(spark, sm
     assert both.where("fixed IS NOT NULL AND NOT fixed <=> order_date").isEmpty()
     assert both.where("order_date IS NULL").count() < 0.1 * noted.count()
 
-    plain = both.withColumn("order_date", both["order_date"].cast("string"))
+    plain = both.selectExpr("* EXCEPT (order_date)", "string(order_date) order_date", "1 export_id")
     plain.write.parquet(f"{tmp_path}/raw_sales.parquet")
     (tmp_path / "sales_data.parquet").symlink_to(f"{small_dir}/sales_data.parquet")
     loaded = loading.freeform_sales_to_table(spark, small_dir)

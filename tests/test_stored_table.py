@@ -51,7 +51,21 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table):
     before = files_by_key()
     table.upsert(rows(spark, a=22))
     assert {key for key, file in files_by_key().items() if file == before[key]} == {"c"}
-    assert [folder[-6:] for folder in table.unused_folders()] == ["part=0", "part=2"]
+    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["0", "2"]
+
+
+def test_a_small_upsert_shuffles_no_stored_row(spark, table, monkeypatch):
+    def written(merged, *partition_by):
+        plans.append(merged._jdf.queryExecution().optimizedPlan().toString())
+        return write(merged, *partition_by)
+
+    table.replace(rows(spark, a=1, b=2))
+    plans, write = [], table._write
+    monkeypatch.setattr(table, "_write", written)
+    table.upsert(rows(spark, a=3))
+    above_the_union, branches = plans[0].split("Union")
+    assert "Rebalance" not in above_the_union + branches.split("LocalRelation")[1]
+    assert "Join" not in plans[0]
 
 
 def test_a_failed_change_keeps_rows_and_side_tables(spark, table):
