@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         "view": {"default": TABLE_NAME, "help": "the name by which the statements know the table"},
         "headings": {"nargs": "+", "default": (), "help": "the columns wanted; default all cells"},
         "cleaned": {"required": True, "help": "the folder that the clean command wrote"},
-        "labels": {"required": True, "help": "the Parquet table of reviewed product spellings"},
+        "labels": {"required": True, "help": "the Parquet table of hand-labelled spellings"},
     }
 
     def add(name: str, run: Callable, *options: str, with_target: bool = False) -> None:

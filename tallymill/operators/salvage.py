@@ -1,4 +1,4 @@
-"""Repair rejected sales rows from their stated totals and from reviewed product spellings."""
+"""Repair rejected sales rows from their stated totals and from hand-labelled spellings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def salvage_orders(
 
     A missing price is the stated total over the quantity. A quantity cell without any digit is the
     stated total over the price, if that is whole. An unknown product is the one on which the
-    reviewers of its spelling agree in ``labels``. The column ``repaired`` says which were used.
+    ``labels`` of its spelling agree. The column ``repaired`` says which were used.
     """
     cells = require_columns(rejected, ["row_id", *SALES_COLUMNS]).withColumns(
         {
@@ -40,7 +40,7 @@ def salvage_orders(
     implied = "if(NOT quantity_given AND total > 0 AND price > 0, total / price, NULL)"
     is_whole = f"abs({implied} - rint({implied})) <= {QUANTITY_TOLERANCE}D"
     repairs = {
-        "product": F.col("reviewed_product"),
+        "product": F.col("labelled_product"),
         "quantity": F.expr(f"if({is_whole}, try_cast(rint({implied}) AS int), NULL)"),
         "price": F.expr("if(total > 0 AND quantity > 0, total / quantity, NULL)"),
     }
@@ -60,7 +60,7 @@ def _agreed_products(labels: DataFrame, rules: CleaningRules) -> DataFrame:
     known = [rule.product for rule in rules.products]
     return (
         labels.groupBy(F.lower(tidy("product")).alias("spelling"))
-        .agg(F.min("true_product").alias("reviewed_product"), F.max("true_product").alias("last"))
-        .where((F.col("reviewed_product") == F.col("last")) & F.col("last").isin(known))
+        .agg(F.min("true_product").alias("labelled_product"), F.max("true_product").alias("last"))
+        .where((F.col("labelled_product") == F.col("last")) & F.col("last").isin(known))
         .drop("last")
     )

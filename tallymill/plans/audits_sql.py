@@ -21,7 +21,7 @@ REJECTED_SALES_ROWS = f"""
 
 SALVAGE_REJECTED_SALES = f"""
     WITH {cleaning_steps()},
-    reviewed AS (
+    labelled AS (
         SELECT lower({tidy("product")}) AS spelling, any_value(true_product) AS agreed
         FROM product_labels GROUP BY spelling
         HAVING count(DISTINCT true_product) = 1
@@ -31,7 +31,7 @@ SALVAGE_REJECTED_SALES = f"""
                CASE WHEN stated > 0 AND price > 0
                      AND NOT regexp_matches(coalesce({tidy("given.quantity")}, ''), '[0-9]')
                     THEN stated / price END AS implied
-        FROM parsed LEFT JOIN reviewed ON spelling = lower({tidy("given.product")})
+        FROM parsed LEFT JOIN labelled ON spelling = lower({tidy("given.product")})
         WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM cleaned)),
     mended AS (
         SELECT order_id, row_id, order_date, coalesce(lost.product, agreed) AS product, region,
