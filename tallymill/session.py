@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles feed costly steps here, such as writing a file per month, so keep them apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job generates more classes than the default 100, and one made anew starts out slow.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # A stored table has a folder per month, and listing so few takes less than starting a job.

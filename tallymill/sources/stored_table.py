@@ -23,6 +23,11 @@ PUSHED_KEYS = 1_000
 
 _LABEL = "stored_partition"
 
+# Misread dates open many months of a few rows each. New partitions with fewer than so many rows,
+# and less than one in so many of the upsert's, share a folder until each is touched again.
+_STRAY_ROWS = 1_000
+_STRAYS = "strays"
+
 # The session setting that says which table each name stands for in SQL.
 _VIEWS_SETTING = "tallymill.views"
 
@@ -94,8 +99,8 @@ class StoredTable:
     def replace(self, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Make ``rows`` the whole content. A column that they lack is null."""
         version, commit = self._current()
-        partitions = self._write_partitions(self._gathered(_conformed(rows, self.types)))
-        self._commit(version, commit | {"partitions": partitions}, side_tables)
+        gathered = self._gathered(_conformed(rows, self.types), self._label())
+        self._commit(version, commit | {"partitions": self._write_folders(gathered)}, side_tables)
 
     def upsert(self, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Insert the rows with new keys and overwrite those with known ones.
@@ -108,18 +113,23 @@ class StoredTable:
         rows, folders = _conformed(rows, self.types), commit["partitions"]
         few_keys = self._key_filter(rows)
         versions = self._narrow(self._scan(*folders.values()), rows, few_keys).union(rows)
-        touched = {label for (label,) in versions.select(self._label()).distinct().collect()}
-
-        affected = self._scan(*(folders[label] for label in folders.keys() & touched))
+        touched = dict(versions.groupBy(self._label()).count().collect())
+        stale = {folders[label] for label in folders.keys() & touched}
+        untouched = {label: folder for label, folder in folders.items() if folder not in stale}
+
+        least = min(_STRAY_ROWS, sum(touched.values()) / _STRAY_ROWS)
+        strays = {label for label in touched.keys() - folders if touched[label] < least}
+        strays |= folders.keys() - untouched - touched.keys()
+        label = F.when(self._label().isin(*strays), _STRAYS).otherwise(self._label())
         if few_keys:
-            others = affected.where(f"NOT {few_keys}").withColumn(_LABEL, self._label())
-            merged = self._gathered(rows).union(others)
+            others = self._scan(*stale).where(f"NOT {few_keys}").withColumn(_LABEL, label)
+            written = self._write_folders(self._gathered(rows, label).union(others))
         else:
-            others = affected.join(rows.select(self.key), self.key, "left_anti")
-            merged = self._gathered(rows.unionByName(others))
-        written = self._write_partitions(merged)
+            others = self._scan(*stale).join(rows.select(self.key), self.key, "left_anti")
+            written = self._write_folders(self._gathered(rows.unionByName(others), label))
 
-        untouched = {label: folder for label, folder in folders.items() if label not in touched}
+        if shared := written.pop(_STRAYS, None):
+            written |= dict.fromkeys(strays, shared)
         if not untouched.keys().isdisjoint(written):
             raise TableError(f"the rows for {self.path} changed while they were being upserted")
         self._commit(version, commit | {"partitions": untouched | written}, side_tables)
@@ -172,12 +182,12 @@ class StoredTable:
     def _label(self) -> Column:
         return F.expr(self.partition or "0").cast("string")
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame, label: Column) -> DataFrame:
         """Label the rows. A large partition is split among tasks, and small ones share a task."""
-        labelled = rows.withColumn(_LABEL, self._label())
+        labelled = rows.withColumn(_LABEL, label)
         return labelled.hint("rebalance", _LABEL) if self.partition else labelled
 
-    def _write_partitions(self, labelled: DataFrame) -> dict[str, str]:
+    def _write_folders(self, labelled: DataFrame) -> dict[str, str]:
         if not self.partition:
             return {"0": self._write(labelled.drop(_LABEL))}
         ordered = labelled.sortWithinPartitions(_LABEL, self.key)
@@ -197,7 +207,7 @@ class StoredTable:
         types = types or self.types
         if not folders:
             return _conformed(self.spark.range(0).select(), types).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{folder}" for folder in sorted(set(folders))]
         return self.spark.read.schema(ddl(types)).parquet(*paths)
 
     def _location(self) -> str:

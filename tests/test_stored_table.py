@@ -54,6 +54,15 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table):
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["0", "2"]
 
 
+def test_stray_partitions_share_a_folder_until_they_are_touched(spark, table):
+    expected = {f"k{n}": 0 for n in range(3_000)} | {"a": 10, "b": 20, "c": 30}
+    for change, files in [(expected, 2), ({"a": 21, "d": 40}, 4), ({"c": 41}, 3)]:
+        table.upsert(rows(spark, **change))
+        expected = expected | change
+        assert tuples(table.read()) == sorted(expected.items())
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == files
+
+
 def test_a_small_upsert_shuffles_no_stored_row(spark, table, monkeypatch):
     def written(merged, *partition_by):
         plans.append(merged._jdf.queryExecution().optimizedPlan().toString())
