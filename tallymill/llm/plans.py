@@ -124,23 +124,26 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_documents(documents: DataFrame) -> DataFrame:
+def shard_documents(
+    documents: DataFrame, text_col: str = "text", size_col: str | None = None
+) -> DataFrame:
     """The documents with ``virtual_slot``, ``shard`` and ``position``, by a new stored map."""
     spark = documents.sparkSession
     store = sharding.SlotMapStore(spark, str(scratch_folder(spark, "slot-maps")))
-    slot_map = sharding.rebalance(documents, store, SHARDS)
-    return sharding.number_within_shards(sharding.assign_shards(documents, slot_map), slot_map)
+    slot_map = sharding.rebalance(documents, store, SHARDS, text_col=text_col, size_col=size_col)
+    placed = sharding.assign_shards(documents, slot_map, text_col=text_col)
+    return sharding.number_within_shards(placed, slot_map, text_col=text_col)
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes; a null text has no bytes."""
-    documents = read_table(spark, data_dir, "documents").select(
+    digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        "text",
+        F.xxhash64("text").alias("digest"),
         sharding.record_bytes(F.col("text")).alias("size"),
         F.expr("crc32(binary(coalesce(text, ''))) AS text_crc32"),
     )
-    return shard_documents(documents).selectExpr(
+    return shard_documents(materialize(digests, "digests"), "digest", "size").selectExpr(
         "doc_id",
         "size",
         "text_crc32",

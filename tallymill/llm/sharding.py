@@ -32,13 +32,14 @@ _MAP_FILE = re.compile(r"slot-map-(\d+)\.json")
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each slot, the slots that are spread, and the bytes that each slot had."""
+    """The shard of each slot, the slots that are spread, and what each slot held."""
 
     version: int
     shards: int
     owners: list[int]
     spread: list[int]
     slot_bytes: list[int]
+    slot_rows: list[int]
 
     def shard_bytes(self) -> list[int]:
         """The bytes in each shard."""
@@ -84,12 +85,15 @@ def rebalance(
     tolerance: float = 0.02,
     id_col: str = "doc_id",
     text_col: str = "text",
+    size_col: str | None = None,
 ) -> SlotMap:
     """Bring the stored map in line with the records and the number of shards, and return it.
 
     The first map has ``slots`` slots, and later ones keep that number. Slots are moved only until
     every shard is within ``tolerance`` of the mean; if none has to be, no version is added. Rows
     equal in id and text cannot be parted, so one of them that outweighs a shard leaves it uneven.
+
+    With ``size_col``, a digest can stand in for the text, here and in the other functions.
     """
     current = store.read()
     slots = len(current.owners) if current else slots
@@ -98,9 +102,10 @@ def rebalance(
 
     def draft(spread: list[int]) -> SlotMap:
         slot = _virtual_slot(slots, spread, column(id_col), column(text_col))
-        sizes = _totals(records, slot, record_bytes(column(text_col)), slots)
+        size = column(size_col) if size_col else record_bytes(column(text_col))
+        sizes, rows = _totals(records, slot, slots, size, F.lit(1))
         owners = _edit(current.owners if current else [shards] * slots, sizes, shards, tolerance)
-        return SlotMap(1, shards, owners, spread, sizes.tolist())
+        return SlotMap(1, shards, owners, spread, sizes.tolist(), rows.tolist())
 
     edited = draft(current.spread if current else [])
     mean = sum(edited.slot_bytes) / shards
@@ -109,7 +114,8 @@ def rebalance(
         parted = draft(sorted({*edited.spread, *heavy}))
         edited = min(edited, parted, key=lambda each: max(each.shard_bytes()))
     if current:
-        if replace(edited, version=current.version, slot_bytes=current.slot_bytes) == current:
+        moved = edited.moved_since(current)
+        if (shards, edited.spread) == (current.shards, current.spread) and not moved:
             return current
         edited = replace(edited, version=current.version + 1)
     store.publish(edited)
@@ -137,13 +143,12 @@ def number_within_shards(
     the lanes are counted, and rows are numbered within a lane by id and text. Rows that are equal
     in both get neighbouring positions.
     """
-    slots, slot = len(slot_map.owners), F.col("virtual_slot")
-    slot_rows = _totals(placed, slot, F.lit(1), slots)
+    slot, slot_rows = F.col("virtual_slot"), np.array(slot_map.slot_rows)
     lanes = np.maximum(slot_rows // max(1, math.ceil(slot_rows.mean())), 1)
     text_hash = F.xxhash64(column(text_col))
     within = F.pmod(F.hash(column(id_col), text_hash), _pick(lanes.tolist(), slot))
     lane = _pick((np.cumsum(lanes) - lanes).tolist(), slot) + within
-    lane_rows = slot_rows if lanes.max() == 1 else _totals(placed, lane, F.lit(1), lanes.sum())
+    (lane_rows,) = _totals(placed, lane, lanes.sum(), F.lit(1))
 
     filled, firsts = [0] * slot_map.shards, []
     for shard, count in zip(np.repeat(slot_map.owners, lanes), lane_rows.tolist()):
@@ -176,12 +181,11 @@ def _pick(values: Sequence[int], place: Column) -> Column:
     return F.get(F.expr(f"array({literal_list(values)})"), place)
 
 
-def _totals(records: DataFrame, place: Column, amount: Column, length: int) -> np.ndarray:
-    """The sum of ``amount`` for each ``place`` from 0 to ``length``."""
-    totals = np.zeros(length, np.int64)
-    amounts = records.select(place.alias("place"), amount.alias("amount"))
-    for number, total in amounts.groupBy("place").sum("amount").collect():
-        totals[number] = total
+def _totals(records: DataFrame, place: Column, length: int, *amounts: Column) -> np.ndarray:
+    """For each of the amounts, its sum at each ``place`` from 0 to ``length``."""
+    totals = np.zeros((len(amounts), length), np.int64)
+    for number, *sums in records.groupBy(place).agg(*map(F.sum, amounts)).collect():
+        totals[:, number] = sums
     return totals
 
 
