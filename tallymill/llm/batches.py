@@ -1,5 +1,7 @@
 """Helpers for tasks that work on Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take some twenty times the text that they describe.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -30,17 +32,35 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], rows[filled])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold at most ``SLICE_BYTES`` and one more text."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold at most ``size`` bytes and one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    return runs((np.cumsum(sizes) - sizes) // SLICE_BYTES)
+    return runs((np.cumsum(sizes) - sizes) // size)
 
 
-def sliced_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced_by_text(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches, cut by :func:`text_slices` of their column ``text``."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], size):
             yield batch[rows]
+    batch = None
+    return_memory()
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def finished(result: pa.Table, group: pa.Table) -> pa.Table:
+    """The result for a group of rows, after :func:`return_memory` if the group was large."""
+    if group.nbytes > SLICE_BYTES:
+        return_memory()
+    return result
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.batches import pack, packed_schema, routing_order, sliced_by_text, unpack
+from tallymill.llm.batches import finished, pack, packed_schema, routing_order, unpack
 from tallymill.llm.divide_skip import PAGE, InvertedLists
 from tallymill.llm.frames import attach, column, filter_by_id, fingerprint
 from tallymill.llm.jaccard_screen import required_overlap, screen
@@ -64,9 +64,9 @@ class JaccardSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    part_bytes: int = 8 << 20
+    part_bytes: int = 4 << 20
     block_documents: int = 512
-    block_shingles: int = 1_000_000
+    block_shingles: int = 500_000
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -170,21 +170,24 @@ def _place_in_cells(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
     homes = nodes.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts))).groupBy("part")
     answers = (
         homes.applyInArrow(
-            lambda home: _ask(home, settings, parts),
+            lambda home: finished(_ask(home, settings, parts), home),
             packed_schema("hashes", "counts", "leaders") + ", asker bigint",
         )
         .groupBy("part")
-        .applyInArrow(_answer, packed_schema("counts", "leaders") + ", answerer bigint")
+        .applyInArrow(
+            lambda questions: finished(_answer(questions), questions),
+            packed_schema("counts", "leaders") + ", answerer bigint",
+        )
     )
     return homes.cogroup(answers.groupBy("part")).applyInArrow(
-        lambda home, answered: _choose_cells(home, answered, settings, parts),
+        lambda home, answered: finished(_choose_cells(home, answered, settings, parts), home),
         from_arrow_schema(_PLACED),
     )
 
 
 def _sets_of(home: pa.Table, settings: JaccardSettings) -> list[np.ndarray]:
-    slices = sliced_by_text(home.to_batches())
-    return [own for batch in slices for own in shingle_sets(batch["text"], settings.shingle_words)]
+    chunks = home["text"].chunks
+    return [own for texts in chunks for own in shingle_sets(texts, settings.shingle_words)]
 
 
 def _census(
@@ -252,7 +255,7 @@ def _search_cells(entries: DataFrame, placed: DataFrame, threshold: Fraction) ->
         .select(*TILE, "block", "node")
         .join(placed.hint("merge"), "node")
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _search_tile(tile, threshold), TILE_LINKS)
+        .applyInArrow(lambda tile: finished(_search_tile(tile, threshold), tile), TILE_LINKS)
     )
 
 

@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymill.llm.batches import pack, packed_schema, run_starts, sliced_by_text, unpack
+from tallymill.llm.batches import finished, pack, packed_schema, run_starts, sliced_by_text, unpack
 from tallymill.llm.shingles import scatter, shingle_sets
 
 # With this margin the proof succeeds for a document of which some 60% is its own.
 _WITNESS_MARGIN = Fraction(8, 5)
 
+_SLICE_BYTES = 4 << 20
 _TALLY = np.dtype([("id", "<i8"), ("size", "<i4"), ("lone", "<i4")])
 
 
@@ -37,7 +38,9 @@ def screen(texts: DataFrame, width: int, threshold: Fraction, parts: int) -> Dat
             packed_schema("lone", "owners", "repeated", "tallies"),
         )
         .groupBy("part")
-        .applyInArrow(lambda rows: _refute(rows, parts), packed_schema("refuted", "tallies"))
+        .applyInArrow(
+            lambda rows: finished(_refute(rows, parts), rows), packed_schema("refuted", "tallies")
+        )
         .groupBy("part")
         .applyInArrow(
             lambda rows: _judge(rows, threshold),
@@ -56,7 +59,7 @@ def _offer_witnesses(
 ) -> Iterator[pa.RecordBatch]:
     """Send off each slice's witnesses, and a tally of those that are alone in the slice."""
     ceiling = np.uint64(int(min(1, _WITNESS_MARGIN * (1 - threshold)) * (2**64 - 1)))
-    for batch in sliced_by_text(batches):
+    for batch in sliced_by_text(batches, _SLICE_BYTES):
         ids, sets = batch["id"].to_numpy(), shingle_sets(batch["text"], width)
         witnesses = [shingles[: np.searchsorted(shingles, ceiling)] for shingles in sets]
         rows = np.repeat(np.arange(len(ids)), [len(own) for own in witnesses])

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallymill.llm.batches import run_starts, split_words
+from tallymill.llm.batches import run_starts, split_words, text_slices
 
 # 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -17,6 +17,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words end at ASCII white space, and A to Z count as lower case. A text with fewer words has its
     whole sequence as one shingle, and one without words, or a null, has none.
     """
+    return [own for rows in text_slices(texts) for own in _slice_sets(texts[rows], width)]
+
+
+def _slice_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))

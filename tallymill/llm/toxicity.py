@@ -139,9 +139,8 @@ def _sample(texts: DataFrame, verdicts: DataFrame, settings: ToxicitySettings) -
 
 
 def _families(texts: pa.Array) -> pa.Array:
-    slices = (shingle_sets(texts[rows], _FAMILY_SHINGLE_WORDS) for rows in text_slices(texts))
-    smallest = [int(own[0]) >> 1 if len(own) else 0 for sets in slices for own in sets]
-    return pa.array(smallest, pa.int64())
+    sets = shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
+    return pa.array([int(own[0]) >> 1 if len(own) else 0 for own in sets], pa.int64())
 
 
 def _lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
