@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -68,6 +70,27 @@ class Location:
         self._files.delete(draft, False)
         return False
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A new path to write to, which takes this one's place if the block ends without error.
+
+        What was here is kept beside it as ``_<name>.replaced-<id>``, which Spark's readers skip.
+        """
+        parent, _, name = str(self).rpartition("/")
+        draft, kept = (
+            Location(self._spark, f"{parent}/_{name}.{state}-{uuid4().hex}")
+            for state in ("draft", "replaced")
+        )
+        try:
+            yield str(draft)
+        except BaseException:
+            self._files.delete(draft._path, True)
+            raise
+        for source, target in ((self, kept), (draft, self)):
+            if not self._files.rename(source._path, target._path):
+                raise OSError(f"could not move {source} to {target}")
+        self._spark.catalog.refreshByPath(str(self))
+
 
 class ScratchFolder(Location):
     """A new, uniquely named folder inside ``parent`` that goes when the application ends."""
