@@ -10,7 +10,9 @@
 
 Counting every link takes time quadratic in the size of a group of *different* near copies, spread
 over tiles of bounded size. The groups alone take less: a crowded cell is first searched against its
-most typical sets, and what that joins into one component is not compared any further.
+most typical sets, and what that joins into one component is not compared any further. Either way, sets
+that share too little to link with the smallest set of a crowded cell leave it first, so pages that
+have most but not enough of one template in common are not compared at all.
 """
 
 import math
@@ -45,6 +47,7 @@ _PLACED = pa.schema(
         "node": pa.int64(),
         "copies": pa.int64(),
         "n_shingles": pa.int64(),
+        "n_shared": pa.int64(),
         "typicality": pa.float64(),
         "shared": pa.binary(),
         "cells": pa.list_(pa.int64()),
@@ -144,10 +147,7 @@ def _search(texts: DataFrame, settings: JaccardSettings, count_links: bool) -> D
     collapsed = collapse_copies(materialize(texts.toDF("id", "value"), "suspects"))
     nodes = collapsed.nodes.selectExpr("node", "copies", "value AS text")
     placed = materialize(_place_in_cells(nodes, settings), "sets")
-    load = f"greatest(1 / {settings.block_documents}, n_shingles / {settings.block_shingles})"
-    entries = placed.selectExpr(
-        "node", "explode(cells) AS cell", "bigint(NULL) AS cluster", f"{load} AS load", "typicality"
-    )
+    entries = _cell_entries(placed, settings)
     search = _search_cells if count_links else _connect_cells
     groups = member_groups(collapsed, search(entries, placed, settings.ratio))
     return attach(groups, placed.selectExpr("node", "n_shingles AS size"), ["node"])
@@ -244,10 +244,35 @@ def _choose_cells(
         cells.append(np.unique(leaders[prefix[counts[prefix] > 1]]))
         shared.append(own[counts[entries] > 1].tobytes() if len(cells[-1]) else b"")
         typicality.append(np.log(counts[entries]).sum().item() / max(len(own), 1))
-    columns = [home["node"], home["copies"], sizes, typicality, shared, cells]
+    n_shared = [len(hashes) // 8 for hashes in shared]
+    columns = [home["node"], home["copies"], sizes, n_shared, typicality, shared, cells]
     return pa.table(columns, schema=_PLACED)
 
 
+def _cell_entries(placed: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each node in each cell where it may have a link; ``blocks`` is set if the cell is crowded.
+
+    A set's similarity is at most what it would be if the cell's smallest set held all of the
+    shingles that it shares with any other.
+    """
+    load = f"greatest(1 / {settings.block_documents}, n_shingles / {settings.block_shingles})"
+    entries = placed.selectExpr(
+        "node", "explode(cells) AS cell", f"{load} AS load", "typicality", "n_shingles", "n_shared"
+    )
+    crowded_cells = (
+        entries.groupBy("cell")
+        .agg(F.sum("load").alias("blocks"), F.min("n_shingles").alias("smallest"))
+        .where("blocks > 1")
+    )
+    overlap, union = F.col("n_shared"), F.expr("n_shingles + smallest - n_shared")
+    may_link = overlap * settings.ratio.denominator >= union * settings.ratio.numerator
+    return (
+        attach(entries, crowded_cells, ["cell"], "left")
+        .where(F.isnull("blocks") | may_link)
+        .selectExpr("node", "cell", "bigint(NULL) AS cluster", "load", "typicality", "blocks")
+    )
+
+
 def _search_cells(entries: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
     """The links within each cell, except those inside its largest cluster."""
     return (
@@ -261,8 +286,6 @@ def _search_cells(entries: DataFrame, placed: DataFrame, threshold: Fraction) ->
 
 def _connect_cells(entries: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough of the links to give the same components as all of them."""
-    crowded_cells = entries.groupBy("cell").agg(F.sum("load").alias("blocks")).where("blocks > 1")
-    entries = attach(entries, crowded_cells, ["cell"], "left")
     crowded = entries.where("blocks > 1")
     if crowded.isEmpty():
         return _search_cells(entries, placed, threshold)

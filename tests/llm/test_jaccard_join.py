@@ -10,6 +10,7 @@ import pytest
 from tallymill.llm.divide_skip import InvertedLists
 from tallymill.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_join
 from tallymill.llm.jaccard_screen import screen
+from tallymill.llm.linking import tiles
 from tests.llm.support import (
     NO_BROADCASTS,
     ascii_lower,
@@ -89,6 +90,22 @@ def test_components_are_the_same_without_counting_links(spark):
     assert tuples(found) == [(n, size, group, 1) for n, size, _, group in brute_force(texts)]
 
 
+def test_pages_with_too_little_of_one_template_reach_no_tile(spark, monkeypatch):
+    tiled = set()
+
+    def watched_tiles(entries, load):
+        tiled.update(node for (node,) in entries.select("node").collect())
+        return tiles(entries, load)
+
+    monkeypatch.setattr("tallymill.llm.jaccard_join.tiles", watched_tiles)
+    # The template has 100 shingles, so two pages link if they add at most 25 between them.
+    added = [10, 15, *[16, 20, 24] * 30]
+    texts = [f"{prose(0, 104)} p{n} {prose(n + 1, words - 1)}" for n, words in enumerate(added)]
+    found = jaccard_join(documents(spark, texts), JaccardSettings(block_documents=20))
+    assert tuples(found, *RESULT) == brute_force(texts)
+    assert tiled == {0, 1}
+
+
 def test_other_shingles_and_thresholds(spark):
     texts = [prose(seed, 1 + seed % 25, vocabulary=4) for seed in range(150)]
     found = jaccard_join(documents(spark, texts), JaccardSettings(2, 0.55))
