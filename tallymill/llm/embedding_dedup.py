@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by cosine, found through their binary codes.
 
-Equal vectors collapse into one node. Several tables each put the nodes into cells by a few bits of
-their codes; the number of tables follows from the chance of a miss that the caller accepts. Within
-a cell, codes alone give an estimate and an upper confidence bound for each pair. Only the vectors
-of pairs whose bound reaches the threshold are fetched, and those pairs are recomputed in double
-precision. So no pair below the threshold is ever linked, and most vectors are never sent to a cell.
+Vectors are encoded where they are read, and the codes of equal ones collapse into one node. Several
+tables each put the nodes into cells by a few bits of their codes; the number of tables follows from
+the chance of a miss that the caller accepts. Within a cell, codes alone give an estimate and an
+upper confidence bound for each pair. Only the vectors of pairs whose bound reaches the threshold
+are fetched from the input, and those pairs are recomputed in double precision. So no pair below the
+threshold is ever linked, no vector is stored, and most are never sent to a cell.
 
 A very large group of near copies is not compared pair by pair. Vectors within half the threshold's
 angle of one centre are all linked, by the triangle inequality, and are counted as a cluster. The
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import unpack
 from tallymill.llm.binary_codes import Codebook
-from tallymill.llm.frames import attach, column
+from tallymill.llm.frames import attach, column, filter_by_id
 from tallymill.llm.linking import (
     TILE,
     TILE_LINKS,
@@ -33,10 +34,11 @@ from tallymill.llm.linking import (
     tile_links,
     tile_sides,
     tiles,
+    with_digest,
 )
-from tallymill.workspace import materialize, temporary_tables
+from tallymill.workspace import materialize, materialized, temporary_tables
 
-_CODED = "node bigint, code binary, factors binary, keys array<bigint>, length int, cluster int"
+_CODED = "id bigint, digest binary, code binary, factors binary, length int, cluster int"
 _WANTED = [*TILE, "block", "table", "node", "cluster"]
 _EXACT_ROWS = 128
 
@@ -116,32 +118,45 @@ def tables_needed(key_bits: int, code_bits: int, cosine: float, miss_chance: flo
 
 
 def _groups(usable: DataFrame, settings: EmbeddingSettings) -> DataFrame:
-    collapsed = collapse_copies(usable)
-    nodes = collapsed.nodes.select("node", "copies", "value")
-    count, dimensions = nodes.agg(F.count("*"), F.max(F.size("value"))).first()
-    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(max(count, 1))) < _SAMPLE_ROWS).toArrow()
-    search = _Search(settings, count, dimensions or 1, sample.sort_by("node")["value"])
+    marked = with_digest(usable)
+    vectors = marked.drop("id").dropDuplicates(["digest"])
+    count, dimensions = marked.agg(F.count_distinct("digest"), F.max(F.size("value"))).first()
+    drawn = F.pmod(F.xxhash64("digest"), F.lit(max(count, 1))) < _SAMPLE_ROWS
+    sample = vectors.where(drawn).toArrow().sort_by("digest")["value"]
+    search = _Search(settings, count, dimensions or 1, sample)
+
+    with materialized(marked.mapInArrow(search.encode, _CODED), "codes") as coded:
+        collapsed = collapse_copies(coded)
+    wanted = materialize(_wanted_entries(collapsed.nodes, search, settings), "wanted")
+    fetched = filter_by_id(vectors, "digest", wanted.select("digest").distinct(), keep=True)
+    links = (
+        wanted.join(fetched.hint("merge"), "digest")
+        .drop("digest")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: search.exact_links(tile), TILE_LINKS)
+    )
+    return member_groups(collapsed, links.union(_cluster_links(collapsed.nodes)))
 
-    coded = materialize(nodes.mapInArrow(search.encode, _CODED), "codes")
+
+def _wanted_entries(nodes: DataFrame, search: "_Search", settings: EmbeddingSettings) -> DataFrame:
+    """Each node in each tile where, going by codes alone, one of its pairs needs recomputing."""
+    keys = F.arrow_udf(lambda codes: search.table_keys(codes), "array<bigint>")("code")
     entries = (
-        coded.select("*", F.posexplode("keys").alias("table", "key"))
+        nodes.select("*", F.posexplode(keys).alias("table", "key"))
         .withColumn("cell", F.xxhash64("length", "table", "key"))
-        .drop("keys", "key", "length")
+        .select("cell", "table", "node", "cluster", "code", "factors")
     )
     tiled = tiles(entries, F.lit(0.5 / settings.cell_rows))
-    links = (
+    return (
         tiled.groupBy(*TILE)
         .applyInArrow(lambda tile: search.wanted_rows(tile), tiled.select(*_WANTED).schema)
-        .join(nodes.hint("merge"), "node")
-        .groupBy(*TILE)
-        .applyInArrow(lambda tile: search.exact_links(tile), TILE_LINKS)
+        .join(nodes.drop("cluster", "length").hint("merge"), "node")
     )
-    return member_groups(collapsed, links.union(_cluster_links(coded, nodes)))
 
 
-def _cluster_links(coded: DataFrame, nodes: DataFrame) -> DataFrame:
+def _cluster_links(nodes: DataFrame) -> DataFrame:
     """The ``TILE_LINKS`` of the clusters, in each of which every node links with every other."""
-    members = coded.select("node", "cluster").dropna().join(nodes.select("node", "copies"), "node")
+    members = nodes.select("node", "cluster", "copies").dropna()
     clusters = members.groupBy("cluster").agg(
         F.min("node").alias("other"), F.sum("copies").alias("rows")
     )
@@ -166,35 +181,36 @@ class _Search:
         self._centres = self._find_centres(_unit(self._matrix(sample.combine_chunks())))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each node's codes, their correction factors, its key in every table and its cluster."""
+        """Each vector's codes, their correction factors and its cluster."""
         for batch in batches:
             units = _unit(self._matrix(batch["value"]))
             lengths = pc.list_value_length(batch["value"]).to_numpy()
             codes, factors = self._codebook.encode(units)
-            keys = self._keys(codes)
             yield pa.record_batch(
                 {
-                    "node": batch["node"],
+                    "id": batch["id"],
+                    "digest": batch["digest"],
                     "code": [row.tobytes() for row in np.packbits(codes, axis=1)],
                     "factors": [row.tobytes() for row in factors],
-                    "keys": pa.array(list(keys), pa.list_(pa.int64())),
                     "length": lengths,
                     "cluster": self._clusters(units, lengths),
                 }
             )
 
+    def table_keys(self, packed: pa.Array) -> pa.Array:
+        """For each packed code, its key in every table."""
+        return pa.array(list(self._keys(self._bits(packed))), pa.list_(pa.int64()))
+
     def wanted_rows(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile of codes that are in a pair which needs recomputing."""
-        codes = np.unpackbits(unpack(tile["code"], np.uint8)).reshape(tile.num_rows, -1)
-        factors = unpack(tile["factors"], np.float32).reshape(-1, 2)
         wanted = np.zeros(tile.num_rows, bool)
-        wanted[np.concatenate(self._doubtful_pairs(tile, codes, factors))] = True
+        wanted[np.concatenate(self._doubtful_pairs(tile))] = True
         return tile.select(_WANTED).filter(wanted)
 
     def exact_links(self, tile: pa.Table) -> pa.Table:
         """Recompute the doubtful pairs among a tile's wanted rows, now that they have vectors."""
         vectors = self._matrix(tile["value"].combine_chunks())
-        first, second = self._doubtful_pairs(tile, *self._codebook.encode(_unit(vectors)))
+        first, second = self._doubtful_pairs(tile)
         squares = (vectors * vectors).sum(axis=1)
         products = np.empty(len(first))
         # Pairs come in the order of their first row; a strip of rows is one matrix product.
@@ -206,10 +222,10 @@ class _Search:
         close = products / np.sqrt(squares[first] * squares[second]) >= self._threshold
         return tile_links(tile, first[close], second[close])
 
-    def _doubtful_pairs(
-        self, tile: pa.Table, codes: np.ndarray, factors: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _doubtful_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of no one cluster or earlier cell whose upper bound reaches the threshold."""
+        codes = self._bits(tile["code"])
+        factors = unpack(tile["factors"], np.float32).reshape(-1, 2)
         low, high, same_block = tile_sides(tile)
         book = self._codebook
         estimates = (
@@ -249,6 +265,9 @@ class _Search:
             clusters[(clusters < 0) & (units @ centre >= least)] = number
         return pa.array(clusters, mask=(clusters < 0) | (lengths < self._codebook.dimensions))
 
+    def _bits(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.unpackbits(unpack(packed, np.uint8)).reshape(-1, 2 * self._codebook.bits)
+
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         return codes[:, self._key_places] @ (1 << np.arange(self._key_places.shape[1]))
 

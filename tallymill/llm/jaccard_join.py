@@ -37,6 +37,7 @@ from tallymill.llm.linking import (
     tile_links,
     tile_sides,
     tiles,
+    with_digest,
 )
 from tallymill.llm.shingles import scatter, shingle_sets
 from tallymill.operators.components import connected_components
@@ -144,7 +145,7 @@ def drop_near_duplicates(
 
 def _search(texts: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
     """The :func:`member_groups` of the texts, each with the ``size`` of its set."""
-    collapsed = collapse_copies(materialize(texts.toDF("id", "value"), "suspects"))
+    collapsed = collapse_copies(with_digest(materialize(texts.toDF("id", "value"), "suspects")))
     nodes = collapsed.nodes.selectExpr("node", "copies", "value AS text")
     placed = materialize(_place_in_cells(nodes, settings), "sets")
     entries = _cell_entries(placed, settings)

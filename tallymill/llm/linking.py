@@ -24,15 +24,22 @@ TILE_LINKS = "node bigint, other bigint, links bigint"
 
 
 class Collapsed(NamedTuple):
-    """``members`` is ``(id, digest)`` per id; ``nodes`` is ``(digest, node, copies, value)``."""
+    """``members`` is ``(id, digest)`` per id; ``nodes`` is ``(digest, node, copies, ...)``."""
 
     members: DataFrame
     nodes: DataFrame
 
 
-def collapse_copies(rows: DataFrame) -> Collapsed:
-    """Group ``(id, value)`` rows by value. Of the values of one id, the same one always counts."""
-    marked = rows.withColumn("digest", fingerprint(F.col("value")))
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Add the ``digest`` of each row's ``value``."""
+    return rows.withColumn("digest", fingerprint(F.col("value")))
+
+
+def collapse_copies(marked: DataFrame) -> Collapsed:
+    """Group rows of ``id`` and ``digest`` by digest; of one id's digests, the largest counts.
+
+    Any other columns must follow from the digest, and the nodes keep them.
+    """
     members = materialize(marked.groupBy("id").agg(F.max("digest").alias("digest")), "members")
     classes = members.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     values = marked.drop("id").dropDuplicates(["digest"])

@@ -9,8 +9,9 @@ from tallymill.llm.embedding_dedup import (
     embedding_near_duplicates,
     tables_needed,
 )
-from tests.llm.support import degrees_and_components, with_clashing_columns
+from tests.llm.support import NO_BROADCASTS, degrees_and_components, with_clashing_columns
 from tests.support.frames import frame, tuples
+from tests.support.settings import session_settings
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -76,5 +77,13 @@ def test_odd_vectors(spark):
     assert tuples(found) == sorted(alone + linked)
 
 
+def test_an_id_with_two_vectors_links_through_one_also_without_broadcasts(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [1.0, 0.1]), (2, [0.1, 1.0])]
+    with session_settings(spark, NO_BROADCASTS):
+        found = tuples(embedding_near_duplicates(frame(spark, SCHEMA, rows)))
+    assert found[0] == (0, 1, 0, True)
+    assert found[1:] in ([(1, 1, 0, False), (2, 0, 2, True)], [(1, 0, 1, True), (2, 1, 0, False)])
+
+
 def test_no_rows(spark):
     assert embedding_near_duplicates(frame(spark, SCHEMA, [])).count() == 0
