@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.frames import attach, column, fingerprint
 from tallymill.operators.running import with_running
-from tallymill.workspace import materialize, materialized
+from tallymill.workspace import materialize, materialized, temporary_tables
 
 _TURN_ORDER = ["unnumbered", "turn", "digest"]
 _LANES = ("hash_a", "hash_b")
@@ -65,23 +65,23 @@ def render_maximal_conversations(
     role or a text is broken by a space, so that no turn can forge another.
     """
     tidy = _tidy(turns, columns)
-    numbered = _number(tidy)
     size = template.turns_per_part
-    later_parts = numbered.where(F.col("place") >= size).selectExpr(
-        "conv_id", *_TURN_ORDER, f"place DIV {size} AS part"
-    )
+    with temporary_tables() as keep:
+        numbered = _number(tidy)
+        maximal = keep(_maximal(numbered), "maximal")
+        late_turns = keep(numbered.where(F.col("place") >= size), "late-turns")
+    later_parts = late_turns.selectExpr("conv_id", *_TURN_ORDER, f"place DIV {size} AS part")
     parts = (
         attach(tidy, later_parts, ["conv_id", *_TURN_ORDER], "left")
         .fillna({"part": 0})
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text"))).alias("turns"))
-    )
-    kept = _maximal(numbered).selectExpr(
-        "*", f"explode(sequence(0, (n_turns - 1) DIV {size})) AS part"
+        .agg(F.collect_set(F.struct("unnumbered", "turn", "role", "text")).alias("turns"))
     )
+    kept = maximal.selectExpr("*", f"explode(sequence(0, (n_turns - 1) DIV {size})) AS part")
+    rendered = F.transform(_in_order(F.col("turns")), lambda turn: _render_turn(turn, template))
     return (
         parts.join(kept, ["conv_id", "part"])
-        .withColumn("turns", F.transform("turns", lambda turn: _render_turn(turn, template)))
+        .withColumn("turns", rendered)
         .select(
             "conv_id",
             "part",
@@ -143,6 +143,17 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(turns: Column) -> Column:
+    """Gathered turns as :func:`_number` orders them. Digests cost less to redo than to shuffle."""
+
+    def sortable(turn: Column) -> Column:
+        role, text = turn["role"].alias("role"), turn["text"].alias("text")
+        digest = fingerprint(turn["role"], turn["text"])
+        return F.struct(turn["unnumbered"], turn["turn"], digest, role, text)
+
+    return F.sort_array(F.transform(turns, sortable))
+
+
 def _render_turn(turn: Column, template: ChatTemplate) -> Column:
     def defused(value: Column) -> Column:
         for marker in filter(None, (template.opening, template.closing)):

@@ -43,6 +43,15 @@ def test_tied_turns_have_one_order(spark):
     assert tuples(maximal_conversations(frame(spark, SCHEMA, rows))) == [(1, 2, 2)]
 
 
+def test_tied_turns_keep_their_order_across_parts(spark):
+    turns = frame(spark, SCHEMA, [(1, n // 10, "user", f"turn {n}") for n in range(30)])
+    whole, parts = (
+        tuples(render_maximal_conversations(turns, ChatTemplate(turns_per_part=size)))
+        for size in (30, 4)
+    )
+    assert "".join(part[4] for part in parts) == whole[0][4]
+
+
 def test_a_long_conversation_is_rendered_in_parts(spark):
     turns = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(1000)]
     rows = [(key, n, *turn) for key in (600, 1000) for n, turn in enumerate(turns[:key])]
