@@ -30,9 +30,11 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 _LETTER_BITS = 21
 _CODE_POINTS = 0x110000
-_GRAMS_AT_ONCE = 128
 _PARTS_PER_LANGUAGE = 16
 
+# The most bits whose sum fits into a byte.
+_GRAMS_AT_ONCE = 255
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -141,17 +143,18 @@ class _ItemMemory:
 
     def bundle(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The weighted sum of the n-grams' vectors. Whole weights make it exact in any order."""
-        weights = np.sqrt(counts).round()
-        exact_type = np.float32 if weights.sum() < 2**24 else np.float64
+        weights = np.sqrt(counts).round().astype(np.int64)
         bound = np.zeros((len(grams), self._settings.dimensions // 8), np.uint8)
         for vectors, letters in zip(self._rotated, self._letters_of(grams)):
             bound ^= vectors[self._numbers[letters]]
-        negatives = np.zeros(self._settings.dimensions, exact_type)
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            some = slice(start, start + _GRAMS_AT_ONCE)
-            bits = np.unpackbits(bound[some], axis=1).astype(exact_type)
-            negatives += weights[some].astype(exact_type) @ bits
-        return weights.sum() - 2 * negatives.astype(np.float64)
+        negatives = np.zeros(self._settings.dimensions)
+        # Going by the binary digits of the weights leaves only bytes to add, which is fast.
+        for digit in range(int(weights.max()).bit_length()):
+            chosen = bound[weights >> digit & 1 == 1]
+            for start in range(0, len(chosen), _GRAMS_AT_ONCE):
+                bits = np.unpackbits(chosen[start : start + _GRAMS_AT_ONCE], axis=1)
+                negatives += bits.sum(axis=0, dtype=np.uint8) * 2.0**digit
+        return weights.sum() - 2 * negatives
 
     def _letters_of(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         for place in range(self._settings.gram_letters):

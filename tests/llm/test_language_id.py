@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.language_id import LanguageSettings, fit_languages
+from tallymill.llm.language_id import LanguageSettings, _ItemMemory, fit_languages
 from tests.llm.support import documents, with_clashing_columns
 from tests.support.frames import frame, tuples
 
@@ -41,6 +41,22 @@ def test_the_score_is_a_cosine_that_heeds_the_order_of_letters(spark, model):
     assert backwards[1] < 0.3
 
 
+def test_a_profile_is_the_weighted_sum_of_its_grams(spark):
+    letters = [chr(0x4E00 + n) for n in range(600)]
+    weights = np.array([1 + n % 7 for n in range(599)] + [300])
+    text = "".join(letter * weight**2 for letter, weight in zip(letters, weights.tolist()))
+    settings = LanguageSettings(dimensions=256, gram_letters=1)
+    (prototype,) = fit_languages(frame(spark, SCHEMA, [("zh", text)]), settings).prototypes
+
+    # The spaces at both ends of the text weigh 1 together.
+    grams = np.array([*map(ord, letters), ord(" ")])
+    memory = _ItemMemory(settings, grams)
+    vectors = np.array([memory.bundle(gram, np.ones(1)) for gram in grams[:, None]])
+    expected = np.append(weights, 1) @ vectors
+    assert np.array_equal(np.abs(vectors), np.ones_like(vectors))
+    assert prototype == pytest.approx(expected / np.linalg.norm(expected))
+
+
 def test_odd_texts(spark, model):
     late = "123 " * 100_000 + "die Kinder spielen"
     found = identified(spark, model, [None, "", "12 + 3 😀", "́", "x", late])
