@@ -10,9 +10,9 @@
 
 Counting every link takes time quadratic in the size of a group of *different* near copies, spread
 over tiles of bounded size. The groups alone take less: a crowded cell is first searched against its
-most typical sets, and what that joins into one component is not compared any further. Either way, sets
-that share too little to link with the smallest set of a crowded cell leave it first, so pages that
-have most but not enough of one template in common are not compared at all.
+most typical sets, and what that joins into one component is not compared any further. Either way,
+sets that share too little to link with the smallest set of a crowded cell leave it first, so pages
+that have most but not enough of one template in common are not compared at all.
 """
 
 import math
